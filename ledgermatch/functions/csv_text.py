@@ -51,16 +51,20 @@ def leaves_quote_open(line: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of one record, unquoted. The record may still carry the CR of its line end."""
+    """The fields of one record, as written. The record may still carry the CR of its line end."""
     line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    unquoted = F.transform(written, _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(line, ","))
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
-    body = F.regexp_replace(field, rf'\A"({_QUOTED_BODY})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(body, F.lit('""'), F.lit('"'))).otherwise(field)
+def field_values(fields: str, names: Sequence[str]) -> list[Column]:
+    """The first of the ``split_fields`` in a column, unquoted and named; null where absent."""
+
+    def value(field: str) -> str:
+        body = f"""regexp_replace({field}, '^"({_QUOTED_BODY})"?', '$1')"""
+        return f"""if(startswith({field}, '"'), replace({body}, '""', '"'), {field})"""
+
+    return [F.expr(value(f"get({fields}, {at})")).alias(name) for at, name in enumerate(names)]
 
 
 def csv_field(text: Column) -> Column:

@@ -9,21 +9,16 @@ from pyspark.sql import functions as F
 def plain_form(reference: Column | str) -> Column:
     """An id without the things payers get wrong: punctuation, case, O for 0, the INV prefix."""
     letters_and_digits = F.regexp_replace(reference, "[^A-Za-z0-9]+", "")
-    folded = F.translate(_ascii_upper(letters_and_digits), "O", "0")
-    return F.regexp_replace(folded, r"\AINV", "")
+    folded = F.replace(F.upper(letters_and_digits), F.lit("O"), F.lit("0"))
+    return F.regexp_extract(folded, "(?:INV)?(.*)", 1)
 
 
 def reference_words(reference: Column | str) -> Column:
     """The different upper-cased runs of ASCII letters, digits and hyphens in a reference."""
-    words = F.regexp_extract_all(_ascii_upper(reference), F.lit("[A-Z0-9-]+"), 0)
-    return F.array_distinct(words)
+    words = F.regexp_extract_all(reference, F.lit("[A-Za-z0-9-]+"), 0)
+    return F.array_distinct(F.transform(words, F.upper))
 
 
 def invoice_number(invoice_id: Column | str) -> Column:
     """The number of an id of the form ``INV-<1 to 18 digits>``; null for any other id."""
     return F.regexp_extract(invoice_id, r"\AINV-([0-9]{1,18})\z", 1).try_cast("bigint")
-
-
-def _ascii_upper(text: Column | str) -> Column:
-    """Unlike ``upper``, never turns another script's letter into an ASCII one."""
-    return F.translate(text, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")

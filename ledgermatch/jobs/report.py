@@ -14,6 +14,7 @@ from ledgermatch.operators import reports
 from ledgermatch.operators.reconcile import create_results_view, with_difference
 from ledgermatch.schemas import DETAIL_FIELDS, DETAIL_SCHEMA, Ledger
 from ledgermatch.sources.csv_files import read_csv, write_csv
+from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -34,11 +35,9 @@ class Report:
 
     ledger: Ledger
     results: DataFrame
-    exported_rows: int | None
-
-    @property
-    def summary(self) -> DataFrame:
-        return reports.status_summary(self.results)
+    exceptions: DataFrame
+    summary: DataFrame
+    exported_rows: int | None = None
 
     @property
     def status_counts(self) -> DataFrame:
@@ -52,15 +51,19 @@ class Report:
     def detail(self) -> DataFrame:
         return reports.in_report_order(with_difference(self.results))
 
-    @property
-    def exceptions(self) -> DataFrame:
-        return reports.in_report_order(reports.exceptions(self.results))
-
 
 def run_report(ledger: Ledger, export_path: str | None = None) -> Report:
-    """Reconcile a ledger through the results view, and export its exceptions if given a path."""
+    """Reconcile a ledger through the results view, and export its exceptions if given a path.
+
+    With an export, the ledger is still joined only once: the summary reuses the exceptions.
+    """
     results = create_results_view(ledger)
-    return Report(ledger, results, export_exceptions(results, export_path) if export_path else None)
+    exceptions = reports.exceptions(results)
+    if export_path is None:
+        return Report(ledger, results, exceptions, reports.status_summary(results))
+    exceptions = materialize(exceptions)
+    summary = reports.summary_from_exceptions(exceptions, ledger.payments)
+    return Report(ledger, results, exceptions, summary, export_exceptions(exceptions, export_path))
 
 
 def reconcile_files(
@@ -71,13 +74,13 @@ def reconcile_files(
     return control_totals, run_report(store.snapshot().ledger(), export_path)
 
 
-def export_exceptions(results: DataFrame, path: str) -> int:
-    """Write the result rows that aren't matched as CSV in report order, and return their number.
+def export_exceptions(exceptions: DataFrame, path: str) -> int:
+    """Write detail rows as 13-column CSV in report order, and return their number.
 
     The order runs through the part files by name.
     """
     written = Observation()
-    ordered = reports.in_report_order(reports.exceptions(results))
+    ordered = reports.in_report_order(exceptions)
     write_csv(ordered.observe(written, F.count(F.lit(1)).alias("rows")), path, DETAIL_FIELDS)
     log.info("Exported %d exceptions to %s", written.get["rows"], path)
     return written.get["rows"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.money import TOTAL, currency_code
 from ledgermatch.functions.references import plain_form, reference_words
 from ledgermatch.functions.status import classify
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import lookup, with_key_in
 from ledgermatch.operators.reconcile import invoice_side, payment_side
 
 
@@ -16,17 +16,20 @@ def repair_references(orphans: DataFrame, invoices: DataFrame) -> DataFrame:
     """The orphans whose reference has the plain form of some invoice id.
 
     If exactly one invoice has it, that invoice is named with the status the pair would get.
+    ``orphans`` is read twice, so it should be materialized.
     """
     invoice = F.struct(
         F.col("invoice_id").alias("matched_invoice_id"),
         F.col("amount").alias("invoice_amount"),
         F.col("currency").alias("invoice_currency"),
     )
-    forms = invoices.groupBy(plain_form("invoice_id").alias("form")).agg(
+    form = plain_form("invoice_id")
+    sought = payment_side(orphans).withColumn("form", form).where("form != ''")
+    candidates = with_key_in(invoices.withColumn("form", form), sought, "form")
+    forms = candidates.groupBy("form").agg(
         F.count("*").alias("candidate_count"),
         F.when(F.count("*") == 1, F.min(invoice)).alias("only"),
     )
-    sought = payment_side(orphans).withColumn("form", plain_form("invoice_id")).where("form != ''")
     found = lookup(sought, forms, "form", "inner").select("*", "only.*")
     return found.select(
         "payment_id",

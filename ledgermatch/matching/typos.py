@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.matching.by_amount import SAME_MONEY
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import lookup, shuffle_partitions
 from ledgermatch.schemas import Ledger
 from ledgermatch.sources.scratch import materialize_all
 
@@ -68,7 +68,7 @@ def _shortened(rows: DataFrame, text: str) -> DataFrame:
     Deletions go from left to right and take the first of a run of equal characters, which avoids
     most repeats. One past the end deletes nothing.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows)
     # The rows are about to multiply, so their partitions must not be merged for being small.
     texts = rows.select(*SAME_MONEY, text).distinct().repartition(tasks, *SAME_MONEY, text)
     forms = texts.selectExpr("*", f"{text} AS form", "1 AS start")

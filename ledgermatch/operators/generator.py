@@ -12,11 +12,12 @@ from ledgermatch.functions.draws import draw_between, draw_from
 from ledgermatch.functions.money import from_cents
 from ledgermatch.schemas import PAYMENT_SPAN_DAYS, USUAL_TERM_DAYS, Ledger
 
-# What generated records look like: id formats, the ranges drawn from, and the fixed values.
-INVOICE_ID = "INV-%06d"
-PAYMENT_ID = "PAY-%06d"
-ORPHAN_REFERENCE = "INV-ORPHAN-%06d"
-CUSTOMER_ID = "CUST-%04d"
+# What generated records look like: ids as prefix and least number of digits, the ranges drawn
+# from, and the fixed values.
+INVOICE_ID = ("INV-", 6)
+PAYMENT_ID = ("PAY-", 6)
+ORPHAN_REFERENCE = ("INV-ORPHAN-", 6)
+CUSTOMER_ID = ("CUST-", 4)
 CUSTOMERS = (1, 100)
 FIRST_DAY = dt.date(2025, 1, 1)
 ISSUE_DAYS = (0, 364)
@@ -61,7 +62,7 @@ def generate_ledger(spark: SparkSession, spec: LedgerSpec) -> Ledger:
         size = spec.anomalies_per_type
         return F.when(number.between(band * size + 1, (band + 1) * size), wrong).otherwise(right)
 
-    invoice_id = F.format_string(INVOICE_ID, number)
+    invoice_id = _identifier(INVOICE_ID, number)
     issued = F.date_add(F.lit(FIRST_DAY), draw("issue day", ISSUE_DAYS))
     cents = draw("amount", CENTS)
     method = draw_from(PAYMENT_METHODS, seed=spec.seed, purpose="method", row=number)
@@ -70,18 +71,25 @@ def generate_ledger(spark: SparkSession, spec: LedgerSpec) -> Ledger:
     numbers = spark.range(1, spec.count + 1, numPartitions=tasks)
     invoices = numbers.select(
         invoice_id.alias("invoice_id"),
-        F.format_string(CUSTOMER_ID, draw("customer", CUSTOMERS)).alias("customer_id"),
+        _identifier(CUSTOMER_ID, draw("customer", CUSTOMERS)).alias("customer_id"),
         issued.alias("invoice_date"),
         F.date_add(issued, USUAL_TERM_DAYS).alias("due_date"),
         from_cents(cents).alias("amount"),
         F.lit(CURRENCY).alias("currency"),
     )
     payments = numbers.select(
-        F.format_string(PAYMENT_ID, number).alias("payment_id"),
-        spoiled(0, F.format_string(ORPHAN_REFERENCE, number), invoice_id).alias("invoice_id"),
+        _identifier(PAYMENT_ID, number).alias("payment_id"),
+        spoiled(0, _identifier(ORPHAN_REFERENCE, number), invoice_id).alias("invoice_id"),
         F.date_add(issued, draw("lag", (0, PAYMENT_SPAN_DAYS))).alias("payment_date"),
         from_cents(spoiled(1, F.shiftright(cents, 1), cents)).alias("amount"),
         spoiled(2, WRONG_CURRENCY, CURRENCY).alias("currency"),
         method.alias("payment_method"),
     )
     return Ledger(invoices, payments)
+
+
+def _identifier(style: tuple[str, int], number: Column) -> Column:
+    """A zero-padded id that grows wider when it must; ``lpad`` alone would cut it."""
+    prefix, width = style
+    digits = number.cast("string")
+    return F.concat(F.lit(prefix), F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), "0"))

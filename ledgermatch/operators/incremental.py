@@ -16,8 +16,8 @@ from ledgermatch.functions.money import amount_difference
 from ledgermatch.functions.status import STATUS
 from ledgermatch.operators import reports
 from ledgermatch.operators.changes import apply_changes, untouched, upserted
-from ledgermatch.operators.joins import lookup
-from ledgermatch.operators.reconcile import reconcile
+from ledgermatch.operators.joins import lookup, unreferenced
+from ledgermatch.operators.reconcile import as_results, classify_payments, invoice_side
 from ledgermatch.schemas import INVOICES, PAYMENTS, Dataset, Ledger
 from ledgermatch.sources.scratch import materialize, materialize_all
 
@@ -91,11 +91,15 @@ def revise(ledger: Ledger, changes: Ledger, earlier: Ledger | None = None) -> Re
         steady_payments(touched).select("invoice_id").distinct(),
     )
 
-    before = Ledger(invoices, bystanders.union(replaced))
-    after = Ledger(
-        apply_changes(INVOICES, invoices, changes.invoices), bystanders.union(replacements)
+    def affected_rows(billed: DataFrame, paid: DataFrame) -> DataFrame:
+        unpaid = unreferenced(billed, paid.select("invoice_id").union(still_paid), "invoice_id")
+        sides = classify_payments(Ledger(billed, bystanders.union(paid)))
+        return as_results(sides.unionByName(invoice_side(unpaid), allowMissingColumns=True))
+
+    return Revision(
+        before=affected_rows(invoices, replaced),
+        after=affected_rows(apply_changes(INVOICES, invoices, changes.invoices), replacements),
     )
-    return Revision(*(reconcile(part, paid_elsewhere=still_paid) for part in (before, after)))
 
 
 def _identity() -> Column:

@@ -1,12 +1,24 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins that stay parallel when one key holds a large share of the rows.
+
+All of them join on a hash of the key as well as on the key. That lets the sort compare numbers
+first, where ids with a long common prefix would tie.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+# A key is salted if it is among the most frequent and a sample suggests it has this many rows.
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 256
+SAMPLE_FRACTION = 0.001
 
 _ROUTE = "_route"
+_SALT = "_salt"
 
 
 def lookup(
@@ -16,16 +28,12 @@ def lookup(
 
     Adaptive execution splits a hot shuffle partition over many tasks, but only if both sides come
     straight from a shuffle and no later step relies on the join's partitioning. An aggregate on
-    the same key, before or after, silently turns that off. Joining on a hash of the key as well
-    gives the join shuffles of its own, so it can always be split. It also lets the sort compare
-    numbers first, where ids that share a long prefix would tie.
+    the same key, before or after, silently turns that off. The added hash gives this join shuffles
+    of its own, so it can always be split.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    keys = _as_list(on)
-    for key in keys:
-        if facts.schema[key].dataType != dimension.schema[key].dataType:
-            raise TypeError(f"Both sides must give {key} the same type, or it hashes differently")
+    keys = _shared_keys(facts, dimension, on)
     joined = _routed(facts, keys).join(_routed(dimension, keys), [_ROUTE, *keys], how)
     added = [name for name in dimension.columns if name not in keys and how in ("inner", "left")]
     return joined.selectExpr(*facts.columns, *added)
@@ -33,25 +41,78 @@ def lookup(
 
 def with_key_in(facts: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows of ``facts`` whose key occurs in ``others``. Keys may be hot on both sides."""
-    return lookup(facts, others.select(*_as_list(on)).distinct(), on, "left_semi")
+    keys = _shared_keys(facts, others, on)
+    return lookup(facts, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def unreferenced(dimension: DataFrame, facts: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows of ``dimension`` whose key no row of ``facts`` has.
 
     The keys of ``facts`` are made distinct before they are shuffled, so a hot one shrinks to a row
-    per task. The shuffle of ``dimension`` is shared with a ``lookup`` into the same DataFrame.
+    per task.
     """
-    keys = _as_list(on)
+    keys = _shared_keys(dimension, facts, on)
     used = _routed(facts.select(*keys), keys).distinct()
-    keyed = dimension.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    unused = _routed(keyed, keys).join(used, [_ROUTE, *keys], "left_anti")
+    unused = _routed(dimension, keys).join(used, [_ROUTE, *keys], "left_anti")
     return unused.selectExpr(*dimension.columns)
 
 
+def salted_full_join(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], fact_id: str
+) -> DataFrame:
+    """The full outer join of ``facts`` and a ``dimension`` that is unique on the key.
+
+    Adaptive execution never splits a full outer join. So the facts of each hot key are spread over
+    all tasks by their non-null ``fact_id``, and its dimension row is copied to each. A hot key is
+    known to have facts, and a copy that meets none is therefore dropped. The sample decides only
+    where rows go, never what the result is.
+    """
+    keys = _shared_keys(facts, dimension, on)
+    salts = 4 * shuffle_partitions(facts)
+    facts, dimension = _routed(facts, keys), _routed(dimension, keys)
+    is_hot = _is_hot(facts, keys)
+    own_salt = F.when(is_hot, F.expr(f"pmod(hash({fact_id}), {salts})")).otherwise(-1)
+    all_salts = F.when(is_hot, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.expr("array(-1)"))
+    return (
+        facts.withColumn(_SALT, own_salt)
+        .join(dimension.withColumn(_SALT, F.explode(all_salts)), [_ROUTE, _SALT, *keys], "full")
+        .where(f"{_SALT} < 0 OR {fact_id} IS NOT NULL")
+        .drop(_ROUTE, _SALT)
+    )
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks a shuffle in the session of ``rows`` can feed."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_hot(routed: DataFrame, keys: list[str]) -> Column:
+    """Whether a row has one of at most ``MAX_HOT_KEYS`` keys that are frequent in a sample."""
+    key = F.struct(*keys)
+    hot = (
+        routed.select(_ROUTE, *keys)
+        .sample(SAMPLE_FRACTION, seed=0)
+        .groupBy(_ROUTE, key.alias("key"))
+        .count()
+        .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+    )
+    found = hot.select(_ROUTE, F.to_json("key")).collect()
+    if not found:
+        return F.lit(False)
+    routes, texts = zip(*found)
+    hot_keys = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(hot.schema["key"].dataType))
+    return F.expr(f"{_ROUTE} IN ({', '.join(map(str, routes))})") & F.array_contains(hot_keys, key)
+
+
 def _routed(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS {_ROUTE}")
+    return rows.selectExpr(f"xxhash64({', '.join(keys)}) AS {_ROUTE}", "*")
 
 
-def _as_list(on: str | Sequence[str]) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
+def _shared_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> list[str]:
+    keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"Both sides must give {key} the same type, or it hashes differently")
+    return keys

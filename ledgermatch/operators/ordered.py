@@ -7,23 +7,24 @@ slice is windowed on its own, and what a group carries over from its earlier sli
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from ledgermatch.operators.joins import shuffle_partitions
 from ledgermatch.sources.scratch import checkpoint
 
-ROWS_PER_SLICE = 2_000_000
+ROWS_PER_SLICE = 25_000
 MAX_SLICES = 16_384
 SAMPLED_KEYS_PER_SLICE = 20
 
 _KEY = "_sort_key"
 _SLICE = "_slice"
-_AT_CUT = "_at_cut"
+_PIECE = "_piece"
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,7 @@ class OrderedGroups:
     sliced: DataFrame
     by: tuple[str, ...]
     order: tuple[str, ...]
+    is_cut: Column
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -40,18 +42,19 @@ class OrderedGroups:
 
         ``rows`` is read several times, so it should be a table scan or materialized.
         """
-        group = F.xxhash64(F.lit(0), *by).alias("_group")
-        keyed = rows.withColumn(_KEY, F.struct(group, *order))
+        group = f"xxhash64({', '.join(['0', *by])})"
+        key = F.struct(F.expr(group).alias("_group"), *order)
         row_count = rows.count()
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(max(4 * tasks, row_count // ROWS_PER_SLICE), MAX_SLICES)
-        cuts = cut_points(keyed.select(_KEY), row_count, slices)
+        slices = min(max(4 * shuffle_partitions(rows), row_count // ROWS_PER_SLICE), MAX_SLICES)
+        cuts = Cuts.of(rows.select(key), row_count, slices)
 
-        numbered = keyed.withColumn(_SLICE, slice_number(F.col(_KEY), cuts, slices))
-        own_group, cut_groups = F.col(_KEY)["_group"], cuts["_group"]
-        below, above = (F.get(cut_groups, F.col(_SLICE) + step) for step in (-1, 0))
-        at_cut = own_group.eqNullSafe(below) | own_group.eqNullSafe(above)
-        return cls(numbered.withColumn(_AT_CUT, at_cut).drop(_KEY), tuple(by), tuple(order))
+        # Most groups lie between two cuts, and their rows need no search.
+        cut_groups = sorted({str(json.loads(cut)["_group"]) for cut in cuts.keys})
+        is_cut = F.expr(f"{group} IN ({', '.join(cut_groups)})" if cut_groups else "false")
+        sliced = cuts.number(rows, F.when(is_cut, key), _SLICE)
+        # Sorting on a hash first tells the pieces of groups apart without comparing their columns.
+        hashed = sliced.withColumn(_PIECE, F.xxhash64(_SLICE, *by))
+        return cls(hashed, tuple(by), tuple(order), is_cut)
 
     def accumulate(
         self,
@@ -71,7 +74,7 @@ class OrderedGroups:
         fills = [*latest, *previous]
         inputs = self.sliced.withColumns({**sums, **latest, **previous})
 
-        in_slice = Window.partitionBy(_SLICE, _AT_CUT, *self.by).orderBy(*self.order)
+        in_slice = Window.partitionBy(_PIECE, _SLICE, *self.by).orderBy(*self.order)
         so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
         local = inputs.withColumns(
@@ -91,16 +94,16 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """The rows with their running columns."""
-        return self.sliced.drop(_SLICE, _AT_CUT)
+        return self.sliced.drop(_PIECE, _SLICE)
 
     def _carried(self, inputs: DataFrame, sums: list[str], fills: list[str]) -> DataFrame:
         """What each group that is cut brings into a slice.
 
-        A slice has two ends, so there are at most ``2 * MAX_SLICES`` rows, whatever the data.
+        Each cut divides one group, so this has at most ``2 * MAX_SLICES`` rows, whatever the data.
         """
         place = F.struct(*self.order)
         per_slice = (
-            inputs.where(_AT_CUT)
+            inputs.where(self.is_cut)
             .groupBy(_SLICE, *self.by)
             .agg(
                 *(F.sum(name).alias(name) for name in sums),
@@ -117,33 +120,38 @@ class OrderedGroups:
         return per_slice.select(_SLICE, *self.by, carried.alias("_carried"))
 
 
-def cut_points(keys: DataFrame, row_count: int, slices: int) -> Column:
-    """A constant, sorted array of keys that cut one struct column into about equal ``slices``.
+@dataclass(frozen=True)
+class Cuts:
+    """Ascending keys, as JSON, that cut a sort order into slices of about equal size.
 
-    The cuts come from a sample whose size depends on ``slices`` alone. Any cuts give the same
-    results; and being constants, they send a row to the same slice when its task is retried.
+    Any cuts give the same results. Being constants, they also send a row to the same slice when its
+    task is retried.
     """
-    fraction = min(1.0, SAMPLED_KEYS_PER_SLICE * slices / max(row_count, 1))
-    in_order = "transform(sort_array(collect_list(key)), key -> to_json(key))"
-    sample = keys.toDF("key").sample(fraction, seed=0).selectExpr(in_order).first()[0]
-    picked = {sample[len(sample) * cut // slices] for cut in range(1, slices) if sample}
-    as_json = F.lit(f"[{','.join(sorted(picked))}]")
-    return F.sort_array(F.from_json(as_json, ArrayType(keys.schema[0].dataType)))
-
-
-def slice_number(key: Column, cuts: Column, slices: int) -> Column:
-    """How many of the ``cut_points`` lie at or below ``key``, found by binary search."""
-    strides = F.expr(f"transform(sequence({slices.bit_length() - 1}, 0), n -> shiftleft(1, n))")
 
-    def search(sought: Column) -> Column:
-        def advance(found: Column, stride: Column) -> Column:
-            reached = F.try_element_at(cuts, found + stride) <= sought
-            return F.when(reached, found + stride).otherwise(found)
+    keys: tuple[str, ...]
+    key_type: str
 
-        return F.aggregate(strides, F.lit(0), advance)
-
-    # Passing the key through a lambda evaluates it once instead of once per stride.
-    return F.transform(F.array(key), search)[0]
+    @classmethod
+    def of(cls, keys: DataFrame, row_count: int, slices: int) -> Cuts:
+        """Cuts for one struct column, from a sample whose size depends on ``slices`` alone."""
+        fraction = min(1.0, SAMPLED_KEYS_PER_SLICE * slices / max(row_count, 1))
+        in_order = "transform(sort_array(collect_list(key)), key -> to_json(key))"
+        ((sample,),) = keys.toDF("key").sample(fraction, seed=0).selectExpr(in_order).collect()
+        picked = (sample[len(sample) * cut // slices] for cut in range(1, slices) if sample)
+        return cls(tuple(dict.fromkeys(picked)), keys.schema[0].dataType.simpleString())
+
+    def number(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Add each row's slice: how many cuts lie at or below its ``key``, 0 if that is null.
+
+        This is a binary search with one projection per level, which stays in generated code.
+        """
+        rows = rows.withColumns({_KEY: key.cast(self.key_type), name: F.lit(0)})
+        for height in reversed(range(len(self.keys).bit_length())):
+            pivots = self.keys[(1 << height) - 1 :: 2 << height]
+            level = F.from_json(F.lit(f"[{','.join(pivots)}]"), f"array<{self.key_type}>")
+            goes_right = F.when(F.get(level, name) <= F.col(_KEY), 1).otherwise(0)
+            rows = rows.withColumn(name, F.expr(f"2 * {name}") + goes_right)
+        return rows.drop(_KEY)
 
 
 def index_in_partition() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from ledgermatch.functions.money import amount_difference, currency_code
 from ledgermatch.functions.status import STATUS, classify
-from ledgermatch.operators.joins import lookup, unreferenced
+from ledgermatch.operators.joins import lookup, salted_full_join, unreferenced
 from ledgermatch.schemas import DETAIL_FIELDS, Ledger
 
 RESULTS_VIEW = "reconciliation_results"
@@ -37,25 +37,22 @@ def classify_payments(ledger: Ledger, scope: Sequence[str] = ()) -> DataFrame:
     return paired.withColumn(STATUS, classify())
 
 
-def reconcile(
-    ledger: Ledger, scope: Sequence[str] = (), paid_elsewhere: DataFrame | None = None
-) -> DataFrame:
+def reconcile(ledger: Ledger, scope: Sequence[str] = ()) -> DataFrame:
     """The result rows: one per payment, and one per invoice that no payment names.
 
-    This is a full outer join, written as a left join plus an anti-join because Spark cannot split
-    a hot key of a full outer join, and one collective invoice can hold a third of all payments.
+    The join is salted, as one collective invoice or placeholder can hold a third of all payments.
 
     Args:
         scope: columns that divide the ledger into independent runs, such as an upload's id.
-        paid_elsewhere: when reconciling part of a ledger, the ids that its other payments name.
     """
-    keys = [*scope, "invoice_id"]
-    invoices, payments = invoice_side(ledger.invoices), payment_side(ledger.payments)
-    paid = payments if paid_elsewhere is None else payments.select(*keys).union(paid_elsewhere)
-    rows = lookup(payments, invoices, keys).unionByName(
-        unreferenced(invoices, paid, keys), allowMissingColumns=True
-    )
-    return rows.withColumn(STATUS, classify()).selectExpr(*scope, *RESULT_FIELDS)
+    payments, invoices = payment_side(ledger.payments), invoice_side(ledger.invoices)
+    sides = salted_full_join(payments, invoices, [*scope, "invoice_id"], "payment_id")
+    return as_results(sides, scope)
+
+
+def as_results(sides: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Rows with the columns of a ``payment_side`` and an ``invoice_side``, as result rows."""
+    return sides.withColumn(STATUS, classify()).selectExpr(*scope, *RESULT_FIELDS)
 
 
 def create_results_view(ledger: Ledger) -> DataFrame:

@@ -12,6 +12,7 @@ from ledgermatch.functions import csv_text
 from ledgermatch.functions.money import TOTAL, result_currency, total
 from ledgermatch.functions.status import (
     DISPLAY_LABELS,
+    MATCHED,
     MISSING_INVOICE,
     MISSING_PAYMENT,
     STATUS,
@@ -71,19 +72,34 @@ def combined_totals() -> list[Column]:
 
 def status_summary(results: DataFrame) -> DataFrame:
     """Rows and money for each status that occurs, in report order."""
-    difference = (F.col("payment_total") - F.col("invoice_total")).cast(TOTAL)
-    return (
-        totals_by(results, STATUS)
-        .select(
-            STATUS,
-            status_rank().alias("status_rank"),
-            "row_count",
-            "invoice_total",
-            "payment_total",
-            difference.alias("difference"),
-        )
-        .orderBy("status_rank")
+    return _ranked(totals_by(results, STATUS))
+
+
+def summary_from_exceptions(exception_rows: DataFrame, payments: DataFrame) -> DataFrame:
+    """The same summary without a second join, for when the exceptions are already at hand.
+
+    Every other payment is matched, and so stands beside an invoice of its own amount.
+    """
+    taken_out = exception_rows.where("payment_id IS NOT NULL").selectExpr("-1", "-payment_amount")
+    matched = (
+        payments.selectExpr("1 AS rows", "amount")
+        .union(taken_out)
+        .agg(F.lit(MATCHED), F.sum("rows").alias("rows"), total("amount"), total("amount"))
+    )
+    return _ranked(totals_by(exception_rows, STATUS).union(matched.where("rows > 0")))
+
+
+def _ranked(totals: DataFrame) -> DataFrame:
+    ranked = totals.select(
+        STATUS,
+        status_rank().alias("status_rank"),
+        "row_count",
+        "invoice_total",
+        "payment_total",
+        (F.col("payment_total") - F.col("invoice_total")).cast(TOTAL).alias("difference"),
     )
+    # At most five rows: sorting them in one task spares the sampling pass of a full sort.
+    return ranked.repartition(1).sortWithinPartitions("status_rank")
 
 
 def count_per_status(statuses: Sequence[str] = tuple(DISPLAY_LABELS)) -> list[Column]:

@@ -32,12 +32,12 @@ def parse_files(dataset: Dataset, files: DataFrame) -> DataFrame:
         .withColumn("file_fault", fault)
         .select(*FILE_COLUMNS, "file_fault", F.posexplode(lines).alias("record_number", "record"))
         .withColumn("fields", csv_text.split_fields(F.col("record")))
-        .selectExpr(
+        .select(
             *FILE_COLUMNS,
             "file_fault",
-            "CAST(record_number AS bigint)",
-            "size(fields) AS field_count",
-            *(f"get(fields, {at}) AS {field}" for at, field in enumerate(dataset.fields)),
+            F.col("record_number").cast("bigint"),
+            F.size("fields").alias("field_count"),
+            *csv_text.field_values("fields", dataset.fields),
         )
     )
     facts = [name for name in records.columns if name not in dataset.fields]

@@ -12,6 +12,7 @@ from ledgermatch.matching.one_to_one import assign_one_to_one
 from ledgermatch.matching.subsets import match_subsets
 from ledgermatch.matching.typos import typo_candidates
 from ledgermatch.operators.reconcile import orphan_payments
+from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.store import TableStore
 from ledgermatch.sources.tables import read_ledger
 
@@ -24,7 +25,7 @@ def tiered_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_reference_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans whose reference is off only in case, punctuation, prefix or an O for a zero."""
     ledger = read_ledger(spark, data_dir)
-    return repair_references(orphan_payments(ledger), ledger.invoices)
+    return repair_references(materialize(orphan_payments(ledger)), ledger.invoices)
 
 
 def remittance_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.jobs.report import export_exceptions, read_exceptions, run_report
+from ledgermatch.jobs.report import read_exceptions, run_report
 from ledgermatch.operators import reconcile, reports
 from ledgermatch.sources.scratch import scratch_path
 from ledgermatch.sources.tables import read_ledger
@@ -38,7 +38,7 @@ def reconciliation_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def exceptions_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Export the rows that aren't matched as 13-column CSV, and return what the export holds."""
     path = path or scratch_path(spark, "exceptions")
-    export_exceptions(_results(spark, data_dir), path)
+    run_report(read_ledger(spark, data_dir), path)
     return read_exceptions(spark, path)
 
 

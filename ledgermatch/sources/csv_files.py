@@ -10,18 +10,19 @@ import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.errors import InputError
 from ledgermatch.functions import csv_text
-from ledgermatch.operators.ordered import OrderedGroups, index_in_partition
+from ledgermatch.operators.ordered import index_in_partition
 from ledgermatch.sources import filesystem
 from ledgermatch.sources.scratch import materialize
 
 # The most text that is ever held as one value, be it a small file or a single record.
 MAX_TEXT_BYTES = 16 * 1024 * 1024
 
+_NOT_BLANK = r"line NOT IN ('', '\r')"
 _OUTPUT_FILE = re.compile(r"\.?(part-\d+-[\w.-]+\.(csv|txt)|_SUCCESS|_temporary)(\.crc)?")
 
 
@@ -46,7 +47,7 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame
         )
 
     if shape.one_record_per_line:
-        records = lines.where(r"NOT is_header AND line NOT IN ('', '\r')")
+        records = lines.where("NOT is_header").where(_NOT_BLANK)
     elif shape.largest_file <= MAX_TEXT_BYTES:
         records = (
             spark.read.text(path, wholetext=True)
@@ -56,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame
     else:
         records = _stitch(lines, path)
     split = records.select(csv_text.split_fields(F.col("line")).alias("fields"))
-    return split.selectExpr(*(f"get(fields, {at})" for at in range(len(fields)))).toDF(*fields)
+    return split.select(*csv_text.field_values("fields", fields))
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -96,36 +97,57 @@ def _inspect(lines: DataFrame) -> Row:
 
 
 def _stitch(lines: DataFrame, path: str) -> DataFrame:
-    """Records of large files whose values hold line breaks.
+    """Records of large files whose values hold line breaks. Only the broken ones are regrouped."""
+    odd = """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 AS is_odd"""
+    lines = materialize(lines.selectExpr("file", "split", "position", "line", odd))
+    places = materialize(_fragment_places(lines))
+    fragments = materialize(lines.join(places.where("record IS NOT NULL"), "position"))
+
+    records = fragments.groupBy("file", "record")
+    first_line = F.min_by("line", F.struct("split", "position"))
+    is_sound = csv_text.leaves_quote_open(first_line) & F.expr(
+        f"count_if(is_odd) = 2 AND sum(octet_length(line) + 1) <= {MAX_TEXT_BYTES}"
+    )
+    checked = records.agg(is_sound.alias("is_sound"), first_line.alias("line"))
+    if fault := checked.where("NOT is_sound").orderBy("file", "record").first():
+        raise InputError(f"Unbalanced quotes in {path}: {fault.file} has {fault.line!r}")
+
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
+    stitched = records.agg(F.array_join(in_order, "\n").alias("line"))
+    whole = lines.join(places, "position", "left_anti").where(_NOT_BLANK)
+    return whole.select("line").union(stitched.select("line"))
+
 
-    A line with an odd number of quotes opens or closes such a value, so the count of those lines
-    up to any point tells which record a line belongs to.
+def _fragment_places(lines: DataFrame) -> DataFrame:
+    """The ``position`` of each line that is part of a longer ``record``, or (null) is a header.
+
+    Lines with an odd number of quotes alternately open and close such a record. So the count of
+    them in a file's earlier splits tells whether a split begins inside one.
     """
-    marked = lines.selectExpr(
-        "file",
-        "split",
-        "position",
-        "line",
-        """(length(line) - length(replace(line, '"'))) % 2 AS odd""",
+    splits = lines.groupBy("file", "split").agg(
+        F.expr("min(position) AS first"),
+        F.expr("max(position) AS last"),
+        F.expr("count_if(is_odd) AS odd_count"),
+    )
+    so_far = F.sum("odd_count").over(Window.partitionBy("file").orderBy("split"))
+    odd_lines = lines.where("is_odd").groupBy("file", "split")
+    bounded = (
+        splits.withColumn("odd_before", so_far - F.col("odd_count"))
+        .join(odd_lines.agg(F.collect_list("position").alias("odd")), ["file", "split"], "left")
+        .selectExpr(
+            "odd_before DIV 2 AS records_before",
+            """sort_array(array_compact(concat(nvl(odd, array()), array(
+                if(odd_before % 2 = 1, first, NULL),
+                if((odd_before + odd_count) % 2 = 1, last, NULL))))) AS bounds""",
+        )
+        .where("size(bounds) > 0")
     )
-    counted = materialize(
-        OrderedGroups.of(materialize(marked), by=["file"], order=["split", "position"])
-        .accumulate(sums={"number": F.lit(1), "odd_so_far": F.col("odd")})
-        .rows()
-        .where("number > 1")
-        .withColumn("is_fragment", F.expr("odd = 1 OR odd_so_far % 2 = 1"))
+    stretches = bounded.selectExpr(
+        """inline(transform(sequence(0, int(size(bounds) / 2) - 1), n -> struct(
+            records_before + n AS record, bounds[2 * n] AS first, bounds[2 * n + 1] AS last)))"""
     )
-    fragments = counted.where("is_fragment").groupBy("file", F.expr("(odd_so_far - odd) DIV 2"))
-    opens = csv_text.leaves_quote_open(F.min_by("line", "number"))
-    sound = opens & (F.sum("odd") == 2) & (F.sum(F.octet_length("line") + 1) <= MAX_TEXT_BYTES)
-    broken = fragments.agg(sound.alias("sound"), F.min("number").alias("number")).where("NOT sound")
-    if fault := broken.orderBy("file", "number").first():
-        raise InputError(f"Unbalanced quotes in {path}: line {fault.number} of {fault.file}")
-
-    in_order = F.sort_array(F.collect_list(F.struct("number", "line")))["line"]
-    stitched = fragments.agg(F.array_join(in_order, "\n").alias("line"))
-    whole = counted.where(r"NOT is_fragment AND line NOT IN ('', '\r')")
-    return whole.select("line").union(stitched.select("line"))
+    parts = stretches.selectExpr("explode(sequence(first, last)) AS position", "record")
+    return parts.union(splits.where("split = 0").selectExpr("first", "NULL"))
 
 
 def write_csv(rows: DataFrame, path: str, fields: Sequence[str]) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermatch.operators.ordered import cut_points, slice_number
+from ledgermatch.operators.ordered import Cuts
 from ledgermatch.session import for_each
 from ledgermatch.sources import filesystem
 from ledgermatch.sources.scratch import scratch_path
@@ -55,5 +55,5 @@ def replay(
 
 
 def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
-    cuts = cut_points(rows.select(F.struct(arrival)), rows.count(), deliveries)
-    return rows.withColumn("delivery", slice_number(F.struct(arrival), cuts, deliveries))
+    cuts = Cuts.of(rows.select(F.struct(arrival)), rows.count(), deliveries)
+    return cuts.number(rows, F.struct(arrival), "delivery")
