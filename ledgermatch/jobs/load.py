@@ -82,7 +82,7 @@ class Load:
             for dataset, totals in self._observed.items()
         ]
         source_totals = small_frame(self._update.spark, source, _SOURCE_TOTALS)
-        compared = sorted(controls.compare_totals(source_totals, stored).collect())
+        compared = controls.compare_totals(source_totals, stored).collect()
         for totals in compared:
             log.log(logging.INFO if totals.totals_agree else logging.WARNING, "Loaded %s", totals)
         return small_frame(self._update.spark, compared, controls.CONTROL_TOTALS_SCHEMA)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import TOTAL, UNROUNDED_TOTAL, total
@@ -56,5 +56,8 @@ def compare_totals(source: DataFrame, stored: Ledger, scope: Sequence[str] = ())
         "database_amount",
         f"source_amount = CAST(database_amount AS {UNROUNDED_TOTAL}) AS amount_valid",
     )
-    all_valid = F.bool_and(F.col("row_count_valid") & F.col("amount_valid"))
-    return compared.withColumn("totals_agree", all_valid.over(Window.partitionBy(*scope)))
+    loads = compared.groupBy(*scope).agg(
+        F.collect_list(F.struct(*compared.columns)).alias("both_datasets"),
+        F.expr("bool_and(row_count_valid AND amount_valid) AS totals_agree"),
+    )
+    return loads.selectExpr("inline(sort_array(both_datasets))", "totals_agree")

@@ -17,6 +17,10 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 256
 SAMPLE_FRACTION = 0.001
 
+# Facts below this size are no burden even to a single task, and aren't sampled.
+SMALL_BYTES = 4 * 1024 * 1024
+
+_FILTERS = ("left_semi", "left_anti")
 _ROUTE = "_route"
 _SALT = "_salt"
 
@@ -35,7 +39,7 @@ def lookup(
     """
     keys = _shared_keys(facts, dimension, on)
     joined = _routed(facts, keys).join(_routed(dimension, keys), [_ROUTE, *keys], how)
-    added = [name for name in dimension.columns if name not in keys and how in ("inner", "left")]
+    added = [name for name in dimension.columns if name not in keys and how not in _FILTERS]
     return joined.selectExpr(*facts.columns, *added)
 
 
@@ -57,28 +61,29 @@ def unreferenced(dimension: DataFrame, facts: DataFrame, on: str | Sequence[str]
     return unused.selectExpr(*dimension.columns)
 
 
-def salted_full_join(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], fact_id: str
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str, fact_id: str
 ) -> DataFrame:
-    """The full outer join of ``facts`` and a ``dimension`` that is unique on the key.
+    """Like ``lookup`` for ``facts`` that are cheap to sample, and ``how`` may also be ``full``.
 
-    Adaptive execution never splits a full outer join. So the facts of each hot key are spread over
-    all tasks by their non-null ``fact_id``, and its dimension row is copied to each. A hot key is
-    known to have facts, and a copy that meets none is therefore dropped. The sample decides only
-    where rows go, never what the result is.
+    The facts of each hot key are spread over all tasks by their non-null ``fact_id``, and its
+    dimension row is copied to each. This needs no help from adaptive execution, which never splits
+    a full outer join. The sample decides only where rows go, never what the result is.
     """
     keys = _shared_keys(facts, dimension, on)
+    is_hot = _hot_key_test(facts, keys)
+    if is_hot is None:
+        return lookup(facts, dimension, keys, how)
+
     salts = 4 * shuffle_partitions(facts)
-    facts, dimension = _routed(facts, keys), _routed(dimension, keys)
-    is_hot = _is_hot(facts, keys)
     own_salt = F.when(is_hot, F.expr(f"pmod(hash({fact_id}), {salts})")).otherwise(-1)
     all_salts = F.when(is_hot, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.expr("array(-1)"))
-    return (
-        facts.withColumn(_SALT, own_salt)
-        .join(dimension.withColumn(_SALT, F.explode(all_salts)), [_ROUTE, _SALT, *keys], "full")
-        .where(f"{_SALT} < 0 OR {fact_id} IS NOT NULL")
-        .drop(_ROUTE, _SALT)
-    )
+    copied = dimension.withColumn(_SALT, F.explode(all_salts))
+    joined = lookup(facts.withColumn(_SALT, own_salt), copied, [_SALT, *keys], how)
+    if how == "full":
+        # A hot key is known to have facts, so a copy that met none is not an unmatched row.
+        joined = joined.where(f"{_SALT} < 0 OR {fact_id} IS NOT NULL")
+    return joined.drop(_SALT)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -86,24 +91,31 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_hot(routed: DataFrame, keys: list[str]) -> Column:
-    """Whether a row has one of at most ``MAX_HOT_KEYS`` keys that are frequent in a sample."""
+def _hot_key_test(facts: DataFrame, keys: list[str]) -> Column | None:
+    """Whether a row has one of at most ``MAX_HOT_KEYS`` hot keys; None if none is known."""
+    if facts.isStreaming or _estimated_bytes(facts) < SMALL_BYTES:
+        return None
     key = F.struct(*keys)
     hot = (
-        routed.select(_ROUTE, *keys)
+        facts.select(*keys)
         .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(_ROUTE, key.alias("key"))
+        .groupBy(*keys)
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
+        .select(F.xxhash64(*keys).cast("string"), F.to_json(key))
+        .collect()
     )
-    found = hot.select(_ROUTE, F.to_json("key")).collect()
-    if not found:
-        return F.lit(False)
-    routes, texts = zip(*found)
-    hot_keys = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(hot.schema["key"].dataType))
-    return F.expr(f"{_ROUTE} IN ({', '.join(map(str, routes))})") & F.array_contains(hot_keys, key)
+    if not hot:
+        return None
+    hashes, texts = (", ".join(column) for column in zip(*hot))
+    hot_keys = F.from_json(F.lit(f"[{texts}]"), ArrayType(facts.select(*keys).schema))
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})") & F.array_contains(hot_keys, key)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _routed(rows: DataFrame, keys: list[str]) -> DataFrame:

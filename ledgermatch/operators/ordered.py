@@ -15,10 +15,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.joins import shuffle_partitions
 from ledgermatch.sources.scratch import checkpoint
 
-ROWS_PER_SLICE = 25_000
+ROWS_PER_SLICE = 10_000
 MAX_SLICES = 16_384
 SAMPLED_KEYS_PER_SLICE = 20
 
@@ -45,7 +44,7 @@ class OrderedGroups:
         group = f"xxhash64({', '.join(['0', *by])})"
         key = F.struct(F.expr(group).alias("_group"), *order)
         row_count = rows.count()
-        slices = min(max(4 * shuffle_partitions(rows), row_count // ROWS_PER_SLICE), MAX_SLICES)
+        slices = min(row_count // ROWS_PER_SLICE, MAX_SLICES)
         cuts = Cuts.of(rows.select(key), row_count, slices)
 
         # Most groups lie between two cuts, and their rows need no search.
@@ -134,11 +133,14 @@ class Cuts:
     @classmethod
     def of(cls, keys: DataFrame, row_count: int, slices: int) -> Cuts:
         """Cuts for one struct column, from a sample whose size depends on ``slices`` alone."""
-        fraction = min(1.0, SAMPLED_KEYS_PER_SLICE * slices / max(row_count, 1))
+        key_type = keys.schema[0].dataType.simpleString()
+        if slices < 2 or row_count == 0:
+            return cls((), key_type)
+        fraction = min(1.0, SAMPLED_KEYS_PER_SLICE * slices / row_count)
         in_order = "transform(sort_array(collect_list(key)), key -> to_json(key))"
         ((sample,),) = keys.toDF("key").sample(fraction, seed=0).selectExpr(in_order).collect()
         picked = (sample[len(sample) * cut // slices] for cut in range(1, slices) if sample)
-        return cls(tuple(dict.fromkeys(picked)), keys.schema[0].dataType.simpleString())
+        return cls(tuple(dict.fromkeys(picked)), key_type)
 
     def number(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """Add each row's slice: how many cuts lie at or below its ``key``, 0 if that is null.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from ledgermatch.functions.money import amount_difference, currency_code
 from ledgermatch.functions.status import STATUS, classify
-from ledgermatch.operators.joins import lookup, salted_full_join, unreferenced
+from ledgermatch.operators.joins import salted_join, unreferenced
 from ledgermatch.schemas import DETAIL_FIELDS, Ledger
 
 RESULTS_VIEW = "reconciliation_results"
@@ -30,24 +30,24 @@ def payment_side(payments: DataFrame) -> DataFrame:
     return payments.withColumnsRenamed({"amount": "payment_amount", "currency": "payment_currency"})
 
 
-def classify_payments(ledger: Ledger, scope: Sequence[str] = ()) -> DataFrame:
+def _join_sides(ledger: Ledger, how: str, scope: Sequence[str] = ()) -> DataFrame:
+    """Salted, as one collective invoice or placeholder can hold a third of all payments."""
+    payments, invoices = payment_side(ledger.payments), invoice_side(ledger.invoices)
+    return salted_join(payments, invoices, [*scope, "invoice_id"], how, fact_id="payment_id")
+
+
+def classify_payments(ledger: Ledger) -> DataFrame:
     """One row per payment: its columns, its invoice's if it has one, and its status."""
-    keys = [*scope, "invoice_id"]
-    paired = lookup(payment_side(ledger.payments), invoice_side(ledger.invoices), keys)
-    return paired.withColumn(STATUS, classify())
+    return _join_sides(ledger, "left").withColumn(STATUS, classify())
 
 
 def reconcile(ledger: Ledger, scope: Sequence[str] = ()) -> DataFrame:
     """The result rows: one per payment, and one per invoice that no payment names.
 
-    The join is salted, as one collective invoice or placeholder can hold a third of all payments.
-
     Args:
         scope: columns that divide the ledger into independent runs, such as an upload's id.
     """
-    payments, invoices = payment_side(ledger.payments), invoice_side(ledger.invoices)
-    sides = salted_full_join(payments, invoices, [*scope, "invoice_id"], "payment_id")
-    return as_results(sides, scope)
+    return as_results(_join_sides(ledger, "full", scope), scope)
 
 
 def as_results(sides: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -70,8 +70,7 @@ def with_difference(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def paired_payments(ledger: Ledger) -> DataFrame:
     """The payments that name an invoice, each beside that invoice."""
-    invoices = invoice_side(ledger.invoices)
-    return lookup(payment_side(ledger.payments), invoices, "invoice_id", "inner")
+    return _join_sides(ledger, "inner")
 
 
 def unpadded(ledger: Ledger) -> Ledger:
@@ -88,7 +87,7 @@ def applied_payments(ledger: Ledger) -> DataFrame:
 
 def orphan_payments(ledger: Ledger) -> DataFrame:
     """The payments whose reference names no invoice."""
-    return lookup(ledger.payments, ledger.invoices.select("invoice_id"), "invoice_id", "left_anti")
+    return as_payments(_join_sides(ledger, "left_anti"))
 
 
 def unpaid_invoices(ledger: Ledger) -> DataFrame:

@@ -23,7 +23,7 @@ from ledgermatch.sources.scratch import materialize
 MAX_TEXT_BYTES = 16 * 1024 * 1024
 
 _NOT_BLANK = r"line NOT IN ('', '\r')"
-_OUTPUT_FILE = re.compile(r"\.?(part-\d+-[\w.-]+\.(csv|txt)|_SUCCESS|_temporary)(\.crc)?")
+_PART_NAME = "part-{:06d}.csv"
 
 
 def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
@@ -158,27 +158,33 @@ def write_csv(rows: DataFrame, path: str, fields: Sequence[str]) -> None:
 def write_records(records: DataFrame, path: str, fields: Sequence[str]) -> None:
     """Write one column of finished CSV records, with the header atop every part file.
 
-    Missing folders are created and earlier output is replaced. With no records the output is one
-    file holding the header.
+    Missing folders are created. With no records the output is one file holding the header.
+
+    Earlier output is replaced file by file, and only once the new output is complete. The folder is
+    never cleared: if there were more parts before, the surplus ones keep just the header.
 
     Raises:
         FileExistsError: ``path`` holds something other than earlier output.
     """
     spark, path = records.sparkSession, str(path)
-    for name in filesystem.file_sizes(spark, path):
-        if not _OUTPUT_FILE.fullmatch(name):
-            raise FileExistsError(f"Refusing to replace {path}: {name} is not a CSV part file")
+    earlier = [name for name in filesystem.file_sizes(spark, path) if name[0] not in "._"]
+    for name in earlier:
+        if not re.fullmatch(r"part-\d{6,}\.csv", name):
+            raise FileExistsError(f"Refusing to write to {path}: {name} is not a CSV part file")
 
     header = csv_text.header_line(fields) + csv_text.LINE_END
     # An empty line would be skipped on reading, so a lone empty field is written in quotes.
     record = F.expr("""if(record = '', '""', record)""")
     headed = F.concat(F.when(index_in_partition() == 0, header).otherwise(""), record)
     writer = records.toDF("record").select(headed).write.option("maxRecordsPerFile", 0)
-    writer.mode("overwrite").text(path, lineSep=csv_text.LINE_END)
-
-    for name, size in filesystem.file_sizes(spark, path).items():
-        if name.endswith(".txt"):
-            part = f"{path}/{name.removesuffix('.txt')}.csv"
-            filesystem.rename(spark, f"{path}/{name}", part)
-            if size == 0:
-                filesystem.write_text(spark, part, header)
+
+    with filesystem.OwnFolders(spark) as folders:
+        staging = folders.new(path, "_staging")
+        writer.text(staging, lineSep=csv_text.LINE_END)
+        written = [name for name, size in filesystem.file_sizes(spark, staging).items() if size]
+        in_order = sorted((n for n in written if n.startswith("part-")), key=lambda n: (len(n), n))
+        parts = {_PART_NAME.format(number): name for number, name in enumerate(in_order)}
+        for part, name in parts.items():
+            filesystem.replace_file(spark, f"{staging}/{name}", f"{path}/{part}")
+    for part in {_PART_NAME.format(0), *earlier} - parts.keys():
+        filesystem.write_text(spark, f"{path}/{part}", header)

@@ -70,6 +70,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"Cannot rename {source} to {target}")
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Put a finished file in place, as the new content of ``target``."""
+    filesystem, old = _resolve(spark, source)
+    _, new = _resolve(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+    context.rename(old, new, options)
+
+
 class OwnFolders:
     """Hands out new folders, and can remove those folders and nothing else."""
 
@@ -77,6 +88,12 @@ class OwnFolders:
         self._spark = spark
         self._made: list[str] = []
 
+    def __enter__(self) -> OwnFolders:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove_all()
+
     def new(self, parent: str, label: str) -> str:
         """A path under ``parent`` that nothing has used before."""
         path = f"{parent}/{label}-{uuid.uuid4().hex}"

@@ -41,13 +41,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the scratch folders that were made inside it."""
-    folders = OwnFolders(spark)
-    token = _scope.set(folders)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        folders.remove_all()
+    with OwnFolders(spark) as folders:
+        token = _scope.set(folders)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -118,7 +118,17 @@ def test_writing_replaces_earlier_output_under_the_given_header(spark, tmp_path)
     write_csv(small_frame(spark, [("1", "2", "3")] * 9, SCHEMA), tmp_path, FIELDS)
     write_csv(small_frame(spark, [("4", "5", "")], SCHEMA), tmp_path, ["c"])
 
-    assert part_texts(tmp_path) == ['c\r\n""\r\n']
+    assert part_texts(tmp_path)[0] == 'c\r\n""\r\n'
+    assert bag(read_csv(spark, tmp_path, ["c"])) == {("",): 1}
+
+
+def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path):
+    write_csv(small_frame(spark, [("1", "2", "3")], SCHEMA), tmp_path, FIELDS)
+    failing = spark.range(9).selectExpr("if(id < 8, 'x', raise_error('stopped')) AS a")
+
+    with pytest.raises(Exception, match="stopped"):
+        write_csv(failing, tmp_path, FIELDS)
+    assert part_texts(tmp_path) == ["a,b,c\r\n1,2,3\r\n"]
 
 
 @pytest.mark.parametrize("target", [".", "notes.txt"])

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgermatch.operators import components
-from ledgermatch.operators.joins import lookup, salted_full_join
+from ledgermatch.operators import components, joins, ordered
+from ledgermatch.operators.joins import lookup, salted_join
 from ledgermatch.operators.ordered import OrderedGroups
 from ledgermatch.sources.tables import small_frame
 from tests.support import bag
@@ -34,13 +34,15 @@ def largest_share(rows):
     return sizes.agg(F.max("count") / F.sum("count")).first()[0]
 
 
-def test_salted_join_is_a_full_join_with_even_tasks(spark, facts):
+@pytest.mark.parametrize("how", ["full", "left", "inner", "left_anti"])
+def test_salted_join_is_a_plain_join_with_even_tasks(spark, facts, monkeypatch, how):
+    monkeypatch.setattr(joins, "SMALL_BYTES", 0)
     dimension = spark.range(0, ROWS + 600, 5).selectExpr(
         "if(id < 15, id % 3, id % 2) AS run", "if(id < 15, 'hot', string(id)) AS key", "id AS value"
     )
-    salted = salted_full_join(facts, dimension, ["run", "key"], "id")
+    salted = salted_join(facts, dimension, ["run", "key"], how, "id")
 
-    assert bag(salted) == bag(facts.join(dimension, ["run", "key"], "full"))
+    assert bag(salted) == bag(facts.join(dimension, ["run", "key"], how).select(salted.columns))
     assert largest_share(salted) < 0.125
 
 
@@ -62,7 +64,8 @@ def test_keys_of_different_types_are_refused(spark):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id)"), "id")
 
 
-def test_running_totals_split_a_hot_group(facts):
+def test_running_totals_split_a_hot_group(facts, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", ROWS // 64)
     totals = OrderedGroups.of(facts, ["key"], ["id"]).accumulate(sums={"n": F.lit(1)}).rows()
 
     assert largest_share(totals.where("n > 0")) < 0.2
@@ -70,7 +73,7 @@ def test_running_totals_split_a_hot_group(facts):
 
 @pytest.mark.parametrize("by", [["key"], []], ids=["grouped", "whole"])
 @pytest.mark.parametrize("size", [0, 3, 3000])
-def test_running_columns_equal_plain_windows(spark, by, size):
+def test_running_columns_equal_plain_windows(spark, as_if_large, by, size):
     rows = spark.range(size).selectExpr(
         "if(id % 2 = 0, 'hot', string(id % 40)) AS key",
         "if(id = 0, NULL, timestamp_micros(id * 7919 % 900)) AS time",

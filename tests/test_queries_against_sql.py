@@ -19,13 +19,20 @@ def sql_of(query):
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_gives_the_rows_of_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def assert_same_rows(spark, name, data_dir):
     expected = run_sql(sql_of(STATED[name]), data_dir)
     result = STATED[name](spark, data_dir)
 
     assert expected.num_rows > 0
     assert result.columns == expected.column_names
     assert bag(result) == bag(expected)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_tables_salted_and_sliced(spark, awkward_dir, as_if_large, name):
+    assert_same_rows(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_realistic_tables(spark, small_dir, name):
+    assert_same_rows(spark, name, small_dir)
