@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STANDARD_ID = r"\AINV-([0-9]{1,18})\z"
+
 
 def plain_form(reference: Column | str) -> Column:
     """An id without the things payers get wrong: punctuation, case, O for 0, the INV prefix."""
     letters_and_digits = F.regexp_replace(reference, "[^A-Za-z0-9]+", "")
     folded = F.replace(F.upper(letters_and_digits), F.lit("O"), F.lit("0"))
-    return F.regexp_extract(folded, "(?:INV)?(.*)", 1)
+    unprefixed = F.regexp_extract(folded, "(?:INV)?(.*)", 1)
+    # Nearly all ids are written correctly, and need none of the steps above.
+    is_standard = F.rlike(reference, F.lit(_STANDARD_ID))
+    return F.when(is_standard, F.substring_index(reference, "-", -1)).otherwise(unprefixed)
 
 
 def reference_words(reference: Column | str) -> Column:
@@ -21,4 +26,4 @@ def reference_words(reference: Column | str) -> Column:
 
 def invoice_number(invoice_id: Column | str) -> Column:
     """The number of an id of the form ``INV-<1 to 18 digits>``; null for any other id."""
-    return F.regexp_extract(invoice_id, r"\AINV-([0-9]{1,18})\z", 1).try_cast("bigint")
+    return F.regexp_extract(invoice_id, _STANDARD_ID, 1).try_cast("bigint")

@@ -11,7 +11,7 @@ import logging
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.errors import LoadRejected
@@ -84,7 +84,8 @@ class Load:
         source_totals = small_frame(self._update.spark, source, _SOURCE_TOTALS)
         compared = controls.compare_totals(source_totals, stored).collect()
         for totals in compared:
-            log.log(logging.INFO if totals.totals_agree else logging.WARNING, "Loaded %s", totals)
+            level = logging.INFO if totals.totals_agree else logging.WARNING
+            log.log(level, "Control totals of load %r: %s", label, _describe(totals))
         return small_frame(self._update.spark, compared, controls.CONTROL_TOTALS_SCHEMA)
 
     def _value_faults(self) -> list[str]:
@@ -96,6 +97,10 @@ class Load:
         ]
 
 
+def _describe(totals: Row) -> str:
+    return ", ".join(f"{name} {value}" for name, value in totals.asDict().items())
+
+
 def load_files(
     store: TableStore, invoices_path: str, payments_path: str, label: str = ""
 ) -> DataFrame:

@@ -30,8 +30,8 @@ def load_with_quarantine(store: TableStore, extracts: Ledger) -> Snapshot:
     update = store.begin()
 
     def load(dataset: Dataset) -> None:
-        judged = materialize(validation.with_outcome(dataset, extracts.side(dataset)))
-        sound, faulty = judged.where("outcome = 'loaded'"), judged.where("outcome != 'loaded'")
+        records = materialize(validation.with_outcome(dataset, extracts.side(dataset)))
+        sound, faulty = records.where("outcome = 'loaded'"), records.where("outcome != 'loaded'")
         tables = {
             loaded_table(dataset): validation.typed(dataset, sound, "extract_date"),
             quarantine_table(dataset): faulty.withColumnRenamed("outcome", "reason"),

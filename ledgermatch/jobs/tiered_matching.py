@@ -22,7 +22,6 @@ from ledgermatch.operators.reconcile import (
     unpaid_invoices,
 )
 from ledgermatch.schemas import Ledger
-from ledgermatch.session import concurrently
 from ledgermatch.sources.scratch import materialize, materialize_all, scratch_scope
 from ledgermatch.sources.store import Snapshot, TableStore
 

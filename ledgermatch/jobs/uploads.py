@@ -12,7 +12,7 @@ from ledgermatch.operators import controls, reports, uploads
 from ledgermatch.operators.joins import lookup
 from ledgermatch.operators.reconcile import reconcile, with_difference
 from ledgermatch.schemas import DATASETS, DETAIL_FIELDS, Dataset, Ledger
-from ledgermatch.session import for_each
+from ledgermatch.session import concurrently, for_each
 from ledgermatch.sources.csv_files import write_records
 from ledgermatch.sources.scratch import materialize_all, scratch_scope
 from ledgermatch.sources.store import Snapshot, TableStore, Update
@@ -32,40 +32,36 @@ class LoadedUploads:
         checks: the verdict on each file, which is the reason if its upload was rejected.
         ledger: the typed records of the accepted uploads.
         control_totals: source and stored totals of the accepted uploads.
+        exceptions: their exceptions as CSV lines, if they were exported.
     """
 
     checks: DataFrame
     ledger: Ledger
     control_totals: DataFrame
+    exceptions: DataFrame | None
 
-    @property
-    def results(self) -> DataFrame:
-        """The result rows. Equal ids in different uploads never meet."""
-        return reconcile(self.ledger, PER_UPLOAD)
-
-    @property
     def detail(self) -> DataFrame:
-        return with_difference(self.results, PER_UPLOAD)
+        """The detail rows. Equal ids in different uploads never meet."""
+        return with_difference(reconcile(self.ledger, PER_UPLOAD), PER_UPLOAD)
 
-    @property
     def review(self) -> DataFrame:
-        return uploads.review_figures(self.checks, self.control_totals, self.results)
+        """Each upload's counts and control verdict."""
+        exceptions = _exception_lines(self.ledger) if self.exceptions is None else self.exceptions
+        return uploads.review_figures(self.checks, self.control_totals, exceptions)
 
 
-def run_uploads(store: TableStore, files: DataFrame, export: bool = False) -> LoadedUploads:
+def run_uploads(store: TableStore, files: DataFrame, export: bool = True) -> LoadedUploads:
     """Load uploads into a store, in place of what it held. A rejected one stops no other.
 
     With ``export``, the exceptions are stored too, ready for ``download_exceptions``.
     """
     update = store.begin(from_empty=True)
-    loaded = stage_uploads(update, files)
-    if export:
-        stage_exceptions(update, loaded)
+    loaded = stage_uploads(update, files, export)
     update.commit()
     return loaded
 
 
-def stage_uploads(update: Update, files: DataFrame) -> LoadedUploads:
+def stage_uploads(update: Update, files: DataFrame, export: bool = True) -> LoadedUploads:
     """Check uploads, and add the records of both files of each, or of neither, to an update."""
     with scratch_scope(update.spark):
         parsed = Ledger(*materialize_all(*(uploads.parse_files(d, files) for d in DATASETS)))
@@ -74,27 +70,30 @@ def stage_uploads(update: Update, files: DataFrame) -> LoadedUploads:
 
         def store_records(dataset: Dataset) -> DataFrame:
             records = parsed.side(dataset).where("record_number > 0")
-            kept = lookup(records, accepted.select("file_id"), "file_id", "left_semi")
+            kept = lookup(records, accepted, "file_id", "left_semi")
             typed = kept.select(*PER_UPLOAD, *dataset.fields)
             return update.append(f"upload_{dataset.name}", typed)
 
         stored = Ledger(*for_each(update.spark, store_records, DATASETS))
 
-    source = accepted.select(*PER_UPLOAD, "dataset", "source_rows", "source_amount")
-    totals = update.append(CONTROL_TOTALS, controls.compare_totals(source, stored, PER_UPLOAD))
-    return LoadedUploads(checks, stored, totals)
+    compared = controls.compare_totals(accepted, stored, PER_UPLOAD)
+    totals, exceptions = concurrently(
+        update.spark,
+        lambda: update.append(CONTROL_TOTALS, compared),
+        lambda: update.append(EXCEPTIONS, _exception_lines(stored)) if export else None,
+    )
+    return LoadedUploads(checks, stored, totals, exceptions)
 
 
-def stage_exceptions(update: Update, loaded: LoadedUploads) -> DataFrame:
-    """Add the uploads' exceptions to an update, as finished 13-column CSV lines.
+def _exception_lines(ledger: Ledger) -> DataFrame:
+    """The exceptions as finished 13-column CSV lines.
 
     A folder per upload would mean millions of tiny files. One table, sorted by upload, lets a
     download skip to its own rows.
     """
-    exceptions = reports.exceptions(loaded.results, PER_UPLOAD)
+    exceptions = reports.exceptions(reconcile(ledger, PER_UPLOAD), PER_UPLOAD)
     lines = reports.csv_lines(exceptions, keep=[*PER_UPLOAD, STATUS, "invoice_id", "payment_id"])
-    clustered = lines.hint("rebalance", *PER_UPLOAD).sortWithinPartitions(*PER_UPLOAD)
-    return update.append(EXCEPTIONS, clustered)
+    return lines.hint("rebalance", *PER_UPLOAD).sortWithinPartitions(*PER_UPLOAD)
 
 
 def download_exceptions(stored: Snapshot, upload_id: int, path: str) -> None:

@@ -2,7 +2,8 @@
 
 Among enough invoices some subset adds up to any amount, so a free search would mostly find
 coincidences. Payers settle their open invoices in order, and the sets considered are therefore runs
-of consecutive open invoices of one account. Whatever stays unexplained stays an exception.
+of consecutive open invoices of one account: short runs anywhere, and runs of any length that begin
+with the oldest, as when a statement is paid. A payment that stays unexplained stays an exception.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from ledgermatch.matching.by_amount import SAME_MONEY, open_items, without_links
 from ledgermatch.matching.by_reference import named_invoices, repair_references
 from ledgermatch.matching.one_to_one import assign_one_to_one
-from ledgermatch.operators.joins import with_key_in
+from ledgermatch.operators.joins import lookup, with_key_in
 from ledgermatch.operators.ordered import OrderedGroups
 from ledgermatch.operators.receivables import ACCOUNT
-from ledgermatch.schemas import AMOUNT, Ledger
+from ledgermatch.schemas import Ledger
 from ledgermatch.sources.scratch import materialize, materialize_all
 
 # Consecutive invoices of an account that one task looks at together.
@@ -36,20 +37,21 @@ _CLEARED = (
 )
 
 
-def match_subsets(ledger: Ledger, max_set_size: int = 12, max_lag: int = 90) -> DataFrame:
+def match_subsets(ledger: Ledger, max_run: int = 12, max_lag: int = 90) -> DataFrame:
     """One row per cleared payment and invoice of its set. No invoice is used twice.
 
     A set adds up to its payment exactly, and its latest invoice was issued ``lag_days`` before, at
     most ``max_lag``. Single invoices are assigned first, being the likeliest explanation.
+    ``max_run`` is the length up to which a run may begin anywhere.
     """
     items = Ledger(*materialize_all(*_without_usable_reference(ledger)))
     singles = items.invoices.selectExpr(
-        "*", "invoice_id AS set_id", "1 AS set_size", "amount AS invoice_amount"
+        "*", "invoice_id AS set_id", "1L AS set_size", "amount AS invoice_amount"
     )
     cleared = [materialize(_propose(singles, items.payments, max_lag).selectExpr(*_CLEARED))]
 
     invoices, payments = without_links(items, cleared[0])
-    sets = materialize(_consecutive_sets(invoices, payments, max_set_size))
+    sets = materialize(_consecutive_sets(invoices, payments, max_run))
     while True:
         proposals = materialize(_settle_overlaps(_propose(sets, payments, max_lag)))
         cleared.append(proposals.where("wins").selectExpr(*_CLEARED))
@@ -73,34 +75,49 @@ def _without_usable_reference(ledger: Ledger) -> Ledger:
     return items.map(lambda _, rows: rows.where("amount > 0"))
 
 
-def _consecutive_sets(invoices: DataFrame, payments: DataFrame, max_size: int) -> DataFrame:
-    """The members of every run of two or more invoices whose sum is some payment's amount."""
-    block_size = max(_BLOCK_SIZE, max_size)
-    placed = (
+def _consecutive_sets(invoices: DataFrame, payments: DataFrame, max_run: int) -> DataFrame:
+    """The members of every candidate set whose sum is the amount of some payment."""
+    placed = materialize(
         OrderedGroups.of(materialize(invoices), by=ACCOUNT, order=["invoice_date", "invoice_id"])
         .accumulate(sums={"place": F.lit(1), "reach": F.col("amount")})
         .rows()
     )
-    # The last invoices of a block are lent to the next, whose first runs begin with them.
-    blocks = f"sequence(place DIV {block_size}, (place + {max_size - 1}) DIV {block_size})"
-    recent = Window.partitionBy(*ACCOUNT, "block").orderBy("place").rowsBetween(1 - max_size, 0)
-    member = F.expr("struct(invoice_id, amount AS invoice_amount, reach - amount AS start)")
-    runs = (
-        placed.withColumn("block", F.explode(F.expr(blocks)))
-        .withColumn("recent", F.collect_list(member).over(recent))
-        .where(f"block = place DIV {block_size} AND size(recent) > 1")
-        .withColumn("set_size", F.expr("explode(sequence(2, size(recent)))"))
-        .select(
+    statements = placed.where(F.col("place") > max_run).withColumns(
+        {"set_size": F.col("place"), "start": F.lit(0)}
+    )
+    sets = (
+        _short_runs(placed, max_run)
+        .unionByName(statements)
+        .selectExpr(
             *ACCOUNT,
             "invoice_date",
             "set_size",
-            F.expr("format_string('%04d/%s', set_size, invoice_id) AS set_id"),
-            F.expr("reach - element_at(recent, -set_size).start").try_cast(AMOUNT).alias("amount"),
-            F.expr("slice(recent, -set_size, set_size) AS members"),
+            "concat(lpad(set_size, 12, '0'), invoice_id) AS set_id",
+            "try_cast(reach - start AS decimal(12,2)) AS amount",
+            "place",
         )
     )
-    wanted = with_key_in(runs, payments, SAME_MONEY)
-    return wanted.select("*", F.inline("members")).drop("members", "start")
+    wanted = with_key_in(sets, payments, SAME_MONEY).withColumn(
+        "place", F.expr("explode(sequence(place - set_size + 1, place))")
+    )
+    members = placed.selectExpr(*ACCOUNT, "place", "invoice_id", "amount AS invoice_amount")
+    return lookup(wanted, members, [*ACCOUNT, "place"], "inner")
+
+
+def _short_runs(placed: DataFrame, max_run: int) -> DataFrame:
+    """Each invoice as the last of runs of 2 to ``max_run``, with the running sum at their start."""
+    block_size = max(_BLOCK_SIZE, max_run)
+    # The last invoices of a block are lent to the next, whose first runs begin with them.
+    blocks = f"sequence(place DIV {block_size}, (place + {max_run - 1}) DIV {block_size})"
+    recent = Window.partitionBy(*ACCOUNT, "block").orderBy("place").rowsBetween(1 - max_run, 0)
+    return (
+        placed.withColumn("block", F.explode(F.expr(blocks)))
+        .withColumn("starts", F.collect_list(F.expr("reach - amount")).over(recent))
+        .where(f"block = place DIV {block_size}")
+        .selectExpr(*placed.columns, "posexplode(reverse(starts)) AS (earlier, start)")
+        .where("earlier > 0")
+        .selectExpr(*placed.columns, "earlier + 1 AS set_size", "start")
+    )
 
 
 def _propose(sets: DataFrame, payments: DataFrame, max_lag: int) -> DataFrame:

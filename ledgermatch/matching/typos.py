@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.matching.by_amount import SAME_MONEY
-from ledgermatch.operators.joins import lookup, shuffle_partitions
+from ledgermatch.operators.joins import lookup
 from ledgermatch.schemas import Ledger
+from ledgermatch.session import shuffle_partitions
 from ledgermatch.sources.scratch import materialize_all
 
 MAX_EDITS = 2

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.models import logistic
 from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.reconcile import as_of
 from ledgermatch.schemas import USUAL_TERM_DAYS, Ledger
 from ledgermatch.sources.scratch import materialize
 
@@ -28,9 +29,7 @@ MATURE_WEIGHT = 4
 
 def _history(ledger: Ledger, cutoff: dt.date) -> DataFrame:
     """The invoices issued before the cutoff, with the first payment that each had by then."""
-    invoices, payments = ledger.map(
-        lambda dataset, rows: rows.where(F.col(dataset.date_field) < cutoff)
-    )
+    invoices, payments = as_of(ledger, cutoff - dt.timedelta(days=1))
     first = payments.groupBy("invoice_id").agg(F.min("payment_date").alias("first_paid"))
     return invoices.join(first, "invoice_id", "left").drop("invoice_id", "currency")
 

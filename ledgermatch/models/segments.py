@@ -48,7 +48,7 @@ def _fit_centres(points: DataFrame, segments: int) -> list[Point]:
     if len(few) <= segments:
         return few or [(0.0,) * len(SHARES)]
 
-    kmeans = KMeans(k=segments, weightCol="count", seed=0, maxIter=100, tol=1e-4)
+    kmeans = KMeans(k=segments, weightCol="count", seed=0, maxIter=100, tol=1e-5)
     model = kmeans.fit(points.withColumn("features", array_to_vector(F.array(*SHARES))))
     fitted = zip(model.clusterCenters(), model.summary.clusterSizes)
     centres = [tuple(centre.tolist()) for centre, size in fitted if size]

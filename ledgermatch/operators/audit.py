@@ -17,8 +17,9 @@ from ledgermatch.operators.reconcile import (
     classify_payments,
     paired_payments,
     unpadded,
+    unpaid_invoices,
 )
-from ledgermatch.schemas import Ledger
+from ledgermatch.schemas import INVOICES, PAYMENTS, Dataset, Ledger
 from ledgermatch.sources.scratch import materialize
 
 _TOP_SALTS = 256
@@ -127,31 +128,50 @@ def duplicate_invoices(ledger: Ledger) -> DataFrame:
 
 
 def payment_reversals(payments: DataFrame) -> DataFrame:
-    """Each negative payment with the positive one it cancels, if there is one left.
+    """Each negative payment with the positive one of its reference that it cancels, if any."""
+    return _cancellations(PAYMENTS, payments, within="invoice_id").toDF(
+        "payment_id", "invoice_id", "amount", "reversed_payment_id", "days_between"
+    )
+
+
+def credit_note_offsets(ledger: Ledger) -> DataFrame:
+    """Each unpaid credit note with the unpaid invoice of its customer that it cancels, if any.
 
-    Among payments of one reference, currency and magnitude, the nth negative cancels the nth
-    positive, so numbering both sides pairs them.
+    No payment will ever come for such a pair, yet the status report shows both as missing one.
     """
-    alike = ["invoice_id", "currency", "magnitude"]
-    sized = payments.drop("payment_method").withColumns(
-        {"currency": currency_code(), "magnitude": F.abs("amount")}
+    unpaid = materialize(unpaid_invoices(ledger).where("customer_id != ''"))
+    return _cancellations(INVOICES, unpaid, within="customer_id").toDF(
+        "invoice_id", "customer_id", "amount", "offset_invoice_id", "days_between"
+    )
+
+
+def _cancellations(dataset: Dataset, records: DataFrame, within: str) -> DataFrame:
+    """Each negative record, the positive one that it cancels, and the days between them.
+
+    Among records of one currency and magnitude, the nth negative cancels the nth positive, so
+    numbering both sides pairs them.
+    """
+    alike = [within, "currency", "magnitude"]
+    sized = records.select(
+        F.col(dataset.key).alias("id"),
+        F.col(dataset.date_field).alias("day"),
+        "amount",
+        within,
+        currency_code().alias("currency"),
+        F.abs("amount").alias("magnitude"),
     )
     involved = materialize(with_key_in(sized, sized.where("amount < 0"), alike))
     in_turn = (
-        OrderedGroups.of(involved, by=[*alike, "amount"], order=["payment_date", "payment_id"])
+        OrderedGroups.of(involved, by=[*alike, "amount"], order=["day", "id"])
         .accumulate(sums={"turn": F.lit(1)})
         .rows()
     )
     pairs = in_turn.groupBy(*alike, "turn").agg(
-        F.expr("max(struct(payment_id, payment_date)) FILTER (WHERE amount < 0) AS refund"),
-        F.expr("max(struct(payment_id, payment_date)) FILTER (WHERE amount > 0) AS original"),
+        F.expr("max(struct(id, day)) FILTER (WHERE amount < 0) AS negative"),
+        F.expr("max(struct(id, day)) FILTER (WHERE amount > 0) AS positive"),
     )
-    return pairs.where("refund IS NOT NULL").selectExpr(
-        "refund.payment_id",
-        "invoice_id",
-        "-magnitude AS amount",
-        "original.payment_id AS reversed_payment_id",
-        "datediff(refund.payment_date, original.payment_date) AS days_between",
+    return pairs.where("negative IS NOT NULL").selectExpr(
+        "negative.id", within, "-magnitude", "positive.id", "datediff(negative.day, positive.day)"
     )
 
 

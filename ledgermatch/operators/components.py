@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgermatch.operators.joins import lookup
 from ledgermatch.sources.scratch import materialize
 
-# The most edges that a task contracts at a time.
+# The most edges that a task holds at a time.
 EDGES_IN_MEMORY = 1_000_000
 
 
@@ -55,7 +55,7 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with the ``root`` that it reaches within a task; one row per task that sees it."""
     limit = EDGES_IN_MEMORY
 
-    def contract(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def merge(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(held)
         ends = pa.concat_arrays(table["node"].chunks + table["neighbour"].chunks)
         encoded = ends.dictionary_encode()
@@ -73,15 +73,15 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
         return pa.record_batch({"node": nodes.take(by_hash), "root": nodes.take(by_hash[root])})
 
-    def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= limit:
-                yield contract(held)
+                yield merge(held)
                 held = []
         if held:
-            yield contract(held)
+            yield merge(held)
 
     # A node's edges mostly meet in one task, but rebalancing splits those of a hub.
     clustered = edges.selectExpr(
@@ -91,4 +91,4 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
         "*", *(f"xxhash64({seed}, {end}) AS {end}_hash" for end in clustered.columns)
     )
     node_type = edges.schema["node"].dataType.simpleString()
-    return hashed.mapInArrow(contract_partition, f"node {node_type}, root {node_type}")
+    return hashed.mapInArrow(merge_partition, f"node {node_type}, root {node_type}")

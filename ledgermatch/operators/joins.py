@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from ledgermatch.session import estimated_bytes, shuffle_partitions
+
 # A key is salted if it is among the most frequent and a sample suggests it has this many rows.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 256
@@ -86,14 +88,9 @@ def salted_join(
     return joined.drop(_SALT)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many tasks a shuffle in the session of ``rows`` can feed."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _hot_key_test(facts: DataFrame, keys: list[str]) -> Column | None:
     """Whether a row has one of at most ``MAX_HOT_KEYS`` hot keys; None if none is known."""
-    if facts.isStreaming or _estimated_bytes(facts) < SMALL_BYTES:
+    if facts.isStreaming or estimated_bytes(facts) < SMALL_BYTES:
         return None
     key = F.struct(*keys)
     hot = (
@@ -114,10 +111,6 @@ def _hot_key_test(facts: DataFrame, keys: list[str]) -> Column | None:
     return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})") & F.array_contains(hot_keys, key)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _routed(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.selectExpr(f"xxhash64({', '.join(keys)}) AS {_ROUTE}", "*")
 

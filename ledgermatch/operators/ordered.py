@@ -45,7 +45,7 @@ class OrderedGroups:
         key = F.struct(F.expr(group).alias("_group"), *order)
         row_count = rows.count()
         slices = min(row_count // ROWS_PER_SLICE, MAX_SLICES)
-        cuts = Cuts.of(rows.select(key), row_count, slices)
+        cuts = Cuts.of(rows, key, row_count, slices)
 
         # Most groups lie between two cuts, and their rows need no search.
         cut_groups = sorted({str(json.loads(cut)["_group"]) for cut in cuts.keys})
@@ -131,14 +131,15 @@ class Cuts:
     key_type: str
 
     @classmethod
-    def of(cls, keys: DataFrame, row_count: int, slices: int) -> Cuts:
-        """Cuts for one struct column, from a sample whose size depends on ``slices`` alone."""
-        key_type = keys.schema[0].dataType.simpleString()
+    def of(cls, rows: DataFrame, key: Column, row_count: int, slices: int) -> Cuts:
+        """Cuts for a struct ``key``, from a sample whose size depends on ``slices`` alone."""
+        key_type = rows.select(key).schema[0].dataType.simpleString()
         if slices < 2 or row_count == 0:
             return cls((), key_type)
         fraction = min(1.0, SAMPLED_KEYS_PER_SLICE * slices / row_count)
         in_order = "transform(sort_array(collect_list(key)), key -> to_json(key))"
-        ((sample,),) = keys.toDF("key").sample(fraction, seed=0).selectExpr(in_order).collect()
+        keys = rows.sample(fraction, seed=0).select(key.alias("key"))
+        ((sample,),) = keys.selectExpr(in_order).collect()
         picked = (sample[len(sample) * cut // slices] for cut in range(1, slices) if sample)
         return cls(tuple(dict.fromkeys(picked)), key_type)
 

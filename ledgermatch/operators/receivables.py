@@ -17,6 +17,7 @@ from ledgermatch.functions.status import (
     AMOUNT_MISMATCH,
     CURRENCY_MISMATCH,
     MATCHED,
+    MISSING_INVOICE,
     MISSING_PAYMENT,
     STATUS,
     is_exception,
@@ -24,6 +25,7 @@ from ledgermatch.functions.status import (
 from ledgermatch.operators.ordered import OrderedGroups
 from ledgermatch.operators.reconcile import (
     applied_payments,
+    as_of,
     classify_payments,
     paired_payments,
     reconcile,
@@ -44,6 +46,13 @@ AGING_BUCKETS = {
     "days_over_90": "days_past_due > 90",
 }
 
+# Aging buckets for cash, by days since it was received.
+CASH_BUCKETS = {
+    "days_0_30": "age <= 30",
+    "days_31_90": "age BETWEEN 31 AND 90",
+    "days_over_90": "age > 90",
+}
+
 
 def payment_timing(ledger: Ledger) -> DataFrame:
     """Term, lag and lateness in days for each payment that has an invoice."""
@@ -117,9 +126,7 @@ def running_balances(ledger: Ledger) -> DataFrame:
 
 def aging(ledger: Ledger, closing_date: dt.date) -> DataFrame:
     """Each customer's open amounts at the closing date, by currency and days past due."""
-    invoices, payments = unpadded(ledger).map(
-        lambda dataset, rows: rows.where(F.col(dataset.date_field) <= closing_date)
-    )
+    invoices, payments = unpadded(as_of(ledger, closing_date))
     paid = payments.groupBy("invoice_id", "currency").agg(F.sum("amount").alias("paid"))
     open_invoices = (
         invoices.join(paid, ["invoice_id", "currency"], "left")
@@ -134,6 +141,21 @@ def aging(ledger: Ledger, closing_date: dt.date) -> DataFrame:
     )
 
 
+def unapplied_cash_aging(ledger: Ledger, closing_date: dt.date) -> DataFrame:
+    """The payments that had no invoice in their currency at the closing date, by cause and age."""
+    known = unpadded(as_of(ledger, closing_date))
+    unapplied = (
+        classify_payments(known)
+        .where(F.col(STATUS).isin(MISSING_INVOICE, CURRENCY_MISMATCH))
+        .withColumn("age", F.datediff(F.lit(closing_date), "payment_date"))
+    )
+    return unapplied.groupBy(F.col("payment_currency").alias("currency"), STATUS).agg(
+        F.count("*").alias("payment_count"),
+        total("payment_amount").alias("unapplied_amount"),
+        *(total("payment_amount", F.expr(ages)).alias(name) for name, ages in CASH_BUCKETS.items()),
+    )
+
+
 def rollforward(ledger: Ledger) -> DataFrame:
     """Opening balance, billing, applied cash and closing balance by currency and month.
 

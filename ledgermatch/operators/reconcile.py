@@ -7,6 +7,7 @@ tolerance and currencies are never converted. The ledger must keep the rules of
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -73,6 +74,11 @@ def paired_payments(ledger: Ledger) -> DataFrame:
     return _join_sides(ledger, "inner")
 
 
+def as_of(ledger: Ledger, last_day: dt.date) -> Ledger:
+    """The records dated on or before a day."""
+    return ledger.map(lambda dataset, rows: rows.where(rows[dataset.date_field] <= last_day))
+
+
 def unpadded(ledger: Ledger) -> Ledger:
     """The ledger with its currencies stripped of padding, ready to be grouped and joined on."""
     return ledger.map(lambda _, rows: rows.withColumn("currency", currency_code()))

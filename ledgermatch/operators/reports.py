@@ -21,7 +21,7 @@ from ledgermatch.functions.status import (
     status_rank,
 )
 from ledgermatch.operators.ordered import numbered
-from ledgermatch.operators.reconcile import classify_payments, reconcile, with_difference
+from ledgermatch.operators.reconcile import as_of, classify_payments, reconcile, with_difference
 from ledgermatch.schemas import DETAIL_FIELDS, Ledger
 
 CSV_HEADER = csv_text.header_line(DETAIL_FIELDS)
@@ -155,9 +155,7 @@ def summary_as_of(ledger: Ledger, cutoffs: Sequence[dt.date]) -> DataFrame:
     issued and paired from then on, and an invoice is unpaid until its first payment. Rows are
     totalled by span, and only those totals are repeated for the cutoffs they cover.
     """
-    invoices, payments = ledger.map(
-        lambda dataset, rows: rows.where(F.col(dataset.date_field) <= max(cutoffs))
-    )
+    invoices, payments = as_of(ledger, max(cutoffs))
     payment_spans = classify_payments(Ledger(invoices, payments)).selectExpr(
         f"""stack(2,
             '{MISSING_INVOICE}', payment_date, invoice_date, NULL,

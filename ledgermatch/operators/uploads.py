@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import csv_text
-from ledgermatch.functions.status import DISPLAY_LABELS, is_exception
-from ledgermatch.operators import controls, reports, validation
+from ledgermatch.functions.status import DISPLAY_LABELS, STATUS
+from ledgermatch.operators import controls, validation
 from ledgermatch.schemas import DATASETS, Dataset, Ledger
+from ledgermatch.session import estimated_bytes
 
 FILE_COLUMNS = ("upload_id", "file_id", "file_name", "uploaded_at")
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def parse_files(dataset: Dataset, files: DataFrame) -> DataFrame:
     """The typed records of one dataset's files, numbered from 1 in each file.
@@ -47,7 +50,8 @@ def parse_files(dataset: Dataset, files: DataFrame) -> DataFrame:
 def _spread(files: DataFrame) -> DataFrame:
     """CSV text compresses so well that a scan can have far fewer tasks than parsing deserves."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
+    is_small = estimated_bytes(files) < cores * _SMALLEST_SPLIT_BYTES
+    return files.repartition(cores, "file_id") if is_small else files
 
 
 def read_records(dataset: Dataset, files: DataFrame) -> DataFrame:
@@ -68,7 +72,7 @@ def check_files(files: DataFrame, parsed: Ledger) -> DataFrame:
     slots = files.select("upload_id").withColumn(
         "dataset", F.explode(F.lit([dataset.name for dataset in DATASETS]))
     )
-    candidates = parsed.map(_judge).stacked().unionByName(slots, allowMissingColumns=True)
+    candidates = parsed.map(_file_verdicts).stacked().unionByName(slots, allowMissingColumns=True)
     facts = ["file_id", "file_name", "uploaded_at", "verdict", "source_rows", "source_amount"]
     arrival = F.when(F.isnotnull("file_id"), F.struct("uploaded_at", "file_id"))
     chosen = (
@@ -81,7 +85,7 @@ def check_files(files: DataFrame, parsed: Ledger) -> DataFrame:
     return chosen.withColumn("accepted", both_ok)
 
 
-def _judge(dataset: Dataset, parsed: DataFrame) -> DataFrame:
+def _file_verdicts(dataset: Dataset, parsed: DataFrame) -> DataFrame:
     """One row per file. Records are first reduced by key, which finds the repeated ones."""
     is_record = F.col("record_number") > 0
 
@@ -108,28 +112,27 @@ def _judge(dataset: Dataset, parsed: DataFrame) -> DataFrame:
     )
 
 
-def review_figures(checks: DataFrame, control_totals: DataFrame, results: DataFrame) -> DataFrame:
-    """One row per upload: its counts and control verdict, all null if it was rejected."""
-    loaded = control_totals.groupBy("upload_id").agg(
-        F.expr("sum(database_rows) FILTER (WHERE dataset = 'invoices') AS invoice_count"),
-        F.expr("sum(database_rows) FILTER (WHERE dataset = 'payments') AS payment_count"),
-        F.expr("bool_and(totals_agree) AS totals_agree"),
-    )
-    counted = results.groupBy("upload_id").agg(
-        *reports.count_per_status(), F.count_if(is_exception()).alias("exception_count")
+def review_figures(checks: DataFrame, totals: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """One row per upload: its counts and control verdict, all null if it was rejected.
+
+    The payments that are not among the ``exceptions`` are the matched rows.
+    """
+    facts = (
+        checks.select("upload_id", "accepted")
+        .unionByName(totals, allowMissingColumns=True)
+        .unionByName(exceptions, allowMissingColumns=True)
     )
-    counts = [*(f"{status}_rows" for status in DISPLAY_LABELS), "exception_count"]
-    return (
-        checks.groupBy("upload_id")
-        .agg(F.bool_and("accepted").alias("accepted"))
-        .join(loaded, "upload_id", "left")
-        .join(counted, "upload_id", "left")
-        .selectExpr(
-            "upload_id",
-            "accepted",
-            "invoice_count",
-            "payment_count",
-            *(f"if(accepted, coalesce({name}, 0), NULL) AS {name}" for name in counts),
-            "totals_agree",
-        )
+    payment_count = "sum(database_rows) FILTER (WHERE dataset = 'payments')"
+    figures = {
+        "invoice_count": "sum(database_rows) FILTER (WHERE dataset = 'invoices')",
+        "payment_count": payment_count,
+        **{f"{status}_rows": f"count_if({STATUS} = '{status}')" for status in DISPLAY_LABELS},
+        "matched_rows": f"{payment_count} - count(payment_id)",
+        "exception_count": f"count({STATUS})",
+        "totals_agree": "bool_and(totals_agree)",
+    }
+    accepted = F.bool_and("accepted")
+    return facts.groupBy("upload_id").agg(
+        accepted.alias("accepted"),
+        *(F.when(accepted, F.expr(figure)).alias(name) for name, figure in figures.items()),
     )

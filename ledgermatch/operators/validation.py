@@ -126,29 +126,33 @@ def with_outcome(dataset: Dataset, records: DataFrame) -> DataFrame:
     values = [parsing.stored_value(dataset, field) for field in parsing.parsed_fields(dataset)]
     is_invalid = F.greatest(*(value.isNull() for value in values))
     fault = F.when(has_null(dataset), "missing").when(is_invalid, "invalid")
-    judged = records.withColumn("fault", fault)
+    checked = records.withColumn("fault", fault)
 
     keys = ["extract_date", dataset.key]
     repeated = (
-        judged.where("fault IS NULL")
+        checked.where("fault IS NULL")
         .groupBy(*keys)
         .agg(F.min("record_id").alias("first_record_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     outcome = "coalesce(fault, if(record_id > first_record_id, 'duplicate', 'loaded')) AS outcome"
-    return lookup(judged, repeated, keys).selectExpr(*records.columns, outcome)
+    return lookup(checked, repeated, keys).selectExpr(*records.columns, outcome)
 
 
 def extract_verdicts(extracts: Ledger) -> DataFrame:
-    """For each ``extract_date``, whether a load would be ``accepted``: one pass over them all."""
+    """Each extract's faulty records and repeated keys; a load accepts it if it has neither."""
 
     def per_key(dataset: Dataset, records: DataFrame) -> DataFrame:
-        is_sound = (F.count("*") == 1) & ~F.bool_or(has_null(dataset))
         keys = typed(dataset, records, "extract_date").groupBy("extract_date", dataset.key)
-        return keys.agg(is_sound.alias("is_sound")).drop(dataset.key)
+        return keys.agg(
+            F.count(dataset.key).alias("copies"), F.count_if(has_null(dataset)).alias("faulty")
+        )
 
     keys = extracts.map(per_key).stacked()
-    return keys.groupBy("extract_date").agg(F.bool_and("is_sound").alias("accepted"))
+    faults = keys.groupBy("extract_date").agg(
+        F.expr("sum(faulty) AS faulty_records"), F.expr("count_if(copies > 1) AS repeated_keys")
+    )
+    return faults.withColumn("accepted", F.expr("faulty_records = 0 AND repeated_keys = 0"))
 
 
 def accepted_dates(extracts: Ledger) -> list[dt.date]:

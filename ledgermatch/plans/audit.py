@@ -34,6 +34,11 @@ def payment_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.payment_reversals(read_table(spark, data_dir, "raw_payments"))
 
 
+def credit_note_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unpaid credit note with the unpaid invoice that it cancels."""
+    return audit.credit_note_offsets(read_ledger(spark, data_dir))
+
+
 def currency_mismatch_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides of each currency mismatch in USD, to show the real shortfall."""
     fx_rates = read_table(spark, data_dir, "fx_rates")

@@ -63,6 +63,19 @@ FROM turns r LEFT JOIN turns o
 WHERE r.amount < 0
 """
 
+CREDIT_NOTE_OFFSETS = f"""
+WITH {LEDGER},
+turns AS (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, currency, amount
+                                 ORDER BY invoice_date, invoice_id) AS turn
+    FROM invoices ANTI JOIN payments USING (invoice_id) WHERE customer_id != '')
+SELECT c.invoice_id, c.customer_id, c.amount, i.invoice_id AS offset_invoice_id,
+       (c.invoice_date - i.invoice_date)::INT AS days_between
+FROM turns c LEFT JOIN turns i
+  ON (i.customer_id, i.currency, i.turn, -i.amount) = (c.customer_id, c.currency, c.turn, c.amount)
+WHERE c.amount < 0
+"""
+
 
 def _in_usd(side: str) -> str:
     return f"""round({side}.amount::DECIMAL(24, 2) * if({side}.currency = 'USD', 1, (

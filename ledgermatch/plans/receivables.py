@@ -34,6 +34,13 @@ def receivables_aging(
     return receivables.aging(read_ledger(spark, data_dir), closing_date)
 
 
+def unapplied_cash_aging(
+    spark: SparkSession, data_dir: str, closing_date: dt.date = YEAR_END
+) -> DataFrame:
+    """The cash that settles no invoice, by currency, cause and days since it was received."""
+    return receivables.unapplied_cash_aging(read_ledger(spark, data_dir), closing_date)
+
+
 def receivables_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receivables from opening to closing balance, by currency and month."""
     return receivables.rollforward(read_ledger(spark, data_dir))

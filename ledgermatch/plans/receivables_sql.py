@@ -53,6 +53,21 @@ SELECT customer_id, currency, count(*) AS open_invoices, sum(owed) AS open_amoun
 FROM balances WHERE owed > 0 GROUP BY ALL
 """
 
+UNAPPLIED_CASH_AGING = f"""
+WITH {LEDGER},
+unapplied AS (
+    SELECT p.currency, p.amount, DATE '2025-12-31' - payment_date AS age,
+           if(i.amount IS NULL, 'missing_invoice', 'currency_mismatch') AS reconciliation_status
+    FROM payments p
+    LEFT JOIN invoices i ON i.invoice_id = p.invoice_id AND invoice_date <= DATE '2025-12-31'
+    WHERE age >= 0 AND i.currency IS DISTINCT FROM p.currency)
+SELECT currency, reconciliation_status, count(*) AS payment_count, sum(amount) AS unapplied_amount,
+       sum(if(age <= 30, amount, 0)) AS days_0_30,
+       sum(if(age BETWEEN 31 AND 90, amount, 0)) AS days_31_90,
+       sum(if(age > 90, amount, 0)) AS days_over_90
+FROM unapplied GROUP BY ALL
+"""
+
 RECEIVABLES_ROLLFORWARD = f"""
 WITH {LEDGER},
 movements AS (

@@ -8,6 +8,11 @@ from ledgermatch.operators import validation
 from ledgermatch.sources.tables import read_extracts
 
 
+def extract_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each extract would be accepted, found in one pass and without loading any."""
+    return validation.extract_verdicts(read_extracts(spark, data_dir))
+
+
 def invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date, amount and currency in the extracts that the stored tables could not hold."""
     return validation.invalid_values(read_extracts(spark, data_dir))

@@ -63,6 +63,16 @@ fields AS (
            unnest([payment_id, invoice_id, payment_date, amount, currency, payment_method])
     FROM payment_extracts)"""
 
+EXTRACT_VERDICTS = f"""
+WITH {EXTRACTS}
+SELECT extract_date, count(*) FILTER (is_faulty) AS faulty_records,
+       count(DISTINCT (dataset, record_key)) FILTER (copies > 1) AS repeated_keys,
+       extract_date IN (FROM accepted) AS accepted
+FROM (SELECT *, count(record_key) OVER (PARTITION BY extract_date, dataset, record_key) AS copies
+      FROM typed)
+GROUP BY extract_date
+"""
+
 MISSING_VALUES = f"""
 WITH {FIELDS}
 SELECT dataset, record_id, field_name, extract_date, record_key

@@ -33,7 +33,7 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame
 
     Raises:
         FileNotFoundError: there is nothing at ``path``.
-        InputError: some file doesn't start with exactly the header ``fields``.
+        InputError: some file isn't UTF-8, or doesn't start with exactly the header ``fields``.
     """
     path = str(path)
     lines = _read_lines(spark, path).withColumn(
@@ -45,6 +45,8 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame
         raise InputError(
             f"Unexpected columns in {path}: {culprit} lacks the header {','.join(fields)}"
         )
+    if shape.garbled_file:
+        raise InputError(f"Unexpected encoding in {path}: {shape.garbled_file} is not UTF-8")
 
     if shape.one_record_per_line:
         records = lines.where("NOT is_header").where(_NOT_BLANK)
@@ -84,6 +86,7 @@ def _inspect(lines: DataFrame) -> Row:
         F.expr("min(position) FILTER (WHERE split = 0 AND is_header) AS first_header"),
         F.expr("count_if(is_header) AS headers"),
         F.expr("sum(octet_length(line) + 1) AS bytes"),
+        F.expr("bool_and(is_valid_utf8(line)) AS is_utf8"),
         F.bool_or(csv_text.leaves_quote_open(F.col("line"))).alias("has_line_breaks"),
     )
     # The line reader drops a byte-order mark silently; its three bytes give it away.
@@ -91,6 +94,7 @@ def _inspect(lines: DataFrame) -> Row:
     return files.selectExpr(
         "count(*) AS files",
         "max(bytes) AS largest_file",
+        "min(file) FILTER (WHERE NOT is_utf8) AS garbled_file",
         "bool_and(headers = 1 AND NOT has_line_breaks) AS one_record_per_line",
         f"min(file) FILTER (WHERE NOT first_line <=> first_header OR {has_mark}) AS misheaded_file",
     ).first()

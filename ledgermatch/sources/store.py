@@ -61,14 +61,26 @@ class TableStore:
         """A new, empty store in the shared scratch folder."""
         return cls(spark, scratch_path(spark, "store"))
 
-    def snapshot(self) -> Snapshot:
-        """The newest published state."""
-        version = self._newest_version()
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The newest published state, or an earlier ``version``."""
+        version = self._newest_version() if version is None else version
         if version == 0:
             return Snapshot(self.spark)
         manifest = json.loads(filesystem.read_text(self.spark, self.manifest_path(version)))
         return Snapshot(self.spark, version, **manifest)
 
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The store's own folders that only versions before the last ``keep_versions`` use."""
+        newest = self._newest_version()
+        last_used = {
+            folder: version
+            for version in range(1, newest + 1)
+            for table in self.snapshot(version).tables.values()
+            for folder in table["folders"]
+            if folder.startswith(f"{self.root}/")
+        }
+        return [folder for folder, at in last_used.items() if at <= newest - max(keep_versions, 1)]
+
     def begin(self, from_empty: bool = False) -> Update:
         """Start an update. Nothing it writes is visible before its ``commit``.
 

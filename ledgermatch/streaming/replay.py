@@ -55,5 +55,5 @@ def replay(
 
 
 def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
-    cuts = Cuts.of(rows.select(F.struct(arrival)), rows.count(), deliveries)
+    cuts = Cuts.of(rows, F.struct(arrival), rows.count(), deliveries)
     return cuts.number(rows, F.struct(arrival), "delivery")

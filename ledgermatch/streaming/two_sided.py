@@ -1,8 +1,8 @@
 """Match a stream of invoices with a stream of payments, giving each invoice 45 days.
 
 A stream-to-stream outer join would need a watermark, and so would drop late records and never take
-back an unmatched row. This job keeps append-only tables instead. A pair is final once it forms; an
-unmatched row stands until a late partner withdraws it.
+back an unmatched row. This job appends to tables instead. A pair is final once it forms, and if one
+of its sides was reported unmatched before, the pair's row says so, which withdraws that report.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermatch.functions.money import DIFFERENCE, amount_difference
-from ledgermatch.functions.status import STATUS, classify
+from ledgermatch.functions.status import MISSING_INVOICE, MISSING_PAYMENT, STATUS, classify
 from ledgermatch.operators.joins import lookup, unreferenced
-from ledgermatch.operators.reconcile import as_payments, classify_payments, invoice_side
-from ledgermatch.schemas import AMOUNT, INVOICES, PAYMENT_SPAN_DAYS, PAYMENTS, Ledger
+from ledgermatch.operators.reconcile import classify_payments
+from ledgermatch.schemas import INVOICES, PAYMENT_SPAN_DAYS, Ledger
 from ledgermatch.session import concurrently
-from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.store import Snapshot, TableStore, Update
 from ledgermatch.streaming.batches import (
     UNTIL_CAUGHT_UP,
@@ -28,14 +27,17 @@ from ledgermatch.streaming.batches import (
 )
 
 _INVOICES = "invoices"
-_EARLY_PAYMENTS = "early_payments"
-_PAIRS = "pairs"
-_UNMATCHED = "unmatched"
-_WITHDRAWN = "withdrawn"
+_PAYMENT_ROWS = "payment_rows"
+_UNPAID_ROWS = "unpaid_rows"
 
+_ROW = ("invoice_id", "payment_id", STATUS, "amount_difference")
 _ROW_SCHEMA = (
     f"invoice_id string, payment_id string, {STATUS} string, amount_difference {DIFFERENCE}"
 )
+_PAYMENT_ROW_SCHEMA = (
+    f"{_ROW_SCHEMA}, corrects_payment boolean, corrects_invoice boolean, "
+    "waiting struct<payment_date: date, amount: decimal(12,2), currency: string>"
+)
 
 
 def start_matching(
@@ -48,70 +50,71 @@ def start_matching(
 def _apply_batch(update: Update, arrivals: Ledger) -> None:
     new_invoices, (then, now) = concurrently(
         update.spark,
-        lambda: update.append(_INVOICES, arrivals.invoices),
+        lambda: update.append(_INVOICES, arrivals.invoices.drop("customer_id", "due_date")),
         lambda: advance_clock(update, arrivals),
     )
-    early = update.before.read(_EARLY_PAYMENTS, PAYMENTS.schema)
-    woken = lookup(early, new_invoices.select("invoice_id"), "invoice_id", "left_semi")
-    payments = arrivals.payments.selectExpr("*", "true AS is_new").union(
-        woken.selectExpr("*", "false")
-    )
-    in_span = F.datediff("payment_date", "invoice_date").between(0, PAYMENT_SPAN_DAYS)
-    tried = materialize(
-        classify_payments(Ledger(update.read(_INVOICES), payments)).withColumn(
-            "is_pair", in_span.eqNullSafe(True)
-        )
-    )
-    pairs = tried.where("is_pair")
 
-    old_invoices = update.before.read(_INVOICES, INVOICES.schema)
+    written = update.before.read(_PAYMENT_ROWS, _PAYMENT_ROW_SCHEMA)
+    waiting = written.where("waiting IS NOT NULL").select("payment_id", "invoice_id", "waiting.*")
+    woken = lookup(waiting, new_invoices, "invoice_id", "left_semi").selectExpr("*", "true")
+    payments = arrivals.payments.selectExpr(*waiting.columns, "false AS woken").union(woken)
+    update.append(_PAYMENT_ROWS, _payment_rows(Ledger(update.read(_INVOICES), payments), then))
+
+    old_invoices = update.before.read(_INVOICES, new_invoices.schema)
     expiring = old_invoices.where(~_expired(then)).union(new_invoices).where(_expired(now))
-    paired = update.before.read(_PAIRS, _ROW_SCHEMA).union(_rows(pairs))
-    unmatched = _unpaid_rows(expiring, paired).union(
-        _rows(_without("invoice", tried.where("is_new AND NOT is_pair")))
-    )
-    withdrawn = _rows(_without("invoice", pairs.where("NOT is_new"))).union(
-        _rows(_without("payment", pairs.where(_expired(then))))
+    update.append(_UNPAID_ROWS, _unpaid_rows(expiring, update.read(_PAYMENT_ROWS)))
+
+
+def _payment_rows(ledger: Ledger, clock_before: Column) -> DataFrame:
+    """The rows of new payments, and of ``woken`` ones that pair with their late invoice.
+
+    A payment whose invoice is still to come keeps what it needs for a second try in ``waiting``.
+    """
+    in_span = F.datediff("payment_date", "invoice_date").between(0, PAYMENT_SPAN_DAYS)
+    second_try = F.expr(
+        "struct(payment_date, payment_amount AS amount, payment_currency AS currency)"
     )
-    still_early = as_payments(tried.where("invoice_date IS NULL"))
-    concurrently(
-        update.spark,
-        lambda: update.append(_PAIRS, _rows(pairs)),
-        lambda: update.append(_UNMATCHED, unmatched),
-        lambda: update.append(_WITHDRAWN, withdrawn.distinct()),
-        lambda: update.append(_EARLY_PAYMENTS, still_early),
+    return (
+        classify_payments(ledger)
+        .where(in_span | ~F.col("woken"))
+        .withColumn("invoice_amount", F.when(in_span, F.col("invoice_amount")))
+        .select(
+            "invoice_id",
+            "payment_id",
+            classify().alias(STATUS),
+            amount_difference().alias("amount_difference"),
+            F.col("woken").alias("corrects_payment"),
+            (in_span & _expired(clock_before)).alias("corrects_invoice"),
+            F.when(F.isnull("invoice_date"), second_try).alias("waiting"),
+        )
     )
 
 
-def read_matches(stored: Snapshot, streams_ended: bool = False) -> DataFrame:
-    """The rows that stand. Once the streams have ended, invoices still waiting are unpaid too."""
-    pairs, unmatched, withdrawn = (
-        stored.read(table, _ROW_SCHEMA) for table in (_PAIRS, _UNMATCHED, _WITHDRAWN)
+def _unpaid_rows(invoices: DataFrame, payment_rows: DataFrame) -> DataFrame:
+    pairs = payment_rows.where(F.col(STATUS) != MISSING_INVOICE)
+    return unreferenced(invoices, pairs, "invoice_id").selectExpr(
+        "invoice_id",
+        "string(NULL) AS payment_id",
+        f"'{MISSING_PAYMENT}' AS {STATUS}",
+        f"CAST(-amount AS {DIFFERENCE}) AS amount_difference",
     )
-    standing = pairs.union(unmatched.subtract(withdrawn))
-    if not streams_ended:
-        return standing
-    invoices = stored.read(_INVOICES, INVOICES.schema)
-    waiting = invoices.where(~_expired(read_clock(stored.properties)))
-    return standing.union(_unpaid_rows(waiting, pairs))
 
 
 def _expired(clock: Column) -> Column:
     return F.col("invoice_date") < F.date_sub(clock, PAYMENT_SPAN_DAYS)
 
 
-def _unpaid_rows(invoices: DataFrame, pairs: DataFrame) -> DataFrame:
-    return _rows(_without("payment", invoice_side(unreferenced(invoices, pairs, "invoice_id"))))
-
-
-def _without(side: str, rows: DataFrame) -> DataFrame:
-    """The rows with their ``invoice`` or ``payment`` side absent."""
-    absent = {f"{side}_amount": AMOUNT, f"{side}_currency": "string"}
-    if side == "payment":
-        absent["payment_id"] = "string"
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
-
-
-def _rows(sides: DataFrame) -> DataFrame:
-    difference = amount_difference().alias("amount_difference")
-    return sides.select("invoice_id", "payment_id", classify().alias(STATUS), difference)
+def read_matches(stored: Snapshot, streams_ended: bool = False) -> DataFrame:
+    """The rows that stand. Once the streams have ended, invoices still waiting are unpaid too."""
+    written = stored.read(_PAYMENT_ROWS, _PAYMENT_ROW_SCHEMA)
+    first_tries = written.where("waiting IS NOT NULL")
+    uncorrected = unreferenced(first_tries, written.where("corrects_payment"), "payment_id")
+    payments = written.where("waiting IS NULL").union(uncorrected).select(*_ROW)
+
+    reported = stored.read(_UNPAID_ROWS, _ROW_SCHEMA)
+    unpaid = unreferenced(reported, written.where("corrects_invoice"), "invoice_id")
+    if streams_ended:
+        invoices = stored.read(_INVOICES, INVOICES.schema)
+        in_time = invoices.where(~_expired(read_clock(stored.properties)))
+        unpaid = unpaid.union(_unpaid_rows(in_time, written))
+    return payments.union(unpaid)

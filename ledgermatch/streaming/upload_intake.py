@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermatch.functions.status import is_exception
-from ledgermatch.jobs.uploads import LoadedUploads, stage_exceptions, stage_uploads
+from ledgermatch.jobs.uploads import LoadedUploads, stage_uploads
 from ledgermatch.operators.joins import lookup
 from ledgermatch.schemas import DATASETS
 from ledgermatch.session import concurrently
@@ -44,28 +43,21 @@ def _apply_batch(update: Update, arrivals: DataFrame) -> None:
         lookup(files, uploads.where(state), "upload_id", "left_semi")
         for state in ("is_complete", "NOT is_complete")
     )
-    loaded = stage_uploads(update, complete)
     concurrently(
         update.spark,
         lambda: update.replace(_WAITING, waiting),
-        lambda: update.append(_OUTCOMES, _outcomes(loaded)),
-        lambda: stage_exceptions(update, loaded),
+        lambda: update.append(_OUTCOMES, _outcomes(stage_uploads(update, complete))),
     )
 
 
 def _outcomes(loaded: LoadedUploads) -> DataFrame:
-    uploads = loaded.checks.groupBy("upload_id").agg(
-        F.bool_and("accepted").alias("accepted"), F.max("uploaded_at").alias("completed_at")
-    )
-    counts = loaded.results.groupBy("upload_id").agg(
-        F.count("*").alias("results"), F.count_if(is_exception()).alias("exceptions")
-    )
-    return uploads.join(counts, "upload_id", "left").selectExpr(
+    completed = loaded.checks.groupBy("upload_id").agg(F.max("uploaded_at").alias("completed_at"))
+    return completed.join(loaded.review(), "upload_id").selectExpr(
         "upload_id",
         "if(accepted, 'reconciled', 'rejected') AS upload_state",
         "completed_at",
-        "if(accepted, coalesce(results, 0), NULL) AS result_rows",
-        "if(accepted, coalesce(exceptions, 0), NULL) AS exception_rows",
+        "matched_rows + exception_count AS result_rows",
+        "exception_count AS exception_rows",
     )
 
 

@@ -69,10 +69,12 @@ def awkward_tables(seed):
     }
 
 
-# Cases too rare to leave to chance: a lump sum, and a pair that are each other's only candidate.
+# Cases too rare to leave to chance: a lump sum, sole partners, and a cancelled invoice.
 _PLANTED_INVOICES = [
     *(invoice(f"L{number}", "7.01", customer="lumpy", issued=number) for number in range(4)),
     invoice("SOLE", "77.77"),
+    invoice("BILLED", "33.33"),
+    invoice("CREDITED", "-33.33", issued=3),
 ]
 _PLANTED_PAYMENTS = [payment("", "L0", "21.03"), payment("P-SOLE", "N/A", "77.77")]
 

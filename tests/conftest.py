@@ -5,7 +5,6 @@ import os
 import pytest
 
 from ledgermatch import TableStore, build_session
-from ledgermatch.operators import joins, ordered
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -13,7 +12,7 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "3g",
@@ -50,15 +49,6 @@ def store(spark, tmp_path):
     return TableStore(spark, tmp_path / "store")
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
-    """Makes a handful of rows enough to be salted and sliced."""
-    monkeypatch.setattr(joins, "SMALL_BYTES", 0)
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.5)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 6)
-    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 7)
-
-
 @pytest.fixture
 def configure(spark):
     """Set session options for the length of one test."""

@@ -4,14 +4,17 @@ import csv
 import datetime as dt
 import io
 from collections import Counter
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ledgermatch.operators import joins, ordered
 from ledgermatch.schemas import INVOICES, PAYMENTS, Ledger
 from ledgermatch.sources.tables import SCHEMAS, small_frame, table_path
 
@@ -55,6 +58,16 @@ def feeds_of(spark, invoices=(), payments=()):
     )
 
 
+@contextmanager
+def as_if_large():
+    """Makes a handful of rows enough to be salted and sliced."""
+    with (
+        patch.multiple(joins, SMALL_BYTES=0, SAMPLE_FRACTION=0.5, HOT_KEY_ROWS=6),
+        patch.multiple(ordered, ROWS_PER_SLICE=7),
+    ):
+        yield
+
+
 def csv_of(header, records, **dialect):
     text = io.StringIO()
     csv.writer(text, **dialect).writerows([header, *records])

@@ -83,6 +83,13 @@ def test_unusual_files_read_like_python(spark, tmp_path, text):
     assert bag(read_csv(spark, file_with(tmp_path, text), FIELDS)) == python_reading(text)
 
 
+def test_another_encoding_fails(spark, tmp_path):
+    (tmp_path / "input.csv").write_bytes("a,b,c\nchèque,2,3\n".encode("latin-1"))
+
+    with pytest.raises(InputError, match="input.csv is not UTF-8"):
+        read_csv(spark, tmp_path, FIELDS)
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     text = random_text(4, PIECES + BREAKS, 50)
     (tmp_path / "input.csv.gz").write_bytes(gzip.compress(text.encode()))

@@ -10,7 +10,7 @@ from ledgermatch.operators import components, joins, ordered
 from ledgermatch.operators.joins import lookup, salted_join
 from ledgermatch.operators.ordered import OrderedGroups
 from ledgermatch.sources.tables import small_frame
-from tests.support import bag
+from tests.support import as_if_large, bag
 
 ROWS = 120_000
 
@@ -73,7 +73,8 @@ def test_running_totals_split_a_hot_group(facts, monkeypatch):
 
 @pytest.mark.parametrize("by", [["key"], []], ids=["grouped", "whole"])
 @pytest.mark.parametrize("size", [0, 3, 3000])
-def test_running_columns_equal_plain_windows(spark, as_if_large, by, size):
+@as_if_large()
+def test_running_columns_equal_plain_windows(spark, by, size):
     rows = spark.range(size).selectExpr(
         "if(id % 2 = 0, 'hot', string(id % 40)) AS key",
         "if(id = 0, NULL, timestamp_micros(id * 7919 % 900)) AS time",

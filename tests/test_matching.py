@@ -11,7 +11,7 @@ from ledgermatch.matching.one_to_one import assign_one_to_one
 from ledgermatch.plans import matching
 from ledgermatch.plans.matching_sql import ORPHAN_TYPO_CANDIDATES
 from ledgermatch.sources.tables import read_ledger
-from tests.support import bag, invoice, ledger_of, payment, run_sql, write_tables
+from tests.support import as_if_large, bag, invoice, ledger_of, payment, run_sql, write_tables
 
 
 def greedy_pairs(items):
@@ -41,6 +41,7 @@ def test_one_to_one_is_the_greedy_assignment(spark, request, tables):
     assert bag(matching.orphan_one_to_one_matching(spark, data_dir)) == expected
 
 
+@as_if_large()
 def test_one_to_one_when_everything_has_one_price(spark):
     rng = random.Random(0)
     days = [*range(120), *[60] * 60]
@@ -84,7 +85,9 @@ def test_subsets_recover_planted_runs_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(subsets, "_BLOCK_SIZE", 4)
     invoices = [invoice(f"I{at}", 2**at, issued=at) for at in range(12)]
     invoices += [invoice("other", "0.50", customer="D"), invoice("INV-77", "9000")]
+    invoices += [invoice(f"S{at}", "1000.01", customer="S") for at in range(9)]
     payments = [
+        payment("statement", "", "7000.07"),
         payment("single", "", 2**3),
         payment("around-the-single", "ON ACCOUNT", 2**1 + 2**2 + 2**4 + 2**5),
         payment("pair", "N/A", 2**8 + 2**9),
@@ -93,9 +96,10 @@ def test_subsets_recover_planted_runs_across_blocks(spark, monkeypatch):
         payment("too-early", "", 2**6 + 2**7, paid=6),
         payment("has-a-reference", "inv 77", "9000"),
     ]
-    cleared = subsets.match_subsets(ledger_of(spark, invoices, payments), max_set_size=4)
+    cleared = subsets.match_subsets(ledger_of(spark, invoices, payments), max_run=4)
 
     assert sets_by_payment(cleared.collect()) == {
+        "statement": {f"S{at}" for at in range(7)},
         "single": {"I3"},
         "around-the-single": {"I1", "I2", "I4", "I5"},
         "pair": {"I8", "I9"},

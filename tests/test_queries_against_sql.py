@@ -2,11 +2,13 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from ledgermatch.plans.catalog import all_queries
-from tests.support import bag, run_sql
+from tests.support import as_if_large, bag, run_sql
 
 
 def sql_of(query):
@@ -19,20 +21,30 @@ def sql_of(query):
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
 
-def assert_same_rows(spark, name, data_dir):
-    expected = run_sql(sql_of(STATED[name]), data_dir)
-    result = STATED[name](spark, data_dir)
+@pytest.fixture(scope="module", params=["awkward_dir", "small_dir"])
+def runs(spark, request):
+    """A data folder, and the selected queries running on it side by side, a session each.
 
-    assert expected.num_rows > 0
-    assert result.columns == expected.column_names
-    assert bag(result) == bag(expected)
+    On the awkward tables, keys are salted and groups sliced as they would be at scale.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    names = [case["name"] for case in cases if case["runs"] == request.param]
 
+    def run(name):
+        return STATED[name](spark.newSession(), data_dir).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_salted_and_sliced(spark, awkward_dir, as_if_large, name):
-    assert_same_rows(spark, name, awkward_dir)
+    with as_if_large() if request.param == "awkward_dir" else nullcontext():
+        with ThreadPoolExecutor(5) as pool:
+            yield data_dir, {name: pool.submit(run, name) for name in names}
+            pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, small_dir, name):
-    assert_same_rows(spark, name, small_dir)
+def test_query_gives_the_rows_of_its_sql(runs, name):
+    data_dir, running = runs
+    expected, result = run_sql(sql_of(STATED[name]), data_dir), running[name].result()
+
+    assert expected.num_rows > 0
+    assert result.column_names == expected.column_names
+    assert bag(result) == bag(expected)

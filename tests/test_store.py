@@ -39,6 +39,17 @@ def test_the_newest_of_many_versions_is_found(store):
     assert store.snapshot().properties == {"count": 20}
 
 
+def test_old_versions_stay_readable_and_are_listed_for_retention(spark, store):
+    for size in (1, 2, 3):
+        update = store.begin()
+        update.replace("a", spark.range(size))
+        update.append("log", spark.range(1))
+        update.commit()
+
+    assert ids(store.snapshot(1).read("a")) == [0]
+    assert store.superseded_folders(keep_versions=2) == store.snapshot(1).tables["a"]["folders"]
+
+
 def test_an_overtaken_update_cannot_commit(spark, store):
     slow, fast = store.begin(), store.begin()
     fast.replace("a", spark.range(1))

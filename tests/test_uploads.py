@@ -17,7 +17,7 @@ def test_uploads_are_stored_whole_or_not_at_all_and_downloaded_apart(spark, stor
         upload_file(6, 3, PAYMENTS, [payment("1", "B")]),
         upload_file(7, 3, PAYMENTS, [payment("second file in the slot", "B")]),
     ]
-    loaded = uploads.run_uploads(store, small_frame(spark, files, SCHEMAS["upload_files"]), True)
+    loaded = uploads.run_uploads(store, small_frame(spark, files, SCHEMAS["upload_files"]))
     for upload_id in (1, 3):
         uploads.download_exceptions(store.snapshot(), upload_id, tmp_path / str(upload_id))
 
