@@ -13,16 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.matching.by_amount import sole_partners, without_links
+from ledgermatch.matching.by_amount import open_items, sole_partners, without_links
 from ledgermatch.matching.by_reference import match_remittances, repair_references
-from ledgermatch.operators.reconcile import (
-    orphan_payments,
-    paired_payments,
-    unpadded,
-    unpaid_invoices,
-)
+from ledgermatch.operators.reconcile import paired_payments
 from ledgermatch.schemas import Ledger
-from ledgermatch.sources.scratch import materialize, materialize_all, scratch_scope
+from ledgermatch.sources.scratch import materialize, scratch_scope
 from ledgermatch.sources.store import Snapshot, TableStore
 
 LINKS = "payment_links"
@@ -33,9 +28,9 @@ def match_in_tiers(store: TableStore, ledger: Ledger) -> Snapshot:
     """Store every link of a payment and an invoice with its tier, and the unmatched payments."""
     update = store.begin()
     with scratch_scope(store.spark):
-        items = Ledger(*materialize_all(unpaid_invoices(ledger), orphan_payments(ledger)))
+        items = open_items(ledger)
         by_reference = materialize(_reference_links(items.payments, ledger.invoices))
-        left = unpadded(without_links(items, by_reference))
+        left = without_links(items, by_reference)
         exact = _links(paired_payments(ledger), "invoice_id", "exact")
         by_amount = _links(sole_partners(left), "invoice_id", "amount")
         links = update.replace(LINKS, exact.union(by_reference).union(by_amount))

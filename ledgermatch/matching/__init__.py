@@ -2,4 +2,7 @@
 
 List prices make amounts recur very often, so nothing here pairs all payments and invoices of an
 amount. Results are exact all the same.
+
+``items`` is a ledger of the records still to be matched, as ``by_amount.open_items`` gives it: with
+unpadded currencies, and cheap to read several times.
 """

@@ -2,8 +2,6 @@
 
 Payments and invoices are first counted per day. However common an amount is, it then has at most
 one row per calendar day, and windows over those rows answer for all its payments at once.
-
-``items`` is a ledger of the records still to be matched, with unpadded currencies.
 """
 
 from __future__ import annotations
@@ -13,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgermatch.functions.status import MISSING_INVOICE, MISSING_PAYMENT, has_status
 from ledgermatch.operators.joins import lookup, unreferenced
-from ledgermatch.operators.reconcile import orphan_payments, unpadded, unpaid_invoices
+from ledgermatch.operators.reconcile import as_invoices, as_payments, reconcile, unpadded
 from ledgermatch.schemas import PAYMENT_SPAN_DAYS, Ledger
 from ledgermatch.sources.scratch import materialize
 
@@ -22,8 +21,10 @@ SAME_MONEY = ("amount", "currency")
 
 
 def open_items(ledger: Ledger) -> Ledger:
-    """The unpaid invoices and the orphan payments."""
-    return unpadded(Ledger(unpaid_invoices(ledger), orphan_payments(ledger)))
+    """The unpaid invoices and the orphan payments, found by one join and materialized."""
+    is_unpaid, is_orphan = has_status(MISSING_PAYMENT), has_status(MISSING_INVOICE)
+    rows = materialize(reconcile(unpadded(ledger)).where(is_unpaid | is_orphan))
+    return Ledger(as_invoices(rows.where(is_unpaid)), as_payments(rows.where(is_orphan)))
 
 
 def without_links(items: Ledger, links: DataFrame) -> Ledger:
@@ -58,11 +59,10 @@ def nearest_invoices(
     Adds their ``candidate_count``, and the ``best_invoice_id`` and ``lag_days`` of the latest
     (lowest id on a tie). Payments don't compete for invoices.
     """
-    payments = materialize(items.payments)
     reach = _by_day(alike).rangeBetween(
         Window.unboundedPreceding if max_lag is None else -max_lag, Window.currentRow
     )
-    days = daily_counts(dated_entries(Ledger(items.invoices, payments), alike), alike).withColumns(
+    days = daily_counts(dated_entries(items, alike), alike).withColumns(
         {
             "candidate_count": F.sum("invoices").over(reach),
             "best": _latest_invoice_day("first_invoice", "day").over(reach),
@@ -75,7 +75,7 @@ def nearest_invoices(
         "best.first_invoice AS best_invoice_id",
         "day - best.day AS lag_days",
     )
-    return lookup(payments, answers, [*alike, "payment_date"], "inner")
+    return lookup(items.payments, answers, [*alike, "payment_date"], "inner")
 
 
 def sole_partners(items: Ledger, max_lag: int = PAYMENT_SPAN_DAYS) -> DataFrame:

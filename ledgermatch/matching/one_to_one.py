@@ -19,12 +19,11 @@ from ledgermatch.matching.by_amount import SAME_MONEY, daily_counts, dated_entri
 from ledgermatch.operators.joins import lookup
 from ledgermatch.operators.ordered import OrderedGroups
 from ledgermatch.schemas import PAYMENT_SPAN_DAYS, Ledger
-from ledgermatch.sources.scratch import materialize
 
 
 def assign_one_to_one(items: Ledger, max_lag: int = PAYMENT_SPAN_DAYS) -> DataFrame:
     """The kept pairs. Afterwards no free payment and free invoice are within ``max_lag`` days."""
-    entries = materialize(dated_entries(items))
+    entries = dated_entries(items)
     side_of_day = [*SAME_MONEY, "dataset", "day"]
 
     # A quota is listed under both its days. A day has at most one per lag.

@@ -46,7 +46,7 @@ def match_subsets(ledger: Ledger, max_run: int = 12, max_lag: int = 90) -> DataF
     """
     items = Ledger(*materialize_all(*_without_usable_reference(ledger)))
     singles = items.invoices.selectExpr(
-        "*", "invoice_id AS set_id", "1L AS set_size", "amount AS invoice_amount"
+        "*", "invoice_id AS set_id", "1L AS set_size", "0 AS member", "amount AS invoice_amount"
     )
     cleared = [materialize(_propose(singles, items.payments, max_lag).selectExpr(*_CLEARED))]
 
@@ -67,7 +67,6 @@ def match_subsets(ledger: Ledger, max_run: int = 12, max_lag: int = 90) -> DataF
 def _without_usable_reference(ledger: Ledger) -> Ledger:
     """The open items that no repaired or free-text reference accounts for."""
     unpaid, orphans = open_items(ledger)
-    orphans = materialize(orphans)
     repaired = repair_references(orphans, ledger.invoices).where("candidate_count = 1")
     named = named_invoices(orphans, ledger.invoices).select("payment_id", "invoice_id")
     links = materialize(named.union(repaired.select("payment_id", "matched_invoice_id")))
@@ -97,8 +96,8 @@ def _consecutive_sets(invoices: DataFrame, payments: DataFrame, max_run: int) ->
             "place",
         )
     )
-    wanted = with_key_in(sets, payments, SAME_MONEY).withColumn(
-        "place", F.expr("explode(sequence(place - set_size + 1, place))")
+    wanted = with_key_in(sets, payments, SAME_MONEY).selectExpr(
+        "* EXCEPT (place)", "posexplode(sequence(place - set_size + 1, place)) AS (member, place)"
     )
     members = placed.selectExpr(*ACCOUNT, "place", "invoice_id", "amount AS invoice_amount")
     return lookup(wanted, members, [*ACCOUNT, "place"], "inner")
@@ -122,8 +121,8 @@ def _short_runs(placed: DataFrame, max_run: int) -> DataFrame:
 
 def _propose(sets: DataFrame, payments: DataFrame, max_lag: int) -> DataFrame:
     """Give each payment at most one set and each set at most one payment, nearest date first."""
-    as_invoices = sets.selectExpr("set_id AS invoice_id", "invoice_date", *SAME_MONEY).distinct()
-    assigned = assign_one_to_one(Ledger(as_invoices, payments), max_lag)
+    whole = sets.where("member = 0").selectExpr("set_id AS invoice_id", "invoice_date", *SAME_MONEY)
+    assigned = assign_one_to_one(Ledger(whole, payments), max_lag)
     return sets.join(
         assigned.selectExpr("matched_invoice_id AS set_id", "payment_id", "lag_days"), "set_id"
     )

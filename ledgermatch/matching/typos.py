@@ -15,7 +15,6 @@ from ledgermatch.matching.by_amount import SAME_MONEY
 from ledgermatch.operators.joins import lookup
 from ledgermatch.schemas import Ledger
 from ledgermatch.session import shuffle_partitions
-from ledgermatch.sources.scratch import materialize_all
 
 MAX_EDITS = 2
 
@@ -25,12 +24,10 @@ _PAIR = (*SAME_MONEY, "reference", "candidate_invoice_id")
 
 def typo_candidates(items: Ledger) -> DataFrame:
     """Every payment and invoice of ``items`` with the same money and ids 1 or 2 edits apart."""
-    invoices, payments = materialize_all(
-        items.invoices.selectExpr(
-            *SAME_MONEY, "invoice_id AS candidate_invoice_id", "length(invoice_id) AS id_length"
-        ),
-        items.payments.selectExpr(*SAME_MONEY, "invoice_id AS reference", "payment_id"),
+    invoices = items.invoices.selectExpr(
+        *SAME_MONEY, "invoice_id AS candidate_invoice_id", "length(invoice_id) AS id_length"
     )
+    payments = items.payments.selectExpr(*SAME_MONEY, "invoice_id AS reference", "payment_id")
     blocks = invoices.groupBy(*_BLOCK).agg(
         F.expr("count(*) > id_length * (id_length + 1L) DIV 2 AS is_crowded")
     )

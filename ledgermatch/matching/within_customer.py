@@ -6,41 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import TOTAL, amount_difference
+from ledgermatch.functions.status import AMOUNT_MISMATCH, MISSING_PAYMENT, has_status, is_exception
 from ledgermatch.matching.by_amount import SAME_MONEY, nearest_invoices
 from ledgermatch.operators.joins import lookup
 from ledgermatch.operators.ordered import OrderedGroups
 from ledgermatch.operators.receivables import ACCOUNT
-from ledgermatch.operators.reconcile import (
-    applied_payments,
-    paired_payments,
-    unpadded,
-    unpaid_invoices,
-)
+from ledgermatch.operators.reconcile import as_invoices, as_payments, reconcile, unpadded
 from ledgermatch.schemas import Ledger
 from ledgermatch.sources.scratch import materialize
 
 
+def _exceptions_of_known_customers(ledger: Ledger) -> DataFrame:
+    return reconcile(unpadded(ledger)).where(is_exception()).where("customer_id != ''")
+
+
 def misapplied_payments(ledger: Ledger) -> DataFrame:
     """Mismatched payments that exactly fit an unpaid invoice of the same customer."""
-    ledger = unpadded(ledger)
-    mismatched = (
-        paired_payments(ledger)
-        .where("customer_id != ''")
-        .where("payment_amount != invoice_amount OR payment_currency != invoice_currency")
-        .selectExpr(
-            "payment_id",
-            "invoice_id AS quoted_invoice_id",
-            "customer_id",
-            "payment_amount AS amount",
-            "payment_currency AS currency",
-            "payment_date",
-        )
+    exceptions = materialize(_exceptions_of_known_customers(ledger))
+    is_unpaid = has_status(MISSING_PAYMENT)
+    items = Ledger(
+        as_invoices(exceptions.where(is_unpaid)),
+        as_payments(exceptions.where(~is_unpaid), "customer_id"),
     )
-    items = Ledger(unpaid_invoices(ledger), mismatched)
     suggested = nearest_invoices(items, ["customer_id", *SAME_MONEY], max_lag=None)
     return suggested.where("candidate_count > 0").selectExpr(
         "payment_id",
-        "quoted_invoice_id",
+        "invoice_id AS quoted_invoice_id",
         "candidate_count",
         "best_invoice_id AS suggested_invoice_id",
     )
@@ -52,19 +43,23 @@ def lump_sums(ledger: Ledger) -> DataFrame:
     The running sum of an account's unpaid invoices only grows. So at most one of them ends a run of
     the right sum, however long, and it is found by an equi-join on the running sum.
     """
-    followers = (
-        unpaid_invoices(unpadded(ledger))
-        .where("amount > 0 AND customer_id != ''")
-        .select(*ACCOUNT, "invoice_date", "invoice_id", "amount")
-    )
-    overpayments = (
-        applied_payments(ledger)
-        .where("payment_amount > invoice_amount AND customer_id != ''")
-        .withColumn("excess", amount_difference())
-        .select(*ACCOUNT, "invoice_date", "invoice_id", "payment_id", "payment_date", "excess")
+    is_follower = has_status(MISSING_PAYMENT) & (F.col("invoice_amount") > 0)
+    is_overpayment = has_status(AMOUNT_MISMATCH) & (amount_difference() > 0)
+    # An overpayment takes its quoted invoice's place among the unpaid ones, and weighs nothing.
+    entries = materialize(
+        _exceptions_of_known_customers(ledger)
+        .where(is_follower | is_overpayment)
+        .select(
+            "customer_id",
+            F.col("invoice_currency").alias("currency"),
+            "invoice_date",
+            "invoice_id",
+            "payment_id",
+            "payment_date",
+            F.when(is_follower, F.col("invoice_amount")).alias("amount"),
+            F.when(is_overpayment, amount_difference()).alias("excess"),
+        )
     )
-    # An overpayment takes its quoted invoice's place among the followers, and weighs nothing.
-    entries = materialize(followers.unionByName(overpayments, allowMissingColumns=True))
     placed = materialize(
         OrderedGroups.of(entries, by=ACCOUNT, order=["invoice_date", "invoice_id", "payment_id"])
         .accumulate(

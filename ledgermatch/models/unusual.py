@@ -26,7 +26,7 @@ TAIL_WEIGHT = 4
 
 # Measured traits are whole numbers, so that their sums don't depend on the order of the rows.
 _MEASURED = {
-    "amount": "bigint(round(100 * asinh(payment_amount)))",
+    "amount": "bigint(round(100 * log1p(abs(payment_amount))))",
     "timing": "bigint(datediff(payment_date, invoice_date))",
 }
 _CHOSEN = {"currency": "payment_currency", "method": "payment_method"}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from ledgermatch.functions.money import amount_difference, currency_code
 from ledgermatch.functions.status import STATUS, classify
 from ledgermatch.operators.joins import salted_join, unreferenced
-from ledgermatch.schemas import DETAIL_FIELDS, Ledger
+from ledgermatch.schemas import DETAIL_FIELDS, INVOICES, PAYMENTS, Ledger
 
 RESULTS_VIEW = "reconciliation_results"
 RESULT_FIELDS = (*DETAIL_FIELDS[1:-1], STATUS)
@@ -31,6 +31,18 @@ def payment_side(payments: DataFrame) -> DataFrame:
     return payments.withColumnsRenamed({"amount": "payment_amount", "currency": "payment_currency"})
 
 
+def as_invoices(results: DataFrame) -> DataFrame:
+    """The invoice side of result rows, under the column names of the stored table."""
+    names = {"invoice_amount": "amount", "invoice_currency": "currency"}
+    return results.withColumnsRenamed(names).selectExpr(*INVOICES.fields)
+
+
+def as_payments(results: DataFrame, *keep: str) -> DataFrame:
+    """The payment side of result rows, under the column names of the stored table."""
+    names = {"payment_amount": "amount", "payment_currency": "currency"}
+    return results.withColumnsRenamed(names).selectExpr(*PAYMENTS.fields, *keep)
+
+
 def _join_sides(ledger: Ledger, how: str, scope: Sequence[str] = ()) -> DataFrame:
     """Salted, as one collective invoice or placeholder can hold a third of all payments."""
     payments, invoices = payment_side(ledger.payments), invoice_side(ledger.invoices)
@@ -110,15 +122,3 @@ def currency_mismatches(ledger: Ledger) -> DataFrame:
     """The payments whose currency differs from their invoice's, whatever the amount."""
     differs = currency_code("invoice_currency") != currency_code("payment_currency")
     return as_payments(paired_payments(ledger).where(differs))
-
-
-def as_payments(pairs: DataFrame) -> DataFrame:
-    """The payment side of result rows, under the column names of the stored table."""
-    return pairs.selectExpr(
-        "payment_id",
-        "invoice_id",
-        "payment_date",
-        "payment_amount AS amount",
-        "payment_currency AS currency",
-        "payment_method",
-    )

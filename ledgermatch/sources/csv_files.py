@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgermatch.errors import InputError
 from ledgermatch.functions import csv_text
 from ledgermatch.operators.ordered import index_in_partition
+from ledgermatch.session import for_each
 from ledgermatch.sources import filesystem
 from ledgermatch.sources.scratch import materialize
 
@@ -101,7 +102,10 @@ def _inspect(lines: DataFrame) -> Row:
 
 
 def _stitch(lines: DataFrame, path: str) -> DataFrame:
-    """Records of large files whose values hold line breaks. Only the broken ones are regrouped."""
+    """Records of large files whose values hold line breaks. Only the broken ones are regrouped.
+
+    Quotes must pair up as RFC 4180 demands; a stray one is an ``InputError``.
+    """
     odd = """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 AS is_odd"""
     lines = materialize(lines.selectExpr("file", "split", "position", "line", odd))
     places = materialize(_fragment_places(lines))
@@ -185,10 +189,20 @@ def write_records(records: DataFrame, path: str, fields: Sequence[str]) -> None:
     with filesystem.OwnFolders(spark) as folders:
         staging = folders.new(path, "_staging")
         writer.text(staging, lineSep=csv_text.LINE_END)
-        written = [name for name, size in filesystem.file_sizes(spark, staging).items() if size]
-        in_order = sorted((n for n in written if n.startswith("part-")), key=lambda n: (len(n), n))
-        parts = {_PART_NAME.format(number): name for number, name in enumerate(in_order)}
-        for part, name in parts.items():
-            filesystem.replace_file(spark, f"{staging}/{name}", f"{path}/{part}")
-    for part in {_PART_NAME.format(0), *earlier} - parts.keys():
+        parts = _publish_parts(spark, staging, path)
+    for part in {_PART_NAME.format(0), *earlier}.difference(parts):
         filesystem.write_text(spark, f"{path}/{part}", header)
+
+
+def _publish_parts(spark: SparkSession, staging: str, path: str) -> list[str]:
+    """Give the part files that hold records their final names, in order, and return those."""
+    sizes = filesystem.file_sizes(spark, staging)
+    written = [name for name, size in sizes.items() if size and name.startswith("part-")]
+    written.sort(key=lambda name: int(name.split("-")[1]))
+
+    def publish(number: int) -> str:
+        part = _PART_NAME.format(number)
+        filesystem.replace_file(spark, f"{staging}/{written[number]}", f"{path}/{part}")
+        return part
+
+    return for_each(spark, publish, range(len(written)))
