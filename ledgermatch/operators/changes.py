@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import TOTAL, currency_code, total
+from ledgermatch.operators.joins import without_keys
 from ledgermatch.operators.ordered import OrderedGroups
 from ledgermatch.operators.validation import has_null
 from ledgermatch.schemas import INVOICES, Dataset, Ledger
@@ -43,8 +44,7 @@ def upserted(dataset: Dataset, changes: DataFrame) -> DataFrame:
 
 def untouched(dataset: Dataset, records: DataFrame, changes: DataFrame) -> DataFrame:
     """The records that have no winning change."""
-    kept = records.join(changes.select(dataset.key), dataset.key, "left_anti")
-    return kept.selectExpr(*records.columns)
+    return without_keys(records, changes.select(dataset.key), dataset.key)
 
 
 def apply_changes(dataset: Dataset, records: DataFrame, changes: DataFrame) -> DataFrame:

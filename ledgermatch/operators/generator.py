@@ -26,7 +26,9 @@ PAYMENT_METHODS = ("bank_transfer", "card", "check")
 CURRENCY = "USD"
 WRONG_CURRENCY = "EUR"
 
-ROWS_PER_TASK = 4_000_000
+# Each task writes a part file, which should be neither tiny nor huge.
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,8 @@ def generate_ledger(spark: SparkSession, spec: LedgerSpec) -> Ledger:
     cents = draw("amount", CENTS)
     method = draw_from(PAYMENT_METHODS, seed=spec.seed, purpose="method", row=number)
 
-    tasks = max(spark.sparkContext.defaultParallelism, spec.count // ROWS_PER_TASK)
+    useful_cores = min(spark.sparkContext.defaultParallelism, spec.count // MIN_ROWS_PER_TASK)
+    tasks = max(1, useful_cores, spec.count // MAX_ROWS_PER_TASK)
     numbers = spark.range(1, spec.count + 1, numPartitions=tasks)
     invoices = numbers.select(
         invoice_id.alias("invoice_id"),

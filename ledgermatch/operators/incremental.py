@@ -16,7 +16,7 @@ from ledgermatch.functions.money import amount_difference
 from ledgermatch.functions.status import STATUS
 from ledgermatch.operators import reports
 from ledgermatch.operators.changes import apply_changes, untouched, upserted
-from ledgermatch.operators.joins import lookup, unreferenced
+from ledgermatch.operators.joins import lookup, narrowed, unreferenced, without_keys
 from ledgermatch.operators.reconcile import as_results, classify_payments, invoice_side
 from ledgermatch.schemas import INVOICES, PAYMENTS, Dataset, Ledger
 from ledgermatch.sources.scratch import materialize, materialize_all
@@ -31,7 +31,7 @@ class Revision(NamedTuple):
     def apply_to(self, results: DataFrame) -> DataFrame:
         """Full results after the revision."""
         withdrawn = self.before.select(_identity())
-        kept = results.select("*", _identity()).join(withdrawn, "identity", "left_anti")
+        kept = without_keys(results.select("*", _identity()), withdrawn, "identity")
         return kept.drop("identity").unionByName(self.after)
 
     def apply_to_summary(self, summary: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def revise(ledger: Ledger, changes: Ledger, earlier: Ledger | None = None) -> Re
     """
 
     def current(dataset: Dataset, keys: DataFrame, on: str) -> DataFrame:
-        records = lookup(ledger.side(dataset), keys.select(on), on, "left_semi")
+        records = lookup(narrowed(ledger.side(dataset), keys, on), keys.select(on), on, "left_semi")
         if earlier is None:
             return records
         carried = lookup(upserted(dataset, earlier.side(dataset)), keys.select(on), on, "left_semi")

@@ -22,6 +22,10 @@ SAMPLE_FRACTION = 0.001
 # Facts below this size are no burden even to a single task, and aren't sampled.
 SMALL_BYTES = 4 * 1024 * 1024
 
+# A table of this size is filtered by broadcasting up to this many 8-byte key hashes.
+LARGE_BYTES = 1024**3
+MAX_BROADCAST_HASHES = 10_000_000
+
 _FILTERS = ("left_semi", "left_anti")
 _ROUTE = "_route"
 _SALT = "_salt"
@@ -88,6 +92,38 @@ def salted_join(
     return joined.drop(_SALT)
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """``table`` with at least the rows whose key is ``wanted``, ahead of a join on that key.
+
+    For a micro-batch or a set of changes against a large table, this filters during the scan, so
+    that the join doesn't shuffle the whole table. If too many keys are wanted, it does nothing.
+    """
+    keys = _shared_keys(table, wanted, on)
+    hashes = _broadcast_hashes(table, wanted, keys)
+    return table if hashes is None else _by_hash(table, hashes, keys, "left_semi")
+
+
+def without_keys(table: DataFrame, unwanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """``table`` without some distinct keys. If those are few, its other rows aren't shuffled."""
+    keys = _shared_keys(table, unwanted, on)
+    hashes = _broadcast_hashes(table, unwanted, keys)
+    if hashes is None:
+        return lookup(table, unwanted, keys, "left_anti")
+    lookalikes = lookup(_by_hash(table, hashes, keys, "left_semi"), unwanted, keys, "left_anti")
+    return _by_hash(table, hashes, keys, "left_anti").union(lookalikes)
+
+
+def _broadcast_hashes(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The key hashes of ``rows``, if ``table`` is large and they are counted to be few enough."""
+    if estimated_bytes(table) < LARGE_BYTES or rows.count() > MAX_BROADCAST_HASHES:
+        return None
+    return F.broadcast(_routed(rows, keys).select(_ROUTE).distinct())
+
+
+def _by_hash(table: DataFrame, hashes: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return _routed(table, keys).join(hashes, _ROUTE, how).drop(_ROUTE)
+
+
 def _hot_key_test(facts: DataFrame, keys: list[str]) -> Column | None:
     """Whether a row has one of at most ``MAX_HOT_KEYS`` hot keys; None if none is known."""
     if facts.isStreaming or estimated_bytes(facts) < SMALL_BYTES:

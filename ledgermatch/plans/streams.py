@@ -7,10 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermatch.functions.status import STATUS
 from ledgermatch.jobs.merge import adopt_ledger
 from ledgermatch.schemas import Ledger
-from ledgermatch.sources.scratch import scratch_path
 from ledgermatch.sources.store import Snapshot, TableStore
 from ledgermatch.sources.tables import read_table
 from ledgermatch.streaming import (
@@ -37,30 +35,26 @@ def _backfill(
     return store.snapshot()
 
 
-def stream_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving payment classified against the stored invoices, exactly once."""
-    invoices, folder = read_table(spark, data_dir, "raw_invoices"), scratch_path(spark, "statuses")
+def _backfill_payments(
+    spark: SparkSession,
+    data_dir: str,
+    start_job: Callable[[DataFrame, DataFrame, TableStore], StreamingQuery],
+) -> Snapshot:
+    invoices, store = read_table(spark, data_dir, "raw_invoices"), TableStore.in_scratch(spark)
+    replay(spark, data_dir, ["raw_payments"], lambda stream: start_job(stream, invoices, store))
+    return store.snapshot()
 
-    def start(payments: DataFrame) -> StreamingQuery:
-        return payment_status.start_classifying(payments, invoices, folder)
 
-    replay(spark, data_dir, ["raw_payments"], start)
-    return payment_status.read_classified(spark, folder).select(
-        "payment_id", "invoice_id", "customer_id", STATUS, "amount_difference"
-    )
+def stream_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arriving payment classified against the stored invoices, exactly once."""
+    stored = _backfill_payments(spark, data_dir, payment_status.start_classifying)
+    return payment_status.read_statuses(stored)
 
 
 def stream_exception_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's exception rate over sliding seven-day spans."""
-    invoices, folder = read_table(spark, data_dir, "raw_invoices"), scratch_path(spark, "statuses")
-    store = TableStore.in_scratch(spark)
-
-    def start(payments: DataFrame) -> StreamingQuery:
-        payment_status.start_classifying(payments, invoices, folder).awaitTermination()
-        return payment_status.start_rate_monitor(folder, store)
-
-    replay(spark, data_dir, ["raw_payments"], start)
-    return payment_status.read_rates(store.snapshot())
+    stored = _backfill_payments(spark, data_dir, payment_status.start_rate_monitor)
+    return payment_status.read_rates(stored)
 
 
 def stream_two_sided_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,13 +86,3 @@ def advance_clock(update: Update, arrivals: Ledger) -> tuple[Column, Column]:
 def read_clock(properties: Mapping[str, Any]) -> Column:
     """The business clock that a store's properties record, as a constant date."""
     return F.date_from_unix_date(F.lit(properties.get("clock", _BEFORE_ALL_DAYS)))
-
-
-def upsert(update: Update, table: str, rows: DataFrame, key: list[str]) -> None:
-    """Replace or add rows of a table of totals, which is small enough to be rewritten."""
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    both = rows.withColumn("is_new", F.lit(True)).unionByName(
-        update.before.read(table, rows.schema).withColumn("is_new", F.lit(False))
-    )
-    newest = both.groupBy(*key).agg(F.max_by(values, "is_new").alias("newest"))
-    update.replace(table, newest.select(*key, "newest.*"))

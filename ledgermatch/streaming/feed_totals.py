@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgermatch.functions.money import TOTAL, total
 from ledgermatch.operators.changes import is_usable
 from ledgermatch.schemas import Dataset, Ledger
-from ledgermatch.sources.store import Snapshot, TableStore
-from ledgermatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_updates, upsert
+from ledgermatch.sources.store import Snapshot, TableStore, Update
+from ledgermatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_updates
 
 _TOTALS = "feed_totals"
 _KEY = ["dataset", "change_date"]
@@ -37,9 +37,16 @@ def start_feed_totals(
         total("amount", F.col("kind") == "upsert").alias("upsert_amount"),
         F.expr("count_if(is_late) AS late_changes"),
     )
-    return start_updates(
-        totals, store, lambda update, revised: upsert(update, _TOTALS, revised, _KEY), trigger
+    return start_updates(totals, store, _store_totals, trigger)
+
+
+def _store_totals(update: Update, revised: DataFrame) -> None:
+    """Replace the days that a batch revised. At two rows a day, the table is simply rewritten."""
+    both = revised.selectExpr("*", "true AS is_new").union(
+        read_feed_totals(update.before).selectExpr("*", "false")
     )
+    days = both.groupBy(*_KEY).agg(F.max_by(F.struct(*revised.columns), "is_new").alias("newest"))
+    update.replace(_TOTALS, days.select("newest.*"))
 
 
 def _describe(dataset: Dataset, feed: DataFrame) -> DataFrame:

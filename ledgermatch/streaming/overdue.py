@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermatch.functions.money import TOTAL, total
+from ledgermatch.operators.joins import narrowed
 from ledgermatch.operators.reconcile import unpadded
 from ledgermatch.schemas import Ledger
 from ledgermatch.session import concurrently
@@ -54,11 +55,12 @@ def _apply_batch(update: Update, arrivals: Ledger) -> None:
     due = F.col("due_date")
     falling_due = old_invoices.where(due >= then).union(new_invoices).where(due < now)
     earliest = new_receipts.groupBy(*_KEY).agg(F.min("payment_date").alias("earliest"))
-    corrected = old_invoices.where(due < then).join(earliest, _KEY).where("earliest <= due_date")
+    overdue = narrowed(old_invoices.where(due < then), new_receipts, _KEY)
+    corrected = overdue.join(earliest, _KEY).where("earliest <= due_date")
 
     reviewed = falling_due.unionByName(corrected, allowMissingColumns=True)
     verdicts = (
-        reviewed.join(update.read(_RECEIPTS), _KEY, "left")
+        reviewed.join(narrowed(update.read(_RECEIPTS), reviewed, _KEY), _KEY, "left")
         .groupBy(*reviewed.columns)
         .agg(total("paid", F.col("payment_date") <= due).alias("paid_by_due"))
         .withColumn("shortfall", F.expr("amount - paid_by_due").cast(TOTAL))

@@ -1,70 +1,80 @@
-"""Classify payments as they arrive, and watch each method's exception rate.
+"""Classify payments against fixed invoices as they arrive, and watch each method's exception rate.
 
-These are two queries, chained through the table of classified payments. The first keeps no state,
-so adaptive execution can split a hot invoice in its join; the second only aggregates.
+A plain stream-to-table join would shuffle all invoices again for every micro-batch. Handling each
+batch on its own lets it pick out just its invoices, and salt its hot keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from ledgermatch.functions.status import MISSING_INVOICE, has_status, is_exception
+from ledgermatch.functions.status import MISSING_INVOICE, STATUS, has_status, is_exception
+from ledgermatch.operators.joins import narrowed
 from ledgermatch.operators.reconcile import classify_payments, with_difference
 from ledgermatch.schemas import DETAIL_SCHEMA, Ledger
 from ledgermatch.sources.store import Snapshot, TableStore, Update
-from ledgermatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_updates, upsert
+from ledgermatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_updates
 
 SPAN_DAYS = 7
 
-_DAILY_COUNTS = "daily_counts"
+_STATUSES = "payment_statuses"
+_STATUS_FIELDS = ("payment_id", "invoice_id", "customer_id", STATUS, "amount_difference")
+
 _RATES = "exception_rates"
 _COUNTS = ("payment_count", "exception_count", "orphan_count")
 
 
+def _classify(invoices: DataFrame, batch: DataFrame) -> DataFrame:
+    return classify_payments(Ledger(narrowed(invoices, batch, "invoice_id"), batch))
+
+
 def start_classifying(
-    payments: DataFrame, invoices: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    payments: DataFrame, invoices: DataFrame, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Append the detail row of each payment of a stream to a table in ``folder``, exactly once."""
-    classified = with_difference(classify_payments(Ledger(invoices, payments)))
-    writer = classified.writeStream.format("parquet").trigger(**trigger)
-    return writer.start(f"{folder}/payments", checkpointLocation=f"{folder}/checkpoint")
+    """Append the status of each payment of a stream to a stored table, exactly once."""
 
+    def apply_batch(update: Update, batch: DataFrame) -> None:
+        detail = with_difference(_classify(invoices, batch))
+        update.append(_STATUSES, detail.select(*_STATUS_FIELDS))
 
-def read_classified(spark: SparkSession, folder: str) -> DataFrame:
+    return start_updates(payments, store, apply_batch, trigger)
+
+
+def read_statuses(stored: Snapshot) -> DataFrame:
     """The payments classified so far."""
-    return spark.read.schema(DETAIL_SCHEMA).parquet(f"{folder}/payments")
+    return stored.read(_STATUSES, StructType([DETAIL_SCHEMA[name] for name in _STATUS_FIELDS]))
 
 
 def start_rate_monitor(
-    folder: str, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP
+    payments: DataFrame, invoices: DataFrame, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep exception rates over sliding spans of days, from the classified payments in ``folder``.
+    """Keep exception rates over sliding spans of days. A backdated payment revises old spans."""
+
+    def apply_batch(update: Update, batch: DataFrame) -> None:
+        so_far = read_rates(update.before).drop("exception_rate")
+        spans = (
+            so_far.unionByName(_counts_by_span(_classify(invoices, batch)))
+            .groupBy("span_start", "payment_method")
+            .agg(*(F.sum(count).alias(count) for count in _COUNTS))
+        )
+        rate = F.col("exception_count") / F.col("payment_count")
+        update.replace(_RATES, spans.withColumn("exception_rate", rate))
 
-    Spark's state holds one count per method and day, so a backdated payment revises old spans. The
-    spans are built from those counts, and not from seven copies of every payment.
-    """
-    classified = store.spark.readStream.schema(DETAIL_SCHEMA).parquet(f"{folder}/payments")
+    return start_updates(payments, store, apply_batch, trigger)
+
+
+def _counts_by_span(classified: DataFrame) -> DataFrame:
+    """Each day's counts, repeated for the spans it lies in. The payments themselves are not."""
     daily = classified.groupBy("payment_date", "payment_method").agg(
         F.count("*").alias("payment_count"),
         F.count_if(is_exception()).alias("exception_count"),
         F.count_if(has_status(MISSING_INVOICE)).alias("orphan_count"),
     )
-    return start_updates(daily, store, _publish_rates, trigger)
-
-
-def _publish_rates(update: Update, revised_days: DataFrame) -> None:
-    upsert(update, _DAILY_COUNTS, revised_days, ["payment_date", "payment_method"])
     starts = F.sequence(F.date_sub("payment_date", SPAN_DAYS - 1), F.col("payment_date"))
-    spans = (
-        update.read(_DAILY_COUNTS)
-        .withColumn("span_start", F.explode(starts))
-        .groupBy("span_start", "payment_method")
-        .agg(*(F.sum(count).alias(count) for count in _COUNTS))
-    )
-    rate = F.col("exception_count") / F.col("payment_count")
-    update.replace(_RATES, spans.withColumn("exception_rate", rate))
+    return daily.select(F.explode(starts).alias("span_start"), "payment_method", *_COUNTS)
 
 
 def read_rates(stored: Snapshot) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermatch.functions.money import DIFFERENCE, amount_difference
 from ledgermatch.functions.status import MISSING_INVOICE, MISSING_PAYMENT, STATUS, classify
-from ledgermatch.operators.joins import lookup, unreferenced
+from ledgermatch.operators.joins import lookup, narrowed, unreferenced
 from ledgermatch.operators.reconcile import classify_payments
 from ledgermatch.schemas import INVOICES, PAYMENT_SPAN_DAYS, Ledger
 from ledgermatch.session import concurrently
@@ -58,7 +58,8 @@ def _apply_batch(update: Update, arrivals: Ledger) -> None:
     waiting = written.where("waiting IS NOT NULL").select("payment_id", "invoice_id", "waiting.*")
     woken = lookup(waiting, new_invoices, "invoice_id", "left_semi").selectExpr("*", "true")
     payments = arrivals.payments.selectExpr(*waiting.columns, "false AS woken").union(woken)
-    update.append(_PAYMENT_ROWS, _payment_rows(Ledger(update.read(_INVOICES), payments), then))
+    invoices = narrowed(update.read(_INVOICES), payments, "invoice_id")
+    update.append(_PAYMENT_ROWS, _payment_rows(Ledger(invoices, payments), then))
 
     old_invoices = update.before.read(_INVOICES, new_invoices.schema)
     expiring = old_invoices.where(~_expired(then)).union(new_invoices).where(_expired(now))
@@ -91,7 +92,7 @@ def _payment_rows(ledger: Ledger, clock_before: Column) -> DataFrame:
 
 
 def _unpaid_rows(invoices: DataFrame, payment_rows: DataFrame) -> DataFrame:
-    pairs = payment_rows.where(F.col(STATUS) != MISSING_INVOICE)
+    pairs = narrowed(payment_rows, invoices, "invoice_id").where(F.col(STATUS) != MISSING_INVOICE)
     return unreferenced(invoices, pairs, "invoice_id").selectExpr(
         "invoice_id",
         "string(NULL) AS payment_id",

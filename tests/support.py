@@ -60,9 +60,9 @@ def feeds_of(spark, invoices=(), payments=()):
 
 @contextmanager
 def as_if_large():
-    """Makes a handful of rows enough to be salted and sliced."""
+    """Makes a handful of rows enough to be salted, narrowed and sliced."""
     with (
-        patch.multiple(joins, SMALL_BYTES=0, SAMPLE_FRACTION=0.5, HOT_KEY_ROWS=6),
+        patch.multiple(joins, SMALL_BYTES=0, LARGE_BYTES=0, SAMPLE_FRACTION=0.5, HOT_KEY_ROWS=6),
         patch.multiple(ordered, ROWS_PER_SLICE=7),
     ):
         yield

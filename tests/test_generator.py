@@ -35,7 +35,7 @@ def test_records_depend_on_the_seed_and_not_on_the_partitioning(spark, monkeypat
         return [bag(side) for side in generate_ledger(spark, LedgerSpec(120, seed, 3))]
 
     in_few_tasks = records(7)
-    monkeypatch.setattr(generator, "ROWS_PER_TASK", 7)
+    monkeypatch.setattr(generator, "MAX_ROWS_PER_TASK", 7)
 
     assert records(7) == in_few_tasks
     assert records(8) != in_few_tasks

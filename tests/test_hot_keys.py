@@ -59,6 +59,16 @@ def test_lookup_splits_a_hot_key_even_beside_an_aggregate(facts, configure):
     assert largest_share(joined.where("id <= last")) < 0.125
 
 
+@as_if_large()
+@pytest.mark.parametrize(("limit", "kept"), [(3, 3), (2, 100)])
+def test_only_a_counted_few_keys_are_broadcast(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", limit)
+    table, keys = spark.range(100), spark.range(3)
+
+    assert bag(joins.narrowed(table, keys, "id")) == bag(spark.range(kept))
+    assert bag(joins.without_keys(table, keys, "id")) == bag(spark.range(3, 100))
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id)"), "id")

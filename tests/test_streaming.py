@@ -150,22 +150,39 @@ def test_an_upload_waits_for_its_partner_and_is_exported_once(job, store, monkey
     assert listed(faults, "upload_id", "verdict") == [(2, "short_record")]
 
 
-def test_a_backdated_payment_revises_earlier_spans(spark, job, store, tmp_path):
-    invoices, folder = ledger_of(spark, [invoice("A")]).invoices, str(tmp_path / "classified")
-
-    def start(payments):
-        payment_status.start_classifying(payments, invoices, folder).awaitTermination()
-        return payment_status.start_rate_monitor(folder, store)
+def test_a_backdated_payment_revises_earlier_spans(spark, job, store):
+    invoices = ledger_of(spark, [invoice("A")]).invoices
+    deliver = job(
+        ["raw_payments"], lambda stream: payment_status.start_rate_monitor(stream, invoices, store)
+    )
 
     def rates():
         spans = payment_status.read_rates(store.snapshot())
         return dict(listed(spans, "span_start", "exception_rate"))
 
-    deliver = job(["raw_payments"], start)
     deliver([payment("1", "A", paid=16)])
     assert rates() == {day(start): 0 for start in range(10, 17)}
 
     deliver([payment("2", "?", paid=10)])
     revised = rates()
     assert [revised[day(start)] for start in (4, 9, 10, 11)] == [1, 1, 0.5, 0]
-    assert payment_status.read_classified(spark, folder).count() == 2
+
+
+def test_a_job_can_keep_running_between_deliveries(spark, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    query = payment_status.start_classifying(
+        watch_folder(spark, tmp_path / "inbox", PAYMENTS.schema),
+        ledger_of(spark, [invoice("A")]).invoices,
+        store,
+        trigger={"processingTime": "100 milliseconds"},
+    )
+    try:
+        for reference in "AB":
+            write_table(tmp_path / reference, "raw_payments", [payment(reference, reference)])
+            (tmp_path / reference).rename(tmp_path / "inbox" / reference)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    statuses = payment_status.read_statuses(store.snapshot())
+
+    assert dict(listed(statuses, "payment_id", STATUS)) == {"A": "matched", "B": "missing_invoice"}
