@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep reconciliations current as records arrive.
 
 Ledger records can be months late and must still count, so no job has a watermark and none drops a
-row. Every job resumes from its checkpoint without losing or doubling anything.
+row. State that never expires is kept in Parquet tables, where it takes no executor memory and its
+hot keys can be salted. Every job resumes from its checkpoint without losing or doubling anything.
 """

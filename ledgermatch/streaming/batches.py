@@ -45,15 +45,13 @@ def start_updates(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         update = store.begin()
         if batch_id <= update.properties.get("batch_id", -1):
-            # Stateful operators only save their state once the batch has been computed.
-            batch.write.format("noop").mode("append").save()
             return
         update.properties["batch_id"] = batch_id
         with scratch_scope(store.spark):
             apply_batch(update, batch)
         update.commit()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
     return writer.start(checkpointLocation=f"{store.root}/checkpoint")
 
 

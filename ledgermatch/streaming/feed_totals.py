@@ -1,4 +1,9 @@
-"""Daily control totals of the change feeds, counting a redelivered change once."""
+"""Daily control totals of the change feeds, counting a redelivered change once.
+
+A streaming ``dropDuplicates`` would send every copy of a change to one task, and a stuck producer
+can redeliver one change without end. So each batch's copies are counted first, and the changes are
+then looked up in a table of those seen before.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermatch.functions.money import TOTAL, total
 from ledgermatch.operators.changes import is_usable
+from ledgermatch.operators.joins import narrowed
 from ledgermatch.schemas import Dataset, Ledger
 from ledgermatch.sources.store import Snapshot, TableStore, Update
 from ledgermatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_updates
 
+_DELIVERIES = "deliveries"
 _TOTALS = "feed_totals"
-_KEY = ["dataset", "change_date"]
+
+_CHANGE = ["dataset", "change_id"]
+_DAY = ["dataset", "change_date"]
 _MICROS_PER_DAY = 24 * 3600 * 1_000_000
 
 
@@ -22,45 +31,42 @@ def start_feed_totals(
 ) -> StreamingQuery:
     """Keep the totals of each dataset and UTC day of change.
 
-    A change is late if it was received more than 24 hours after it was made. Spark's state holds
-    the id of every change seen, so use the RocksDB state store for a long feed.
+    A change is late if it was received more than 24 hours after it was made.
     """
-    deliveries = feeds.map(_describe).stacked()
-    changes = deliveries.dropDuplicates(["dataset", "change_id"])
-    # A delivery is counted through a row of no kind, and a change through one with its kind.
-    rows = changes.unionByName(deliveries.select(*_KEY), allowMissingColumns=True)
-    totals = rows.groupBy(*_KEY).agg(
-        F.expr("count_if(kind IS NULL) AS delivered_rows"),
-        F.expr("count_if(kind = 'upsert') AS upserts"),
-        F.expr("count_if(kind = 'delete') AS deletes"),
-        F.expr("count_if(kind = 'unusable') AS unusable"),
-        total("amount", F.col("kind") == "upsert").alias("upsert_amount"),
-        F.expr("count_if(is_late) AS late_changes"),
-    )
-    return start_updates(totals, store, _store_totals, trigger)
-
-
-def _store_totals(update: Update, revised: DataFrame) -> None:
-    """Replace the days that a batch revised. At two rows a day, the table is simply rewritten."""
-    both = revised.selectExpr("*", "true AS is_new").union(
-        read_feed_totals(update.before).selectExpr("*", "false")
-    )
-    days = both.groupBy(*_KEY).agg(F.max_by(F.struct(*revised.columns), "is_new").alias("newest"))
-    update.replace(_TOTALS, days.select("newest.*"))
+    return start_updates(feeds.map(_describe).stacked(), store, _apply_batch, trigger)
 
 
 def _describe(dataset: Dataset, feed: DataFrame) -> DataFrame:
     changed, received = F.unix_micros("changed_at"), F.unix_micros("received_at")
-    utc_day = F.floor(changed.cast("decimal(20,0)") / _MICROS_PER_DAY).cast("int")
+    utc_midnight = changed - F.pmod(changed, F.lit(_MICROS_PER_DAY))
     return feed.select(
         "change_id",
-        F.date_from_unix_date(utc_day).alias("change_date"),
+        F.date_from_unix_date((utc_midnight / _MICROS_PER_DAY).cast("int")).alias("change_date"),
         F.when(is_usable(dataset), F.col("op")).otherwise("unusable").alias("kind"),
         "amount",
         (received - changed > _MICROS_PER_DAY).alias("is_late"),
     )
 
 
+def _apply_batch(update: Update, batch: DataFrame) -> None:
+    changes = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+    logged = update.before.read(_DELIVERIES, "dataset string, change_id bigint, is_first boolean")
+    seen = narrowed(logged.where("is_first"), batch, _CHANGE).select(*_CHANGE, "is_first")
+    flagged = changes.join(seen, _CHANGE, "left").withColumn("is_first", F.isnull("is_first"))
+    delivered = update.append(_DELIVERIES, flagged)
+
+    added = delivered.groupBy(*_DAY).agg(
+        F.expr("sum(copies) AS delivered_rows"),
+        F.expr("count_if(is_first AND kind = 'upsert') AS upserts"),
+        F.expr("count_if(is_first AND kind = 'delete') AS deletes"),
+        F.expr("count_if(is_first AND kind = 'unusable') AS unusable"),
+        total("amount", F.expr("is_first AND kind = 'upsert'")).alias("upsert_amount"),
+        F.expr("count_if(is_first AND is_late) AS late_changes"),
+    )
+    sums = (F.sum(name).alias(name) for name in added.columns if name not in _DAY)
+    update.replace(_TOTALS, added.union(read_feed_totals(update.before)).groupBy(*_DAY).agg(*sums))
+
+
 def read_feed_totals(stored: Snapshot) -> DataFrame:
     """The totals as of the last batch."""
     return stored.read(
