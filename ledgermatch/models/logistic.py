@@ -16,15 +16,17 @@ def train(examples: DataFrame, features: Mapping[str, Column], label: Column, pa
     """Fit a model and save it at ``path``.
 
     Features are rounded to one decimal and equal examples counted, so the examples are read once
-    and the solver iterates over a small weighted table. A blank example of each label keeps the
-    model defined when the data has one label or none.
+    and the solver iterates over a weighted table whose size depends on the features alone. A blank
+    example of each label keeps the model defined when the data has one label or none.
     """
     vector = F.array(*(F.round(feature.cast("double"), 1) for feature in features.values()))
     counted = examples.groupBy(vector.alias("vector"), label.cast("double").alias("label")).count()
     blanks = examples.sparkSession.range(2, numPartitions=1).select(
         F.lit([0.0] * len(features)), F.col("id").cast("double"), F.lit(1)
     )
-    weighted = materialize(counted.union(blanks)).withColumn("features", array_to_vector("vector"))
+    # A fixed order of that table makes the fit repeatable to the last digit.
+    in_order = counted.union(blanks).repartition(1).sortWithinPartitions("vector", "label", "count")
+    weighted = materialize(in_order).withColumn("features", array_to_vector("vector"))
     LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(weighted).save(path)
 
 

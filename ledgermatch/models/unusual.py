@@ -1,13 +1,15 @@
 """Rank payments by how far they depart from their customer's habits.
 
-Each of four traits gets a surprise in nats, and the score is their sum. A payment is measured
-against its customer's *other* payments, so an outlier cannot hide by widening its own baseline; and
-customers with few payments borrow from the habits of the whole ledger. Payments that name no
-invoice have no customer, and are measured against each other.
+Each of four traits gets a surprise in nats, and the score is their sum. Amount and timing are
+measured against the customer's *other* payments, so an outlier cannot hide by widening its own
+baseline; and customers with few payments borrow from the habits of the whole ledger. Payments that
+name no invoice have no customer, and are measured against each other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ _MEASURED = {
     "timing": "bigint(datediff(payment_date, invoice_date))",
 }
 _CHOSEN = {"currency": "payment_currency", "method": "payment_method"}
+_CHOICE = ("payer", *_CHOSEN.values())
 
 
 def rank_unusual_payments(ledger: Ledger) -> DataFrame:
@@ -45,48 +48,46 @@ def rank_unusual_payments(ledger: Ledger) -> DataFrame:
             *(f"{value} AS {trait}" for trait, value in _MEASURED.items()),
         )
     )
-    moments = [F.count("*").alias("payments")]
-    for trait in _MEASURED:
-        value = F.col(trait).cast("decimal(8,0)")
-        moments += [
-            F.count(trait).alias(f"{trait}_n"),
-            F.zeroifnull(F.sum(value)).cast("double").alias(f"{trait}_sum"),
-            F.zeroifnull(F.sum(value * value)).cast("double").alias(f"{trait}_squares"),
-        ]
-    overall = payments.agg(*moments).first()
+    choices = materialize(payments.groupBy(*_CHOICE).agg(*_moments()))
+    sums = [F.sum(name).cast("double").alias(name) for name in choices.columns[len(_CHOICE) :]]
+    overall = choices.agg(*sums).fillna(0).first()
 
     # Habits are gathered per payer and choice first, so the payments are joined only once.
-    choice = ["payer", *_CHOSEN.values()]
-    choices = payments.groupBy(*choice).count()
-    habits = lookup(choices.drop("count"), payments.groupBy("payer").agg(*moments), "payer")
+    habits = lookup(choices.select(*_CHOICE), choices.groupBy("payer").agg(*sums), "payer")
     for trait, column in _CHOSEN.items():
-        uses = choices.groupBy("payer", column).agg(F.sum("count").alias(f"{trait}_uses"))
+        uses = choices.groupBy("payer", column).agg(F.sum("payments").alias(f"{trait}_uses"))
         habits = lookup(habits, uses, ["payer", column])
 
     surprises = {trait: _deviation(trait, overall) for trait in _MEASURED}
     surprises |= {trait: _rarity(trait) for trait in _CHOSEN}
-    scored = lookup(payments, habits, choice).select(
+    scored = lookup(payments, materialize(habits), _CHOICE).select(
         "payment_id",
         "invoice_id",
         "payer.customer_id",
         STATUS,
         "payment_amount",
-        *(F.round(value, 6).alias(f"{trait}_score") for trait, value in surprises.items()),
-    )
-    scores = {trait: F.col(f"{trait}_score") for trait in surprises}
-    reasons = (
-        F.struct(score.alias("score"), F.lit(trait).alias("trait"))
-        for trait, score in scores.items()
+        *(surprise.alias(f"{trait}_score") for trait, surprise in surprises.items()),
     )
+    reasons = (F.expr(f"struct({trait}_score AS score, '{trait}' AS trait)") for trait in surprises)
     explained = scored.withColumns(
         {
-            "unusual_score": F.round(sum(scores.values()), 6),
+            "unusual_score": sum(F.col(f"{trait}_score") for trait in surprises),
             "main_reason": F.greatest(*reasons)["trait"],
         }
     )
     return numbered(explained.orderBy(F.desc("unusual_score"), "payment_id"), "unusual_rank")
 
 
+def _moments() -> Iterator[Column]:
+    """The number of payments, and the count, sum and sum of squares of each measured trait."""
+    yield F.count("*").alias("payments")
+    for trait in _MEASURED:
+        value = F.col(trait).cast("decimal(8,0)")
+        yield F.count(trait).alias(f"{trait}_n")
+        yield F.zeroifnull(F.sum(value)).alias(f"{trait}_sum")
+        yield F.zeroifnull(F.sum(value * value)).alias(f"{trait}_squares")
+
+
 def _deviation(trait: str, overall: Row) -> Column:
     """The surprise of a measured value, given the mean and variance of the payer's other ones."""
     known = max(overall[f"{trait}_n"], 1)

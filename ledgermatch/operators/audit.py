@@ -221,31 +221,33 @@ def converted_mismatches(ledger: Ledger, fx_rates: DataFrame) -> DataFrame:
 def invoice_number_gaps(ledger: Ledger) -> DataFrame:
     """The runs of unused numbers in the invoice numbering, and the payments that point into each.
 
-    Every number in use or quoted belongs to the used number before it. Each such group then holds
-    one gap's quoted numbers, and the used number that closes the gap.
+    Used numbers are packed 64 to a word, so that only their runs have to be sorted. Each run, and
+    each quoted number outside all runs, then belongs to the gap after the last used number below.
     """
-    numbered = ledger.map(lambda _, rows: rows.select(invoice_number("invoice_id").alias("number")))
-    numbers = materialize(
-        numbered.stacked()
-        .groupBy("number")
-        .agg(
-            F.expr("bool_or(dataset = 'invoices') AS is_used"),
-            F.expr("count_if(dataset = 'payments') AS payments"),
+    used, quoted = ledger.map(
+        lambda _, rows: rows.select(invoice_number("invoice_id").alias("number")).selectExpr(
+            "number", "number DIV 64 AS word", "shiftleft(1L, int(number % 64)) AS bit"
         )
-        .where("number IS NOT NULL")
     )
+    words = materialize(used.groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    strays = (
+        lookup(quoted.where("number IS NOT NULL"), words, "word")
+        .where("nvl(bits, 0) & bit = 0")
+        .groupBy("number")
+        .agg(F.count("*").alias("payments"))
+    )
+    places = materialize(_runs_of_bits(words).unionByName(strays, allowMissingColumns=True))
     gaps = (
-        OrderedGroups.of(numbers, by=[], order=["number"])
-        .accumulate(previous={"used_before": F.expr("if(is_used, number, NULL)")})
+        OrderedGroups.of(places, by=[], order=["number"])
+        .accumulate(previous={"used_before": F.col("run_end")})
         .rows()
-        .where("number > used_before + if(is_used, 1, 0)")
         .groupBy("used_before")
         .agg(
-            F.expr("max(number) FILTER (WHERE is_used) AS used_after"),
-            F.expr("sum(if(is_used, 0, payments)) AS payments_in_gap"),
+            F.expr("max(number) FILTER (WHERE run_end IS NOT NULL) AS used_after"),
+            F.expr("nvl(sum(payments), 0) AS payments_in_gap"),
         )
     )
-    return gaps.where("used_after IS NOT NULL").selectExpr(
+    return gaps.where("used_after > used_before + 1").selectExpr(
         "used_before + 1 AS first_missing",
         "used_after - 1 AS last_missing",
         "used_after - used_before - 1 AS missing_count",
@@ -253,6 +255,17 @@ def invoice_number_gaps(ledger: Ledger) -> DataFrame:
     )
 
 
+def _runs_of_bits(words: DataFrame) -> DataFrame:
+    """The first ``number`` and the ``run_end`` of every run of set bits in a word."""
+
+    def numbers_in(mask: str) -> str:
+        return f"filter(sequence(64 * word, 64 * word + 63), n -> getbit({mask}, int(n % 64)) = 1)"
+
+    firsts = numbers_in("bits & ~shiftleft(bits, 1)")
+    lasts = numbers_in("bits & ~shiftrightunsigned(bits, 1)")
+    return words.selectExpr(f"inline(arrays_zip({firsts}, {lasts})) AS (number, run_end)")
+
+
 def exception_rate_spikes(ledger: Ledger, baseline_days: int = 28, sigmas: float = 3) -> DataFrame:
     """Each method's daily exceptions against its own rate over the days before, as a z-score."""
     daily = (

@@ -15,7 +15,9 @@ from ledgermatch.errors import InputError
 from ledgermatch.functions import parsing
 from ledgermatch.functions.money import UNROUNDED_TOTAL
 from ledgermatch.operators.joins import lookup
-from ledgermatch.schemas import Dataset, Ledger
+from ledgermatch.schemas import DATASETS, Dataset, Ledger
+from ledgermatch.session import for_each
+from ledgermatch.sources.scratch import materialize
 
 # What can become of a record in a load that sets faulty ones aside, in the order they are tried.
 OUTCOMES = ("missing", "invalid", "duplicate", "loaded")
@@ -70,21 +72,27 @@ def invalid_values(extracts: Ledger) -> DataFrame:
 def duplicate_keys(extracts: Ledger) -> DataFrame:
     """The keys that repeat within an extract. ``versions`` is 1 if the copies are all alike."""
 
-    def repeated(dataset: Dataset, records: DataFrame) -> DataFrame:
+    def describe(dataset: Dataset) -> DataFrame:
         versions = (
-            records.where(F.isnotnull(dataset.key))
+            _sharing_a_key(dataset, extracts.side(dataset))
             .groupBy("extract_date", *dataset.fields)
             .agg(F.count("*").alias("copies"), F.min("record_id").alias("first_record_id"))
         )
-        keys = versions.groupBy("extract_date", F.col(dataset.key).alias("record_key")).agg(
+        return versions.groupBy("extract_date", F.col(dataset.key).alias("record_key")).agg(
             F.sum("copies").alias("copies"),
             F.count("*").alias("versions"),
             F.min("first_record_id").alias("first_record_id"),
         )
-        return keys.where("copies > 1")
 
-    columns = ["extract_date", "dataset", "record_key", "copies", "versions", "first_record_id"]
-    return extracts.map(repeated).stacked().select(*columns)
+    keys = Ledger(*for_each(extracts.invoices.sparkSession, describe, DATASETS)).stacked()
+    return keys.selectExpr("extract_date", "* EXCEPT (extract_date)")
+
+
+def _sharing_a_key(dataset: Dataset, records: DataFrame) -> DataFrame:
+    """The records whose key repeats in their extract. Finding those takes only the keys."""
+    keys = ["extract_date", dataset.key]
+    repeated = materialize(records.groupBy(*keys).count().where("count > 1"))
+    return lookup(records, repeated, keys, "left_semi")
 
 
 def key_counts(extracts: Ledger) -> DataFrame:
@@ -126,17 +134,12 @@ def with_outcome(dataset: Dataset, records: DataFrame) -> DataFrame:
     values = [parsing.stored_value(dataset, field) for field in parsing.parsed_fields(dataset)]
     is_invalid = F.greatest(*(value.isNull() for value in values))
     fault = F.when(has_null(dataset), "missing").when(is_invalid, "invalid")
-    checked = records.withColumn("fault", fault)
 
     keys = ["extract_date", dataset.key]
-    repeated = (
-        checked.where("fault IS NULL")
-        .groupBy(*keys)
-        .agg(F.min("record_id").alias("first_record_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    outcome = "coalesce(fault, if(record_id > first_record_id, 'duplicate', 'loaded')) AS outcome"
-    return lookup(checked, repeated, keys).selectExpr(*records.columns, outcome)
+    first_sound = F.min(F.when(fault.isNull(), F.col("record_id"))).alias("first_record_id")
+    firsts = materialize(_sharing_a_key(dataset, records).groupBy(*keys).agg(first_sound))
+    outcome = F.coalesce(fault, F.expr("if(record_id > first_record_id, 'duplicate', 'loaded')"))
+    return lookup(records, firsts, keys).select(*records.columns, outcome.alias("outcome"))
 
 
 def extract_verdicts(extracts: Ledger) -> DataFrame:

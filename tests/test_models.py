@@ -114,15 +114,22 @@ OTHER_FUTURES = {
 
 
 @pytest.mark.parametrize("name", OTHER_FUTURES)
-def test_the_future_does_not_leak_into_a_model(spark, awkward_dir, tmp_path, name):
-    other_dir = rewritten(awkward_dir, tmp_path, **OTHER_FUTURES[name])
+def test_the_future_does_not_leak_into_a_model(spark, small_dir, tmp_path, name):
+    other_dir = rewritten(small_dir, tmp_path, **OTHER_FUTURES[name])
     first, second = (
         {row[:-1]: row[-1] for row in getattr(predictions, name)(spark, data_dir).collect()}
-        for data_dir in (awkward_dir, other_dir)
+        for data_dir in (small_dir, other_dir)
     )
 
-    assert len(set(first.values())) > 1 or name == "cash_receipts_forecast"
-    assert first == pytest.approx(second, abs=1e-9)
+    assert len(set(first.values())) > 1
+    assert first == second
+
+
+@pytest.mark.parametrize("name", OTHER_FUTURES)
+def test_predictions_are_finite_on_awkward_tables(spark, awkward_dir, name):
+    predicted = [row[-1] for row in getattr(predictions, name)(spark, awkward_dir).collect()]
+
+    assert predicted and np.isfinite(predicted).all()
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
