@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators import changes
 from ledgermatch.operators.incremental import Revision, revise
-from ledgermatch.operators.reconcile import reconcile
+from ledgermatch.operators.reconcile import create_results_view, reconcile
 from ledgermatch.schemas import DATASETS, Dataset, Ledger
 from ledgermatch.session import concurrently
 from ledgermatch.sources.scratch import materialize_all, scratch_scope
@@ -52,6 +52,8 @@ def merge_changes(store: TableStore, feeds: Ledger) -> Snapshot:
     they are revised in the same step, and the table ``result_changes`` lists the rows that moved.
     """
     update = store.begin()
+    if "batch_id" in update.properties:
+        raise ValueError(f"{store.root} is kept current by a streaming job")
     ledger = update.before.ledger()
     news = admit_changes(update, feeds)
 
@@ -72,7 +74,9 @@ def merge_changes(store: TableStore, feeds: Ledger) -> Snapshot:
         steps.append(revise_results)
     with scratch_scope(store.spark):
         concurrently(store.spark, *steps)
-    return update.commit()
+    stored = update.commit()
+    create_results_view(stored.ledger())
+    return stored
 
 
 def applied_changes(stored: Snapshot) -> Ledger:

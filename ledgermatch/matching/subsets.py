@@ -91,7 +91,8 @@ def _consecutive_sets(invoices: DataFrame, payments: DataFrame, max_run: int) ->
             *ACCOUNT,
             "invoice_date",
             "set_size",
-            "concat(lpad(set_size, 12, '0'), invoice_id) AS set_id",
+            # Low ids are proposed first: small sets, and scattered ones that seldom overlap.
+            "concat_ws('/', lpad(set_size, 12, '0'), hash(invoice_id), invoice_id) AS set_id",
             "try_cast(reach - start AS decimal(12,2)) AS amount",
             "place",
         )

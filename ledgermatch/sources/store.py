@@ -26,6 +26,9 @@ from ledgermatch.sources.tables import small_frame
 # An appended table is rewritten as one folder once it has this many.
 MAX_FOLDERS_PER_TABLE = 64
 
+# Stands for the root in a manifest, so that a store can be moved or copied.
+_HERE = "."
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -67,7 +70,8 @@ class TableStore:
         if version == 0:
             return Snapshot(self.spark)
         manifest = json.loads(filesystem.read_text(self.spark, self.manifest_path(version)))
-        return Snapshot(self.spark, version, **manifest)
+        tables = _rebased(manifest["tables"], _HERE, self.root)
+        return Snapshot(self.spark, version, tables, manifest["properties"])
 
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:
         """The store's own folders that only versions before the last ``keep_versions`` use."""
@@ -153,12 +157,13 @@ class Update:
     def commit(self) -> Snapshot:
         """Publish the update. One that builds on a state that is no longer the newest fails."""
         version = (self._store.snapshot() if self._from_empty else self.before).version + 1
-        manifest = {"tables": dict(self._tables), "properties": dict(self.properties)}
+        tables = _rebased(self._tables, self._store.root, _HERE)
+        manifest = {"tables": tables, "properties": self.properties}
         draft = f"{self._store.root}/manifests/_draft-{uuid.uuid4().hex}"
         filesystem.write_text(self.spark, draft, json.dumps(manifest))
         filesystem.rename(self.spark, draft, self._store.manifest_path(version))
         self._unpublished = filesystem.OwnFolders(self.spark)
-        return Snapshot(self.spark, version, **manifest)
+        return Snapshot(self.spark, version, dict(self._tables), dict(self.properties))
 
     def abort(self) -> None:
         """Remove the unpublished folders that this update wrote."""
@@ -182,6 +187,17 @@ def _table(schema: StructType, folders: list[str]) -> dict[str, Any]:
     return {"schema": schema.jsonValue(), "folders": folders}
 
 
+def _rebased(tables: dict[str, dict], old_root: str, new_root: str) -> dict[str, dict]:
+    def rebase(folder: str) -> str:
+        is_inside = folder.startswith(f"{old_root}/")
+        return new_root + folder.removeprefix(old_root) if is_inside else folder
+
+    return {
+        name: {**table, "folders": [rebase(folder) for folder in table["folders"]]}
+        for name, table in tables.items()
+    }
+
+
 def _read(spark: SparkSession, table: dict[str, Any]) -> DataFrame:
     schema = StructType.fromJson(table["schema"])
     if not table["folders"]:

@@ -26,8 +26,9 @@ _BEFORE_ALL_DAYS = -720_000
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The stream of Parquet files that arrive in a folder or its subfolders."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return reader.parquet(str(folder), recursiveFileLookup=True)
+    # By default Spark would skip a file that was written a week before the newest one.
+    reader = spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d")
+    return reader.schema(schema).parquet(str(folder), recursiveFileLookup=True)
 
 
 def start_updates(

@@ -106,6 +106,14 @@ def test_subsets_recover_planted_runs_across_blocks(spark, monkeypatch):
     }
 
 
+def test_subsets_clear_many_equal_payments_against_one_price(spark):
+    invoices = [invoice(f"I{number}") for number in range(3000)]
+    payments = [payment(f"P{number}", "", "200.00") for number in range(300)]
+    cleared = subsets.match_subsets(ledger_of(spark, invoices, payments)).collect()
+
+    assert len({row.invoice_id for row in cleared}) == len(cleared) == 600
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 def test_subsets_add_up_and_use_each_unpaid_invoice_once(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

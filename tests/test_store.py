@@ -1,11 +1,13 @@
 """Stored tables change together, and scratch data stays in the shared folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
+from ledgermatch import TableStore
 from ledgermatch.sources import store as store_module
 from ledgermatch.sources.scratch import materialize, materialize_all, scratch_scope, shared_folder
 
@@ -50,6 +52,17 @@ def test_old_versions_stay_readable_and_are_listed_for_retention(spark, store):
     assert store.superseded_folders(keep_versions=2) == store.snapshot(1).tables["a"]["folders"]
 
 
+def test_a_copy_of_a_store_reads_its_own_files(spark, store, tmp_path):
+    update = store.begin()
+    update.replace("a", spark.range(2))
+    update.commit()
+    shutil.copytree(tmp_path / "store", tmp_path / "copy")
+    copied = TableStore(spark, tmp_path / "copy").snapshot().read("a")
+
+    assert ids(copied) == [0, 1]
+    assert all(file.is_relative_to(tmp_path / "copy") for file in files_of(copied))
+
+
 def test_an_overtaken_update_cannot_commit(spark, store):
     slow, fast = store.begin(), store.begin()
     fast.replace("a", spark.range(1))

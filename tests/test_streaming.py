@@ -1,6 +1,7 @@
 """The streaming jobs between batches: late records, corrections, and stops at the worst moment."""
 
 import itertools
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,6 +24,7 @@ from ledgermatch.streaming.batches import watch_folder
 from tests.support import (
     day,
     delete,
+    feeds_of,
     invoice,
     ledger_of,
     listed,
@@ -103,6 +105,8 @@ def test_an_older_change_arriving_later_never_revives_a_record(job, store, tmp_p
 
     deliver([upsert(3, invoice("A"), at=4)], [upsert(1, payment("1", "A"), at=0)])
     assert counts() == [("missing_invoice", 1)]
+    with pytest.raises(ValueError, match="streaming job"):
+        merge.merge_changes(store, feeds_of(store.spark))
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before-commit", "after-commit"])
@@ -168,7 +172,7 @@ def test_a_backdated_payment_revises_earlier_spans(spark, job, store):
     assert [revised[day(start)] for start in (4, 9, 10, 11)] == [1, 1, 0.5, 0]
 
 
-def test_a_job_can_keep_running_between_deliveries(spark, store, tmp_path):
+def test_a_running_job_takes_even_a_file_that_was_written_long_ago(spark, store, tmp_path):
     (tmp_path / "inbox").mkdir()
     query = payment_status.start_classifying(
         watch_folder(spark, tmp_path / "inbox", PAYMENTS.schema),
@@ -177,8 +181,9 @@ def test_a_job_can_keep_running_between_deliveries(spark, store, tmp_path):
         trigger={"processingTime": "100 milliseconds"},
     )
     try:
-        for reference in "AB":
+        for reference, written in {"A": 1_700_000_000, "B": 1_000_000_000}.items():
             write_table(tmp_path / reference, "raw_payments", [payment(reference, reference)])
+            os.utime(tmp_path / reference, (written, written))
             (tmp_path / reference).rename(tmp_path / "inbox" / reference)
             query.processAllAvailable()
     finally:
