@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgermatch.functions.positions import index_in_partition
 from ledgermatch.sources.scratch import checkpoint
 
 ROWS_PER_SLICE = 10_000
@@ -157,11 +158,6 @@ class Cuts:
         return rows.drop(_KEY)
 
 
-def index_in_partition() -> Column:
-    """Each row's position, from 0, in its partition: the low 33 bits of its increasing id."""
-    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-
-
 def numbered(sorted_rows: DataFrame, name: str) -> DataFrame:
     """Number the rows of a sorted DataFrame from 1 in a leading column, keeping their order.
 

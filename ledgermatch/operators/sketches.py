@@ -15,6 +15,9 @@ SKETCH_BITS = 14
 # Quantiles are off by at most one row in this many.
 QUANTILE_ACCURACY = 2_000
 
+# One task merges the summaries of frequent values, so there must not be one per file.
+MAX_SUMMARIES = 2_048
+
 
 def _fingerprint(value: str) -> Column:
     """Sketches skip empty text, which is a value here, so they are fed its hash."""
@@ -107,9 +110,7 @@ def frequent_references(ledger: Ledger, share: float = 0.002) -> DataFrame:
     then counted, exactly, so the many rare references are never shuffled; and that bound on their
     number makes them safe to broadcast.
     """
-    cores = ledger.payments.sparkSession.sparkContext.defaultParallelism
-    # One task merges the summaries, so there is one per core and not one per file.
-    references = ledger.payments.select("invoice_id").coalesce(cores)
+    references = ledger.payments.select("invoice_id").coalesce(MAX_SUMMARIES)
     summary = references.freqItems(["invoice_id"], share / 2)
     candidates = summary.selectExpr("explode(invoice_id_freqItems) AS invoice_id")
     mentions = ledger.map(lambda _, rows: rows.select("invoice_id")).stacked()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.errors import InputError
 from ledgermatch.functions import csv_text
-from ledgermatch.operators.ordered import index_in_partition
+from ledgermatch.functions.positions import index_in_partition
 from ledgermatch.session import for_each
 from ledgermatch.sources import filesystem
 from ledgermatch.sources.scratch import materialize
