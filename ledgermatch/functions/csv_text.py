@@ -22,6 +22,10 @@ _FIELD = rf'(?:"{_QUOTED_BODY}"?+)?+[^,\n]*+'
 _CLOSED_FIELD = rf'(?:"{_QUOTED_BODY}"|(?!"))[^,]*+'
 _RECORD = rf"(?m)(?d)^(?!\r?$){_FIELD}(?:,{_FIELD})*+"
 
+# Steps through a quoted field, capturing what to keep: the opening quote, text up to a doubled
+# quote, or the closing quote with the text around it.
+_QUOTING = r'(?s)\A"|\G([^"]*+")"|\G([^"]*+)"(.*)'
+
 
 def header_line(fields: Sequence[str]) -> str:
     """The header for the given column names, without a line end."""
@@ -61,8 +65,8 @@ def field_values(fields: str, names: Sequence[str]) -> list[Column]:
     """The first of the ``split_fields`` in a column, unquoted and named; null where absent."""
 
     def value(field: str) -> str:
-        body = f"""regexp_replace({field}, '^"({_QUOTED_BODY})"?', '$1')"""
-        return f"""if(startswith({field}, '"'), replace({body}, '""', '"'), {field})"""
+        unquoted = f"regexp_replace({field}, r'{_QUOTING}', '$1$2$3')"
+        return f"""if(startswith({field}, '"'), {unquoted}, {field})"""
 
     return [F.expr(value(f"get({fields}, {at})")).alias(name) for at, name in enumerate(names)]
 

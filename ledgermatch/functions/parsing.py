@@ -15,8 +15,10 @@ from ledgermatch.schemas import DATE, Dataset
 DATE_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 AMOUNT_SHAPE = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
-# Exponent forms that are worth 0 but overflow a cast, such as 0E+50 and 1E-9999999999.
+# Exponents that a cast cannot handle: on amounts worth 0, such as 0E+50 and 1E-9999999999, and on
+# amounts that are far too large.
 _VANISHING_AMOUNT = r"\A[^1-9eE]*+[eE]|[eE]-0*+[0-9]{7}"
+_IMMENSE_AMOUNT = r"[eE]\+?0*+[0-9]{7}"
 
 CURRENCY_WIDTH = 3
 
@@ -37,8 +39,11 @@ def parse_unrounded_amount(text: Column) -> Column:
 
 
 def _parse_decimal(text: Column, decimal_type: str) -> Column:
-    vanishes = (text.contains("E") | text.contains("e")) & text.rlike(_VANISHING_AMOUNT)
-    number = F.when(vanishes, "0").otherwise(text)
+    number = (
+        F.when(~text.contains("E") & ~text.contains("e"), text)
+        .when(text.rlike(_VANISHING_AMOUNT), "0")
+        .when(~text.rlike(_IMMENSE_AMOUNT), text)
+    )
     return F.when(text.rlike(AMOUNT_SHAPE), number.try_cast(decimal_type))
 
 

@@ -236,9 +236,10 @@ def invoice_number_gaps(ledger: Ledger) -> DataFrame:
         .groupBy("number")
         .agg(F.count("*").alias("payments"))
     )
-    places = materialize(_runs_of_bits(words).unionByName(strays, allowMissingColumns=True))
+    places = _runs_of_bits(words).unionByName(strays, allowMissingColumns=True)
+    numbering = materialize(places.withColumn("series", F.lit("INV")))
     gaps = (
-        OrderedGroups.of(places, by=[], order=["number"])
+        OrderedGroups.of(numbering, by=["series"], order=["number"])
         .accumulate(previous={"used_before": F.col("run_end")})
         .rows()
         .groupBy("used_before")

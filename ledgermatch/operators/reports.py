@@ -90,16 +90,14 @@ def summary_from_exceptions(exception_rows: DataFrame, payments: DataFrame) -> D
 
 
 def _ranked(totals: DataFrame) -> DataFrame:
-    ranked = totals.select(
+    return totals.select(
         STATUS,
         status_rank().alias("status_rank"),
         "row_count",
         "invoice_total",
         "payment_total",
         (F.col("payment_total") - F.col("invoice_total")).cast(TOTAL).alias("difference"),
-    )
-    # At most five rows: sorting them in one task spares the sampling pass of a full sort.
-    return ranked.repartition(1).sortWithinPartitions("status_rank")
+    ).orderBy("status_rank")
 
 
 def count_per_status(statuses: Sequence[str] = tuple(DISPLAY_LABELS)) -> list[Column]:

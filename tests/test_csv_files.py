@@ -83,6 +83,13 @@ def test_unusual_files_read_like_python(spark, tmp_path, text):
     assert bag(read_csv(spark, file_with(tmp_path, text), FIELDS)) == python_reading(text)
 
 
+def test_very_long_fields_and_records(spark, tmp_path):
+    value = 'say "a",\n' * 100_000
+    path = file_with(tmp_path, csv_of(FIELDS, [[value, "", '"' * 300_000], [","] * 200_000]))
+
+    assert bag(read_csv(spark, path, FIELDS)) == {(value, "", '"' * 300_000): 1, (",",) * 3: 1}
+
+
 def test_another_encoding_fails(spark, tmp_path):
     (tmp_path / "input.csv").write_bytes("a,b,c\nchèque,2,3\n".encode("latin-1"))
 

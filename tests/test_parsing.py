@@ -1,7 +1,8 @@
 """Field text is stored exactly as the rules say, or not at all."""
 
 import datetime as dt
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ def test_amounts_round_half_away_from_zero(spark):
         "1250E-2": "12.50",
         "1e0000000002": "100.00",
         "0E+50": "0",
+        "7E-999999": "0",
         "7E-99999999999": "0",
         "9999999999.994": "9999999999.99",
     }
@@ -35,9 +37,24 @@ def test_amounts_round_half_away_from_zero(spark):
     }
 
 
+def test_scribbled_amounts_parse_as_python_decimals_do(spark):
+    rng = random.Random(0)
+    texts = {"".join(rng.choices("000145999..eE+- ", k=rng.randrange(1, 9))) for _ in range(20_000)}
+
+    def stored(text):
+        try:
+            cents = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+        return cents if abs(cents) < 10**10 else None
+
+    assert applied(spark, parsing.parse_amount, texts) == {text: stored(text) for text in texts}
+
+
 def test_each_faulty_amount_breaks_its_rule(spark):
     malformed = ["", " ", ".", "+", "NaN", "Infinity", "4_250", "1,5", "1e", "1.2.3", "1\n", "\t1"]
     oversized = ["10000000000", "-9999999999.995", "1E+10", "1E99999999999", "9" * 60]
+    oversized += ["1E2147483647", "12345E2147483645", "1E999999999"]
     rules = dict.fromkeys(malformed, "bad_amount") | dict.fromkeys(oversized, "amount_overflow")
     rules |= {"0": None, None: None}
 

@@ -20,7 +20,7 @@ from ledgermatch.streaming import (
     two_sided,
     upload_intake,
 )
-from ledgermatch.streaming.batches import watch_folder
+from ledgermatch.streaming.batches import UNTIL_CAUGHT_UP, start_updates, watch_folder
 from tests.support import (
     day,
     delete,
@@ -58,6 +58,18 @@ def job(spark, tmp_path):
     return build
 
 
+def test_batches_run_with_adaptive_execution_so_that_hot_keys_are_split(job, store):
+    def note_setting(update, batch):
+        update.properties["adaptive"] = batch.sparkSession.conf.get("spark.sql.adaptive.enabled")
+
+    def start(stream):
+        return start_updates(stream, store, note_setting, UNTIL_CAUGHT_UP)
+
+    job(["raw_payments"], start)([payment("1", "A")])
+
+    assert store.snapshot().properties["adaptive"] == "true"
+
+
 def test_two_sided_rows_are_written_in_time_and_corrected(job, store):
     deliver = job(RECORDS, lambda *streams: two_sided.start_matching(Ledger(*streams), store))
 

@@ -1,10 +1,31 @@
-"""What an upload run stores beside the figures it returns."""
+"""How uploaded files are split, and what a run stores beside the figures it returns."""
+
+import csv
+import io
+import random
 
 from ledgermatch.jobs import uploads
 from ledgermatch.operators.reports import CSV_HEADER
+from ledgermatch.operators.uploads import read_records
 from ledgermatch.schemas import INVOICES, PAYMENTS
 from ledgermatch.sources.tables import SCHEMAS, small_frame
-from tests.support import invoice, listed, part_texts, payment, upload_file
+from tests.support import csv_of, hour, invoice, listed, part_texts, payment, upload_file
+
+
+def test_scribbled_files_split_as_python_splits_them(spark):
+    # Made-up text, with quoting that is mostly malformed on purpose.
+    rng = random.Random(0)
+    pieces = ["a", " ", ",", ",", '"', '""', "\n", "\r\n", "\\", "é"]
+    bodies = ["".join(rng.choices(pieces, k=25)) for _ in range(2000)]
+    header = csv_of(INVOICES.fields, [])
+    files = [(at, at, "invoices", "", hour(0), header + body) for at, body in enumerate(bodies)]
+    records = read_records(INVOICES, small_frame(spark, files, SCHEMAS["upload_files"]))
+
+    assert set(listed(records, *records.columns[:5])) == {
+        (at, number, len(fields), *[*fields, None][:2])
+        for at, body in enumerate(bodies)
+        for number, fields in enumerate(filter(None, csv.reader(io.StringIO(body, newline=""))), 1)
+    }
 
 
 def test_uploads_are_stored_whole_or_not_at_all_and_downloaded_apart(spark, store, tmp_path):
