@@ -29,6 +29,7 @@ MAX_BROADCAST_HASHES = 10_000_000
 _FILTERS = ("left_semi", "left_anti")
 _ROUTE = "_route"
 _SALT = "_salt"
+_HAS_FACT = "_has_fact"
 
 
 def lookup(
@@ -72,9 +73,9 @@ def salted_join(
 ) -> DataFrame:
     """Like ``lookup`` for ``facts`` that are cheap to sample, and ``how`` may also be ``full``.
 
-    The facts of each hot key are spread over all tasks by their non-null ``fact_id``, and its
-    dimension row is copied to each. This needs no help from adaptive execution, which never splits
-    a full outer join. The sample decides only where rows go, never what the result is.
+    The facts of each hot key are spread over all tasks by their ``fact_id``, and its dimension row
+    is copied to each. This needs no help from adaptive execution, which never splits a full outer
+    join. The sample decides only where rows go, never what the result is.
     """
     keys = _shared_keys(facts, dimension, on)
     is_hot = _hot_key_test(facts, keys)
@@ -85,11 +86,12 @@ def salted_join(
     own_salt = F.when(is_hot, F.expr(f"pmod(hash({fact_id}), {salts})")).otherwise(-1)
     all_salts = F.when(is_hot, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.expr("array(-1)"))
     copied = dimension.withColumn(_SALT, F.explode(all_salts))
-    joined = lookup(facts.withColumn(_SALT, own_salt), copied, [_SALT, *keys], how)
+    spread = facts.withColumns({_SALT: own_salt, _HAS_FACT: F.lit(True)})
+    joined = lookup(spread, copied, [_SALT, *keys], how)
     if how == "full":
         # A hot key is known to have facts, so a copy that met none is not an unmatched row.
-        joined = joined.where(f"{_SALT} < 0 OR {fact_id} IS NOT NULL")
-    return joined.drop(_SALT)
+        joined = joined.where(f"{_SALT} < 0 OR {_HAS_FACT}")
+    return joined.drop(_SALT, _HAS_FACT)
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -79,7 +79,10 @@ def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for previous in last_two[:-1]:
         load_files(store, *previous)
     for newest in last_two[-1:]:
+        before = store.snapshot()
         Load(store, *newest).stage_table(INVOICES)
+        if store.snapshot() != before:
+            raise RuntimeError("Readers can see a load that was stopped")
         restarted, repeated = load_files(store, *newest), load_files(store, *newest)
         if restarted.collect() != repeated.collect():
             raise RuntimeError("Repeating the load changed its control totals")
