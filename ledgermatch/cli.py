@@ -109,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     option([load, report, run], "--store", f"{_DEFAULT_FOLDER}/store", "folder of stored tables")
     option([report, run], "--output", None, "folder for the exceptions as CSV")
     option([query], "--output", None, "new folder for the whole result as Parquet")
-    commands[query].add_argument("name", choices=sorted(all_queries()), metavar="name")
+    names = sorted(all_queries())
+    commands[query].add_argument("name", choices=names, metavar="name", help=", ".join(names))
     commands[query].add_argument("data_dir", help="folder that holds <table>.parquet")
     return parser

@@ -19,8 +19,9 @@ from ledgermatch.functions.money import UNROUNDED_TOTAL
 from ledgermatch.operators import controls, validation
 from ledgermatch.operators.reconcile import create_results_view
 from ledgermatch.schemas import DATASETS, INVOICES, PAYMENTS, Dataset, Ledger
-from ledgermatch.session import for_each
+from ledgermatch.session import concurrently, for_each
 from ledgermatch.sources.csv_files import read_csv
+from ledgermatch.sources.scratch import scratch_scope
 from ledgermatch.sources.store import TableStore
 from ledgermatch.sources.tables import small_frame
 
@@ -44,7 +45,7 @@ class Load:
         self._records = read_inputs(store.spark, invoices_path, payments_path)
         self._update = store.begin(from_empty=True)
         self._observed: dict[Dataset, Mapping[str, Any]] = {}
-        self._is_sound = False
+        self._control_totals: list[Row] | None = None
 
     def stage_table(self, dataset: Dataset) -> None:
         """Write one dataset's typed records, out of sight of readers."""
@@ -57,13 +58,15 @@ class Load:
 
     def stage(self) -> Load:
         """Write and check both tables. On a fault, discard them and raise ``LoadRejected``."""
-        for_each(self._update.spark, self.stage_table, DATASETS)
-        staged = Ledger.build(lambda dataset: self._update.read(dataset.table))
-        if faults := self._value_faults() or validation.key_faults(staged):
-            self._update.abort()
-            rows = {dataset.name: self._observed[dataset]["source_rows"] for dataset in DATASETS}
-            raise LoadRejected(faults, rows)
-        self._is_sound = True
+        spark = self._update.spark
+        for_each(spark, self.stage_table, DATASETS)
+        self._reject_on(self._value_faults())
+        written = Ledger.build(lambda dataset: self._update.read(dataset.table))
+        key_faults, totals = concurrently(
+            spark, lambda: validation.key_faults(written), lambda: self._read_back_totals(written)
+        )
+        self._reject_on(key_faults)
+        self._control_totals = totals
         return self
 
     def publish(self, label: str = "") -> DataFrame:
@@ -72,21 +75,28 @@ class Load:
         The view ``reconciliation_results`` follows the new tables, and the store remembers
         ``label`` as its property ``load``.
         """
-        if not self._is_sound:
+        if self._control_totals is None:
             raise RuntimeError("Only a load that was staged without faults can be published")
         self._update.properties["load"] = label
-        stored = self._update.commit().ledger()
-        create_results_view(stored)
+        create_results_view(self._update.commit().ledger())
+        for totals in self._control_totals:
+            level = logging.INFO if totals.totals_agree else logging.WARNING
+            log.log(level, "Control totals of load %r: %s", label, _describe(totals))
+        return small_frame(self._update.spark, self._control_totals, controls.CONTROL_TOTALS_SCHEMA)
+
+    def _read_back_totals(self, written: Ledger) -> list[Row]:
         source = [
             (dataset.name, totals["source_rows"], totals["source_amount"])
             for dataset, totals in self._observed.items()
         ]
         source_totals = small_frame(self._update.spark, source, _SOURCE_TOTALS)
-        compared = controls.compare_totals(source_totals, stored).collect()
-        for totals in compared:
-            level = logging.INFO if totals.totals_agree else logging.WARNING
-            log.log(level, "Control totals of load %r: %s", label, _describe(totals))
-        return small_frame(self._update.spark, compared, controls.CONTROL_TOTALS_SCHEMA)
+        return controls.compare_totals(source_totals, written).collect()
+
+    def _reject_on(self, faults: list[str]) -> None:
+        if faults:
+            self._update.abort()
+            rows = {dataset.name: self._observed[dataset]["source_rows"] for dataset in DATASETS}
+            raise LoadRejected(faults, rows)
 
     def _value_faults(self) -> list[str]:
         return [
@@ -114,4 +124,5 @@ def load_files(
         InputError: an input has the wrong header.
         LoadRejected: a value is missing or invalid, or a key repeats.
     """
-    return Load(store, invoices_path, payments_path).stage().publish(label)
+    with scratch_scope(store.spark):
+        return Load(store, invoices_path, payments_path).stage().publish(label)

@@ -4,7 +4,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgermatch import Ledger
 from ledgermatch.matching import subsets
 from ledgermatch.matching.by_amount import open_items
 from ledgermatch.matching.one_to_one import assign_one_to_one
@@ -130,3 +132,17 @@ def test_subsets_add_up_and_use_each_unpaid_invoice_once(spark, request, tables)
             (members[0].customer_id, paid.currency)
         }
         assert max(member.invoice_date for member in members) <= paid.payment_date
+
+
+def test_subsets_recover_remittances_whose_references_were_hidden(spark, medium_dir):
+    remittances = matching.remittance_matching(spark, medium_dir)
+    listing = remittances.where("covers_all AND named_count > 1")
+    truth = sets_by_payment(listing.withColumnRenamed("named_invoice_id", "invoice_id").collect())
+    invoices, payments = read_ledger(spark, medium_dir)
+    hidden = F.when(F.col("payment_id").isin(list(truth)), "").otherwise(F.col("invoice_id"))
+    cleared = subsets.match_subsets(Ledger(invoices, payments.withColumn("invoice_id", hidden)))
+    found = sets_by_payment(cleared.collect())
+    right = [found[key] == truth[key] for key in truth.keys() & found.keys()]
+
+    assert sum(right) >= 0.95 * len(right)
+    assert sum(right) >= 0.85 * len(truth) > 0

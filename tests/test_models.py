@@ -8,7 +8,7 @@ import pytest
 
 from ledgermatch.models.forecast import forecast_receipts
 from ledgermatch.models.segments import SHARES, segment_customers
-from ledgermatch.models.unusual import rank_unusual_payments
+from ledgermatch.models.unusual import PRIOR_PAYMENTS, rank_unusual_payments
 from ledgermatch.plans import predictions
 from tests.support import bag, day, invoice, ledger_of, listed, payment, run_sql, write_tables
 
@@ -178,3 +178,31 @@ def test_each_planted_oddity_tops_the_ranking_for_its_own_reason(spark):
 
     assert [row.unusual_rank for row in ranked] == list(range(1, len(payments) + 1))
     assert {row.payment_id: row.main_reason for row in ranked[:4]} == dict(zip(oddities, oddities))
+
+
+def test_unusual_scores_equal_scoring_each_payment_on_its_own(spark, awkward_dir):
+    payments = frame(
+        """SELECT payment_id, coalesce('of ' || customer_id, 'orphans') AS payer, payment_method,
+                  p.currency, round(100 * ln(1 + abs(p.amount))) AS amount,
+                  (payment_date - invoice_date)::DOUBLE AS timing
+           FROM raw_payments p LEFT JOIN raw_invoices USING (invoice_id)""",
+        awkward_dir,
+    ).set_index("payment_id")
+
+    def score(row):
+        same_payer = payments[payments.payer == row.payer]
+        choices = (same_payer[name] == row[name] for name in ("currency", "payment_method"))
+        surprise = sum(-np.log(same.mean()) for same in choices)
+        for trait in row[["amount", "timing"]].dropna().index:
+            own, everyone = same_payer[trait].drop(row.name), payments[trait].dropna()
+            values = np.concatenate([own, everyone])
+            weights = [1] * len(own) + [PRIOR_PAYMENTS / len(everyone)] * len(everyone)
+            mean = np.average(values, weights=weights)
+            variance = max(np.average((values - mean) ** 2, weights=weights), 1)
+            surprise += 2.5 * np.log1p((row[trait] - mean) ** 2 / variance / 4)
+        return surprise
+
+    ranked = listed(predictions.unusual_payments(spark, awkward_dir), "payment_id", "unusual_score")
+
+    assert dict(ranked) == pytest.approx(payments.apply(score, axis=1).to_dict())
+    assert ranked == sorted(ranked, key=lambda row: -row[1])
