@@ -103,12 +103,13 @@ def _draws(terms: DataFrame, samples: int) -> DataFrame:
     u_first, u_down = uniform(F.shiftright(bits, 32)), uniform(bits)
     second = -F.log(uniform(F.xxhash64(bits)))
     weight, first, down, c, r, t = map(F.col, ("weight", "first", "down", "c", "r", "t"))
+    # In general a * weight >= first * exp(-down) >= u_first * u_down. At weight 1, t is 0 whatever
+    # the other draws are, so a = first >= u_first, and they are left out.
+    lower_bound = F.when(weight > 1, u_first * u_down).otherwise(u_first)
     return (
         terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-        # a * weight >= first * exp(-down) >= u_first * u_down
-        .where((u_first * u_down < F.col("reach")) | F.isnull("term"))
+        .where((lower_bound < F.col("reach")) | F.isnull("term"))
         .withColumn("first", -F.log1p(-u_first))
-        # At weight 1, t is 0 whatever the other draws are, so they are left out.
         .withColumn("down", F.when(weight > 1, -F.log(u_down)))
         .withColumn("c", F.when(weight > 1, first + second))
         .withColumn("r", down + F.log(c / first))
