@@ -2,6 +2,9 @@
 
 An input is one file or a folder of part files, each with the header. Files are read as lines, so a
 large one is split over many tasks even when its values hold line breaks.
+
+An output is a folder of versions. Tasks write their parts into a new version, and replacing the
+small file ``_CURRENT``, which names it, publishes them all at once.
 """
 
 from __future__ import annotations
@@ -9,200 +12,136 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.errors import InputError
 from ledgermatch.functions import csv_text
 from ledgermatch.functions.positions import index_in_partition
-from ledgermatch.session import for_each
-from ledgermatch.sources import filesystem
-from ledgermatch.sources.scratch import materialize
+from ledgermatch.sources import csv_splits, filesystem
 
-# The most text that is ever held as one value, be it a small file or a single record.
-MAX_TEXT_BYTES = 16 * 1024 * 1024
+CURRENT = "_CURRENT"
 
-_NOT_BLANK = r"line NOT IN ('', '\r')"
-_PART_NAME = "part-{:06d}.csv"
+_VERSION = re.compile("version-[0-9a-f]{32}")
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_SHOWN_CHARS = 500
 
 
 def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """The data records of a CSV input, as one text column per field.
 
-    An empty field is ``''`` and an absent one null. Surplus fields and empty lines are ignored.
+    ``path`` is taken literally, not as a pattern. An empty field is ``''`` and an absent one null.
+    Surplus fields and empty lines are ignored, and a quote counts only at the start of a field.
 
     Raises:
         FileNotFoundError: there is nothing at ``path``.
-        InputError: some file isn't UTF-8, or doesn't start with exactly the header ``fields``.
+        InputError: some file isn't UTF-8, doesn't start with exactly the header ``fields`` or ends
+            inside quotes, or ``path`` is an output that was never finished.
     """
     path = str(path)
-    lines = _read_lines(spark, path).withColumn(
-        "is_header", csv_text.starts_with_header(F.col("line"), fields)
-    )
-    shape = _inspect(lines)
-    if shape.misheaded_file or shape.files < max(len(lines.inputFiles()), 1):
-        culprit = shape.misheaded_file or "an empty file"
-        raise InputError(
-            f"Unexpected columns in {path}: {culprit} lacks the header {','.join(fields)}"
-        )
-    if shape.garbled_file:
-        raise InputError(f"Unexpected encoding in {path}: {shape.garbled_file} is not UTF-8")
-
-    if shape.one_record_per_line:
-        records = lines.where("NOT is_header").where(_NOT_BLANK)
-    elif shape.largest_file <= MAX_TEXT_BYTES:
-        records = (
-            spark.read.text(path, wholetext=True)
-            .select(F.posexplode(csv_text.split_records(F.col("value"))).alias("number", "line"))
-            .where("number > 0")
-        )
+    lines = _read_lines(spark, current_version(spark, path))
+    found = csv_splits.survey(lines, fields)
+    _require_sound(lines, found, path, fields)
+    if found.one_record_per_line:
+        records = lines.where(~csv_text.starts_with_header(F.col("line"), fields))
     else:
-        records = _stitch(lines, path)
-    split = records.select(csv_text.split_fields(F.col("line")).alias("fields"))
+        records = csv_splits.join_lines(lines, found)
+    filled = records.where(r"line NOT IN ('', '\r')")
+    split = filled.select(csv_text.split_fields(F.col("line")).alias("fields"))
     return split.select(*csv_text.field_values("fields", fields))
 
 
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder with the published parts of an output. Any other input is returned as it is."""
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"No such input: {path}")
+    if filesystem.is_file(spark, path):
+        return path
+    if filesystem.exists(spark, f"{path}/{CURRENT}"):
+        return f"{path}/{filesystem.read_text(spark, f'{path}/{CURRENT}')}"
+    begun = filesystem.names_matching(spark, path, "{version-*,_temporary}")
+    if any(name == "_temporary" or _VERSION.fullmatch(name) for name in begun):
+        raise InputError(f"Unfinished output: {path}")
+    return path
+
+
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its place: ``split`` orders a file's splits, ``position`` a split's lines."""
-    try:
-        text = spark.read.text(path, lineSep="\n")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"No such input: {path}") from error
-        raise
-    return text.selectExpr(
+    """Every line, with the ``name`` and hash of its ``file`` and the offset of its ``split``."""
+    # Each pass must cut files alike, even if executors come and go between the passes.
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    location, options = filesystem.for_readers(spark, path)
+    return spark.read.options(**options).text(location, lineSep="\n").selectExpr(
         "value AS line",
-        "_metadata.file_path AS file",
-        "_metadata.file_size AS file_size",
+        "_metadata.file_name AS name",
+        "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS position",
+        r"""if(_metadata.file_name LIKE ANY ('%.gz', '%.bz2', '%.zst', '%.lz4', '%.deflate'),
+               0L, _metadata.file_size) AS plain_size""",
     )
 
 
-def _inspect(lines: DataFrame) -> Row:
-    """One row that says whether all headers are right and how records can be told apart."""
-    files = lines.groupBy("file", "file_size").agg(
-        F.expr("min(position) FILTER (WHERE split = 0) AS first_line"),
-        F.expr("min(position) FILTER (WHERE split = 0 AND is_header) AS first_header"),
-        F.expr("count_if(is_header) AS headers"),
-        F.expr("sum(octet_length(line) + 1) AS bytes"),
-        F.expr("bool_and(is_valid_utf8(line)) AS is_utf8"),
-        F.bool_or(csv_text.leaves_quote_open(F.col("line"))).alias("has_line_breaks"),
-    )
-    # The line reader drops a byte-order mark silently; its three bytes give it away.
-    has_mark = r"file_size - bytes IN (2, 3) AND NOT file RLIKE '\\.(gz|bz2|zst|lz4|deflate)$'"
-    return files.selectExpr(
-        "count(*) AS files",
-        "max(bytes) AS largest_file",
-        "min(file) FILTER (WHERE NOT is_utf8) AS garbled_file",
-        "bool_and(headers = 1 AND NOT has_line_breaks) AS one_record_per_line",
-        f"min(file) FILTER (WHERE NOT first_line <=> first_header OR {has_mark}) AS misheaded_file",
-    ).first()
+def _require_sound(lines: DataFrame, found: Row, path: str, fields: Sequence[str]) -> None:
+    def first_line(file: int) -> Row:
+        shown = F.left(F.make_valid_utf8("line"), F.lit(_SHOWN_CHARS))
+        return lines.where(F.col("file") == file).where("split = 0").select("name", shown).first()
 
+    expected = f"the header should be {csv_text.header_line(fields)!r}"
+    if found.misheaded_file is not None:
+        name, header = first_line(found.misheaded_file)
+        header = header.removesuffix("\r")
+        start = "a byte-order mark" if header == csv_text.header_line(fields) else repr(header)
+        raise InputError(f"Unexpected columns in {path}: {name} starts with {start}; {expected}")
+    if found.files < max(len(lines.inputFiles()), 1):
+        raise InputError(f"Unexpected columns in {path}: a file is empty; {expected}")
+    if found.garbled_file is not None:
+        name = first_line(found.garbled_file).name
+        raise InputError(f"Unexpected encoding in {path}: {name} is not UTF-8")
+    if found.unclosed_file is not None:
+        name = first_line(found.unclosed_file).name
+        raise InputError(f"Unbalanced quotes in {path}: {name} leaves a quote open")
 
-def _stitch(lines: DataFrame, path: str) -> DataFrame:
-    """Records of large files whose values hold line breaks. Only the broken ones are regrouped.
 
-    Quotes must pair up as RFC 4180 demands; a stray one is an ``InputError``.
-    """
-    odd = """(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1 AS is_odd"""
-    lines = materialize(lines.selectExpr("file", "split", "position", "line", odd))
-    places = materialize(_fragment_places(lines))
-    fragments = materialize(lines.join(places.where("record IS NOT NULL"), "position"))
-
-    records = fragments.groupBy("file", "record")
-    first_line = F.min_by("line", F.struct("split", "position"))
-    is_sound = csv_text.leaves_quote_open(first_line) & F.expr(
-        f"count_if(is_odd) = 2 AND sum(octet_length(line) + 1) <= {MAX_TEXT_BYTES}"
-    )
-    checked = records.agg(is_sound.alias("is_sound"), first_line.alias("line"))
-    if fault := checked.where("NOT is_sound").orderBy("file", "record").first():
-        raise InputError(f"Unbalanced quotes in {path}: {fault.file} has {fault.line!r}")
+def write_csv(rows: DataFrame, path: str, fields: Sequence[str]) -> int:
+    """Write ``rows`` under the header ``fields`` as CSV parts, in row order, and count them."""
+    return write_records(rows.select(csv_text.csv_line(rows.schema, fields)), path, fields)
 
-    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
-    stitched = records.agg(F.array_join(in_order, "\n").alias("line"))
-    whole = lines.join(places, "position", "left_anti").where(_NOT_BLANK)
-    return whole.select("line").union(stitched.select("line"))
 
+def write_records(records: DataFrame, path: str, fields: Sequence[str]) -> int:
+    """Write and count one column of finished CSV records, with the header atop every part file.
 
-def _fragment_places(lines: DataFrame) -> DataFrame:
-    """The ``position`` of each line that is part of a longer ``record``, or (null) is a header.
-
-    Lines with an odd number of quotes alternately open and close such a record. So the count of
-    them in a file's earlier splits tells whether a split begins inside one.
-    """
-    splits = lines.groupBy("file", "split").agg(
-        F.expr("min(position) AS first"),
-        F.expr("max(position) AS last"),
-        F.expr("count_if(is_odd) AS odd_count"),
-    )
-    so_far = F.sum("odd_count").over(Window.partitionBy("file").orderBy("split"))
-    odd_lines = lines.where("is_odd").groupBy("file", "split")
-    bounded = (
-        splits.withColumn("odd_before", so_far - F.col("odd_count"))
-        .join(odd_lines.agg(F.collect_list("position").alias("odd")), ["file", "split"], "left")
-        .selectExpr(
-            "odd_before DIV 2 AS records_before",
-            """sort_array(array_compact(concat(nvl(odd, array()), array(
-                if(odd_before % 2 = 1, first, NULL),
-                if((odd_before + odd_count) % 2 = 1, last, NULL))))) AS bounds""",
-        )
-        .where("size(bounds) > 0")
-    )
-    stretches = bounded.selectExpr(
-        """inline(transform(sequence(0, int(size(bounds) / 2) - 1), n -> struct(
-            records_before + n AS record, bounds[2 * n] AS first, bounds[2 * n + 1] AS last)))"""
-    )
-    parts = stretches.selectExpr("explode(sequence(first, last)) AS position", "record")
-    return parts.union(splits.where("split = 0").selectExpr("first", "NULL"))
-
-
-def write_csv(rows: DataFrame, path: str, fields: Sequence[str]) -> None:
-    """Write ``rows`` under the header ``fields`` as a folder of CSV part files, in row order."""
-    write_records(rows.select(csv_text.csv_line(rows.schema, fields)), path, fields)
-
-
-def write_records(records: DataFrame, path: str, fields: Sequence[str]) -> None:
-    """Write one column of finished CSV records, with the header atop every part file.
-
-    Missing folders are created. With no records the output is one file holding the header.
-
-    Earlier output is replaced file by file, and only once the new output is complete. The folder is
-    never cleared: if there were more parts before, the surplus ones keep just the header.
+    Missing folders are created. With no records the output is one file holding the header. The new
+    version replaces the current one in a single step; earlier ones stay for running readers.
 
     Raises:
         FileExistsError: ``path`` holds something other than earlier output.
     """
     spark, path = records.sparkSession, str(path)
-    earlier = [name for name in filesystem.file_sizes(spark, path) if name[0] not in "._"]
-    for name in earlier:
-        if not re.fullmatch(r"part-\d{6,}\.csv", name):
-            raise FileExistsError(f"Refusing to write to {path}: {name} is not a CSV part file")
+    for name in filesystem.file_sizes(spark, path):
+        if name[0] not in "._" and not _VERSION.fullmatch(name):
+            raise FileExistsError(f"Refusing to write to {path}: {name} is not part of an output")
 
-    header = csv_text.header_line(fields) + csv_text.LINE_END
     # An empty line would be skipped on reading, so a lone empty field is written in quotes.
     record = F.expr("""if(record = '', '""', record)""")
-    headed = F.concat(F.when(index_in_partition() == 0, header).otherwise(""), record)
-    writer = records.toDF("record").select(headed).write.option("maxRecordsPerFile", 0)
-
-    with filesystem.OwnFolders(spark) as folders:
-        staging = folders.new(path, "_staging")
-        writer.text(staging, lineSep=csv_text.LINE_END)
-        parts = _publish_parts(spark, staging, path)
-    for part in {_PART_NAME.format(0), *earlier}.difference(parts):
-        filesystem.write_text(spark, f"{path}/{part}", header)
-
-
-def _publish_parts(spark: SparkSession, staging: str, path: str) -> list[str]:
-    """Give the part files that hold records their final names, in order, and return those."""
-    sizes = filesystem.file_sizes(spark, staging)
-    written = [name for name, size in sizes.items() if size and name.startswith("part-")]
-    written.sort(key=lambda name: int(name.split("-")[1]))
-
-    def publish(number: int) -> str:
-        part = _PART_NAME.format(number)
-        filesystem.replace_file(spark, f"{staging}/{written[number]}", f"{path}/{part}")
-        return part
-
-    return for_each(spark, publish, range(len(written)))
+    # Counting also keeps the optimizer from numbering local rows before they are dealt to tasks.
+    written = Observation()
+    counted = records.toDF("record").observe(written, F.count(F.lit(1)).alias("records"))
+    headed = counted.select(under_header(record, index_in_partition() == 0, fields))
+    with filesystem.OwnFolders(spark) as unfinished:
+        version = unfinished.new(path, "version")
+        headed.write.option("maxRecordsPerFile", 0).text(version, lineSep=csv_text.LINE_END)
+        # The first task writes a file even if it has no records.
+        for name, size in filesystem.names_matching(spark, version, "part-00000-*").items():
+            if not size:
+                header = csv_text.header_line(fields) + csv_text.LINE_END
+                filesystem.write_text(spark, f"{version}/{name}", header)
+        filesystem.write_text(spark, f"{version}/{CURRENT}.new", version.rpartition("/")[2])
+        unfinished.keep_all()
+    filesystem.replace_file(spark, f"{version}/{CURRENT}.new", f"{path}/{CURRENT}")
+    return written.get["records"]
+
+
+def under_header(record: Column, is_first: Column, fields: Sequence[str]) -> Column:
+    """A record, after the header line if it is the first of its file."""
+    header = csv_text.header_line(fields) + csv_text.LINE_END
+    return F.concat(F.when(is_first, header).otherwise(""), record)

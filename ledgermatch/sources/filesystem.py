@@ -1,15 +1,19 @@
 """Small file operations through the session's Hadoop file systems.
 
 Going through Hadoop makes every path that Spark can read (HDFS, object stores, local folders)
-work here too. Only manifests, headers and file names pass through these functions.
+work here too. Only manifests, headers, file names and single downloads pass through them.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_COPIED_AT_ONCE = 1024 * 1024
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -30,6 +34,45 @@ def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {entry.getPath().getName(): entry.getLen() for entry in filesystem.listStatus(location)}
 
 
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """Like ``file_sizes``, for the entries whose names match a glob pattern."""
+    filesystem, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    entries = filesystem.globStatus(location) or ()
+    return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def literal(path: str) -> str:
+    """The glob pattern that matches ``path`` and nothing else."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def for_readers(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """A path and options with which Spark's readers open exactly ``path``.
+
+    They skip any file whose name starts with an underscore or a dot. Such a file gets a second
+    name in a Hadoop mount table, so it is neither copied nor moved.
+    """
+    filesystem, location = _resolve(spark, path)
+    if not location.getName().startswith(("_", ".")) or not filesystem.isFile(location):
+        return literal(path), {}
+    target = filesystem.makeQualified(location).toUri().toString()
+    table = f"mount{uuid.uuid5(uuid.NAMESPACE_URL, target).hex}"
+    alias = re.sub(r"[^\w.-]", "-", location.getName().lstrip("_.")) or "input"
+    return f"viewfs://{table}/{alias}", {f"fs.viewfs.mounttable.{table}.link./{alias}": target}
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isFile(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = _resolve(spark, path)
@@ -52,9 +95,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
     """Write a small UTF-8 file, creating its folders."""
     filesystem, location = _resolve(spark, path)
+    if not replace and filesystem.exists(location):
+        raise FileExistsError(f"Refusing to replace {path}")
     stream = filesystem.create(location)
     try:
         stream.write(text.encode())
@@ -62,6 +107,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def copy_ranges(spark: SparkSession, source: str, target: str, *ranges: tuple[int, int]) -> None:
+    """Write stretches of a file, each given by its offset and size, into a new file."""
+    if exists(spark, target):
+        raise FileExistsError(f"Refusing to replace {target}")
+    filesystem, old = _resolve(spark, source)
+    other_filesystem, new = _resolve(spark, target)
+    with closing(filesystem.open(old)) as reader, closing(other_filesystem.create(new)) as writer:
+        for offset, size in ranges:
+            reader.seek(offset)
+            for left in range(size, 0, -_COPIED_AT_ONCE):
+                writer.write(reader.readNBytes(min(left, _COPIED_AT_ONCE)))
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is still free."""
     filesystem, old = _resolve(spark, source)
@@ -100,6 +158,10 @@ class OwnFolders:
         self._made.append(path)
         return path
 
+    def keep_all(self) -> None:
+        """Give up the folders handed out so far, which can then no longer be removed."""
+        self._made.clear()
+
     def remove_all(self) -> None:
         """Remove every folder handed out so far."""
         while self._made:

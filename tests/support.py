@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgermatch.operators import joins, ordered
 from ledgermatch.schemas import INVOICES, PAYMENTS, Ledger
+from ledgermatch.sources.csv_files import CURRENT
 from ledgermatch.sources.tables import SCHEMAS, small_frame, table_path
 
 
@@ -88,8 +89,14 @@ def write_inputs(folder, invoices=(), payments=()):
 
 
 def part_texts(folder):
-    """The text of each part file of a CSV output, in name order."""
-    return [part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*.csv"))]
+    """The text of each part file of a CSV output's current version, in name order."""
+    version = Path(folder) / (Path(folder) / CURRENT).read_text()
+    return [part.read_bytes().decode() for part in sorted(version.glob("part-*"))]
+
+
+def rows_on_disk(folder):
+    """How many rows all Parquet files under a folder hold."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
 
 
 def write_table(path, name, rows):

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgermatch import InputError
-from ledgermatch.sources import csv_files
+from ledgermatch.sources import filesystem
 from ledgermatch.sources.csv_files import read_csv, write_csv
 from ledgermatch.sources.tables import small_frame
 from tests.support import bag, csv_of, part_texts
@@ -44,10 +45,14 @@ def file_with(folder, text, name="input.csv"):
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch, configure):
-    """Makes a few kilobytes too much for one value, and cuts files into many splits."""
-    monkeypatch.setattr(csv_files, "MAX_TEXT_BYTES", 3000)
-    configure({"spark.sql.files.maxPartitionBytes": "700"})
+def as_if_huge(configure):
+    """Cuts files into many splits, and splits into many batches."""
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "700",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "9",
+        }
+    )
 
 
 @pytest.mark.parametrize("pieces", [PIECES, PIECES + BREAKS], ids=["one-line", "line-breaks"])
@@ -66,7 +71,39 @@ def test_records_are_stitched_across_the_splits_of_large_files(spark, tmp_path,
     assert bag(read_csv(spark, tmp_path, FIELDS)) == sum(map(python_reading, texts), Counter())
 
 
-def test_a_quote_that_never_closes_fails_a_large_file(spark, tmp_path, as_if_huge):
+@pytest.mark.parametrize("split_bytes", ["61", "500", "128m"])
+def test_stray_quotes_read_alike_at_every_split_size(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    # Made-up text, with quoting that is mostly malformed on purpose.
+    scribble = "".join(random.Random(6).choices(["a", ",", ",", '"', '""', "\n", "\r\n"], k=1500))
+    text = f'a,b,c\n1,5" disk,3\n2,"x\ny",4\n5" a,"x\ny",6" b\n{scribble}a"a\n'
+
+    assert bag(read_csv(spark, file_with(tmp_path, text), FIELDS)) == python_reading(text)
+
+
+def test_only_records_that_cross_splits_are_shuffled(spark, tmp_path, as_if_huge, capsys):
+    path = file_with(tmp_path, 'a,b,c\n1,"' + "line\n" * 400 + '",3\n' + "1,2,3\n" * 400)
+    records = read_csv(spark, path, FIELDS)
+    records.explain()
+    plan = capsys.readouterr().out
+
+    assert records.inputFiles() == [path.as_uri()]
+    assert "Join" not in plan and plan.count("Exchange") == 1
+    assert re.search(r"(?s)Exchange.*Filter isnotnull\(origin", plan)
+
+
+@pytest.mark.parametrize("name", ["inv [1].csv", "_inv [2] ü.csv", "{a,b}*?.csv"])
+def test_file_names_are_taken_literally(spark, tmp_path, name):
+    file_with(tmp_path, "a,b,c\nnot,this,one\n", "inv 1.csv")
+    path = file_with(tmp_path, 'a,b,c\n1,"2\n",3\n', name)
+    write_csv(read_csv(spark, path, FIELDS), tmp_path / "out" / name, FIELDS)
+
+    assert bag(read_csv(spark, tmp_path / "out" / name, FIELDS)) == {("1", "2\n", "3"): 1}
+
+
+@pytest.mark.parametrize("split_bytes", ["700", "128m"])
+def test_a_quote_that_never_closes_fails(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     # Made-up file, corrupted on purpose.
     path = file_with(tmp_path, 'a,b,c\n1,"open,3\n' + "1,2,3\n" * 600)
 
@@ -132,7 +169,7 @@ def test_writing_replaces_earlier_output_under_the_given_header(spark, tmp_path)
     write_csv(small_frame(spark, [("1", "2", "3")] * 9, SCHEMA), tmp_path, FIELDS)
     write_csv(small_frame(spark, [("4", "5", "")], SCHEMA), tmp_path, ["c"])
 
-    assert part_texts(tmp_path)[0] == 'c\r\n""\r\n'
+    assert part_texts(tmp_path) == ['c\r\n""\r\n']
     assert bag(read_csv(spark, tmp_path, ["c"])) == {("",): 1}
 
 
@@ -145,6 +182,22 @@ def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path):
     assert part_texts(tmp_path) == ["a,b,c\r\n1,2,3\r\n"]
 
 
+@pytest.mark.parametrize("step", ["write_text", "replace_file"])
+def test_no_reader_accepts_an_output_that_was_not_published(spark, tmp_path, monkeypatch, step):
+    def stop(*_):
+        raise OSError("stopped for the test")
+
+    write_csv(small_frame(spark, [("old", "", "")] * 8, SCHEMA), tmp_path / "used", FIELDS)
+    monkeypatch.setattr(filesystem, step, stop)
+    for folder in ("used", "fresh"):
+        with pytest.raises(OSError):
+            write_csv(small_frame(spark, [("new", "", "")] * 6, SCHEMA), tmp_path / folder, FIELDS)
+
+    assert bag(read_csv(spark, tmp_path / "used", FIELDS)) == {("old", "", ""): 8}
+    with pytest.raises(InputError):
+        read_csv(spark, tmp_path / "fresh", FIELDS)
+
+
 @pytest.mark.parametrize("target", [".", "notes.txt"])
 def test_writing_never_replaces_other_files(spark, tmp_path, target):
     notes = file_with(tmp_path, "keep me", "notes.txt")
