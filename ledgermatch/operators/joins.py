@@ -10,15 +10,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from ledgermatch.session import estimated_bytes, shuffle_partitions
 
-# A key is salted if it is among the most frequent and a sample suggests it has this many rows.
+# A key is salted if a sample suggests that it has this many rows, and more than its fair share.
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 256
 SAMPLE_FRACTION = 0.001
 
+# Work is dealt out in this many shares per shuffle partition, and never in fewer than this.
+SHARES_PER_PARTITION = 4
+MIN_SHARES = 1024
+
 # Facts below this size are no burden even to a single task, and aren't sampled.
 SMALL_BYTES = 4 * 1024 * 1024
 
@@ -73,25 +75,38 @@ def salted_join(
 ) -> DataFrame:
     """Like ``lookup`` for ``facts`` that are cheap to sample, and ``how`` may also be ``full``.
 
-    The facts of each hot key are spread over all tasks by their ``fact_id``, and its dimension row
-    is copied to each. This needs no help from adaptive execution, which never splits a full outer
-    join. The sample decides only where rows go, never what the result is.
+    The facts of each hot key are spread by their ``fact_id`` over as many salts as its size calls
+    for, and its dimension row is copied to each. This needs no help from adaptive execution, which
+    never splits a full outer join. The sample decides only where rows go, never what the result
+    is, even if the tables have changed since it was drawn.
     """
     keys = _shared_keys(facts, dimension, on)
-    is_hot = _hot_key_test(facts, keys)
-    if is_hot is None:
+    salts = _salt_counts(facts, keys)
+    if salts is None:
         return lookup(facts, dimension, keys, how)
 
-    salts = 4 * shuffle_partitions(facts)
-    own_salt = F.when(is_hot, F.expr(f"pmod(hash({fact_id}), {salts})")).otherwise(-1)
-    all_salts = F.when(is_hot, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.expr("array(-1)"))
+    own_salt = F.coalesce(F.pmod(F.hash(fact_id), salts), F.lit(-1))
+    all_salts = F.coalesce(F.sequence(F.lit(0), salts - 1), F.lit([-1]))
     copied = dimension.withColumn(_SALT, F.explode(all_salts))
     spread = facts.withColumns({_SALT: own_salt, _HAS_FACT: F.lit(True)})
     joined = lookup(spread, copied, [_SALT, *keys], how)
-    if how == "full":
-        # A hot key is known to have facts, so a copy that met none is not an unmatched row.
-        joined = joined.where(f"{_SALT} < 0 OR {_HAS_FACT}")
-    return joined.drop(_SALT, _HAS_FACT)
+    if how != "full":
+        return joined.drop(_SALT, _HAS_FACT)
+    # No single copy can tell that its key has no facts at all, so hot keys are asked apart.
+    met = joined.where(f"{_SALT} < 0 OR {_HAS_FACT}").drop(_SALT, _HAS_FACT)
+    unmet = unreferenced(dimension.where(salts.isNotNull()), facts.where(salts.isNotNull()), keys)
+    return met.unionByName(unmet, allowMissingColumns=True)
+
+
+def splittable_full_join(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str]
+) -> DataFrame:
+    """A full outer join that needs no sample: adaptive execution can split each of its two parts.
+
+    It shuffles the dimension twice, so ``salted_join`` is better for a result that is sure to run.
+    """
+    unmet = unreferenced(dimension, facts, on)
+    return lookup(facts, dimension, on).unionByName(unmet, allowMissingColumns=True)
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -126,27 +141,32 @@ def _by_hash(table: DataFrame, hashes: DataFrame, keys: list[str], how: str) ->
     return _routed(table, keys).join(hashes, _ROUTE, how).drop(_ROUTE)
 
 
-def _hot_key_test(facts: DataFrame, keys: list[str]) -> Column | None:
-    """Whether a row has one of at most ``MAX_HOT_KEYS`` hot keys; None if none is known."""
+def _salt_counts(facts: DataFrame, keys: list[str]) -> Column | None:
+    """Over how many salts a row's key is spread, null if it isn't hot; None if no key is.
+
+    A key that isn't among the ``shares`` most frequent has less than one share of the rows. So the
+    hot keys, and the salts of all of them together, are bounded by the session and not the data.
+    """
     if facts.isStreaming or estimated_bytes(facts) < SMALL_BYTES:
         return None
-    key = F.struct(*keys)
+    shares = max(SHARES_PER_PARTITION * shuffle_partitions(facts), MIN_SHARES)
     hot = (
-        facts.select(*keys)
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(*keys)
+        _routed(facts.select(*keys).sample(SAMPLE_FRACTION, seed=0), keys)
+        .groupBy(_ROUTE)
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .select(F.xxhash64(*keys).cast("string"), F.to_json(key))
-        .collect()
+        .take(shares)
     )
-    if not hot:
-        return None
-    hashes, texts = (", ".join(column) for column in zip(*hot))
-    hot_keys = F.from_json(F.lit(f"[{texts}]"), ArrayType(facts.select(*keys).schema))
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})") & F.array_contains(hot_keys, key)
+    total = sum(count for _, count in hot)
+    by_salts: dict[int, list[str]] = {}
+    for route, count in hot:
+        by_salts.setdefault(2 << (count * shares // total).bit_length(), []).append(str(route))
+    cases = " ".join(
+        f"WHEN xxhash64({', '.join(keys)}) IN ({', '.join(routes)}) THEN {salts}"
+        for salts, routes in by_salts.items()
+    )
+    return F.expr(f"CASE {cases} END") if hot else None
 
 
 def _routed(rows: DataFrame, keys: list[str]) -> DataFrame:

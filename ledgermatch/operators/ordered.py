@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.positions import index_in_partition
+from ledgermatch.session import shuffle_partitions
 from ledgermatch.sources.scratch import checkpoint
 
 ROWS_PER_SLICE = 10_000
-MAX_SLICES = 16_384
+SLICES_PER_PARTITION = 4
+SLICES_IN_ANY_SESSION = 1024
 SAMPLED_KEYS_PER_SLICE = 20
 
 _KEY = "_sort_key"
@@ -45,8 +47,8 @@ class OrderedGroups:
         group = f"xxhash64({', '.join(['0', *by])})"
         key = F.struct(F.expr(group).alias("_group"), *order)
         row_count = rows.count()
-        slices = min(row_count // ROWS_PER_SLICE, MAX_SLICES)
-        cuts = Cuts.of(rows, key, row_count, slices)
+        useful = max(SLICES_PER_PARTITION * shuffle_partitions(rows), SLICES_IN_ANY_SESSION)
+        cuts = Cuts.of(rows, key, row_count, min(row_count // ROWS_PER_SLICE, useful))
 
         # Most groups lie between two cuts, and their rows need no search.
         cut_groups = sorted({str(json.loads(cut)["_group"]) for cut in cuts.keys})
@@ -99,7 +101,7 @@ class OrderedGroups:
     def _carried(self, inputs: DataFrame, sums: list[str], fills: list[str]) -> DataFrame:
         """What each group that is cut brings into a slice.
 
-        Each cut divides one group, so this has at most ``2 * MAX_SLICES`` rows, whatever the data.
+        Each cut divides one group, so this has at most two rows per slice, whatever the data.
         """
         place = F.struct(*self.order)
         per_slice = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from ledgermatch.functions.money import amount_difference, currency_code
 from ledgermatch.functions.status import STATUS, classify
-from ledgermatch.operators.joins import salted_join, unreferenced
+from ledgermatch.operators.joins import salted_join, splittable_full_join, unreferenced
 from ledgermatch.schemas import DETAIL_FIELDS, INVOICES, PAYMENTS, Ledger
 
 RESULTS_VIEW = "reconciliation_results"
@@ -68,9 +68,18 @@ def as_results(sides: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return sides.withColumn(STATUS, classify()).selectExpr(*scope, *RESULT_FIELDS)
 
 
-def create_results_view(ledger: Ledger) -> DataFrame:
-    """Create or replace the view ``reconciliation_results`` for SQL users, and query it."""
-    results = reconcile(ledger)
+def create_results_view(ledger: Ledger, sample: bool = True) -> DataFrame:
+    """Create or replace the view ``reconciliation_results`` for SQL users, and query it.
+
+    Args:
+        sample: whether to look for hot keys now. Without, creating the view reads no payments and
+            querying it costs a little more, which suits a view that may never be queried.
+    """
+    if sample:
+        results = reconcile(ledger)
+    else:
+        sides = payment_side(ledger.payments), invoice_side(ledger.invoices)
+        results = as_results(splittable_full_join(*sides, "invoice_id"))
     results.createOrReplaceTempView(RESULTS_VIEW)
     return results.sparkSession.table(RESULTS_VIEW)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.money import DIFFERENCE, amount_difference, result_currency
 from ledgermatch.functions.status import MISSING_INVOICE, STATUS, has_status, is_exception
 from ledgermatch.schemas import Dataset, Ledger
+from ledgermatch.session import shuffle_partitions
 
 # Sketches have 2^14 buckets or entries, for a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -15,9 +16,6 @@ SKETCH_BITS = 14
 # Quantiles are off by at most one row in this many.
 QUANTILE_ACCURACY = 2_000
 
-# One task merges the summaries of frequent values, so there must not be one per file.
-MAX_SUMMARIES = 2_048
-
 
 def _fingerprint(value: str) -> Column:
     """Sketches skip empty text, which is a value here, so they are fed its hash."""
@@ -110,7 +108,8 @@ def frequent_references(ledger: Ledger, share: float = 0.002) -> DataFrame:
     then counted, exactly, so the many rare references are never shuffled; and that bound on their
     number makes them safe to broadcast.
     """
-    references = ledger.payments.select("invoice_id").coalesce(MAX_SUMMARIES)
+    # One task merges the summaries, so there is one per shuffle partition and not one per file.
+    references = ledger.payments.select("invoice_id").coalesce(shuffle_partitions(ledger.payments))
     summary = references.freqItems(["invoice_id"], share / 2)
     candidates = summary.selectExpr("explode(invoice_id_freqItems) AS invoice_id")
     mentions = ledger.map(lambda _, rows: rows.select("invoice_id")).stacked()

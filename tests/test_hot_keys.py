@@ -46,6 +46,31 @@ def test_salted_join_is_a_plain_join_with_even_tasks(spark, facts, monkeypatch,
     assert largest_share(salted) < 0.125
 
 
+def test_a_key_that_is_no_longer_hot_keeps_its_unmatched_row(spark, tmp_path):
+    def write(rows):
+        rows.write.mode("overwrite").insertInto("changing_facts")
+
+    table = "changing_facts (id bigint, key bigint)"
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{tmp_path}/facts'")
+    write(spark.range(500).selectExpr("id", "7"))
+    with as_if_large():
+        dimension = spark.range(7, 9).selectExpr("id AS key")
+        view = salted_join(spark.table("changing_facts"), dimension, "key", "full", "id")
+    view.createOrReplaceTempView("changing_view")
+    write(spark.range(1).selectExpr("id", "8"))
+
+    assert bag(spark.table("changing_view")) == {(None, 7): 1, (0, 8): 1}
+
+
+@as_if_large()
+def test_three_hundred_hot_keys_are_all_spread(spark, facts):
+    many = facts.selectExpr("id", "id % 300 AS key")
+    joined = salted_join(many, spark.range(300).toDF("key"), "key", "full", "id")
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+
+    assert tasks.where("count > 1").count() == 300
+
+
 def test_lookup_splits_a_hot_key_even_beside_an_aggregate(facts, configure):
     configure(
         {

@@ -25,10 +25,14 @@ def operators(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
 
 
-def test_reconciling_scans_and_shuffles_each_table_once(plan_of):
+def test_reconciling_shuffles_each_table_once_and_asks_only_about_hot_keys_again(plan_of):
     plan = plan_of(reports.reconciliation_results)
+    only_hot_keys = re.findall(r"\) Filter\nInput .*\nCondition : .*CASE WHEN .*xxhash64", plan)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
 
-    assert (operators(plan, "Scan parquet"), operators(plan, "Exchange")) == (2, 2)
+    assert operators(plan, "Scan parquet") - len(only_hot_keys) == 2
+    assert sum("payment_id" in columns for columns in shuffled) == 1
+    assert sum("_salt" in columns for columns in shuffled) == 2
 
 
 def test_counting_reads_no_dates_and_shuffles_no_payment_ids(plan_of):
