@@ -3,7 +3,7 @@
 from ledgermatch.errors import InputError, LoadRejected
 from ledgermatch.jobs.ledger_files import generate_files
 from ledgermatch.jobs.load import load_files
-from ledgermatch.jobs.report import reconcile_files, run_report
+from ledgermatch.jobs.report import attach, reconcile_files, run_report
 from ledgermatch.operators.generator import LedgerSpec
 from ledgermatch.operators.reconcile import reconcile
 from ledgermatch.schemas import Ledger
@@ -16,6 +16,7 @@ __all__ = [
     "LedgerSpec",
     "LoadRejected",
     "TableStore",
+    "attach",
     "build_session",
     "generate_files",
     "load_files",

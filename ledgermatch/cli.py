@@ -1,8 +1,9 @@
-"""The command line: generate, load, report, run from CSV to CSV, or run any ready-made query."""
+"""The command line: generate, load and report, look after a store, or run a ready-made query."""
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 from collections.abc import Sequence
 
@@ -10,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.jobs.ledger_files import LedgerFiles, generate_files
 from ledgermatch.jobs.load import load_files
-from ledgermatch.jobs.report import Report, reconcile_files, run_report
+from ledgermatch.jobs.register import aged_detail, record_run
+from ledgermatch.jobs.report import Report, attach, reconcile_files, run_report
+from ledgermatch.jobs.uploads import download_exceptions, run_uploads
 from ledgermatch.operators.generator import LedgerSpec
 from ledgermatch.plans.catalog import all_queries
 from ledgermatch.session import build_session
+from ledgermatch.sources.csv_files import write_csv
 from ledgermatch.sources.scratch import scratch_scope
 from ledgermatch.sources.store import TableStore
+from ledgermatch.sources.tables import read_table
 
 _DEFAULT_FOLDER = "data"
 
@@ -48,10 +53,40 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reconcile the stored tables, and optionally export the exceptions."""
-    stored = TableStore(spark, options.store).snapshot()
-    if stored.version == 0:
-        raise FileNotFoundError(f"Nothing has been loaded into {options.store}")
-    _show_report(run_report(stored.ledger(), options.output), options.output)
+    _show_report(run_report(attach(spark, options.store).ledger(), options.output), options.output)
+
+
+def register(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Enter the stored tables' exceptions in the register, as the run of a day."""
+    attach(spark, options.store)
+    record_run(TableStore(spark, options.store), options.day)
+
+
+def detail(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show or export every result row of the stored tables, with each exception's age."""
+    rows = aged_detail(spark, options.store)
+    if options.output:
+        write_csv(rows, options.output, rows.columns)
+    else:
+        _show("Detail", rows)
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write merged changes into the stored tables, and list the folders no longer in use."""
+    store = TableStore(spark, options.store)
+    store.compact()
+    print(*store.superseded_folders(), sep="\n")
+
+
+def uploads(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Validate, load and reconcile a table of uploaded files, and show each upload's figures."""
+    files = read_table(spark, options.data_dir, "upload_files")
+    _show("Uploads", run_uploads(TableStore(spark, options.store), files).review())
+
+
+def download(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy one upload's exceptions into a CSV file."""
+    download_exceptions(TableStore(spark, options.store), options.upload_id, options.file)
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -66,7 +101,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made query over a folder of Parquet tables."""
+    """Run a ready-made query over a store, or over a folder of Parquet tables."""
     result = all_queries()[options.name](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
@@ -89,7 +124,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgermatch", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for command in (generate, load, report, run, query):
+    on_store = [load, report, run, register, detail, compact, uploads, download]
+    for command in (generate, *on_store, query):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
         commands[command].set_defaults(command=command)
 
@@ -106,10 +142,15 @@ def _parser() -> argparse.ArgumentParser:
     option([generate], "--output-dir", _DEFAULT_FOLDER, "folder for both outputs")
     option([load, run], "--invoices", files.invoices, "CSV file, or folder of part files")
     option([load, run], "--payments", files.payments, "CSV file, or folder of part files")
-    option([load, report, run], "--store", f"{_DEFAULT_FOLDER}/store", "folder of stored tables")
+    option(on_store, "--store", f"{_DEFAULT_FOLDER}/store", "folder of stored tables")
     option([report, run], "--output", None, "folder for the exceptions as CSV")
+    option([detail], "--output", None, "folder for the detail as CSV")
     option([query], "--output", None, "new folder for the whole result as Parquet")
     names = sorted(all_queries())
     commands[query].add_argument("name", choices=names, metavar="name", help=", ".join(names))
-    commands[query].add_argument("data_dir", help="folder that holds <table>.parquet")
+    commands[query].add_argument("data_dir", help="a store, or a folder of <table>.parquet")
+    commands[uploads].add_argument("data_dir", help="folder that holds upload_files.parquet")
+    commands[register].add_argument("day", type=dt.date.fromisoformat, help="YYYY-MM-DD")
+    commands[download].add_argument("upload_id", type=int)
+    commands[download].add_argument("file", help="new CSV file")
     return parser

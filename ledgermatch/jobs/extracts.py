@@ -19,7 +19,7 @@ from ledgermatch.operators.controls import CONTROL_TOTALS_SCHEMA
 from ledgermatch.schemas import DATASETS, Dataset, Ledger
 from ledgermatch.session import MAX_CONCURRENT_ACTIONS, for_each
 from ledgermatch.sources.csv_files import write_records
-from ledgermatch.sources.scratch import scratch_path, scratch_scope
+from ledgermatch.sources.scratch import scratch_path
 from ledgermatch.sources.store import TableStore
 from ledgermatch.sources.tables import small_frame
 
@@ -42,7 +42,8 @@ class ExtractArchive:
     def files(self, day: dt.date) -> LedgerFiles:
         """Restore one extract's CSV files in scratch space. An absent field shortens its record."""
         spark = self.extracts.invoices.sparkSession
-        files = LedgerFiles.under(scratch_path(spark, f"extract-{day}"))
+        folder = scratch_path(spark, "extract")
+        files = LedgerFiles(*(f"{folder}/{dataset.name} [{day}].csv" for dataset in DATASETS))
 
         def restore(dataset: Dataset) -> None:
             records = self.extracts.side(dataset).where(F.col("extract_date") == day)
@@ -74,12 +75,11 @@ def load_in_order(store: TableStore, days: Sequence[dt.date], files: FilesOf) ->
     """
 
     def stage(day: dt.date) -> Load | Attempt:
-        with scratch_scope(store.spark):
-            try:
-                return Load(store, *files(day)).stage()
-            except (InputError, FileNotFoundError) as fault:
-                log.warning("Extract of %s not loaded. %s", day, fault)
-                return Attempt(day, fault=fault)
+        try:
+            return Load(store, *files(day)).stage()
+        except (InputError, FileNotFoundError) as fault:
+            log.warning("Extract of %s not loaded. %s", day, fault)
+            return Attempt(day, fault=fault)
 
     backlog = sorted(days)
     for start in range(0, len(backlog), MAX_CONCURRENT_ACTIONS):

@@ -7,21 +7,22 @@ a pair without faults is published.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.errors import LoadRejected
 from ledgermatch.functions.money import UNROUNDED_TOTAL
+from ledgermatch.jobs.merge import DERIVED_TABLES
 from ledgermatch.operators import controls, validation
 from ledgermatch.operators.reconcile import create_results_view
 from ledgermatch.schemas import DATASETS, INVOICES, PAYMENTS, Dataset, Ledger
 from ledgermatch.session import concurrently, for_each
 from ledgermatch.sources.csv_files import read_csv
-from ledgermatch.sources.scratch import scratch_scope
 from ledgermatch.sources.store import TableStore
 from ledgermatch.sources.tables import small_frame
 
@@ -38,12 +39,23 @@ def read_inputs(spark: SparkSession, invoices_path: str, payments_path: str) ->
     )
 
 
+def create_tables(store: TableStore) -> None:
+    """Give a store empty tables of invoices and payments, unless it has such tables."""
+    with store.begin() as update:
+        for dataset, rows in update.before.ledger().sides():
+            if dataset.table not in update.before.tables:
+                update.replace(dataset.table, rows)
+        update.commit()
+
+
 class Load:
     """One attempt at a full refresh. ``load_files`` runs its steps in order."""
 
     def __init__(self, store: TableStore, invoices_path: str, payments_path: str) -> None:
         self._records = read_inputs(store.spark, invoices_path, payments_path)
-        self._update = store.begin(from_empty=True)
+        self._paths = {INVOICES.name: invoices_path, PAYMENTS.name: payments_path}
+        self._update = store.begin(independent=True)
+        self._update.drop(*DERIVED_TABLES)
         self._observed: dict[Dataset, Mapping[str, Any]] = {}
         self._control_totals: list[Row] | None = None
 
@@ -51,21 +63,32 @@ class Load:
         """Write one dataset's typed records, out of sight of readers."""
         observation = Observation()
         faulty = (F.expr(f"count_if({field} IS NULL) AS {field}") for field in dataset.fields)
-        typed = validation.typed(dataset, self._records.side(dataset), controls.unrounded_amount())
-        observed = typed.observe(observation, *controls.source_totals(), *faulty)
+        kept = controls.unrounded_amount(), F.struct(*dataset.fields).alias("written")
+        example = F.min("written").alias("example")
+        observed = (
+            validation.typed(dataset, self._records.side(dataset), *kept)
+            .withColumn("written", _first_fault(dataset))
+            .observe(observation, *controls.source_totals(), *faulty, example)
+        )
         self._update.replace(dataset.table, observed.selectExpr(*dataset.fields))
         self._observed[dataset] = observation.get
 
     def stage(self) -> Load:
         """Write and check both tables. On a fault, discard them and raise ``LoadRejected``."""
         spark = self._update.spark
-        for_each(spark, self.stage_table, DATASETS)
-        self._reject_on(self._value_faults())
-        written = Ledger.build(lambda dataset: self._update.read(dataset.table))
-        key_faults, totals = concurrently(
-            spark, lambda: validation.key_faults(written), lambda: self._read_back_totals(written)
-        )
-        self._reject_on(key_faults)
+        try:
+            for_each(spark, self.stage_table, DATASETS)
+            self._reject_on(self._value_faults())
+            written = Ledger.build(lambda dataset: self._update.read(dataset.table))
+            key_faults, totals = concurrently(
+                spark,
+                lambda: validation.key_faults(written, self._paths),
+                lambda: self._read_back_totals(written),
+            )
+            self._reject_on(key_faults)
+        except BaseException:
+            self._update.abort()
+            raise
         self._control_totals = totals
         return self
 
@@ -73,12 +96,12 @@ class Load:
         """Make the staged tables the stored ones, and return their control totals.
 
         The view ``reconciliation_results`` follows the new tables, and the store remembers
-        ``label`` as its property ``load``.
+        ``label`` as its property ``load``. Its other tables stay, but for the ``DERIVED_TABLES``.
         """
         if self._control_totals is None:
             raise RuntimeError("Only a load that was staged without faults can be published")
         self._update.properties["load"] = label
-        create_results_view(self._update.commit().ledger())
+        create_results_view(self._update.commit().ledger(), sample=False)
         for totals in self._control_totals:
             level = logging.INFO if totals.totals_agree else logging.WARNING
             log.log(level, "Control totals of load %r: %s", label, _describe(totals))
@@ -94,17 +117,34 @@ class Load:
 
     def _reject_on(self, faults: list[str]) -> None:
         if faults:
-            self._update.abort()
             rows = {dataset.name: self._observed[dataset]["source_rows"] for dataset in DATASETS}
             raise LoadRejected(faults, rows)
 
     def _value_faults(self) -> list[str]:
-        return [
-            f"{dataset.name}: {field} is missing or invalid in {count} record(s)"
-            for dataset in DATASETS
-            for field in dataset.fields
-            if (count := self._observed[dataset][field])
-        ]
+        faults = []
+        for dataset in DATASETS:
+            observed = self._observed[dataset]
+            faults += [
+                f"{dataset.name}: {field} is missing or invalid in {observed[field]} record(s)"
+                for field in dataset.fields
+                if observed[field]
+            ]
+            if observed["example"]:
+                example = json.loads(observed["example"])
+                key, field, text = example["key"], example["field"], example.get("text")
+                found = f"no {field}" if text is None else f"the {field} {text!r}"
+                faults.append(f"record {key!r} of {self._paths[dataset.name]} has {found}")
+        return faults
+
+
+def _first_fault(dataset: Dataset) -> Column:
+    """A typed record's key and first faulty field as they were ``written``, as JSON; else null."""
+
+    def described(field: str) -> str:
+        facts = f"written.{dataset.key} AS key, '{field}' AS field, written.{field} AS text"
+        return f"WHEN {field} IS NULL THEN to_json(struct({facts}))"
+
+    return F.expr(f"CASE {' '.join(map(described, dataset.fields))} END")
 
 
 def _describe(totals: Row) -> str:
@@ -124,5 +164,4 @@ def load_files(
         InputError: an input has the wrong header.
         LoadRejected: a value is missing or invalid, or a key repeats.
     """
-    with scratch_scope(store.spark):
-        return Load(store, invoices_path, payments_path).stage().publish(label)
+    return Load(store, invoices_path, payments_path).stage().publish(label)

@@ -1,4 +1,8 @@
-"""Bring stored tables, and stored results, up to date from change feeds."""
+"""Bring stored tables, and stored results, up to date from change feeds.
+
+A merge writes only what changed, as patches. Run ``TableStore.compact`` now and then, so that
+readers have few patches to apply.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.operators import changes
-from ledgermatch.operators.incremental import Revision, revise
+from ledgermatch.operators.incremental import RESULT_KEY, Revision, revise
+from ledgermatch.operators.joins import narrowed
 from ledgermatch.operators.reconcile import create_results_view, reconcile
 from ledgermatch.schemas import DATASETS, Dataset, Ledger
 from ledgermatch.session import concurrently
@@ -18,10 +23,11 @@ from ledgermatch.sources.tables import change_schema, table_path
 
 RESULTS = "reconciliation_results"
 RESULT_CHANGES = "result_changes"
+SUMMARY = "status_summary"
 
 
 def applied_table(dataset: Dataset) -> str:
-    """The table of the winning change per key, which keeps a late, older change from counting."""
+    """The log of changes that won when they came, which keeps a late, older one from counting."""
     return f"applied_{dataset.name}_changes"
 
 
@@ -30,19 +36,24 @@ def quarantine_table(dataset: Dataset) -> str:
     return f"unusable_{dataset.name}_changes"
 
 
+# The tables that describe the stored ledger, and so lapse when that is replaced.
+DERIVED_TABLES = (RESULTS, RESULT_CHANGES, SUMMARY, *map(applied_table, DATASETS))
+
+
 def adopt_ledger(store: TableStore, data_dir: str) -> Snapshot:
-    """Start a store from the invoices and payments of a data folder, which stay as they are."""
-    update = store.begin(from_empty=True)
+    """Make the invoices and payments of a data folder, which stay as they are, a store's ledger."""
+    update = store.begin()
+    update.drop(*DERIVED_TABLES)
     for dataset in DATASETS:
         update.adopt(dataset.table, table_path(data_dir, dataset.table), dataset.schema)
     return update.commit()
 
 
 def store_results(store: TableStore) -> Snapshot:
-    """Store the full results of a store's ledger. From then on, merges keep them current."""
-    update = store.begin()
-    update.replace(RESULTS, reconcile(update.before.ledger()))
-    return update.commit()
+    """Store the full results of a store's ledger. Until the next load, merges keep them current."""
+    with store.begin() as update:
+        update.replace(RESULTS, reconcile(update.before.ledger()))
+        return update.commit()
 
 
 def merge_changes(store: TableStore, feeds: Ledger) -> Snapshot:
@@ -51,36 +62,36 @@ def merge_changes(store: TableStore, feeds: Ledger) -> Snapshot:
     Merging the same changes again, or older ones later, changes nothing. If the store has results
     they are revised in the same step, and the table ``result_changes`` lists the rows that moved.
     """
-    update = store.begin()
-    if "batch_id" in update.properties:
-        raise ValueError(f"{store.root} is kept current by a streaming job")
-    ledger = update.before.ledger()
-    news = admit_changes(update, feeds)
-
-    def merge(dataset: Dataset) -> None:
-        merged = changes.apply_changes(dataset, ledger.side(dataset), news.side(dataset))
-        update.replace(dataset.table, merged)
-
-    def revise_results() -> None:
-        revision = Revision(*materialize_all(*revise(ledger, news)))
-        concurrently(
-            store.spark,
-            lambda: update.replace(RESULTS, revision.apply_to(update.before.read(RESULTS))),
-            lambda: update.replace(RESULT_CHANGES, revision.differences()),
-        )
-
-    steps = [partial(merge, dataset) for dataset in DATASETS]
-    if RESULTS in update.before.tables:
-        steps.append(revise_results)
-    with scratch_scope(store.spark):
+    with store.begin() as update, scratch_scope(store.spark):
+        if "batch_id" in update.properties:
+            raise ValueError(f"{store.root} is kept current by a streaming job")
+        news = admit_changes(update, feeds)
+        steps = [partial(_patch_table, update, *side) for side in news.sides()]
+        if RESULTS in update.before.tables:
+            steps.append(partial(_patch_results, update, news))
         concurrently(store.spark, *steps)
-    stored = update.commit()
-    create_results_view(stored.ledger())
+        stored = update.commit()
+    create_results_view(stored.ledger(), sample=False)
     return stored
 
 
+def _patch_table(update: Update, dataset: Dataset, news: DataFrame) -> None:
+    if not news.isEmpty():
+        deleted = news.where("op = 'delete'")
+        update.patch(dataset.table, [dataset.key], deleted, changes.upserted(dataset, news))
+
+
+def _patch_results(update: Update, news: Ledger) -> None:
+    revision = Revision(*materialize_all(*revise(update.before.ledger(), news)))
+    concurrently(
+        update.spark,
+        lambda: update.patch(RESULTS, RESULT_KEY, revision.before, revision.after),
+        lambda: update.replace(RESULT_CHANGES, revision.differences()),
+    )
+
+
 def applied_changes(stored: Snapshot) -> Ledger:
-    """The winning change of every key that has had one."""
+    """The changes that have taken effect. The latest one of a key is the one that holds."""
     return Ledger.build(lambda dataset: stored.read(applied_table(dataset), change_schema(dataset)))
 
 
@@ -89,15 +100,16 @@ def admit_changes(update: Update, feeds: Ledger) -> Ledger:
     seen = applied_changes(update.before)
 
     def admit(dataset: Dataset) -> DataFrame:
-        old = seen.side(dataset).withColumn("is_new", F.lit(False))
-        both = old.unionByName(feeds.side(dataset).withColumn("is_new", F.lit(True)))
+        feed = feeds.side(dataset)
+        old = narrowed(seen.side(dataset), feed, dataset.key).withColumn("is_new", F.lit(False))
+        both = old.unionByName(feed.withColumn("is_new", F.lit(True)))
         winners = changes.winning_changes(dataset, both, on_tie=~F.col("is_new"))
-        return update.replace(applied_table(dataset), winners).where("is_new")
+        return update.append(applied_table(dataset), winners.where("is_new").drop("is_new"))
 
     def set_aside(dataset: Dataset) -> DataFrame:
         unusable = changes.unusable_changes(dataset, feeds.side(dataset))
         known = update.before.read(quarantine_table(dataset), unusable.schema).select("change_id")
-        unknown = unusable.join(known, "change_id", "left_anti")
+        unknown = unusable.join(narrowed(known, unusable, "change_id"), "change_id", "left_anti")
         return update.append(quarantine_table(dataset), unknown)
 
     steps = (partial(step, dataset) for step in (admit, set_aside) for dataset in DATASETS)

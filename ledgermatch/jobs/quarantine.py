@@ -42,9 +42,9 @@ def load_with_quarantine(store: TableStore, extracts: Ledger) -> Snapshot:
             tables,
         )
 
-    with scratch_scope(store.spark):
+    with update, scratch_scope(store.spark):
         for_each(store.spark, load, DATASETS)
-    return update.commit()
+        return update.commit()
 
 
 def outcome_counts(stored: Snapshot) -> DataFrame:

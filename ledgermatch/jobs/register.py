@@ -1,31 +1,64 @@
-"""A stored register of exceptions, with the run that first saw each and the run that lost it."""
+"""A stored register of exceptions, with the run that first saw each and the run that lost it.
+
+Open entries are a table that each run replaces. Resolved ones are only ever appended to another.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgermatch.functions.status import is_exception
-from ledgermatch.operators.reconcile import reconcile
+from ledgermatch.functions.status import STATUS, is_exception
+from ledgermatch.jobs.report import attach
+from ledgermatch.operators.ordered import numbered
+from ledgermatch.operators.reconcile import RESULTS_VIEW, reconcile, with_difference
+from ledgermatch.operators.reports import in_report_order
 from ledgermatch.operators.runs import REGISTER_SCHEMA, advance_register
-from ledgermatch.schemas import Ledger
+from ledgermatch.schemas import DETAIL_FIELDS, Ledger
+from ledgermatch.session import concurrently
+from ledgermatch.sources.scratch import materialize, scratch_scope
 from ledgermatch.sources.store import Snapshot, TableStore
 
-REGISTER = "exception_register"
+OPEN_ENTRIES = "exception_register"
+RESOLVED_ENTRIES = "resolved_exceptions"
+
 
+def record_run(store: TableStore, day: dt.date, ledger: Ledger | None = None) -> Snapshot:
+    """Enter the run of ``day``. One that isn't later than the last entered changes nothing.
 
-def record_run(store: TableStore, day: dt.date, ledger: Ledger) -> Snapshot:
-    """Enter the run of ``day``. One that isn't later than the last entered changes nothing."""
-    update = store.begin()
-    if day.isoformat() <= update.properties.get("last_run", ""):
-        return update.before
-    exceptions = reconcile(ledger).where(is_exception())
-    update.replace(REGISTER, advance_register(read_register(update.before), exceptions, day))
-    update.properties["last_run"] = day.isoformat()
-    return update.commit()
+    The run is that of the store's own ledger, unless another is given.
+    """
+    with store.begin() as update, scratch_scope(store.spark):
+        if day.isoformat() <= update.properties.get("last_run", ""):
+            return update.before
+        exceptions = reconcile(ledger or update.before.ledger()).where(is_exception())
+        still_open = update.before.read(OPEN_ENTRIES, REGISTER_SCHEMA)
+        entries = materialize(advance_register(still_open, exceptions, day))
+        concurrently(
+            store.spark,
+            lambda: update.replace(OPEN_ENTRIES, entries.where("resolved_on IS NULL")),
+            lambda: update.append(RESOLVED_ENTRIES, entries.where("resolved_on IS NOT NULL")),
+        )
+        update.properties["last_run"] = day.isoformat()
+        return update.commit()
 
 
 def read_register(stored: Snapshot) -> DataFrame:
     """Every entry, open or resolved."""
-    return stored.read(REGISTER, REGISTER_SCHEMA)
+    resolved = stored.read(RESOLVED_ENTRIES, REGISTER_SCHEMA)
+    return stored.read(OPEN_ENTRIES, REGISTER_SCHEMA).union(resolved)
+
+
+def aged_detail(spark: SparkSession, store_root: str) -> DataFrame:
+    """The numbered detail report of the store at a location, with each exception's age.
+
+    ``opened_on`` and ``runs_open`` are null for matched rows, and where no run has been entered.
+    """
+    stored = attach(spark, store_root, sample=True)
+    identity = F.struct("invoice_id", "payment_id", STATUS).alias("exception")
+    ages = stored.read(OPEN_ENTRIES, REGISTER_SCHEMA).select(identity, "opened_on", "runs_open")
+    detail = with_difference(spark.table(RESULTS_VIEW)).select("*", identity)
+    aged = detail.join(ages, "exception", "left").select(*DETAIL_FIELDS, "opened_on", "runs_open")
+    return numbered(in_report_order(aged), "report_row")

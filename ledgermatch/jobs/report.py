@@ -5,17 +5,17 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.status import MISSING_INVOICE, MISSING_PAYMENT, has_status
 from ledgermatch.jobs.load import load_files
 from ledgermatch.operators import reports
 from ledgermatch.operators.reconcile import create_results_view, with_difference
-from ledgermatch.schemas import DETAIL_FIELDS, DETAIL_SCHEMA, Ledger
+from ledgermatch.schemas import DETAIL_FIELDS, DETAIL_SCHEMA, INVOICES, Ledger
 from ledgermatch.sources.csv_files import read_csv, write_csv
 from ledgermatch.sources.scratch import materialize
-from ledgermatch.sources.store import TableStore
+from ledgermatch.sources.store import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,19 @@ class Report:
         return reports.in_report_order(with_difference(self.results))
 
 
+def attach(spark: SparkSession, store_root: str, sample: bool = False) -> Snapshot:
+    """Give a session the view ``reconciliation_results`` over a store's newest ledger.
+
+    Raises:
+        FileNotFoundError: nothing has been loaded there.
+    """
+    stored = TableStore(spark, store_root).snapshot()
+    if INVOICES.table not in stored.tables:
+        raise FileNotFoundError(f"Nothing has been loaded into {store_root}")
+    create_results_view(stored.ledger(), sample)
+    return stored
+
+
 def run_report(ledger: Ledger, export_path: str | None = None) -> Report:
     """Reconcile a ledger through the results view, and export its exceptions if given a path.
 
@@ -79,11 +92,9 @@ def export_exceptions(exceptions: DataFrame, path: str) -> int:
 
     The order runs through the part files by name.
     """
-    written = Observation()
-    ordered = reports.in_report_order(exceptions)
-    write_csv(ordered.observe(written, F.count(F.lit(1)).alias("rows")), path, DETAIL_FIELDS)
-    log.info("Exported %d exceptions to %s", written.get["rows"], path)
-    return written.get["rows"]
+    written = write_csv(reports.in_report_order(exceptions), path, DETAIL_FIELDS)
+    log.info("Exported %d exceptions to %s", written, path)
+    return written
 
 
 def read_exceptions(spark: SparkSession, path: str) -> DataFrame:

@@ -26,8 +26,7 @@ UNMATCHED = "unmatched_payments"
 
 def match_in_tiers(store: TableStore, ledger: Ledger) -> Snapshot:
     """Store every link of a payment and an invoice with its tier, and the unmatched payments."""
-    update = store.begin()
-    with scratch_scope(store.spark):
+    with store.begin() as update, scratch_scope(store.spark):
         items = open_items(ledger)
         by_reference = materialize(_reference_links(items.payments, ledger.invoices))
         left = without_links(items, by_reference)
@@ -35,7 +34,7 @@ def match_in_tiers(store: TableStore, ledger: Ledger) -> Snapshot:
         by_amount = _links(sole_partners(left), "invoice_id", "amount")
         links = update.replace(LINKS, exact.union(by_reference).union(by_amount))
         update.replace(UNMATCHED, without_links(items, links.where("tier != 'exact'")).payments)
-    return update.commit()
+        return update.commit()
 
 
 def _reference_links(orphans: DataFrame, invoices: DataFrame) -> DataFrame:

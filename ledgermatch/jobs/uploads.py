@@ -4,25 +4,33 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.status import STATUS
+from ledgermatch.functions.csv_text import LINE_END
+from ledgermatch.functions.status import STATUS, status_rank
 from ledgermatch.operators import controls, reports, uploads
 from ledgermatch.operators.joins import lookup
 from ledgermatch.operators.reconcile import reconcile, with_difference
 from ledgermatch.schemas import DATASETS, DETAIL_FIELDS, Dataset, Ledger
 from ledgermatch.session import concurrently, for_each
-from ledgermatch.sources.csv_files import write_records
-from ledgermatch.sources.scratch import materialize_all, scratch_scope
-from ledgermatch.sources.store import Snapshot, TableStore, Update
+from ledgermatch.sources import filesystem
+from ledgermatch.sources.csv_files import under_header
+from ledgermatch.sources.scratch import materialize, materialize_all, scratch_scope
+from ledgermatch.sources.store import TableStore, Update
 
 CHECKS = "upload_checks"
 CONTROL_TOTALS = "upload_control_totals"
-EXCEPTIONS = "upload_exceptions"
+EXCEPTION_FILES = "upload_exceptions.csv"
+EXCEPTION_INDEX = "upload_exception_index"
+
+# The exceptions of about this many uploaded records share one CSV file.
+RECORDS_PER_FILE = 1_000_000
 
 PER_UPLOAD = ("upload_id",)
 
+_HEADER = reports.CSV_HEADER + LINE_END
+
 
 @dataclass(frozen=True)
 class LoadedUploads:
@@ -32,13 +40,13 @@ class LoadedUploads:
         checks: the verdict on each file, which is the reason if its upload was rejected.
         ledger: the typed records of the accepted uploads.
         control_totals: source and stored totals of the accepted uploads.
-        exceptions: their exceptions as CSV lines, if they were exported.
+        index: how many exceptions each has of each status and where, if they were exported.
     """
 
     checks: DataFrame
     ledger: Ledger
     control_totals: DataFrame
-    exceptions: DataFrame | None
+    index: DataFrame | None
 
     def detail(self) -> DataFrame:
         """The detail rows. Equal ids in different uploads never meet."""
@@ -46,18 +54,22 @@ class LoadedUploads:
 
     def review(self) -> DataFrame:
         """Each upload's counts and control verdict."""
-        exceptions = _exception_lines(self.ledger) if self.exceptions is None else self.exceptions
-        return uploads.review_figures(self.checks, self.control_totals, exceptions)
+        counts = self.index
+        if counts is None:
+            by_status = _exceptions(self.ledger).groupBy(*PER_UPLOAD, STATUS)
+            counts = by_status.agg(F.count("*").alias("row_count"))
+        return uploads.review_figures(self.checks, self.control_totals, counts)
 
 
 def run_uploads(store: TableStore, files: DataFrame, export: bool = True) -> LoadedUploads:
-    """Load uploads into a store, in place of what it held. A rejected one stops no other.
+    """Load uploads into a store, in place of its earlier ones. A rejected one stops no other.
 
-    With ``export``, the exceptions are stored too, ready for ``download_exceptions``.
+    With ``export``, the exceptions are written as CSV too, ready for ``download_exceptions``.
     """
-    update = store.begin(from_empty=True)
-    loaded = stage_uploads(update, files, export)
-    update.commit()
+    with store.begin(independent=True) as update:
+        update.drop(EXCEPTION_FILES, EXCEPTION_INDEX)
+        loaded = stage_uploads(update, files, export)
+        update.commit()
     return loaded
 
 
@@ -77,26 +89,69 @@ def stage_uploads(update: Update, files: DataFrame, export: bool = True) -> Load
         stored = Ledger(*for_each(update.spark, store_records, DATASETS))
 
     compared = controls.compare_totals(accepted, stored, PER_UPLOAD)
-    totals, exceptions = concurrently(
+    totals, index = concurrently(
         update.spark,
         lambda: update.append(CONTROL_TOTALS, compared),
-        lambda: update.append(EXCEPTIONS, _exception_lines(stored)) if export else None,
+        lambda: _export(update, stored, accepted) if export else None,
     )
-    return LoadedUploads(checks, stored, totals, exceptions)
+    return LoadedUploads(checks, stored, totals, index)
 
 
-def _exception_lines(ledger: Ledger) -> DataFrame:
-    """The exceptions as finished 13-column CSV lines.
+def _exceptions(ledger: Ledger) -> DataFrame:
+    return reports.exceptions(reconcile(ledger, PER_UPLOAD), PER_UPLOAD)
 
-    A folder per upload would mean millions of tiny files. One table, sorted by upload, lets a
-    download skip to its own rows.
-    """
-    exceptions = reports.exceptions(reconcile(ledger, PER_UPLOAD), PER_UPLOAD)
-    lines = reports.csv_lines(exceptions, keep=[*PER_UPLOAD, STATUS, "invoice_id", "payment_id"])
-    return lines.hint("rebalance", *PER_UPLOAD).sortWithinPartitions(*PER_UPLOAD)
 
+def _export(update: Update, ledger: Ledger, accepted: DataFrame) -> DataFrame:
+    """Write the exceptions as headed 13-column CSV, and return the index to them.
 
-def download_exceptions(stored: Snapshot, upload_id: int, path: str) -> None:
-    """Write one upload's exceptions as a headed CSV export, in report order."""
-    lines = stored.read(EXCEPTIONS).where(F.col("upload_id") == upload_id)
-    write_records(reports.in_report_order(lines).select("csv_line"), path, DETAIL_FIELDS)
+    A file per upload would mean millions of tiny files. So uploads share a ``shelf``, a folder with
+    one file, in which each upload's records lie together and in report order.
+    """
+    ((records,),) = accepted.select(F.zeroifnull(F.sum("source_rows"))).collect()
+    shelf = F.pmod(F.xxhash64(*PER_UPLOAD), F.lit(records // RECORDS_PER_FILE + 1))
+    order = [*PER_UPLOAD, status_rank(), "invoice_id", "payment_id"]
+    size = F.octet_length("csv_line") + len(LINE_END)
+    end = len(_HEADER) + F.sum(size).over(Window.partitionBy("shelf").orderBy(*order))
+    keys = [*PER_UPLOAD, STATUS, "invoice_id", "payment_id"]
+    lines = reports.csv_lines(_exceptions(ledger), keep=keys)
+    folder = update.add_folder(EXCEPTION_FILES)
+
+    with scratch_scope(update.spark):
+        placed = lines.withColumn("shelf", shelf).withColumn("first_byte", end - size)
+        placed = materialize(placed.drop("invoice_id", "payment_id"))
+        text = under_header(F.col("csv_line"), F.col("first_byte") == len(_HEADER), DETAIL_FIELDS)
+        shelved = placed.repartition("shelf").sortWithinPartitions("shelf", "first_byte")
+        writer = shelved.select("shelf", text).write.option("maxRecordsPerFile", 0)
+        within_store = F.lit("/".join([*folder.split("/")[-2:], "shelf="]))
+        index = placed.groupBy(*PER_UPLOAD, STATUS).agg(
+            F.count("*").alias("row_count"),
+            F.concat(within_store, F.min("shelf")).alias("folder"),
+            F.min("first_byte").alias("first_byte"),
+            F.sum(size).alias("n_bytes"),
+        )
+        written, _ = concurrently(
+            update.spark,
+            lambda: update.append(EXCEPTION_INDEX, index.orderBy(*PER_UPLOAD)),
+            lambda: writer.partitionBy("shelf").text(folder, lineSep=LINE_END),
+        )
+    return written
+
+
+def download_exceptions(store: TableStore, upload_id: int, path: str) -> None:
+    """Copy one upload's exceptions, under their header, into a new CSV file.
+
+    Raises:
+        FileNotFoundError: the store has no accepted upload with that id, or no exports.
+    """
+    stored, spark, is_wanted = store.snapshot(), store.spark, F.col("upload_id") == upload_id
+    is_exported = EXCEPTION_INDEX in stored.tables
+    if not is_exported or stored.read(CHECKS).where(is_wanted & F.col("accepted")).isEmpty():
+        raise FileNotFoundError(f"{store.root} has no export of an accepted upload {upload_id}")
+    entries = stored.read(EXCEPTION_INDEX).where(is_wanted).collect()
+    if not entries:
+        filesystem.write_text(spark, str(path), _HEADER, replace=False)
+        return
+    folder = f"{store.root}/{entries[0].folder}"
+    (name,) = filesystem.names_matching(spark, folder, "part-*")
+    records = min(row.first_byte for row in entries), sum(row.n_bytes for row in entries)
+    filesystem.copy_ranges(spark, f"{folder}/{name}", str(path), (0, len(_HEADER)), records)

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.money import amount_difference
 from ledgermatch.functions.status import STATUS
 from ledgermatch.operators import reports
-from ledgermatch.operators.changes import apply_changes, untouched, upserted
-from ledgermatch.operators.joins import lookup, narrowed, unreferenced, without_keys
+from ledgermatch.operators.changes import apply_changes, untouched, upserted, winning_changes
+from ledgermatch.operators.joins import lookup, narrowed, unreferenced
 from ledgermatch.operators.reconcile import as_results, classify_payments, invoice_side
 from ledgermatch.schemas import INVOICES, PAYMENTS, Dataset, Ledger
 from ledgermatch.sources.scratch import materialize, materialize_all
 
+RESULT_KEY = ("invoice_id", "payment_id")
+
 
 class Revision(NamedTuple):
     """Result rows to withdraw, and the rows that take their place."""
@@ -28,12 +30,6 @@ class Revision(NamedTuple):
     before: DataFrame
     after: DataFrame
 
-    def apply_to(self, results: DataFrame) -> DataFrame:
-        """Full results after the revision."""
-        withdrawn = self.before.select(_identity())
-        kept = without_keys(results.select("*", _identity()), withdrawn, "identity")
-        return kept.drop("identity").unionByName(self.after)
-
     def apply_to_summary(self, summary: DataFrame) -> DataFrame:
         """The totals by status after the revision."""
         withdrawn = reports.totals_by(self.before, STATUS).selectExpr(
@@ -67,15 +63,25 @@ def revise(ledger: Ledger, changes: Ledger, earlier: Ledger | None = None) -> Re
     proportion to the changes.
 
     Args:
-        earlier: winning changes that already hold but were not written into ``ledger``.
+        earlier: a log of changes that have taken effect but were not written into ``ledger``.
     """
 
+    def among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+        return lookup(narrowed(rows, keys, on), keys.select(on), on, "left_semi")
+
     def current(dataset: Dataset, keys: DataFrame, on: str) -> DataFrame:
-        records = lookup(narrowed(ledger.side(dataset), keys, on), keys.select(on), on, "left_semi")
+        records = among(ledger.side(dataset), keys, on)
         if earlier is None:
             return records
-        carried = lookup(upserted(dataset, earlier.side(dataset)), keys.select(on), on, "left_semi")
-        return untouched(dataset, records, earlier.side(dataset)).union(carried)
+        log = earlier.side(dataset)
+        history = among(log, keys, on)
+        if on == dataset.key:
+            return apply_changes(dataset, records, winning_changes(dataset, history))
+        # A change may have moved a record to one of the keys, or away from it.
+        records = materialize(records)
+        concerned = records.select(dataset.key).union(history.select(dataset.key))
+        winners = winning_changes(dataset, among(log, concerned, dataset.key))
+        return among(apply_changes(dataset, records, winners), keys, on)
 
     def steady_payments(invoice_ids: DataFrame) -> DataFrame:
         return untouched(PAYMENTS, current(PAYMENTS, invoice_ids, "invoice_id"), changes.payments)
@@ -103,4 +109,4 @@ def revise(ledger: Ledger, changes: Ledger, earlier: Ledger | None = None) -> Re
 
 
 def _identity() -> Column:
-    return F.struct("invoice_id", "payment_id").alias("identity")
+    return F.struct(*RESULT_KEY).alias("identity")

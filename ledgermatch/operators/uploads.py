@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.functions import csv_text
-from ledgermatch.functions.status import DISPLAY_LABELS, STATUS
+from ledgermatch.functions import csv_text, parsing
+from ledgermatch.functions.status import DISPLAY_LABELS, MISSING_PAYMENT, STATUS
 from ledgermatch.operators import controls, validation
+from ledgermatch.operators.joins import lookup
 from ledgermatch.schemas import DATASETS, Dataset, Ledger
 from ledgermatch.session import estimated_bytes
 
@@ -26,11 +27,19 @@ def parse_files(dataset: Dataset, files: DataFrame) -> DataFrame:
     Every file also gives a row with ``record_number`` 0, which says what is known of it before its
     records are read: its name, and a ``file_fault`` if it is lost or has the wrong header.
     """
+    records = _text_records(dataset, files).drop("found_header")
+    facts = [name for name in records.columns if name not in dataset.fields]
+    return validation.typed(dataset, records, *facts, controls.unrounded_amount())
+
+
+def _text_records(dataset: Dataset, files: DataFrame) -> DataFrame:
+    """The rows of ``parse_files`` before they are typed, with a wrong header as it was found."""
     text = F.col("csv_text")
     has_header = csv_text.starts_with_header(text, dataset.fields)
     fault = F.when(text.isNull(), "missing_file").when(~has_header, "unexpected_columns")
-    lines = F.when(F.isnull("file_fault"), csv_text.split_records(text)).otherwise(F.lit([""]))
-    records = (
+    first_line = F.array(F.regexp_extract(text, r"\A[^\r\n]*", 0))
+    lines = F.when(F.isnull("file_fault"), csv_text.split_records(text)).otherwise(first_line)
+    return (
         _spread(files.where(F.col("dataset") == dataset.name))
         .withColumn("file_fault", fault)
         .select(*FILE_COLUMNS, "file_fault", F.posexplode(lines).alias("record_number", "record"))
@@ -38,13 +47,12 @@ def parse_files(dataset: Dataset, files: DataFrame) -> DataFrame:
         .select(
             *FILE_COLUMNS,
             "file_fault",
+            F.when(F.isnotnull("file_fault"), F.col("record")).alias("found_header"),
             F.col("record_number").cast("bigint"),
             F.size("fields").alias("field_count"),
             *csv_text.field_values("fields", dataset.fields),
         )
     )
-    facts = [name for name in records.columns if name not in dataset.fields]
-    return validation.typed(dataset, records, *facts, controls.unrounded_amount())
 
 
 def _spread(files: DataFrame) -> DataFrame:
@@ -112,11 +120,71 @@ def _file_verdicts(dataset: Dataset, parsed: DataFrame) -> DataFrame:
     )
 
 
+def fault_report(files: DataFrame) -> DataFrame:
+    """What to mend in each rejected file: its header, or every faulty field of every record."""
+    arrival = F.struct("uploaded_at", "file_id")
+
+    def first_file(dataset: Dataset) -> Column:
+        file_id = F.min(F.when(F.col("dataset") == dataset.name, arrival))["file_id"]
+        return F.struct(F.lit(dataset.name).alias("dataset"), file_id.alias("file_id"))
+
+    both = files.groupBy("upload_id").agg(F.array(*map(first_file, DATASETS)).alias("slots"))
+    slots = both.select("upload_id", F.inline("slots"))
+    faults = Ledger.build(lambda dataset: _faults(dataset, files)).stacked()
+    of_first_files = lookup(faults, slots.select("file_id"), "file_id", "left_semi")
+    unfilled = slots.where("file_id IS NULL").withColumn("fault", F.lit("missing_file"))
+    return of_first_files.unionByName(unfilled, allowMissingColumns=True).select(
+        "upload_id",
+        "dataset",
+        "record_number",
+        "field_name",
+        "file_name",
+        "fault",
+        "record_key",
+        "found_text",
+    )
+
+
+def _faults(dataset: Dataset, files: DataFrame) -> DataFrame:
+    """One row per fault. Keys are compared within a file, which bounds that window."""
+    is_record = F.col("record_number") > 0
+
+    def finding(field: str | None, fault: Column, text: str) -> Column:
+        name = F.lit(field).cast("string").alias("field_name")
+        return F.struct(name, fault.alias("fault"), F.col(text).alias("found_text"))
+
+    def of_field(field: str) -> Column:
+        fault = F.when(F.isnull(field), "short_record")
+        if field == dataset.key:
+            fault = fault.when(F.col("copy") > 1, "duplicate_key")
+        elif field in parsing.parsed_fields(dataset):
+            fault = fault.otherwise(parsing.broken_rule(dataset, field))
+        return finding(field, F.when(is_record, fault), field)
+
+    copies = Window.partitionBy("file_id", is_record, dataset.key).orderBy("record_number")
+    of_file = finding(None, F.col("file_fault"), "found_header")
+    return (
+        _text_records(dataset, files)
+        .withColumn("copy", F.row_number().over(copies))
+        .select(
+            *FILE_COLUMNS,
+            F.when(is_record, F.col("record_number")).alias("record_number"),
+            F.when(is_record, F.col(dataset.key)).alias("record_key"),
+            F.inline(F.array(of_file, *map(of_field, dataset.fields))),
+        )
+        .where("fault IS NOT NULL")
+    )
+
+
 def review_figures(checks: DataFrame, totals: DataFrame, exceptions: DataFrame) -> DataFrame:
     """One row per upload: its counts and control verdict, all null if it was rejected.
 
-    The payments that are not among the ``exceptions`` are the matched rows.
+    ``exceptions`` has a ``row_count`` per upload and status. The other payments are the matched.
     """
+
+    def rows_where(condition: str) -> str:
+        return f"zeroifnull(sum(row_count) FILTER (WHERE {condition}))"
+
     facts = (
         checks.select("upload_id", "accepted")
         .unionByName(totals, allowMissingColumns=True)
@@ -126,9 +194,9 @@ def review_figures(checks: DataFrame, totals: DataFrame, exceptions: DataFrame)
     figures = {
         "invoice_count": "sum(database_rows) FILTER (WHERE dataset = 'invoices')",
         "payment_count": payment_count,
-        **{f"{status}_rows": f"count_if({STATUS} = '{status}')" for status in DISPLAY_LABELS},
-        "matched_rows": f"{payment_count} - count(payment_id)",
-        "exception_count": f"count({STATUS})",
+        **{f"{status}_rows": rows_where(f"{STATUS} = '{status}'") for status in DISPLAY_LABELS},
+        "matched_rows": f"{payment_count} - " + rows_where(f"{STATUS} != '{MISSING_PAYMENT}'"),
+        "exception_count": rows_where("true"),
         "totals_agree": "bool_and(totals_agree)",
     }
     accepted = F.bool_and("accepted")

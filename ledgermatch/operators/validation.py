@@ -7,6 +7,7 @@ here. ``extracts`` is a ledger of text records that also carry ``record_id`` and
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -163,11 +164,14 @@ def accepted_dates(extracts: Ledger) -> list[dt.date]:
     return sorted(row.extract_date for row in extract_verdicts(extracts).collect() if row.accepted)
 
 
-def key_faults(ledger: Ledger) -> list[str]:
-    """Descriptions of the first few keys that repeat within their dataset."""
+def key_faults(ledger: Ledger, paths: Mapping[str, str] | None = None) -> list[str]:
+    """Descriptions of the first few keys that repeat within their dataset, with its path if any."""
     repeated = _keys(ledger).groupBy("dataset", "record_key").count().where("count > 1")
     examples = repeated.orderBy("dataset", "record_key").take(_EXAMPLES_IN_ERRORS)
-    return [f"{dataset}: key {key!r} occurs {copies} times" for dataset, key, copies in examples]
+    return [
+        f"{dataset}: key {key!r} occurs {copies} times" + (f" in {paths[dataset]}" if paths else "")
+        for dataset, key, copies in examples
+    ]
 
 
 def require_valid(ledger: Ledger) -> None:

@@ -39,6 +39,15 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def later_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` but none of its views."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items() - inherited.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks a shuffle in the session of ``rows`` can feed."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

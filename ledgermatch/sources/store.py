@@ -4,31 +4,39 @@ Parquet has no transactions, so nothing is changed in place. An update writes ne
 publishes a small numbered manifest that lists the folders of every table. Readers follow the newest
 manifest: an update that fails or is stopped was never visible, and needs no clean-up before a
 restart. A store takes one writer at a time.
+
+An update costs what it changes. Appends add a folder, and patches add one that readers lay over
+the table until ``compact`` writes them into it.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgermatch.operators.joins import without_keys
 from ledgermatch.schemas import Ledger
 from ledgermatch.sources import filesystem
 from ledgermatch.sources.scratch import scratch_path
-from ledgermatch.sources.tables import small_frame
 
-# An appended table is rewritten as one folder once it has this many.
-MAX_FOLDERS_PER_TABLE = 64
+# This many appended folders of one order of magnitude are merged, unless they are large already.
+FOLDERS_PER_MERGE = 10
+LARGE_FOLDER_BYTES = 1024**3
 
 # Stands for the root in a manifest, so that a store can be moved or copied.
 _HERE = "."
 
+# The patches of a table are a table of their own, under its name with this ending.
+_PATCHES = ".patches"
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -42,10 +50,10 @@ class Snapshot:
     def read(self, name: str, if_absent: StructType | str | None = None) -> DataFrame:
         """A table. Given the schema ``if_absent``, one that was never written reads as empty."""
         if name in self.tables:
-            return _read(self.spark, self.tables[name])
+            return _read_patched(self.spark, self.tables, name)
         if if_absent is None:
             raise LookupError(f"The store has no table {name}")
-        return small_frame(self.spark, [], if_absent)
+        return _empty(self.spark, if_absent)
 
     def ledger(self) -> Ledger:
         """The stored invoices and payments, empty before the first load."""
@@ -74,23 +82,39 @@ class TableStore:
         return Snapshot(self.spark, version, tables, manifest["properties"])
 
     def superseded_folders(self, keep_versions: int = 1) -> list[str]:
-        """The store's own folders that only versions before the last ``keep_versions`` use."""
-        newest = self._newest_version()
-        last_used = {
-            folder: version
-            for version in range(1, newest + 1)
-            for table in self.snapshot(version).tables.values()
+        """The store's own folders that none of the last ``keep_versions`` uses.
+
+        That includes what a stopped update left behind, so ask only while no update is running.
+        """
+        versions = range(self._newest_version(), 0, -1)[: max(keep_versions, 1)]
+        used = {
+            folder.partition("/day=")[0]
+            for version in versions
+            for table in _rebased(self.snapshot(version).tables, self.root, _HERE).values()
             for folder in table["folders"]
-            if folder.startswith(f"{self.root}/")
         }
-        return [folder for folder, at in last_used.items() if at <= newest - max(keep_versions, 1)]
-
-    def begin(self, from_empty: bool = False) -> Update:
+        return [
+            f"{self.root}/{table}/{folder}"
+            for table in sorted(filesystem.file_sizes(self.spark, self.root))
+            for folder in filesystem.names_matching(self.spark, f"{self.root}/{table}", "data-*")
+            if f"{_HERE}/{table}/{folder}" not in used
+        ]
+
+    def begin(self, independent: bool = False) -> Update:
         """Start an update. Nothing it writes is visible before its ``commit``.
 
-        An update ``from_empty`` ignores the stored tables, and replaces them all.
+        An ``independent`` update reads no stored table. It can therefore be prepared while others
+        commit, and is laid over whatever state is the newest when it commits itself.
         """
-        return Update(self, from_empty)
+        return Update(self, independent)
+
+    def compact(self) -> Snapshot:
+        """Write all patches into their tables, which makes reading those a plain scan again."""
+        with self.begin() as update:
+            for name in update.before.tables:
+                if name + _PATCHES in update.before.tables:
+                    update.replace(name, update.read(name))
+            return update.commit()
 
     def manifest_path(self, version: int) -> str:
         """The file whose appearance publishes a version."""
@@ -108,30 +132,60 @@ class TableStore:
 
 
 class Update:
-    """Writes to a store that become visible together. Tables can be written concurrently."""
+    """Writes to a store that become visible together. Tables can be written concurrently.
 
-    def __init__(self, store: TableStore, from_empty: bool) -> None:
+    Used in a ``with`` block, it removes what it has written but not published on leaving.
+    """
+
+    def __init__(self, store: TableStore, independent: bool) -> None:
         self.spark = store.spark
-        self.before = Snapshot(store.spark) if from_empty else store.snapshot()
+        self.before = Snapshot(store.spark) if independent else store.snapshot()
         self.properties = dict(self.before.properties)
         self._store = store
-        self._from_empty = from_empty
-        self._tables = dict(self.before.tables)
+        self._independent = independent
+        # None stands for a dropped table.
+        self._tables: dict[str, dict | None] = dict(self.before.tables)
         self._unpublished = filesystem.OwnFolders(store.spark)
 
+    def __enter__(self) -> Update:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.abort()
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table's new content, and return it as written."""
-        self._tables[name] = self._write(name, rows)
+        written = _table(rows.schema, [self._write(name, rows)])
+        self._tables.update({name: written, name + _PATCHES: None})
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return just those rows as written."""
-        kept = self._folders_of(name)
-        if len(kept) >= MAX_FOLDERS_PER_TABLE:
-            kept = self._write(name, self.read(name))["folders"]
+        """Add rows to a table, and return just those rows as written.
+
+        Only folders of like size are ever merged, so a small batch never rewrites a large history.
+        """
+        sizes = dict.fromkeys(self._folders_of(name), LARGE_FOLDER_BYTES)
+        sizes |= dict(zip(sizes, (self._tables.get(name) or {}).get("bytes", ())))
+        if alike := _mergeable(sizes):
+            together = _read(self.spark, _table(rows.schema, alike)).hint("rebalance")
+            merged = self._write(name, together)
+            # Counted as the sum of its parts, it rises a magnitude however well it compresses.
+            sizes[merged] = sum(map(sizes.pop, alike))
         added = self._write(name, rows)
-        self._tables[name] = _table(rows.schema, kept + added["folders"])
-        return _read(self.spark, added)
+        sizes[added] = filesystem.total_bytes(self.spark, added)
+        self._tables[name] = _table(rows.schema, list(sizes)) | {"bytes": list(sizes.values())}
+        return _read(self.spark, _table(rows.schema, [added]))
+
+    def patch(self, name: str, key: Sequence[str], removed: DataFrame, added: DataFrame) -> None:
+        """Take out the rows with the ``key`` of a ``removed`` row, and put in the ``added`` ones.
+
+        The key is unique, with null equal to null. The table's other rows aren't written again.
+        """
+        if not self._tables.get(name):
+            self._tables[name] = _table(added.schema, [])
+        keyed, step = F.struct(*key).alias("key"), 2 * self.before.version
+        puts = added.select(keyed, F.lit(step + 1).alias("step"), F.struct("*").alias("row"))
+        self.append(name + _PATCHES, puts.union(removed.select(keyed, F.lit(step), F.lit(None))))
 
     def replace_dates(self, name: str, rows: DataFrame, column: str, days: Iterable[date]) -> None:
         """Replace the rows whose date ``column`` is one of ``days``, and keep all others.
@@ -148,38 +202,52 @@ class Update:
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet data, which is read but never changed."""
+        self.drop(name)
         self._tables[name] = _table(schema, [filesystem.qualified(self.spark, path)])
 
+    def add_folder(self, name: str) -> str:
+        """A new folder for files of another format, which is published along with the tables."""
+        folder = self._new_folder(name)
+        self._tables[name] = _table(StructType(), [*self._folders_of(name), folder])
+        return folder
+
+    def drop(self, *names: str) -> None:
+        """Leave tables out of the next version, if there are such tables."""
+        self._tables.update({name + ending: None for name in names for ending in ("", _PATCHES)})
+
     def read(self, name: str) -> DataFrame:
         """A table as it will be after the commit."""
-        return _read(self.spark, self._tables[name])
+        return _read_patched(self.spark, self._tables, name)
 
     def commit(self) -> Snapshot:
         """Publish the update. One that builds on a state that is no longer the newest fails."""
-        version = (self._store.snapshot() if self._from_empty else self.before).version + 1
-        tables = _rebased(self._tables, self._store.root, _HERE)
-        manifest = {"tables": tables, "properties": self.properties}
+        base = self._store.snapshot() if self._independent else self.before
+        tables = {name: table for name, table in (base.tables | self._tables).items() if table}
+        after = Snapshot(self.spark, base.version + 1, tables, base.properties | self.properties)
+        relative = _rebased(tables, self._store.root, _HERE)
+        manifest = {"tables": relative, "properties": after.properties}
         draft = f"{self._store.root}/manifests/_draft-{uuid.uuid4().hex}"
         filesystem.write_text(self.spark, draft, json.dumps(manifest))
-        filesystem.rename(self.spark, draft, self._store.manifest_path(version))
-        self._unpublished = filesystem.OwnFolders(self.spark)
-        return Snapshot(self.spark, version, dict(self._tables), dict(self.properties))
+        # A rename can take effect and still raise, so from here on nothing may be removed.
+        self._unpublished.keep_all()
+        filesystem.rename(self.spark, draft, self._store.manifest_path(after.version))
+        return after
 
     def abort(self) -> None:
         """Remove the unpublished folders that this update wrote."""
         self._unpublished.remove_all()
         self._tables = dict(self.before.tables)
 
-    def _write(self, name: str, rows: DataFrame) -> dict[str, Any]:
+    def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
         rows.write.parquet(folder)
-        return _table(rows.schema, [folder])
+        return folder
 
     def _new_folder(self, name: str) -> str:
         return self._unpublished.new(f"{self._store.root}/{name}", "data")
 
     def _folders_of(self, name: str) -> list[str]:
-        return self._tables[name]["folders"] if name in self._tables else []
+        return table["folders"] if (table := self._tables.get(name)) else []
 
 
 def _table(schema: StructType, folders: list[str]) -> dict[str, Any]:
@@ -187,6 +255,15 @@ def _table(schema: StructType, folders: list[str]) -> dict[str, Any]:
     return {"schema": schema.jsonValue(), "folders": folders}
 
 
+def _mergeable(sizes: dict[str, int]) -> list[str]:
+    """The smallest folders of which there are enough whose sizes have equally many digits."""
+    by_digits: dict[int, list[str]] = {}
+    for folder in sorted(sizes, key=sizes.get):
+        if sizes[folder] < LARGE_FOLDER_BYTES:
+            by_digits.setdefault(len(str(sizes[folder])), []).append(folder)
+    return next((alike for alike in by_digits.values() if len(alike) >= FOLDERS_PER_MERGE), [])
+
+
 def _rebased(tables: dict[str, dict], old_root: str, new_root: str) -> dict[str, dict]:
     def rebase(folder: str) -> str:
         is_inside = folder.startswith(f"{old_root}/")
@@ -198,8 +275,25 @@ def _rebased(tables: dict[str, dict], old_root: str, new_root: str) -> dict[str,
     }
 
 
+def _read_patched(spark: SparkSession, tables: dict[str, dict | None], name: str) -> DataFrame:
+    rows = _read(spark, tables[name])
+    if not tables.get(name + _PATCHES):
+        return rows
+    patches = _read(spark, tables[name + _PATCHES])
+    keyed = rows.withColumn("key", F.struct(*patches.schema["key"].dataType.names))
+    untouched = without_keys(keyed, patches.select("key"), "key").drop("key")
+    latest = patches.groupBy("key").agg(F.max_by("row", "step").alias("row"))
+    return untouched.unionByName(latest.where("row IS NOT NULL").select("row.*"))
+
+
 def _read(spark: SparkSession, table: dict[str, Any]) -> DataFrame:
     schema = StructType.fromJson(table["schema"])
     if not table["folders"]:
-        return small_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(*table["folders"])
+        return _empty(spark, schema)
+    return spark.read.schema(schema).parquet(*map(filesystem.literal, table["folders"]))
+
+
+def _empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(0).select(*nulls).limit(0)

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, DecimalType, LongType, StructType, TimestampType
 
 from ledgermatch.schemas import DATE, INVOICES, PAYMENTS, TEXT, Dataset, Ledger, schema_of
+from ledgermatch.sources.store import TableStore
 
 _ID = LongType()
 _TIME = TimestampType()
@@ -38,6 +39,7 @@ SCHEMAS = {
     "match_reviews": schema_of(
         review_id=_ID, payment_id=TEXT, invoice_id=TEXT, reviewed_at=_TIME, is_match=BooleanType()
     ),
+    "payment_payers": schema_of(notice_id=_ID, payment_id=TEXT, payer_account=TEXT),
     "fx_rates": schema_of(
         rate_id=_ID, currency=TEXT, rate_date=DATE, usd_per_unit=DecimalType(12, 6)
     ),
@@ -50,12 +52,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
+    """One table of a data folder, or of the store whose root ``data_dir`` is."""
+    stored = TableStore(spark, data_dir).snapshot()
+    if name in stored.tables:
+        return stored.read(name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> Ledger:
-    """The stored invoices and payments."""
+    """The stored invoices and payments. Those of a store are of one and the same version."""
+    stored = TableStore(spark, data_dir).snapshot()
+    if INVOICES.table in stored.tables:
+        return stored.ledger()
     return Ledger.build(lambda dataset: read_table(spark, data_dir, dataset.table))
 
 

@@ -44,13 +44,11 @@ def start_updates(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        update = store.begin()
-        if batch_id <= update.properties.get("batch_id", -1):
-            return
-        update.properties["batch_id"] = batch_id
-        with scratch_scope(store.spark):
-            apply_batch(update, batch)
-        update.commit()
+        with store.begin() as update, scratch_scope(store.spark):
+            if batch_id > update.properties.get("batch_id", -1):
+                update.properties["batch_id"] = batch_id
+                apply_batch(update, batch)
+                update.commit()
 
     writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
     return writer.start(checkpointLocation=f"{store.root}/checkpoint")

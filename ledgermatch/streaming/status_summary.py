@@ -1,6 +1,6 @@
 """Keep the status summary current under a stream of additions, corrections and deletions.
 
-The large tables are never rewritten. The store keeps the winning change per key beside them, and
+The large tables are never rewritten. The store keeps a log of the winning changes beside them, and
 each batch moves the summary by the result rows that its own changes affect.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermatch.jobs.merge import admit_changes, applied_changes
+from ledgermatch.jobs.merge import SUMMARY, admit_changes, applied_changes
 from ledgermatch.operators.incremental import revise
 from ledgermatch.operators.reconcile import reconcile
 from ledgermatch.operators.reports import status_summary
@@ -17,8 +17,6 @@ from ledgermatch.schemas import Ledger
 from ledgermatch.sources.store import Snapshot, TableStore, Update
 from ledgermatch.streaming.batches import UNTIL_CAUGHT_UP, Trigger, start_ledger_updates
 
-_SUMMARY = "status_summary"
-
 
 def start_summary(
     feeds: Ledger, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP
@@ -30,11 +28,11 @@ def start_summary(
 def _apply_batch(update: Update, feeds: Ledger) -> None:
     news = admit_changes(update, feeds)
     revision = revise(update.before.ledger(), news, earlier=applied_changes(update.before))
-    update.replace(_SUMMARY, revision.apply_to_summary(read_summary(update.before)))
+    update.replace(SUMMARY, revision.apply_to_summary(read_summary(update.before)))
 
 
 def read_summary(stored: Snapshot) -> DataFrame:
     """The summary as of the last batch; before the first, that of the starting ledger."""
-    if _SUMMARY in stored.tables:
-        return stored.read(_SUMMARY)
+    if SUMMARY in stored.tables:
+        return stored.read(SUMMARY)
     return status_summary(reconcile(stored.ledger())).drop("status_rank")

@@ -29,6 +29,7 @@ from ledgermatch.streaming.batches import (
 _INVOICES = "invoices"
 _PAYMENT_ROWS = "payment_rows"
 _UNPAID_ROWS = "unpaid_rows"
+_WAITING = "waiting_payments"
 
 _ROW = ("invoice_id", "payment_id", STATUS, "amount_difference")
 _ROW_SCHEMA = (
@@ -54,16 +55,26 @@ def _apply_batch(update: Update, arrivals: Ledger) -> None:
         lambda: advance_clock(update, arrivals),
     )
 
-    written = update.before.read(_PAYMENT_ROWS, _PAYMENT_ROW_SCHEMA)
-    waiting = written.where("waiting IS NOT NULL").select("payment_id", "invoice_id", "waiting.*")
-    woken = lookup(waiting, new_invoices, "invoice_id", "left_semi").selectExpr("*", "true")
+    no_rows = update.before.read(_PAYMENT_ROWS, _PAYMENT_ROW_SCHEMA).limit(0)
+    waiting = update.before.read(_WAITING, _waiting(no_rows).schema)
+    named = narrowed(waiting, new_invoices, "invoice_id")
+    woken = lookup(named, new_invoices, "invoice_id", "left_semi").selectExpr("*", "true")
     payments = arrivals.payments.selectExpr(*waiting.columns, "false AS woken").union(woken)
     invoices = narrowed(update.read(_INVOICES), payments, "invoice_id")
-    update.append(_PAYMENT_ROWS, _payment_rows(Ledger(invoices, payments), then))
+    new_rows = update.append(_PAYMENT_ROWS, _payment_rows(Ledger(invoices, payments), then))
 
     old_invoices = update.before.read(_INVOICES, new_invoices.schema)
     expiring = old_invoices.where(~_expired(then)).union(new_invoices).where(_expired(now))
-    update.append(_UNPAID_ROWS, _unpaid_rows(expiring, update.read(_PAYMENT_ROWS)))
+    concurrently(
+        update.spark,
+        lambda: update.append(_WAITING, _waiting(new_rows)),
+        lambda: update.append(_UNPAID_ROWS, _unpaid_rows(expiring, update.read(_PAYMENT_ROWS))),
+    )
+
+
+def _waiting(payment_rows: DataFrame) -> DataFrame:
+    """The payments whose invoice hadn't come, which are kept apart from the settled rows."""
+    return payment_rows.where("waiting IS NOT NULL").select("payment_id", "invoice_id", "waiting.*")
 
 
 def _payment_rows(ledger: Ledger, clock_before: Column) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Validate and reconcile each upload once, as soon as both of its files are there."""
+"""Validate and reconcile each upload once, as soon as both of its files are there.
+
+A file that has to wait is written once. A batch looks only at the uploads that it has a file of.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermatch.jobs.uploads import LoadedUploads, stage_uploads
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import lookup, narrowed
 from ledgermatch.schemas import DATASETS
 from ledgermatch.session import concurrently
 from ledgermatch.sources.scratch import materialize
@@ -33,19 +36,19 @@ def start_intake(
 
 
 def _apply_batch(update: Update, arrivals: DataFrame) -> None:
-    files = update.before.read(_WAITING, arrivals.schema).unionByName(arrivals)
+    held = narrowed(update.before.read(_WAITING, arrivals.schema), arrivals, "upload_id")
+    done = narrowed(update.before.read(_OUTCOMES, _OUTCOME_SCHEMA), arrivals, "upload_id")
+    files = held.unionByName(arrivals)
     uploads = materialize(
         files.groupBy("upload_id")
         .agg((F.min("dataset") != F.max("dataset")).alias("is_complete"))
-        .join(update.before.read(_OUTCOMES, _OUTCOME_SCHEMA), "upload_id", "left_anti")
-    )
-    complete, waiting = (
-        lookup(files, uploads.where(state), "upload_id", "left_semi")
-        for state in ("is_complete", "NOT is_complete")
+        .join(done, "upload_id", "left_anti")
     )
+    complete = lookup(files, uploads.where("is_complete"), "upload_id", "left_semi")
+    waiting = lookup(arrivals, uploads.where("NOT is_complete"), "upload_id", "left_semi")
     concurrently(
         update.spark,
-        lambda: update.replace(_WAITING, waiting),
+        lambda: update.append(_WAITING, waiting),
         lambda: update.append(_OUTCOMES, _outcomes(stage_uploads(update, complete))),
     )
 
@@ -64,5 +67,7 @@ def _outcomes(loaded: LoadedUploads) -> DataFrame:
 def read_intake(stored: Snapshot) -> DataFrame:
     """The state of every upload that has sent a file: waiting, reconciled or rejected."""
     held = stored.read(_WAITING, SCHEMAS["upload_files"])
-    waiting = held.selectExpr("upload_id", "'waiting' AS upload_state").distinct()
-    return stored.read(_OUTCOMES, _OUTCOME_SCHEMA).unionByName(waiting, allowMissingColumns=True)
+    outcomes = stored.read(_OUTCOMES, _OUTCOME_SCHEMA)
+    waited = held.selectExpr("upload_id", "'waiting' AS upload_state").distinct()
+    waiting = waited.join(outcomes, "upload_id", "left_anti")
+    return outcomes.unionByName(waiting, allowMissingColumns=True)

@@ -1,7 +1,9 @@
 """The command line, from generated files to exported exceptions."""
 
+from ledgermatch import attach
 from ledgermatch.cli import main
-from tests.support import part_texts
+from ledgermatch.schemas import INVOICES, PAYMENTS
+from tests.support import invoice, part_texts, payment, upload_file, write_inputs, write_tables
 
 
 def test_generate_load_and_report(spark, tmp_path, capsys):
@@ -34,3 +36,31 @@ def test_faults_are_explained_in_a_line(spark, tmp_path, capsys):
 def test_any_query_can_be_run_by_name(spark, awkward_dir, tmp_path):
     assert main(["query", "status_counts", awkward_dir, f"--output={tmp_path}/counts"]) == 0
     assert spark.read.parquet(f"{tmp_path}/counts").count() == 5
+
+
+def test_a_store_can_be_reported_on_from_its_location_alone(spark, tmp_path, capsys):
+    invoices, payments = write_inputs(tmp_path, map(invoice, "AB"), [payment("1", "A")])
+    store = f"--store={tmp_path}/store"
+    assert main(["load", f"--invoices={invoices}", f"--payments={payments}", store]) == 0
+    assert main(["register", "2025-03-07", store]) == 0
+    assert main(["compact", store]) == 0
+    assert main(["detail", store, f"--output={tmp_path}/detail"]) == 0
+    assert main(["query", "receivables_aging", f"{tmp_path}/store"]) == 0
+    later = spark.newSession()
+    attach(later, tmp_path / "store")
+
+    _, matched, unpaid = "".join(part_texts(tmp_path / "detail")).splitlines()
+    assert matched.startswith("1,matched,A,1,") and unpaid.endswith(",-100.00,2025-03-07,1")
+    assert "days_over_90" in capsys.readouterr().out
+    assert later.sql("SELECT count(*) FROM reconciliation_results").first() == (2,)
+
+
+def test_an_uploads_exceptions_can_be_downloaded(spark, tmp_path):
+    files = [upload_file(1, 7, INVOICES, [invoice("A")]), upload_file(2, 7, PAYMENTS, [])]
+    store, target = f"--store={tmp_path}/store", tmp_path / "seven.csv"
+
+    assert main(["uploads", write_tables(tmp_path, upload_files=files), store]) == 0
+    assert main(["download", "8", str(target), store]) == 1
+    assert main(["download", "7", str(target), store]) == 0
+    assert main(["download", "7", str(target), store]) == 1
+    assert target.read_text().splitlines()[1].startswith("missing_payment,A,")

@@ -11,7 +11,19 @@ from ledgermatch.operators.incremental import revise
 from ledgermatch.operators.reports import record_listing
 from ledgermatch.plans.history_sql import MERGE_LEDGER_CHANGES
 from ledgermatch.sources.tables import read_changes
-from tests.support import bag, day, feeds_of, invoice, ledger_of, listed, payment, run_sql, upsert
+from tests.support import (
+    bag,
+    day,
+    delete,
+    feeds_of,
+    invoice,
+    ledger_of,
+    listed,
+    payment,
+    rows_on_disk,
+    run_sql,
+    upsert,
+)
 
 
 def test_merging_in_any_order_and_twice_gives_the_full_result(spark, store, awkward_dir):
@@ -30,6 +42,18 @@ def test_merging_in_any_order_and_twice_gives_the_full_result(spark, store, awkw
         assert set_aside and set_aside == bag(unusable_changes(dataset, feed))
 
 
+def test_merging_one_change_writes_a_handful_of_rows(spark, store, awkward_dir, tmp_path):
+    merge.adopt_ledger(store, awkward_dir)
+    before = merge.store_results(store)
+    rows_before = rows_on_disk(tmp_path)
+    after = merge.merge_changes(store, feeds_of(spark, payments=[delete(1, "P-SOLE", at=0)]))
+
+    assert rows_on_disk(tmp_path) - rows_before == 4
+    assert after.ledger().invoices.inputFiles() == before.ledger().invoices.inputFiles()
+    assert after.ledger().payments.count() == before.ledger().payments.count() - 1
+    assert bag(after.read(merge.RESULTS)) == bag(reconcile(after.ledger()))
+
+
 def test_a_new_payment_to_a_collective_invoice_revises_one_row(spark):
     ledger = ledger_of(spark, [invoice("A")], [payment(str(at), "A", "1.00") for at in range(50)])
     feeds = feeds_of(spark, payments=[upsert(1, payment("new", "A"), at=0)])

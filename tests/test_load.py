@@ -6,12 +6,13 @@ from decimal import Decimal
 import pytest
 
 from ledgermatch import InputError, Ledger, LoadRejected, load_files
-from ledgermatch.jobs import quarantine
+from ledgermatch.jobs import merge, quarantine, register, uploads
 from ledgermatch.jobs.extracts import attempt_log, load_in_order, stored_extract_date
 from ledgermatch.jobs.ledger_files import LedgerFiles
 from ledgermatch.jobs.load import Load
+from ledgermatch.operators import joins
 from ledgermatch.schemas import INVOICES
-from ledgermatch.sources.tables import extract_schema, small_frame
+from ledgermatch.sources.tables import SCHEMAS, extract_schema, small_frame
 from tests.support import bag, day, invoice, listed, payment, write_inputs
 
 OLD = ([invoice("old")], [payment("old", "old")])
@@ -72,6 +73,8 @@ def test_a_fault_in_one_input_keeps_both_old_tables(spark, store, tmp_path):
         with pytest.raises(LoadRejected, match=f"payments: {message}") as rejection:
             load_files(store, *write_inputs(tmp_path, NEW[0], [*NEW[1], record]))
         assert rejection.value.source_rows == {"invoices": 2, "payments": 2}
+        assert f"'{record[0]}' " in str(rejection.value) and "payments.csv" in str(rejection.value)
+        assert ("'2025-02-30'" in str(rejection.value)) == ("2025-02-30" in record)
 
     assert stored(store) == as_bags(OLD)
     assert listed(spark.table("reconciliation_results"), "invoice_id") == [("old",)]
@@ -83,7 +86,7 @@ def test_missing_and_misheaded_inputs_are_named(store, tmp_path):
 
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         load_files(store, tmp_path / "absent.csv", payments)
-    with pytest.raises(InputError, match="Unexpected columns in .*invoices.csv"):
+    with pytest.raises(InputError, match="Unexpected columns in .*invoices.csv.* 'invoice_id,cu"):
         load_files(store, invoices, invoices)
     assert store.snapshot().version == 0
 
@@ -103,6 +106,24 @@ def test_a_stopped_load_is_never_seen_and_needs_no_clean_up(spark, store, tmp_pa
     assert stored(store) == as_bags(NEW)
     assert spark.table("reconciliation_results").count() == 2
     assert bag(reader.invoices) == Counter(OLD[0])
+    assert [folder.split("/")[-2] for folder in store.superseded_folders(2)] == ["raw_invoices"]
+
+
+def test_loads_and_uploads_leave_the_other_tables_alone(spark, store, tmp_path):
+    inputs = write_inputs(tmp_path, [invoice("A")])
+    for week in (0, 7):
+        load_files(store, *inputs)
+        assert merge.RESULTS not in register.record_run(store, day(week)).tables
+        merge.store_results(store)
+    uploads.run_uploads(store, small_frame(spark, [], SCHEMAS["upload_files"]))
+
+    assert listed(register.read_register(store.snapshot()), "invoice_id", "runs_open") == [("A", 2)]
+    assert stored(store) == as_bags(([invoice("A")], []))
+
+
+def test_a_load_alone_samples_nothing(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_salt_counts", lambda *_: pytest.fail("The payments were sampled"))
+    load_files(store, *write_inputs(tmp_path, *NEW))
 
 
 def test_a_backlog_goes_on_past_an_extract_that_never_came(spark, store, tmp_path):

@@ -8,8 +8,8 @@ from urllib.parse import urlparse
 import pytest
 
 from ledgermatch import TableStore
-from ledgermatch.sources import store as store_module
 from ledgermatch.sources.scratch import materialize, materialize_all, scratch_scope, shared_folder
+from tests.support import listed, rows_on_disk
 
 
 def ids(rows):
@@ -73,15 +73,47 @@ def test_an_overtaken_update_cannot_commit(spark, store):
     assert ids(store.snapshot().read("a")) == [0]
 
 
-def test_appends_are_folded_without_losing_rows(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_TABLE", 2)
-    for number in range(5):
-        update = store.begin()
-        assert ids(update.append("log", spark.range(number, number + 1))) == [number]
+def test_small_appends_are_folded_but_never_rewrite_the_history(spark, store, tmp_path):
+    history, written = 100_000, []
+    with store.begin() as update:
+        update.append("log", spark.range(history))
         update.commit()
+    for number in range(history, history + 65):
+        before = rows_on_disk(tmp_path)
+        with store.begin() as update:
+            assert ids(update.append("log", spark.range(number, number + 1, 1, 1))) == [number]
+            update.commit()
+        written.append(rows_on_disk(tmp_path) - before)
+
+    assert written[-1] == 1 and max(written) <= 65
+    assert len(store.snapshot().tables["log"]["folders"]) <= 12
+    assert ids(store.snapshot().read("log")) == list(range(history + 65))
+
+
+def test_patches_apply_in_order_and_survive_compaction(spark, store):
+    def rows(*values):
+        return spark.createDataFrame(values, "id bigint, value string")
+
+    with store.begin() as update:
+        update.replace("a", rows((1, "old"), (2, "old"), (None, "old"), (4, "kept")))
+        update.commit()
+    for removed, added in [([1, None], [(2, "x"), (3, "y")]), ([2, 3], [(1, "back"), (3, "x")])]:
+        with store.begin() as update:
+            update.patch("a", ["id"], rows(*[(key, None) for key in removed]), rows(*added))
+            update.commit()
+    expected = [(1, "back"), (3, "x"), (4, "kept")]
+
+    assert sorted(listed(store.snapshot().read("a"))) == expected
+    assert sorted(listed(store.compact().read("a"))) == expected
+    assert list(store.snapshot().tables) == ["a"]
+
+
+def test_an_update_that_fails_leaves_no_data_behind(spark, store, tmp_path):
+    with pytest.raises(RuntimeError), store.begin() as update:
+        update.append("log", spark.range(3))
+        raise RuntimeError("stopped for the test")
 
-    assert len(store.snapshot().tables["log"]["folders"]) == 2
-    assert ids(store.snapshot().read("log")) == [0, 1, 2, 3, 4]
+    assert rows_on_disk(tmp_path) == 0
 
 
 def test_abort_removes_only_its_own_unpublished_folders(spark, store, tmp_path):

@@ -140,7 +140,7 @@ def test_a_stop_around_the_commit_loses_and_doubles_nothing(job, store, monkeypa
     assert listed(totals, "delivered_rows", "upserts", "upsert_amount") == [(3, 2, 200)]
 
 
-def test_an_upload_waits_for_its_partner_and_is_exported_once(job, store, monkeypatch):
+def test_an_upload_waits_for_its_partner_and_is_exported_once(job, store, monkeypatch, tmp_path):
     deliver = job(["upload_files"], lambda files: upload_intake.start_intake(files, store))
     commit = Update.commit
 
@@ -159,10 +159,11 @@ def test_an_upload_waits_for_its_partner_and_is_exported_once(job, store, monkey
         patch.setattr(Update, "commit", commit_and_stop)
         deliver([upload_file(3, 1, PAYMENTS, []), upload_file(4, 2, INVOICES, [])])
     deliver()
+    uploads.download_exceptions(store, 1, tmp_path / "1.csv")
     faults = store.snapshot().read(uploads.CHECKS).where("verdict != 'ok'")
 
     assert states() == [(1, "reconciled"), (2, "rejected")]
-    assert listed(store.snapshot().read(uploads.EXCEPTIONS), "invoice_id") == [("A",)]
+    assert [line[:18] for line in (tmp_path / "1.csv").open()][1:] == ["missing_payment,A,"]
     assert listed(faults, "upload_id", "verdict") == [(2, "short_record")]
 
 

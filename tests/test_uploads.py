@@ -3,13 +3,14 @@
 import csv
 import io
 import random
+from collections import defaultdict
 
 from ledgermatch.jobs import uploads
-from ledgermatch.operators.reports import CSV_HEADER
+from ledgermatch.operators.reports import CSV_HEADER, csv_lines, in_report_order
 from ledgermatch.operators.uploads import read_records
 from ledgermatch.schemas import INVOICES, PAYMENTS
-from ledgermatch.sources.tables import SCHEMAS, small_frame
-from tests.support import csv_of, hour, invoice, listed, part_texts, payment, upload_file
+from ledgermatch.sources.tables import SCHEMAS, read_table, small_frame
+from tests.support import csv_of, hour, invoice, listed, payment, upload_file
 
 
 def test_scribbled_files_split_as_python_splits_them(spark):
@@ -40,16 +41,32 @@ def test_uploads_are_stored_whole_or_not_at_all_and_downloaded_apart(spark, stor
     ]
     loaded = uploads.run_uploads(store, small_frame(spark, files, SCHEMAS["upload_files"]))
     for upload_id in (1, 3):
-        uploads.download_exceptions(store.snapshot(), upload_id, tmp_path / str(upload_id))
+        uploads.download_exceptions(store, upload_id, tmp_path / str(upload_id))
 
     assert listed(loaded.checks.where("verdict != 'ok'"), "upload_id", "verdict") == [
         (2, "duplicate_key")
     ]
     assert [sorted(listed(side, "upload_id")) for side in loaded.ledger] == [[(1,), (3,)]] * 2
     assert dict(listed(loaded.control_totals, "upload_id", "totals_agree")) == {1: False, 3: True}
-    assert part_texts(tmp_path / "1") == [
+    assert (tmp_path / "1").read_bytes().decode() == (
         f"{CSV_HEADER}\r\n"
         "missing_payment,A,,C,2025-01-01,2025-01-31,,1.01,,USD,,,-1.01\r\n"
         "missing_invoice,B,1,,,,2025-01-15,,100.00,,USD,card,100.00\r\n"
-    ]
-    assert part_texts(tmp_path / "3") == [f"{CSV_HEADER}\r\n"]
+    )
+    assert (tmp_path / "3").read_bytes().decode() == f"{CSV_HEADER}\r\n"
+
+
+def test_the_index_finds_every_upload_in_the_csv(spark, store, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(uploads, "RECORDS_PER_FILE", 10)
+    loaded = uploads.run_uploads(store, read_table(spark, awkward_dir, "upload_files"))
+    exceptions = in_report_order(loaded.detail().where("reconciliation_status != 'matched'"))
+    expected, found, shelves = defaultdict(bytes), defaultdict(bytes), set()
+    for upload_id, line in listed(csv_lines(exceptions, ["upload_id"])):
+        expected[upload_id] += f"{line}\r\n".encode()
+    for entry in loaded.index.orderBy("first_byte").collect():
+        (file,) = (tmp_path / "store" / entry.folder).glob("part-*")
+        shelves.add(text := file.read_bytes())
+        found[entry.upload_id] += text[entry.first_byte :][: entry.n_bytes]
+
+    assert found == expected
+    assert len(shelves) > 1 and all(text.startswith(CSV_HEADER.encode()) for text in shelves)
