@@ -21,7 +21,7 @@ from ledgermatch.operators.ordered import OrderedGroups
 from ledgermatch.schemas import PAYMENT_SPAN_DAYS, Ledger
 
 
-def assign_one_to_one(items: Ledger, max_lag: int = PAYMENT_SPAN_DAYS) -> DataFrame:
+def assign_one_to_one(items: Ledger, max_lag: int | None = PAYMENT_SPAN_DAYS) -> DataFrame:
     """The kept pairs. Afterwards no free payment and free invoice are within ``max_lag`` days."""
     entries = dated_entries(items)
     side_of_day = [*SAME_MONEY, "dataset", "day"]
@@ -52,8 +52,9 @@ def assign_one_to_one(items: Ledger, max_lag: int = PAYMENT_SPAN_DAYS) -> DataFr
     return pairs.selectExpr("payment_id", "matched_invoice_id", "amount", "lag AS lag_days")
 
 
-def _quotas(entries: DataFrame, max_lag: int) -> DataFrame:
+def _quotas(entries: DataFrame, max_lag: int | None) -> DataFrame:
     """How many ``pairs`` each payment day gets at each lag, and how many either day had before."""
+    reach = 1 << 31 if max_lag is None else max_lag
 
     def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,12 +65,16 @@ def _quotas(entries: DataFrame, max_lag: int) -> DataFrame:
             # All calendars of the batch on one sorted axis, far enough apart never to meet.
             axis = (owner << 33) + day
             invoices_taken, payments_taken = np.zeros_like(invoices), np.zeros_like(payments)
-            for lag in range(max_lag + 1):
+            while True:
+                # Each day with free payments faces the nearest day before it with free invoices.
                 payer = np.flatnonzero(payments > payments_taken)
-                biller = np.searchsorted(axis, axis[payer] - lag)
-                meets = axis[biller] == axis[payer] - lag
-                meets &= invoices[biller] > invoices_taken[biller]
-                payer, biller = payer[meets], biller[meets]
+                billers = np.flatnonzero(invoices > invoices_taken)
+                nearest = np.searchsorted(billers, payer, "right") - 1
+                payer, biller = payer[nearest >= 0], billers[nearest[nearest >= 0]]
+                lags = axis[payer] - axis[biller]
+                if (lag := lags.min(initial=reach + 1)) > reach:
+                    break
+                payer, biller = payer[lags == lag], biller[lags == lag]
                 pairs = np.minimum(
                     payments[payer] - payments_taken[payer],
                     invoices[biller] - invoices_taken[biller],

@@ -1,67 +1,77 @@
 """Clear payments without a usable reference against sets of one customer's unpaid invoices.
 
 Among enough invoices some subset adds up to any amount, so a free search would mostly find
-coincidences. Payers settle their open invoices in order, and the sets considered are therefore runs
-of consecutive open invoices of one account: short runs anywhere, and runs of any length that begin
-with the oldest, as when a statement is paid. A payment that stays unexplained stays an exception.
+coincidences. Payers settle their open invoices in order, and the sets are therefore runs of
+consecutive open invoices of one account, of any length and age:
+
+* a single invoice;
+* a run that begins with the oldest open invoice, or with the first open one of its month;
+* a run that begins just after a paid invoice, or ends just before one or with the newest;
+* among equal payments, a run that goes on from the oldest where the payment before it ended.
+
+That makes a few sets per invoice, and all of them are searched. A set is only its first and last
+place and its sum, until it has won.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.matching.by_amount import SAME_MONEY, open_items, without_links
 from ledgermatch.matching.by_reference import named_invoices, repair_references
 from ledgermatch.matching.one_to_one import assign_one_to_one
+from ledgermatch.matching.payers import identify_payers
 from ledgermatch.operators.joins import lookup, with_key_in
 from ledgermatch.operators.ordered import OrderedGroups
 from ledgermatch.operators.receivables import ACCOUNT
+from ledgermatch.operators.reconcile import unpadded
 from ledgermatch.schemas import Ledger
-from ledgermatch.sources.scratch import materialize, materialize_all
+from ledgermatch.session import concurrently
+from ledgermatch.sources.scratch import materialize
 
-# Consecutive invoices of an account that one task looks at together.
-_BLOCK_SIZE = 4096
+# An amount alone names a customer only if some set would have it by chance less often than this.
+MAX_COINCIDENCE = 0.01
 
-_CLEARED = (
-    "payment_id",
-    "invoice_id",
-    "customer_id",
-    "currency",
-    "amount AS payment_amount",
-    "invoice_amount",
-    "set_size",
-    "lag_days",
-)
+# That chance is the share of the cent values in a band around the amount that other sets take.
+_BAND_CENTS = 1000
 
+_PLACES_PER_BLOCK = 64
+_OWN_MONEY = ("customer_id", *SAME_MONEY)
+_RUN = (*_OWN_MONEY, "first", "last", "invoice_date")
 
-def match_subsets(ledger: Ledger, max_run: int = 12, max_lag: int = 90) -> DataFrame:
-    """One row per cleared payment and invoice of its set. No invoice is used twice.
 
-    A set adds up to its payment exactly, and its latest invoice was issued ``lag_days`` before, at
-    most ``max_lag``. Single invoices are assigned first, being the likeliest explanation.
-    ``max_run`` is the length up to which a run may begin anywhere.
+def match_subsets(ledger: Ledger, notices: DataFrame | None = None) -> DataFrame:
+    """One row per cleared payment and invoice of its set, and one per payment that stays open.
+
+    A payment is searched within its customer's invoices. ``identified_by`` says how that customer
+    is known: by the ``payer``'s account in the bank's ``notices``, or by an ``amount`` that only
+    their sets have and that is too rare to be chance. Of its ``candidate_count`` sets, the one
+    issued the fewest ``lag_days`` before it is taken. No invoice is used twice. ``outcome`` is:
+
+    * ``cleared``;
+    * ``no_set``: none adds up to the payment;
+    * ``unknown_payer``: sets do, but nothing shows that the payment is that customer's;
+    * ``paid_before_billed``: each of its sets has an invoice that is newer than the payment;
+    * ``contested``: other payments claim its sets or some of their invoices.
     """
-    items = Ledger(*materialize_all(*_without_usable_reference(ledger)))
-    singles = items.invoices.selectExpr(
-        "*", "invoice_id AS set_id", "1L AS set_size", "0 AS member", "amount AS invoice_amount"
+    items, payers = concurrently(
+        ledger.invoices.sparkSession,
+        lambda: _without_usable_reference(ledger),
+        lambda: None if notices is None else identify_payers(ledger, notices),
     )
-    cleared = [materialize(_propose(singles, items.payments, max_lag).selectExpr(*_CLEARED))]
-
-    invoices, payments = without_links(items, cleared[0])
-    sets = materialize(_consecutive_sets(invoices, payments, max_run))
-    while True:
-        proposals = materialize(_settle_overlaps(_propose(sets, payments, max_lag)))
-        cleared.append(proposals.where("wins").selectExpr(*_CLEARED))
-        if proposals.where("NOT wins").isEmpty():
-            return reduce(DataFrame.union, cleared)
-        spoiled = sets.join(cleared[-1], "invoice_id", "left_semi").select("set_id")
-        sets, payments = materialize_all(
-            sets.join(spoiled, "set_id", "left_anti"),
-            payments.join(cleared[-1], "payment_id", "left_anti"),
-        )
+    placed = _placed(unpadded(ledger).invoices, items.invoices)
+    runs = materialize(_anchored_runs(placed))
+    payments = materialize(_with_customer(items.payments, payers, runs))
+
+    known = payments.where("customer_id IS NOT NULL")
+    candidates = with_key_in(runs, known, _OWN_MONEY).union(_chained_runs(placed, known))
+    candidates = materialize(candidates.distinct())
+    winners = materialize(_without_overlaps(_assign(candidates, known)))
+    counted = _with_candidate_count(payments, candidates)
+    cleared = lookup(_members(winners, placed), counted, "payment_id", "inner")
+    left_open = counted.join(winners, "payment_id", "left_anti")
+    return _with_outcome(cleared.unionByName(left_open, allowMissingColumns=True))
 
 
 def _without_usable_reference(ledger: Ledger) -> Ledger:
@@ -70,71 +80,153 @@ def _without_usable_reference(ledger: Ledger) -> Ledger:
     repaired = repair_references(orphans, ledger.invoices).where("candidate_count = 1")
     named = named_invoices(orphans, ledger.invoices).select("payment_id", "invoice_id")
     links = materialize(named.union(repaired.select("payment_id", "matched_invoice_id")))
-    items = without_links(Ledger(unpaid.where("customer_id != ''"), orphans), links)
-    return items.map(lambda _, rows: rows.where("amount > 0"))
+    return without_links(Ledger(unpaid, orphans), links)
 
 
-def _consecutive_sets(invoices: DataFrame, payments: DataFrame, max_run: int) -> DataFrame:
-    """The members of every candidate set whose sum is the amount of some payment."""
-    placed = materialize(
-        OrderedGroups.of(materialize(invoices), by=ACCOUNT, order=["invoice_date", "invoice_id"])
-        .accumulate(sums={"place": F.lit(1), "reach": F.col("amount")})
-        .rows()
+def _placed(invoices: DataFrame, unpaid: DataFrame) -> DataFrame:
+    """Open invoices with their ``place`` in their account, and the ``reach`` of its running sum.
+
+    Those with no paid invoice between them are one ``stretch``.
+    """
+    billed = invoices.where("customer_id != '' AND amount > 0").drop("due_date")
+    marks = unpaid.selectExpr("invoice_id", "1 AS open")
+    flagged = materialize(lookup(billed, marks, "invoice_id"))
+    is_open = F.zeroifnull("open")
+    sums = {"place": is_open, "reach": is_open * F.col("amount"), "stretch": 1 - is_open}
+    in_order = OrderedGroups.of(flagged, by=ACCOUNT, order=["invoice_date", "invoice_id"])
+    return materialize(in_order.accumulate(sums=sums).rows().where("open = 1"))
+
+
+def _anchored_runs(placed: DataFrame) -> DataFrame:
+    """The sets that each invoice ends or begins, as differences of running sums."""
+    marked = placed.selectExpr(
+        *ACCOUNT,
+        "stretch",
+        "trunc(invoice_date, 'month') AS month",
+        "struct(place, reach - amount AS before, reach, invoice_date) AS own",
     )
-    statements = placed.where(F.col("place") > max_run).withColumns(
-        {"set_size": F.col("place"), "start": F.lit(0)}
+    stretches = marked.groupBy(*ACCOUNT, "stretch").agg(
+        F.min("own").alias("stretch_start"), F.max("own").alias("stretch_end")
     )
-    sets = (
-        _short_runs(placed, max_run)
-        .unionByName(statements)
-        .selectExpr(
-            *ACCOUNT,
-            "invoice_date",
-            "set_size",
-            # Low ids are proposed first: small sets, and scattered ones that seldom overlap.
-            "concat_ws('/', lpad(set_size, 12, '0'), hash(invoice_id), invoice_id) AS set_id",
-            "try_cast(reach - start AS decimal(12,2)) AS amount",
-            "place",
-        )
+    months = marked.groupBy(*ACCOUNT, "month").agg(F.min("own").alias("month_start"))
+    anchored = lookup(lookup(marked, stretches, [*ACCOUNT, "stretch"]), months, [*ACCOUNT, "month"])
+
+    def run(start: str | None, end: str) -> str:
+        first, before = (f"{start}.place", f"{start}.before") if start else ("1L", "0")
+        return f"""struct({first} AS first, {end}.place AS last, {end}.invoice_date,
+                          try_cast({end}.reach - {before} AS decimal(12,2)) AS amount)"""
+
+    ending_here = [run(start, "own") for start in ("own", None, "month_start", "stretch_start")]
+    kinds = ", ".join([*ending_here, run("own", "stretch_end")])
+    runs = anchored.selectExpr(*ACCOUNT, f"inline(array_distinct(array({kinds})))")
+    return runs.select(*_RUN).where("amount IS NOT NULL")
+
+
+def _chained_runs(placed: DataFrame, payments: DataFrame) -> DataFrame:
+    """For the nth of a customer's equal payments, the run from n - 1 to n times their amount."""
+    turns = OrderedGroups.of(payments.where("amount > 0"), by=_OWN_MONEY, order=["payment_id"])
+    sought = turns.accumulate(sums={"turn": F.lit(1)}).rows().where("turn > 1")
+    ends = placed.selectExpr(*ACCOUNT, "bigint(reach * 100) AS cents", "place", "invoice_date")
+
+    def ending_at(rows: DataFrame, turn: str, *columns: str) -> DataFrame:
+        wanted = rows.withColumn("cents", F.expr(f"try_multiply({turn}, bigint(amount * 100))"))
+        found = ends.selectExpr(*ACCOUNT, "cents", *columns)
+        return lookup(wanted, found, [*ACCOUNT, "cents"], "inner")
+
+    begun = ending_at(sought, "turn - 1", "place + 1 AS first")
+    return ending_at(begun, "turn", "place AS last", "invoice_date").select(*_RUN)
+
+
+def _with_customer(payments: DataFrame, payers: DataFrame | None, runs: DataFrame) -> DataFrame:
+    """Payments with their ``customer_id`` if it is known, and all customers' ``sets`` that fit."""
+    if payers is None:
+        payments = payments.selectExpr("*", "string(NULL) AS payer")
+    else:
+        named = payers.selectExpr("payment_id", "customer_id AS payer")
+        payments = payments.join(named, "payment_id", "left")
+    sums = runs.groupBy(*SAME_MONEY, F.expr(f"amount * 100 DIV {_BAND_CENTS} AS band")).agg(
+        F.expr("count(*) AS sets"),
+        F.expr("if(min(customer_id) = max(customer_id), min(customer_id), NULL) AS owner"),
     )
-    wanted = with_key_in(sets, payments, SAME_MONEY).selectExpr(
-        "* EXCEPT (place)", "posexplode(sequence(place - set_size + 1, place)) AS (member, place)"
+    crowding = F.expr(f"(count(*) - 1) / {_BAND_CENTS} AS chance")
+    rated = lookup(sums, sums.groupBy("currency", "band").agg(crowding), ["currency", "band"])
+    return lookup(payments, rated, SAME_MONEY).selectExpr(
+        "payment_id",
+        "payment_date",
+        *SAME_MONEY,
+        "sets",
+        f"coalesce(payer, if(chance < {MAX_COINCIDENCE}, owner, NULL)) AS customer_id",
+        """CASE WHEN payer IS NOT NULL THEN 'payer'
+                WHEN customer_id IS NOT NULL THEN 'amount' END AS identified_by""",
+    )
+
+
+def _assign(candidates: DataFrame, payments: DataFrame) -> DataFrame:
+    """Give each payment at most one set and each set at most one payment, nearest date first."""
+    # To the assignment, a set is an invoice and an account is a currency.
+    account = F.to_json(F.struct(*ACCOUNT))
+    sets = candidates.withColumn("invoice_id", F.concat_ws("/", "first", "last", account))
+    items = Ledger(sets, payments).map(lambda _, rows: rows.withColumn("currency", account))
+    assigned = assign_one_to_one(items, max_lag=None).selectExpr(
+        "matched_invoice_id AS invoice_id", "payment_id", "lag_days"
     )
-    members = placed.selectExpr(*ACCOUNT, "place", "invoice_id", "amount AS invoice_amount")
-    return lookup(wanted, members, [*ACCOUNT, "place"], "inner")
+    return materialize(sets.join(assigned, "invoice_id").drop("invoice_id"))
 
 
-def _short_runs(placed: DataFrame, max_run: int) -> DataFrame:
-    """Each invoice as the last of runs of 2 to ``max_run``, with the running sum at their start."""
-    block_size = max(_BLOCK_SIZE, max_run)
-    # The last invoices of a block are lent to the next, whose first runs begin with them.
-    blocks = f"sequence(place DIV {block_size}, (place + {max_run - 1}) DIV {block_size})"
-    recent = Window.partitionBy(*ACCOUNT, "block").orderBy("place").rowsBetween(1 - max_run, 0)
+def _without_overlaps(proposals: DataFrame) -> DataFrame:
+    """The proposals that overlap none that ends earlier; of those that end alike, the shortest."""
+    sized = proposals.withColumn("set_size", F.expr("last - first + 1"))
     return (
-        placed.withColumn("block", F.explode(F.expr(blocks)))
-        .withColumn("starts", F.collect_list(F.expr("reach - amount")).over(recent))
-        .where(f"block = place DIV {block_size}")
-        .selectExpr(*placed.columns, "posexplode(reverse(starts)) AS (earlier, start)")
-        .where("earlier > 0")
-        .selectExpr(*placed.columns, "earlier + 1 AS set_size", "start")
+        OrderedGroups.of(sized, by=ACCOUNT, order=["last", "set_size"])
+        .accumulate(previous={"claimed": F.col("last")})
+        .rows()
+        .where("first > zeroifnull(claimed)")
     )
 
 
-def _propose(sets: DataFrame, payments: DataFrame, max_lag: int) -> DataFrame:
-    """Give each payment at most one set and each set at most one payment, nearest date first."""
-    whole = sets.where("member = 0").selectExpr("set_id AS invoice_id", "invoice_date", *SAME_MONEY)
-    assigned = assign_one_to_one(Ledger(whole, payments), max_lag)
-    return sets.join(
-        assigned.selectExpr("matched_invoice_id AS set_id", "payment_id", "lag_days"), "set_id"
+def _members(winners: DataFrame, placed: DataFrame) -> DataFrame:
+    """The invoices of the winning sets, joined block by block so that a long set is spread out."""
+    blocks = winners.selectExpr(
+        *ACCOUNT,
+        "payment_id",
+        "first",
+        "last",
+        "set_size",
+        "lag_days",
+        f"explode(sequence(first DIV {_PLACES_PER_BLOCK}, last DIV {_PLACES_PER_BLOCK})) AS block",
+    )
+    invoices = placed.withColumn("block", F.expr(f"place DIV {_PLACES_PER_BLOCK}"))
+    return (
+        lookup(invoices, blocks, [*ACCOUNT, "block"], "inner")
+        .where("place BETWEEN first AND last")
+        .selectExpr("payment_id", "invoice_id", "amount AS invoice_amount", "set_size", "lag_days")
     )
 
 
-def _settle_overlaps(proposals: DataFrame) -> DataFrame:
-    """Mark the proposals that rank first on every one of their invoices.
+def _with_candidate_count(payments: DataFrame, candidates: DataFrame) -> DataFrame:
+    counts = candidates.groupBy(*_OWN_MONEY).agg(
+        F.count("*").alias("own_sets"), F.min("invoice_date").alias("earliest")
+    )
+    return lookup(payments, counts, _OWN_MONEY).withColumn(
+        "candidate_count", F.expr("zeroifnull(if(customer_id IS NULL, sets, own_sets))")
+    )
 
-    Smaller sets rank first. Ties go by hash, so that a chain of overlaps has many winners at once.
-    """
-    rank = F.struct("set_size", F.xxhash64("payment_id"), "payment_id")
-    best_rank = F.min(rank).over(Window.partitionBy("invoice_id"))
-    leads = proposals.withColumn("leads", rank == best_rank)
-    return leads.withColumn("wins", F.bool_and("leads").over(Window.partitionBy("payment_id")))
+
+def _with_outcome(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(
+        "payment_id",
+        "invoice_id AS matched_invoice_id",
+        """CASE WHEN invoice_id IS NOT NULL THEN 'cleared'
+                WHEN candidate_count = 0 THEN 'no_set'
+                WHEN customer_id IS NULL THEN 'unknown_payer'
+                WHEN earliest > payment_date THEN 'paid_before_billed'
+                ELSE 'contested' END AS outcome""",
+        "candidate_count",
+        "customer_id",
+        "identified_by",
+        "currency",
+        "amount AS payment_amount",
+        "invoice_amount",
+        "set_size",
+        "lag_days",
+    )

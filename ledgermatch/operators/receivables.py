@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,6 +125,29 @@ def running_balances(ledger: Ledger) -> DataFrame:
     )
 
 
+def write_offs(ledger: Ledger, invoice_limit: Decimal, customer_limit: Decimal) -> DataFrame:
+    """The partly paid invoices with at most ``invoice_limit`` left, and which to write off.
+
+    Each customer's residuals are ``proposed`` whole and smallest first, for as long as they stay
+    within ``customer_limit`` together. Currencies are added at face value.
+    """
+    invoices, payments = unpadded(ledger)
+    paid = payments.groupBy("invoice_id", "currency").agg(F.sum("amount").alias("paid"))
+    residual = F.expr("amount - paid")
+    small = materialize(
+        invoices.join(paid.where("paid > 0"), ["invoice_id", "currency"])
+        .where((residual > 0) & (residual <= invoice_limit))
+        .select("invoice_id", *ACCOUNT, "due_date", residual.cast(AMOUNT).alias("residual"))
+    )
+    return (
+        OrderedGroups.of(small, by=["customer_id"], order=["residual", "due_date", "invoice_id"])
+        .accumulate(sums={"running_total": F.col("residual")})
+        .rows()
+        .select("invoice_id", *ACCOUNT, "residual", F.col("running_total").cast(TOTAL))
+        .withColumn("proposed", F.col("running_total") <= customer_limit)
+    )
+
+
 def aging(ledger: Ledger, closing_date: dt.date) -> DataFrame:
     """Each customer's open amounts at the closing date, by currency and days past due."""
     invoices, payments = unpadded(as_of(ledger, closing_date))

@@ -7,9 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.jobs import merge, register
+from ledgermatch.jobs.extracts import ExtractArchive, load_in_order
+from ledgermatch.jobs.load import create_tables
 from ledgermatch.operators import changes, runs
 from ledgermatch.operators.reports import record_listing
 from ledgermatch.operators.validation import accepted_dates
+from ledgermatch.session import later_session
 from ledgermatch.sources.store import TableStore
 from ledgermatch.sources.tables import read_changes, read_extracts, read_ledger
 
@@ -34,6 +37,16 @@ def exception_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.read_register(store.snapshot())
 
 
+def weekly_reconciliation_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and register every extract in one store; then a new session reports the aged detail."""
+    archive, store = ExtractArchive(read_extracts(spark, data_dir)), TableStore.in_scratch(spark)
+    create_tables(store)
+    for attempt in load_in_order(store, archive.dates(), archive.files):
+        if attempt.accepted:
+            register.record_run(store, attempt.extract_date)
+    return register.aged_detail(later_session(spark), store.root)
+
+
 def merge_ledger_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feeds into stored copies of both tables, and return their records."""
     store = TableStore.in_scratch(spark)

@@ -1,6 +1,6 @@
 """Changes over time in plain DuckDB SQL."""
 
-from ledgermatch.plans.reports_sql import listing_of, results_of
+from ledgermatch.plans.reports_sql import STATUS_RANK, listing_of, results_of
 from ledgermatch.plans.validation_sql import EXTRACTS
 from ledgermatch.schemas import INVOICES, PAYMENTS, Dataset
 
@@ -89,6 +89,18 @@ SELECT invoice_id, payment_id, min(extract_date) AS opened_on, reconciliation_st
 FROM sightings GROUP BY invoice_id, payment_id, reconciliation_status, series
 """
 
+WEEKLY_RECONCILIATION_CYCLE = f"""
+WITH {_RUNS},
+detail AS (
+    SELECT row_number() OVER (ORDER BY {STATUS_RANK}, invoice_id, payment_id) AS report_row,
+           * EXCLUDE (extract_date)
+    FROM results WHERE extract_date = (SELECT max(extract_date) FROM runs))
+SELECT d.*, opened_on, runs_open
+FROM detail d LEFT JOIN (FROM ({EXCEPTION_REGISTER}) WHERE resolved_on IS NULL) r
+ON d.invoice_id = r.invoice_id AND d.payment_id IS NOT DISTINCT FROM r.payment_id
+   AND d.reconciliation_status = r.reconciliation_status
+"""
+
 MERGE_LEDGER_CHANGES = f"WITH {MERGED} {listing_of('merged_invoices', 'merged_payments')}"
 
 INCREMENTAL_RECONCILIATION = f"""

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.jobs.tiered_matching import match_in_tiers, payment_tiers
 from ledgermatch.matching import settlements, within_customer
+from ledgermatch.matching.accuracy import clerks_verdicts, matcher_accuracy
 from ledgermatch.matching.by_amount import nearest_invoices, open_items
 from ledgermatch.matching.by_reference import match_remittances, repair_references
 from ledgermatch.matching.one_to_one import assign_one_to_one
+from ledgermatch.matching.payers import identify_payers
 from ledgermatch.matching.subsets import match_subsets
 from ledgermatch.matching.typos import typo_candidates
 from ledgermatch.operators.reconcile import orphan_payments
+from ledgermatch.sources import filesystem
 from ledgermatch.sources.scratch import materialize
 from ledgermatch.sources.store import TableStore
-from ledgermatch.sources.tables import read_ledger
+from ledgermatch.sources.tables import read_ledger, read_table, table_path
 
 
 def tiered_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +54,36 @@ def orphan_one_to_one_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_subset_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments without a usable reference, cleared against sets of one customer's invoices."""
-    return match_subsets(read_ledger(spark, data_dir))
+    """Payments without a usable reference, cleared against sets of one customer's invoices.
+
+    The bank's notices of payers are used if the folder has them.
+    """
+    has_notices = filesystem.exists(spark, table_path(data_dir, "payment_payers"))
+    notices = read_table(spark, data_dir, "payment_payers") if has_notices else None
+    return match_subsets(read_ledger(spark, data_dir), notices)
+
+
+def orphan_payer_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer behind each orphan payment, by whose invoices its account otherwise pays."""
+    notices = read_table(spark, data_dir, "payment_payers")
+    return identify_payers(read_ledger(spark, data_dir), notices)
+
+
+def matching_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of each matcher of orphans, by the clerks' verdicts."""
+    ledger = read_ledger(spark, data_dir)
+    items = open_items(ledger)
+    sides = items.payments, ledger.invoices
+    matchers = {
+        "orphan_reference_repair": (repair_references(*sides), "matched_invoice_id"),
+        "remittance_matching": (match_remittances(*sides), "named_invoice_id"),
+        "orphan_amount_candidates": (nearest_invoices(items), "best_invoice_id"),
+        "orphan_one_to_one_matching": (assign_one_to_one(items), "matched_invoice_id"),
+        "orphan_subset_matching": (orphan_subset_matching(spark, data_dir), "matched_invoice_id"),
+    }
+    proposals = {name: rows.select("payment_id", found) for name, (rows, found) in matchers.items()}
+    verdicts = clerks_verdicts(read_table(spark, data_dir, "match_reviews"), *sides)
+    return matcher_accuracy(proposals, verdicts)
 
 
 def misapplied_payments(spark: SparkSession, data_dir: str) -> DataFrame:

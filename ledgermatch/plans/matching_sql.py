@@ -133,3 +133,19 @@ SELECT group_id, count(*) - count(payment_id) AS invoice_count, count(payment_id
        count(DISTINCT currency) = 1 AND invoice_total = payment_total AS is_balanced
 FROM members GROUP BY group_id
 """
+
+ORPHAN_PAYER_IDENTIFICATION = f"""
+WITH {_OPEN},
+accounts AS (
+    SELECT DISTINCT ON (payment_id) payment_id, nullif(payer_account, '') AS payer_account
+    FROM payment_payers ORDER BY notice_id DESC),
+evidence AS (
+    SELECT payer_account, customer_id, count(*) AS paid
+    FROM payments JOIN invoices USING (invoice_id, currency, amount)
+    JOIN accounts USING (payment_id) WHERE customer_id != '' GROUP BY ALL)
+SELECT payment_id, payer_account,
+       if(2 * max(paid) > sum(paid), arg_max(customer_id, paid), NULL) AS customer_id,
+       coalesce(sum(paid), 0)::BIGINT AS evidence_count, coalesce(max(paid), 0) AS top_count
+FROM orphans LEFT JOIN accounts USING (payment_id) LEFT JOIN evidence USING (payer_account)
+GROUP BY payment_id, payer_account
+"""

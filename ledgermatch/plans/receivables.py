@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +65,13 @@ def oldest_first_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's billing collected within 15, 30, 45, 60 and 90 days."""
     return receivables.collection_curve(read_ledger(spark, data_dir))
+
+
+def write_off_proposals(
+    spark: SparkSession,
+    data_dir: str,
+    invoice_limit: Decimal = Decimal("25.00"),
+    customer_limit: Decimal = Decimal("100.00"),
+) -> DataFrame:
+    """The small residual balances to write off, under a limit per invoice and per customer."""
+    return receivables.write_offs(read_ledger(spark, data_dir), invoice_limit, customer_limit)

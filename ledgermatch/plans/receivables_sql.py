@@ -151,3 +151,17 @@ SELECT date_trunc('month', invoice_date)::DATE AS month_start, currency, within_
        collected::DOUBLE / invoiced::DOUBLE AS collected_share
 FROM per_invoice GROUP BY 1, 2, 3
 """
+
+WRITE_OFF_PROPOSALS = f"""
+WITH {LEDGER},
+residuals AS (
+    SELECT invoice_id, customer_id, currency, due_date, i.amount - sum(p.amount) AS residual
+    FROM invoices i JOIN payments p USING (invoice_id, currency)
+    GROUP BY invoice_id, customer_id, currency, due_date, i.amount
+    HAVING sum(p.amount) > 0 AND residual > 0 AND residual <= 25)
+SELECT invoice_id, customer_id, currency, residual,
+       sum(residual) OVER (PARTITION BY customer_id ORDER BY residual, due_date, invoice_id)
+           AS running_total,
+       running_total <= 100 AS proposed
+FROM residuals
+"""

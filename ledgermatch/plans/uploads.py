@@ -34,11 +34,16 @@ def upload_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def upload_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the sender of each rejected file has to mend: its header, or each faulty field."""
+    return uploads.fault_report(_files(spark, data_dir))
+
+
 def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, load and reconcile every upload, and give the detail rows of the accepted ones."""
     return run_uploads(TableStore.in_scratch(spark), _files(spark, data_dir), export=False).detail()
 
 
 def upload_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each upload's counts and control verdict. Its exceptions are stored for download."""
+    """Each upload's counts and control verdict. Its exceptions are written for download."""
     return run_uploads(TableStore.in_scratch(spark), _files(spark, data_dir)).review()

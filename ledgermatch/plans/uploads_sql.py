@@ -1,7 +1,7 @@
 """The upload queries in plain DuckDB SQL, for files whose quoting is well-formed."""
 
 from ledgermatch.plans.reports_sql import results_of
-from ledgermatch.plans.validation_sql import typed_tables
+from ledgermatch.plans.validation_sql import BROKEN_RULE, typed_tables
 from ledgermatch.schemas import INVOICES, PAYMENTS, Dataset
 
 
@@ -67,6 +67,29 @@ SELECT file_id, record_number, field_count, {", ".join(PAYMENTS.fields)} FROM ty
 
 UPLOAD_FILE_CHECKS = f"WITH {UPLOADS} SELECT * FROM checks"
 
+UPLOAD_FAULT_REPORT = rf"""
+WITH {UPLOADS},
+cells AS (
+    SELECT upload_id, dataset, record_number, fields[1] AS record_key, fields[nth] AS field_value,
+           if(dataset = 'invoices', {list(INVOICES.fields)}, {list(PAYMENTS.fields)})[nth]
+               AS field_name,
+           nth = 1 AND record_number > min(record_number) OVER (PARTITION BY file_id, fields[1])
+               AS is_repeat
+    FROM (FROM records SEMI JOIN headed USING (file_id) WHERE record_number > 0),
+         range(1, 7) n(nth))
+SELECT upload_id, dataset, record_number, field_name, file_name,
+       CASE WHEN field_value IS NULL THEN 'short_record' WHEN is_repeat THEN 'duplicate_key'
+            ELSE {BROKEN_RULE} END AS fault,
+       record_key, field_value AS found_text
+FROM (SELECT *, field_value AS amount, field_value AS currency FROM cells)
+JOIN checks USING (upload_id, dataset) WHERE fault IS NOT NULL
+UNION ALL
+SELECT upload_id, dataset, NULL, NULL, checks.file_name, verdict, NULL,
+       regexp_extract(csv_text, '^[^\r\n]*')
+FROM checks LEFT JOIN upload_files USING (upload_id, dataset)
+WHERE verdict IN ('missing_file', 'unexpected_columns')
+"""
+
 UPLOAD_RECONCILIATION = f"WITH {UPLOADS} SELECT * FROM results"
 
 UPLOAD_REVIEW = f"""

@@ -79,14 +79,17 @@ SELECT dataset, record_id, field_name, extract_date, record_key
 FROM fields WHERE field_value IS NULL
 """
 
+# The rule that a ``field_value`` breaks, given its ``field_name``, and itself as ``amount`` and
+# ``currency`` too.
+BROKEN_RULE = f"""
+    CASE WHEN field_name LIKE '%date' AND {_date("field_value")} IS NULL THEN 'bad_date'
+         WHEN field_name = 'amount' AND NOT {_IS_NUMBER} THEN 'bad_amount'
+         WHEN field_name = 'amount' AND {_CENTS} IS NULL THEN 'amount_overflow'
+         WHEN field_name = 'currency' AND {_CURRENCY} IS NULL THEN 'long_currency' END"""
+
 INVALID_VALUES = f"""
 WITH {FIELDS}
-SELECT dataset, record_id, field_name, extract_date, field_value,
-       CASE WHEN field_name LIKE '%date' AND {_date("field_value")} IS NULL THEN 'bad_date'
-            WHEN field_name = 'amount' AND NOT {_IS_NUMBER} THEN 'bad_amount'
-            WHEN field_name = 'amount' AND {_CENTS} IS NULL THEN 'amount_overflow'
-            WHEN field_name = 'currency' AND {_CURRENCY} IS NULL THEN 'long_currency'
-       END AS rule
+SELECT dataset, record_id, field_name, extract_date, field_value, {BROKEN_RULE} AS rule
 FROM (SELECT *, field_value AS amount, field_value AS currency FROM fields)
 WHERE field_value IS NOT NULL AND rule IS NOT NULL
 """

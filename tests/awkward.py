@@ -66,6 +66,10 @@ def awkward_tables(seed):
             )
             for number in range(40)
         ],
+        "payment_payers": [
+            (number, f"P{rng.randrange(430)}", rng.choice([None, "", "a ", "A", *"abcdefghijkl"]))
+            for number in range(600)
+        ],
     }
 
 

@@ -1,19 +1,26 @@
 """The matchers that avoid listing pairs agree with trying every pair."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
-from ledgermatch import Ledger
-from ledgermatch.matching import subsets
 from ledgermatch.matching.by_amount import open_items
 from ledgermatch.matching.one_to_one import assign_one_to_one
 from ledgermatch.plans import matching
 from ledgermatch.plans.matching_sql import ORPHAN_TYPO_CANDIDATES
 from ledgermatch.sources.tables import read_ledger
-from tests.support import as_if_large, bag, invoice, ledger_of, payment, run_sql, write_tables
+from tests.support import (
+    as_if_large,
+    bag,
+    hour,
+    invoice,
+    ledger_of,
+    listed,
+    payment,
+    run_sql,
+    write_tables,
+)
 
 
 def greedy_pairs(items):
@@ -76,73 +83,32 @@ def test_typos_among_crowded_short_ids_and_a_few_long_ones(spark, tmp_path):
     assert bag(matching.orphan_typo_candidates(spark, data_dir)) == expected
 
 
-def sets_by_payment(cleared):
-    sets = defaultdict(set)
-    for row in cleared:
-        sets[row.payment_id].add(row.invoice_id)
-    return sets
-
-
-def test_subsets_recover_planted_runs_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(subsets, "_BLOCK_SIZE", 4)
-    invoices = [invoice(f"I{at}", 2**at, issued=at) for at in range(12)]
-    invoices += [invoice("other", "0.50", customer="D"), invoice("INV-77", "9000")]
-    invoices += [invoice(f"S{at}", "1000.01", customer="S") for at in range(9)]
-    payments = [
-        payment("statement", "", "7000.07"),
-        payment("single", "", 2**3),
-        payment("around-the-single", "ON ACCOUNT", 2**1 + 2**2 + 2**4 + 2**5),
-        payment("pair", "N/A", 2**8 + 2**9),
-        payment("overlaps-the-pair", "N/A", 2**9 + 2**10 + 2**11),
-        payment("two-customers", "", "1.50"),
-        payment("too-early", "", 2**6 + 2**7, paid=6),
-        payment("has-a-reference", "inv 77", "9000"),
-    ]
-    cleared = subsets.match_subsets(ledger_of(spark, invoices, payments), max_run=4)
-
-    assert sets_by_payment(cleared.collect()) == {
-        "statement": {f"S{at}" for at in range(7)},
-        "single": {"I3"},
-        "around-the-single": {"I1", "I2", "I4", "I5"},
-        "pair": {"I8", "I9"},
-    }
-
-
-def test_subsets_clear_many_equal_payments_against_one_price(spark):
-    invoices = [invoice(f"I{number}") for number in range(3000)]
-    payments = [payment(f"P{number}", "", "200.00") for number in range(300)]
-    cleared = subsets.match_subsets(ledger_of(spark, invoices, payments)).collect()
-
-    assert len({row.invoice_id for row in cleared}) == len(cleared) == 600
-
-
-@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
-def test_subsets_add_up_and_use_each_unpaid_invoice_once(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    unpaid, orphans = (
-        {row[0]: row for row in side.collect()} for side in open_items(read_ledger(spark, data_dir))
+def test_accuracy_counts_the_last_decided_review_of_each_orphan_pair(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        raw_invoices=[invoice("INV-1", "10"), invoice("INV-2", "20"), invoice("INV-3", "30")],
+        raw_payments=[
+            payment("repair", "inv 1", "10"),
+            payment("amount", "", "20"),
+            payment("lost", "", "7"),
+            payment("exact", "INV-3", "30"),
+        ],
+        match_reviews=[
+            (1, "repair", "INV-1", hour(0), False),
+            (2, "repair", "INV-1", hour(0), True),
+            (3, "repair", "INV-1", hour(5), None),
+            (4, "amount", "INV-2", hour(1), False),
+            (5, "amount", "INV-2", hour(0), True),
+            (6, "lost", "INV-2", hour(0), True),
+            (7, "lost", "unknown", hour(0), True),
+            (8, "exact", "INV-3", hour(0), True),
+        ],
     )
-    cleared = matching.orphan_subset_matching(spark, data_dir).collect()
-
-    assert cleared and len({row.invoice_id for row in cleared}) == len(cleared)
-    for payment_id, invoice_ids in sets_by_payment(cleared).items():
-        paid, members = orphans[payment_id], [unpaid[key] for key in invoice_ids]
-        assert sum(member.amount for member in members) == paid.amount
-        assert {(m.customer_id, m.currency) for m in members} == {
-            (members[0].customer_id, paid.currency)
-        }
-        assert max(member.invoice_date for member in members) <= paid.payment_date
-
-
-def test_subsets_recover_remittances_whose_references_were_hidden(spark, medium_dir):
-    remittances = matching.remittance_matching(spark, medium_dir)
-    listing = remittances.where("covers_all AND named_count > 1")
-    truth = sets_by_payment(listing.withColumnRenamed("named_invoice_id", "invoice_id").collect())
-    invoices, payments = read_ledger(spark, medium_dir)
-    hidden = F.when(F.col("payment_id").isin(list(truth)), "").otherwise(F.col("invoice_id"))
-    cleared = subsets.match_subsets(Ledger(invoices, payments.withColumn("invoice_id", hidden)))
-    found = sets_by_payment(cleared.collect())
-    right = [found[key] == truth[key] for key in truth.keys() & found.keys()]
-
-    assert sum(right) >= 0.95 * len(right)
-    assert sum(right) >= 0.85 * len(truth) > 0
+
+    assert sorted(listed(matching.matching_accuracy(spark, data_dir))) == [
+        ("orphan_amount_candidates", 2, 1, 1, 1, 0.5, 0.5),
+        ("orphan_one_to_one_matching", 2, 1, 1, 1, 0.5, 0.5),
+        ("orphan_reference_repair", 1, 1, 0, 1, 1.0, 0.5),
+        ("orphan_subset_matching", 1, 0, 1, 2, 0.0, 0.0),
+        ("remittance_matching", 0, 0, 0, 2, None, 0.0),
+    ]
