@@ -39,16 +39,20 @@ class OrderedGroups:
     is_cut: Column
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], slice_rows: int | None = None
+    ) -> OrderedGroups:
         """Slice ``rows``, whose ascending ``order`` has no ties within a group.
 
-        ``rows`` is read several times, so it should be a table scan or materialized.
+        ``rows`` is read several times, so it should be a table scan or materialized. Wide rows
+        call for fewer ``slice_rows`` than the usual ``ROWS_PER_SLICE``.
         """
         group = f"xxhash64({', '.join(['0', *by])})"
         key = F.struct(F.expr(group).alias("_group"), *order)
         row_count = rows.count()
         useful = max(SLICES_PER_PARTITION * shuffle_partitions(rows), SLICES_IN_ANY_SESSION)
-        cuts = Cuts.of(rows, key, row_count, min(row_count // ROWS_PER_SLICE, useful))
+        slices = min(row_count // (slice_rows or ROWS_PER_SLICE), useful)
+        cuts = Cuts.of(rows, key, row_count, slices)
 
         # Most groups lie between two cuts, and their rows need no search.
         cut_groups = sorted({str(json.loads(cut)["_group"]) for cut in cuts.keys})
