@@ -38,9 +38,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents within the mix, which leaves out the surplus of oversized sources."""
+    """Put the documents in the order of the mix, without the surplus of oversized sources."""
     mixed = mix_sources(_boxed(docs, "doc_id", "source"), damped_targets(docs))
-    return mixed.where("in_mix").select("document.*")
+    return mixed.where("in_mix").orderBy("slot").select("document.*")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
