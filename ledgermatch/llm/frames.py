@@ -58,6 +58,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * SLICE_BYTES else rows
 
 
+def thinned(rows: DataFrame, draw: Column, wanted: int) -> DataFrame:
+    """The rows with the lowest 64-bit hash ``draw``: about twice as many as are ``wanted``.
+
+    A limit alone would gather ``wanted`` rows from every partition in one place.
+    """
+    share = min(1.0, (2 * wanted + 100) / max(rows.count(), 1))
+    return rows.where(draw / 2.0**64 + 0.5 <= share)
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the disk of the shuffles that led to them."""
     settings = rows.sparkSession.conf

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.arrays import binary_array, changes, flat_bytes
-from ledgermatch.llm.frames import text_or_empty, with_computed
+from ledgermatch.llm.frames import text_or_empty, thinned, with_computed
 from ledgermatch.llm.license_texts import (
     NAMES,
     NEAR_MISSES,
@@ -108,7 +108,8 @@ def fit_license_model(
     Those are drawn by hash: at most ``max_paragraphs``, each of at most ``PROSE_CHARS`` characters.
     The ones that match a template are left out. An empty corpus gives a usable model too.
     """
-    paragraphs = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("nth", "text"))
+    some = thinned(docs, F.xxhash64("doc_id"), max_paragraphs)
+    paragraphs = some.select("doc_id", F.posexplode(F.split("text", "\n")).alias("nth", "text"))
     drawn = (
         paragraphs.where(F.length("text").between(1, PROSE_CHARS))
         .select(F.xxhash64("doc_id", "nth").alias("draw"), "text")
