@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.llm.arrays import offsets_of
 from ledgermatch.llm.crf import ChainModel
-from ledgermatch.llm.frames import text_or_empty, with_computed
+from ledgermatch.llm.frames import text_or_empty, thinned, with_computed
 from ledgermatch.llm.line_features import N_MEASURES, chain_features, measure_lines
 
 ACCEPT_FROM = 0.7
@@ -43,7 +43,7 @@ def fit_quality_model(
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .withColumn("draw", F.xxhash64("doc_id"))
     )
-    chosen = F.broadcast(verdicts.orderBy("draw").limit(max_docs))
+    chosen = F.broadcast(thinned(verdicts, F.col("draw"), max_docs).orderBy("draw").limit(max_docs))
     examples = docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id")
     measured = with_computed(
         examples, "measures array<double>, n_lines bigint", _measures, F.col("text").cast("binary")
