@@ -24,7 +24,7 @@ from ledgermatch.llm.binary_codes import (
     Quantizer,
     hamming,
 )
-from ledgermatch.llm.frames import staged
+from ledgermatch.llm.frames import staged, thinned
 from ledgermatch.session import shuffle_partitions
 from ledgermatch.sources.tables import small_frame
 
@@ -68,8 +68,9 @@ def nearest_neighbours(
     dimension, n_vectors = commonest
     vectors, queries = (rows.where(F.size("embedding") == dimension) for rows in (vectors, queries))
 
-    draw = F.xxhash64(F.lit(settings.seed), "vec_id", "embedding").alias("draw")
-    sample = vectors.select("*", draw).orderBy("draw").limit(settings.sample_rows).toArrow()
+    draw = F.xxhash64(F.lit(settings.seed), "vec_id", "embedding")
+    drawn = thinned(vectors, draw, settings.sample_rows).withColumn("draw", draw)
+    sample = drawn.orderBy("draw").limit(settings.sample_rows).toArrow()
     quantizer = Quantizer.fit(_matrix(sample), settings.bits, settings.seed)
     probes = sample[: settings.calibration_queries]
     radius = _radius_for(settings.target_recall, probes, vectors, quantizer, k)
