@@ -15,7 +15,7 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermatch.operators.ordered import OrderedGroups
@@ -24,6 +24,9 @@ BLOCK_ROWS = 2
 MAX_PERIOD = 10_000
 NAMED_SOURCES = 255
 
+# Documents are wide rows, so they are numbered in small slices.
+_SLICE_ROWS = 100
+
 # By source name. None stands for all rows whose source is null or has no entry.
 Weights = Mapping[str | None, float]
 
@@ -49,7 +52,8 @@ def pfair_schedule(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_RO
         _stream_of(F.col("source").cast("string"), weights, names).alias("stream"),
         F.xxhash64("doc_id").alias("draw"),
     )
-    numbered = OrderedGroups.of(streams, ["stream"], ["draw"]).accumulate(sums={"nth": F.lit(1)})
+    sliced = OrderedGroups.of(streams, ["stream"], ["draw"], _SLICE_ROWS)
+    numbered = sliced.accumulate(sums={"nth": F.lit(1)})
     block, quota = F.col("block"), F.col("quota")
     blocks = numbered.rows().select(
         "row",
@@ -138,21 +142,23 @@ def _earliest_deadline_first(spark: SparkSession, quotas: list[int]) -> DataFram
     def fill(state: Column, slot: Column) -> Column:
         def bid(turn: Column, stream: Column) -> Column:
             due = _deadline(turn, quota_of[stream], period)
-            offer = F.struct(due.alias("deadline"), stream.alias("stream"), turn.alias("turn"))
+            offer = F.struct(due.alias("deadline"), stream.alias("stream"))
             return F.when(_release(turn, quota_of[stream], period) <= slot, offer)
 
         def grant(winner: Column) -> Column:
             had = F.transform(state.had, lambda n, at: n + (at == winner.stream).cast("bigint"))
-            return F.struct(had.alias("had"), F.array_append(state.order, winner).alias("order"))
+            order = F.concat(state.order, winner.stream.cast("string"), F.lit(" "))
+            return F.struct(had.alias("had"), order.alias("order"))
 
         return F.transform(F.array(F.array_min(F.transform(state.had, bid))), grant)[0]
 
-    no_order = F.array().cast("array<struct<deadline: bigint, stream: int, turn: bigint>>")
-    start = F.struct(_longs([0] * len(quotas)).alias("had"), no_order.alias("order"))
+    # The winners so far are kept as text, which is far cheaper to extend than an array.
+    start = F.struct(_longs([0] * len(quotas)).alias("had"), F.lit("").alias("order"))
     slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    filled = F.posexplode(F.aggregate(slots, start, fill).order).alias("phase", "winner")
-    winners = spark.range(1, numPartitions=1).select(filled)
-    return winners.select("phase", "winner.stream", "winner.turn")
+    order = F.array_remove(F.split(F.aggregate(slots, start, fill).order, " "), "")
+    filled = F.posexplode(order.cast("array<int>")).alias("phase", "stream")
+    turn = F.row_number().over(Window.partitionBy("stream").orderBy("phase")) - 1
+    return spark.range(1, numPartitions=1).select(filled).withColumn("turn", turn.cast("bigint"))
 
 
 def _release(block: Column, quota: Column, period: int) -> Column:
