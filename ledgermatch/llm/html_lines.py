@@ -48,6 +48,7 @@ class Line(NamedTuple):
     text: str
     path: int
     declared: int
+    is_furniture: bool
     mostly_links: bool
 
 
@@ -61,7 +62,7 @@ class _Element(NamedTuple):
 
 
 def text_lines(html: str) -> list[Line]:
-    """The blocks of a page in order, without those that the markup hides or calls furniture.
+    """The blocks of a page in order, without those that the markup hides.
 
     Character references are decoded, and white space becomes single spaces. Unclosed and stray
     tags are tolerated.
@@ -80,7 +81,8 @@ class _Reader(HTMLParser):
         self.lines: list[Line] = []
         self._stack = [_Element("")]
         self._open: Counter[str] = Counter()
-        self._texts: list[str] = []
+        # By whether it is furniture, since an inline advert can stand within a paragraph.
+        self._texts: dict[bool, list[str]] = {}
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -101,15 +103,18 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._stack[-1]
-        if not element.invisible and not element.furniture:
-            self._texts.append(data)
-            self._link_chars += element.link * len(data.strip())
+        if not element.invisible:
+            self._texts.setdefault(bool(element.furniture), []).append(data)
+            if element.link and not element.furniture:
+                self._link_chars += len(data.strip())
 
     def end_line(self) -> None:
-        if self._texts and (text := " ".join("".join(self._texts).split())):
-            element, mostly_links = self._stack[-1], 2 * self._link_chars > len(text)
-            self.lines.append(Line(text, element.path, element.declared, mostly_links))
-        self._texts, self._link_chars = [], 0
+        path, declared = self._stack[-1].path, self._stack[-1].declared
+        for is_furniture, pieces in self._texts.items():
+            if text := " ".join("".join(pieces).split()):
+                is_links = 2 * self._link_chars > len(text)
+                self.lines.append(Line(text, path, declared, is_furniture, is_links))
+        self._texts, self._link_chars = {}, 0
 
     def _close(self, tag: str) -> None:
         """Leave the innermost open ``tag``, and whatever was left open inside it."""

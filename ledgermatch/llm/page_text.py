@@ -4,7 +4,7 @@ Pages of one host with similar paths share a template. So pages are sorted by ho
 is aligned line by line with its nearer neighbour, and the lines that they share are deleted.
 
 Differencing cannot see adverts, menus or comments that change from page to page, and it would
-damage two articles that happen to share a sentence. Where the markup settles these, it is believed.
+damage two articles that happen to share a sentence. So the markup has the last word on those.
 """
 
 from __future__ import annotations
@@ -132,13 +132,14 @@ def _partner(page: _Page, neighbours: list[_Page | None]) -> tuple[int | None, s
     ]
     for other in sorted(on_host, key=lambda other: -len(commonprefix([page.path, other.path]))):
         shared = set(common_subsequence(texts, [line.text for line in other.lines]))
-        if other.lines and not _is_same_article(list(map(len, texts)), shared):
+        if other.lines and not _is_same_article(page.lines, shared):
             return other.page_id, shared
     return None, set()
 
 
-def _is_same_article(lengths: list[int], shared: set[int]) -> bool:
-    """Whether the shared lines hold most of a page's text, including its longest line."""
+def _is_same_article(lines: list[Line], shared: set[int]) -> bool:
+    """Whether the shared lines hold most of a page's own text, including its longest line."""
+    lengths = [0 if line.is_furniture else len(line.text) for line in lines]
     is_most = 2 * sum(lengths[at] for at in shared) > sum(lengths)
     return is_most and lengths.index(max(lengths)) in shared
 
@@ -158,6 +159,7 @@ def _without_template(lines: list[Line], shared: set[int]) -> list[Line]:
 
 def _article(lines: list[Line]) -> list[Line]:
     """The lines of the declared article, or without one, all lines that aren't mostly links."""
+    lines = [line for line in lines if not line.is_furniture]
     if declared := max((line.declared for line in lines), default=0):
         return [line for line in lines if line.declared == declared]
     return [line for line in lines if not line.mostly_links]

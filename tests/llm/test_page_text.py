@@ -54,7 +54,7 @@ def test_alignment_is_a_longest_common_subsequence(left, right):
     ids=lambda value: str(value)[:20],
 )
 def test_lines_of_markup(markup, lines):
-    assert [line.text for line in text_lines(markup)] == lines
+    assert [line.text for line in text_lines(markup) if not line.is_furniture] == lines
 
 
 def test_differencing_removes_each_sections_template_however_pages_are_sliced(spark, monkeypatch):
