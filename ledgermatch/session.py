@@ -44,7 +44,8 @@ def later_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     inherited = session.conf.getAll
     for name, value in spark.conf.getAll.items() - inherited.items():
-        session.conf.set(name, value)
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
     return session
 
 

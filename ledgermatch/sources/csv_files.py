@@ -40,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame
     """
     path = str(path)
     lines = _read_lines(spark, current_version(spark, path))
-    found = csv_splits.survey(lines, fields)
+    found = csv_splits.inspect_splits(lines, fields)
     _require_sound(lines, found, path, fields)
     if found.one_record_per_line:
         records = lines.where(~csv_text.starts_with_header(F.col("line"), fields))
@@ -76,6 +76,7 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_name AS name",
         "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS split",
+        "_metadata.file_block_length AS split_size",
         r"""if(_metadata.file_name LIKE ANY ('%.gz', '%.bz2', '%.zst', '%.lz4', '%.deflate'),
                0L, _metadata.file_size) AS plain_size""",
     )

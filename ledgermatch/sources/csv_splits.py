@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ledgermatch.functions import csv_text
 
 _SPLITS = (
-    "file bigint, split bigint, bytes bigint, headers bigint, is_headed boolean, "
-    "is_utf8 boolean, has_breaks boolean, ends_open array<boolean>, plain_size bigint"
+    "file bigint, split bigint, bytes bigint, headers bigint, is_headed boolean, is_utf8 boolean, "
+    "has_breaks boolean, ends_open array<boolean>, plain_size bigint, split_size bigint"
 )
 
 # Follows a file's splits in order, and notes for each one that begins inside quotes the split in
@@ -38,12 +38,13 @@ _CARRY = """aggregate(
                       state.carries)))"""
 
 
-def survey(lines: DataFrame, fields: Sequence[str]) -> Row:
+def inspect_splits(lines: DataFrame, fields: Sequence[str]) -> Row:
     """One row about all ``lines``: the first file with each fault, and how to find the records.
 
     ``carries`` lists the splits that begin inside quotes, so it is no longer than the list of
     splits that planning a scan holds anyway. No text leaves the JVM.
     """
+    by_split, open_after = _task_helpers()
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (file, split), pieces in by_split(batches):
@@ -60,14 +61,15 @@ def survey(lines: DataFrame, fields: Sequence[str]) -> Row:
                 outside, inside = bool(from_outside[-1]), bool(from_inside[-1])
                 unbroken = unbroken and bool(from_inside.all())
             facts["ends_open"] = [outside, inside, unbroken]
-            yield pa.RecordBatch.from_pylist([facts | {"plain_size": piece["plain_size"][0]}])
+            sizes = {name: piece[name][0] for name in ("plain_size", "split_size")}
+            yield pa.RecordBatch.from_pylist([facts | sizes])
 
-    by_split, open_after = _task_helpers()
     line = F.col("line")
     flags = lines.select(
         "file",
         "split",
         "plain_size",
+        "split_size",
         (F.octet_length(line) + 1).alias("bytes"),
         csv_text.starts_with_header(line, fields).alias("is_header"),
         F.is_valid_utf8(line).alias("is_utf8"),
@@ -79,6 +81,7 @@ def survey(lines: DataFrame, fields: Sequence[str]) -> Row:
         .agg(
             # The line reader drops a byte-order mark silently; its three bytes give it away.
             F.expr("min_by(is_headed, split) AND plain_size - sum(bytes) NOT IN (2, 3) AS headed"),
+            F.expr("if(count(*) > 1, max(split_size), NULL) AS split_size"),
             F.expr("bool_and(is_utf8) AS is_utf8"),
             F.expr("sum(headers) = 1 AND NOT bool_or(has_breaks) AS is_plain"),
             F.expr("sort_array(collect_list(struct(split, ends_open))) AS splits"),
@@ -91,15 +94,16 @@ def survey(lines: DataFrame, fields: Sequence[str]) -> Row:
         "min(file) FILTER (WHERE NOT is_utf8) AS garbled_file",
         "min(file) FILTER (WHERE state.is_open) AS unclosed_file",
         "bool_and(is_plain) AS one_record_per_line",
-        "min(get(splits, 1).split) AS split_bytes",
+        "min(split_size) AS split_size",
         "flatten(collect_list(state.carries)) AS carries",
     ).first()
 
 
-def join_lines(lines: DataFrame, surveyed: Row) -> DataFrame:
+def join_lines(lines: DataFrame, found: Row) -> DataFrame:
     """Every record but each file's first, as one ``line`` that may hold line breaks."""
-    origins = {(carry.file, carry.split): carry.origin for carry in surveyed.carries}
-    split_bytes = surveyed.split_bytes
+    origins = {(carry.file, carry.split): carry.origin for carry in found.carries}
+    split_size = found.split_size
+    by_split, open_after = _task_helpers()
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(texts: pa.Array, origin: int | None = None) -> pa.RecordBatch:
@@ -107,7 +111,7 @@ def join_lines(lines: DataFrame, surveyed: Row) -> DataFrame:
             return pa.record_batch([texts, *place], names=["line", "file", "split", "origin"])
 
         for key, pieces in by_split(batches):
-            if key[1] and (not split_bytes or key[1] % split_bytes):
+            if key[1] and (not split_size or key[1] % split_size):
                 raise RuntimeError("The split size was changed while a CSV input was being read")
             origin, held, headers = origins.get(key), [], int(key[1] == 0)
             for piece in pieces:
@@ -128,7 +132,6 @@ def join_lines(lines: DataFrame, surveyed: Row) -> DataFrame:
         marked = some_lines.select("file", "split", "line", *_transitions(F.col("line")))
         return marked.mapInArrow(join, "line string, file bigint, split bigint, origin bigint")
 
-    by_split, open_after = _task_helpers()
     whole = joined(lines).where("origin IS NULL").select("line")
     if not origins:
         return whole

@@ -81,6 +81,12 @@ def test_stray_quotes_read_alike_at_every_split_size(spark, tmp_path, configure,
     assert bag(read_csv(spark, file_with(tmp_path, text), FIELDS)) == python_reading(text)
 
 
+def test_lines_longer_than_a_split(spark, tmp_path, as_if_huge):
+    text = csv_of(FIELDS, [["x" * 1500, "y" * 900 + "\n", "z" * size] for size in (1, 2000, 300)])
+
+    assert bag(read_csv(spark, file_with(tmp_path, text), FIELDS)) == python_reading(text)
+
+
 def test_only_records_that_cross_splits_are_shuffled(spark, tmp_path, as_if_huge, capsys):
     path = file_with(tmp_path, 'a,b,c\n1,"' + "line\n" * 400 + '",3\n' + "1,2,3\n" * 400)
     records = read_csv(spark, path, FIELDS)
