@@ -34,7 +34,7 @@ class ChainModel:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, sizes: np.ndarray, penalty: float = 0.1
+        cls, features: np.ndarray, labels: np.ndarray, sizes: np.ndarray, penalty: float = 0.01
     ) -> ChainModel:
         """The model of the highest conditional likelihood, less a ``penalty`` on its squares."""
         later = np.flatnonzero(_places(sizes))

@@ -23,7 +23,7 @@ _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_KINDS) if byte in members), len(_KINDS))
     for byte in range(256)
 )
-N_MEASURES = len(_KINDS) + 8
+N_MEASURES = len(_KINDS) + 6
 
 # A share is taken of the line's length plus this, so that a few bytes prove little.
 _DOUBT = 10
@@ -50,11 +50,8 @@ def measure_lines(texts: list[bytes]) -> Lines:
         sizes.append(len(own))
         for line in own:
             words = line.split()
-            ends_sentence, starts_upper = line[-1] in b".!?", line[:1].isupper()
-            facts.append(
-                (len(line), len(words), len(set(words)), copies[line], ends_sentence, starts_upper)
-            )
-    lengths, words, distinct, copies, ends, starts = np.array(facts, np.int64).reshape(-1, 6).T
+            facts.append((len(line), len(words), len(set(words)), copies[line]))
+    lengths, words, distinct, copies = np.array(facts, np.int64).reshape(-1, 4).T
     kinds = np.frombuffer(b"".join(lines).translate(_KIND_OF_BYTE), np.uint8)
     firsts = offsets_of(lengths)[:-1]
     shares = [
@@ -64,7 +61,7 @@ def measure_lines(texts: list[bytes]) -> Lines:
     size = np.minimum(np.log1p(lengths) / 10, 1)
     repetition = (words - distinct) / (words + 2)
     word_length = np.minimum(lengths / words / 20, 1)
-    others = [size, repetition, repetition * size, word_length, 1 - 1 / copies, ends, starts]
+    others = [size, repetition, repetition * size, word_length, 1 - 1 / copies]
     return Lines(np.column_stack([*shares, *others]), lengths, np.array(sizes, np.int64))
 
 

@@ -1,8 +1,7 @@
 """Document quality from a conditional random field that labels every line good or bad.
 
-Labels are known for whole documents only. Training chains therefore join two labelled documents,
-whose lines take their document's label, so that the field also learns how quality changes within
-a text.
+Labels are known for whole documents only, and in training each line takes its document's. Some
+chains join two documents, so that the field also learns how quality changes within a text.
 """
 
 from __future__ import annotations
@@ -22,6 +21,9 @@ ACCEPT_FROM = 0.7
 TRAINING_DOCS = 4000
 TRAINING_LINES = 200_000
 
+# One in this many training documents continues the chain of the document before it.
+_JOINED_EVERY = 8
+
 
 def fit_quality_model(
     docs: DataFrame,
@@ -61,7 +63,7 @@ def fit_quality_model(
         .sort_by("lines_so_far")
     )
     n_lines = sample["n_lines"].to_numpy()
-    chains = np.add.reduceat(n_lines, np.arange(0, len(n_lines), 2))
+    chains = np.add.reduceat(n_lines, np.flatnonzero(np.arange(len(n_lines)) % _JOINED_EVERY != 1))
     measures = pc.list_flatten(sample["measures"]).to_numpy().reshape(-1, N_MEASURES)
     line_labels = np.repeat(sample["label"].to_numpy().astype(np.int64), n_lines)
     return ChainModel.fit(chain_features(measures, chains), line_labels, chains)
