@@ -23,6 +23,7 @@ from ledgermatch.functions.status import (
     STATUS,
     is_exception,
 )
+from ledgermatch.operators.joins import lookup
 from ledgermatch.operators.ordered import OrderedGroups
 from ledgermatch.operators.reconcile import (
     applied_payments,
@@ -108,11 +109,9 @@ def running_balances(ledger: Ledger) -> DataFrame:
             "payment_id", "invoice_id", "payment_date", "payment_amount", "invoice_amount"
         )
     )
-    covers = F.col("paid_so_far") >= F.col("invoice_amount")
-    return (
+    balances = materialize(
         OrderedGroups.of(payments, by=["invoice_id"], order=["payment_date", "payment_id"])
         .accumulate(sums={"payment_number": F.lit(1), "paid_so_far": F.col("payment_amount")})
-        .accumulate(sums={"times_covered": covers.cast("int")})
         .rows()
         .select(
             "payment_id",
@@ -120,9 +119,13 @@ def running_balances(ledger: Ledger) -> DataFrame:
             "payment_number",
             F.col("paid_so_far").cast(TOTAL),
             F.expr("invoice_amount - paid_so_far").cast(TOTAL).alias("open_amount"),
-            (covers & (F.col("times_covered") == 1)).alias("first_covers"),
         )
     )
+    covering = balances.where("open_amount <= 0").groupBy("invoice_id")
+    firsts = covering.agg(F.min("payment_number").alias("first_number"))
+    return lookup(balances, firsts, "invoice_id").selectExpr(
+        *balances.columns, "payment_number <=> first_number AS first_covers"
+    )
 
 
 def write_offs(ledger: Ledger, invoice_limit: Decimal, customer_limit: Decimal) -> DataFrame:
