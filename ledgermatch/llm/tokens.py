@@ -106,12 +106,13 @@ def _loosened(texts: pa.Array) -> pa.Array:
     """Texts with small initials, and a space between a letter and a comma or full stop.
 
     That leaves far fewer different words to remember. Other capitals stay, since lower-casing
-    them could spell a special token.
+    them could spell a special token, or let them combine with a following accent.
     """
     data, offsets = flat_bytes(texts)
-    capitals = np.flatnonzero((data[1:] >= ord("A")) & (data[1:] <= ord("Z")))
+    capitals = np.flatnonzero((data[1:-1] >= ord("A")) & (data[1:-1] <= ord("Z"))) + 1
+    initials = capitals[(data[capitals - 1] == ord(" ")) & (data[capitals + 1] < 0x80)]
     data = data.copy()
-    data[capitals[data[capitals] == ord(" ")] + 1] += ord("a") - ord("A")
+    data[initials] += ord("a") - ord("A")
     stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     gaps = stops[(data[stops] >= ord("a")) & (data[stops] <= ord("z"))] + 1
     spaced = binary_array(np.insert(data, gaps, ord(" ")), offsets + np.searchsorted(gaps, offsets))

@@ -1,6 +1,7 @@
 import os
 import zlib
 from collections import defaultdict
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,14 @@ def test_encoding_by_word_gives_the_tokenizers_ids(tokenizer, texts):
     ]
 
 
+def test_initials_before_combining_accents_keep_their_ids(tokenizer):
+    accents = map(chr, range(0x300, 0x370))
+    text = "".join(f" {initial}{accent}a" for accent in accents for initial in ascii_uppercase)
+    ids, _ = Encoder(tokenizer, {}).encode(pa.array([text]))
+
+    assert ids.tolist() == ids_of(tokenizer, text)
+
+
 def test_a_tokenizer_that_keeps_spaces_gets_whole_texts():
     spaced = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids, _ = Encoder(spaced, {}).encode(pa.array(["Two  Words."]))
