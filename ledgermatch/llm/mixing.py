@@ -5,8 +5,8 @@ weight w is released at slot floor(i / w) and is due before slot ceil((i + 1) /
 to the released block with the earliest deadline. That meets every deadline, so after any t slots a
 source has had w * t blocks, give or take less than one (Baruah, Cohen, Plaxton and Varvel, 1996).
 
-Weights are whole numbers of slots in a period, after which the schedule repeats. So the sequential
-part is one short period, whatever the size of the corpus, and each block finds its slot by a join.
+Weights are whole numbers of slots in a period, after which the schedule repeats. The period may be
+as long as the corpus. It is filled in parallel (``deadlines``), and then joined to the blocks.
 """
 
 from __future__ import annotations
@@ -15,15 +15,28 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.llm.deadlines import (
+    deadline,
+    earliest_deadline_first,
+    longs,
+    quotient,
+    release,
+    wide,
+)
 from ledgermatch.operators.ordered import OrderedGroups
 
 BLOCK_ROWS = 2
-MAX_PERIOD = 10_000
 NAMED_SOURCES = 255
 
+# A period of this many slots is allowed however small the corpus is.
+SHORT_PERIOD = 10_000
+
+# A period of up to this many slots is broadcast, which spares the documents a shuffle.
+BROADCAST_SLOTS = 250_000
+
 # Documents are wide rows, so they are numbered in small slices.
 _SLICE_ROWS = 100
 
@@ -31,20 +44,23 @@ _SLICE_ROWS = 100
 Weights = Mapping[str | None, float]
 
 
-def pfair_schedule(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def pfair_schedule(
+    docs: DataFrame, weights: Weights, block_rows: int = BLOCK_ROWS, max_period: int | None = None
+) -> DataFrame:
     """Every row of ``docs``, which has ``doc_id`` and ``source``, with its place in the mix.
 
     Adds or replaces ``weight``, ``block``, ``release``, ``deadline`` and ``slot``. Reading in slot
     order gives the mix. ``weight`` is the share in effect: exact if the ratios fit a period of
-    ``MAX_PERIOD`` slots, else rounded to whole slots of it. A source's last block may be short, and
+    ``max_period`` slots, else rounded to whole slots of it. By default that is a slot for every
+    row, so the rounding gets finer as the corpus grows. A source's last block may be short, and
     once a source has run out, its slots stay empty and the others keep their proportions.
 
     Rows without a positive weight get nulls. Null and repeated ids are rows like any other. A
-    source of any size is numbered in parallel, and the rows are shuffled once.
+    source of any size is numbered in parallel.
     """
     if block_rows < 1:
         raise ValueError("block_rows must be at least 1")
-    quotas = slots_per_period(weights)
+    quotas = slots_per_period(weights, max_period or max(docs.count(), SHORT_PERIOD))
     names, period = list(quotas), sum(quotas.values())
 
     streams = docs.select(
@@ -58,18 +74,19 @@ def pfair_schedule(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_RO
     blocks = numbered.rows().select(
         "row",
         "stream",
-        _div(F.col("nth") - 1, F.lit(block_rows)).alias("block"),
-        F.get(_longs(list(quotas.values())), "stream").alias("quota"),
+        quotient(F.col("nth") - 1, block_rows).alias("block"),
+        F.get(longs(list(quotas.values())), "stream").alias("quota"),
     )
-    # One row per slot of the period, so at most MAX_PERIOD.
-    one_period = F.broadcast(_earliest_deadline_first(docs.sparkSession, list(quotas.values())))
+    # The optimizer can't see that this has one row per slot, so it is told how to join it.
+    strategy = "broadcast" if period <= BROADCAST_SLOTS else "merge"
+    one_period = earliest_deadline_first(docs.sparkSession, list(quotas.values())).hint(strategy)
     placed = blocks.withColumn("turn", block % quota).join(one_period, ["stream", "turn"], "left")
     added = {
         "weight": quota / period,
         "block": F.when(quota.isNotNull(), block),
-        "release": _release(block, quota, period),
-        "deadline": _deadline(block, quota, period),
-        "slot": _div(block, quota) * period + F.col("phase"),
+        "release": release(wide(block), quota, period),
+        "deadline": deadline(wide(block), quota, period),
+        "slot": quotient(block, quota) * period + F.col("phase"),
     }
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return placed.select(*kept, *(value.alias(name) for name, value in added.items()))
@@ -78,10 +95,12 @@ def pfair_schedule(docs: DataFrame, weights: Weights, block_rows: int = BLOCK_RO
 def mix_sources(docs: DataFrame, targets: Weights, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``pfair_schedule`` for a target number of blocks per source, with ``in_mix`` added.
 
-    The mix is as long as the targets together, so a source's surplus falls outside it.
+    The mix is as long as the targets together. Whole targets are never rounded, so it holds exactly
+    the target of each source that has that many blocks, and a surplus falls outside it.
     """
-    within = F.coalesce(F.col("slot") < sum(targets.values()), F.lit(False))
-    return pfair_schedule(docs, targets, block_rows).withColumn("in_mix", within)
+    n_slots = math.ceil(sum(targets.values()))
+    schedule = pfair_schedule(docs, targets, block_rows, max(n_slots, SHORT_PERIOD))
+    return schedule.withColumn("in_mix", F.coalesce(F.col("slot") < n_slots, F.lit(False)))
 
 
 def damped_targets(
@@ -105,17 +124,17 @@ def damped_targets(
     }
 
 
-def slots_per_period(weights: Weights) -> dict[str | None, int]:
+def slots_per_period(weights: Weights, max_period: int = SHORT_PERIOD) -> dict[str | None, int]:
     """The positive ``weights`` as slots of one period, at least one each, in order of name."""
     if not all(math.isfinite(weight) and weight >= 0 for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
     names = sorted(filter(weights.get, weights), key=lambda name: (name is None, name))
-    if len(names) > MAX_PERIOD:
-        raise ValueError(f"At most {MAX_PERIOD} sources can have a weight of their own")
+    if len(names) > max_period:
+        raise ValueError(f"At most {max_period} sources can have a weight of their own")
     exact = [Fraction(str(weights[name])) for name in names]
     total = sum(exact)
     shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
+    period = min(math.lcm(*(share.denominator for share in shares)), max_period)
 
     quotas = [max(1, round(share * period)) for share in shares]
     while quotas and (surplus := sum(quotas) - period):
@@ -130,48 +149,6 @@ def _stream_of(source: Column, weights: Weights, scheduled: list[str | None]) ->
     position = {name: at for at, name in enumerate(scheduled)}
     named = [name for name in weights if name is not None]
     positions = F.map_from_arrays(
-        F.lit(named).cast("array<string>"), _longs([position.get(name, -1) for name in named])
+        F.lit(named).cast("array<string>"), longs([position.get(name, -1) for name in named])
     )
     return F.coalesce(positions[source], F.lit(position.get(None, -1))).cast("int")
-
-
-def _earliest_deadline_first(spark: SparkSession, quotas: list[int]) -> DataFrame:
-    """One period: at which ``phase`` each ``stream`` has its ``turn`` number 0, 1 and so on."""
-    period, quota_of = sum(quotas), _longs(quotas)
-
-    def fill(state: Column, slot: Column) -> Column:
-        def bid(turn: Column, stream: Column) -> Column:
-            due = _deadline(turn, quota_of[stream], period)
-            offer = F.struct(due.alias("deadline"), stream.alias("stream"))
-            return F.when(_release(turn, quota_of[stream], period) <= slot, offer)
-
-        def grant(winner: Column) -> Column:
-            had = F.transform(state.had, lambda n, at: n + (at == winner.stream).cast("bigint"))
-            order = F.concat(state.order, winner.stream.cast("string"), F.lit(" "))
-            return F.struct(had.alias("had"), order.alias("order"))
-
-        return F.transform(F.array(F.array_min(F.transform(state.had, bid))), grant)[0]
-
-    # The winners so far are kept as text, which is far cheaper to extend than an array.
-    start = F.struct(_longs([0] * len(quotas)).alias("had"), F.lit("").alias("order"))
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    order = F.array_remove(F.split(F.aggregate(slots, start, fill).order, " "), "")
-    filled = F.posexplode(order.cast("array<int>")).alias("phase", "stream")
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("phase")) - 1
-    return spark.range(1, numPartitions=1).select(filled).withColumn("turn", turn.cast("bigint"))
-
-
-def _release(block: Column, quota: Column, period: int) -> Column:
-    return _div(block * period, quota)
-
-
-def _deadline(block: Column, quota: Column, period: int) -> Column:
-    return _div((block + 1) * period + quota - 1, quota)
-
-
-def _div(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
-
-
-def _longs(values: list[int]) -> Column:
-    return F.lit(values).cast("array<bigint>")

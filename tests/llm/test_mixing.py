@@ -1,12 +1,14 @@
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgermatch.llm import mixing, queries
+from ledgermatch.llm import deadlines, mixing, queries
 from ledgermatch.llm.mixing import damped_targets, mix_sources, pfair_schedule, slots_per_period
 from ledgermatch.sources.tables import small_frame
-from tests.llm.support import runs_python, with_extras
+from tests.llm.support import plan_of, runs_python, with_extras
 from tests.support import as_if_large, listed
 
 
@@ -51,6 +53,40 @@ def test_schedule_is_earliest_deadline_first_and_fair(spark, weights):
     assert not runs_python(schedule)
 
 
+@pytest.mark.parametrize("segment_slots", [1, 2, 7, 64])
+def test_segments_give_the_order_of_a_single_pass(spark, monkeypatch, segment_slots):
+    monkeypatch.setattr(deadlines, "SEGMENT_SLOTS", segment_slots)
+    draws = random.Random(segment_slots)
+    quotas = [1, 700, 5, 5, *(draws.randint(1, draws.choice([3, 20, 200])) for _ in range(20))]
+    rows = deadlines.earliest_deadline_first(spark, quotas).collect()
+    expected = earliest_deadline_first(dict(enumerate(quotas)), sum(quotas))
+
+    assert sorted(map(tuple, rows)) == [(phase, *turn) for phase, turn in enumerate(expected)]
+
+
+@pytest.mark.parametrize("is_broadcast", [True, False])
+def test_a_long_mix_meets_its_targets_exactly(spark, monkeypatch, is_broadcast):
+    if not is_broadcast:
+        monkeypatch.setattr(mixing, "BROADCAST_SLOTS", 0)
+    targets = {"hot": 20_011, "middling": 9_973, "rare": 4, "single": 1}
+    docs = sourced(spark, {**targets, "hot": 21_000})
+    mixed = mix_sources(docs, targets, block_rows=1).select("slot", "source", "in_mix")
+    assert ("SortMergeJoin [stream" not in plan_of(mixed)) == is_broadcast
+    slots, order = zip(*sorted((row.slot, row.source) for row in mixed.collect() if row.in_mix))
+
+    assert Counter(order) == targets
+    assert slots == tuple(range(len(order)))
+    assert_within_one_block(order, targets)
+
+
+def test_windows_of_a_huge_period_do_not_overflow(spark):
+    turn, quota, period = 20_000_000_011, 30_000_000_001, 90_000_000_019
+    window = deadlines.wide(F.lit(turn)), F.lit(quota), period
+    bounds = spark.range(1).select(deadlines.release(*window), deadlines.deadline(*window))
+
+    assert tuple(bounds.first()) == (turn * period // quota, -(-(turn + 1) * period // quota))
+
+
 def test_weights_become_whole_slots():
     rounded = slots_per_period({"a": 2**0.5, "b": 1, "c": 1e-9})
 
