@@ -27,6 +27,7 @@ from ledgermatch.llm.deadlines import (
     wide,
 )
 from ledgermatch.operators.ordered import OrderedGroups
+from ledgermatch.sources.scratch import materialize
 
 BLOCK_ROWS = 2
 NAMED_SOURCES = 255
@@ -108,20 +109,20 @@ def damped_targets(
 ) -> dict[str | None, int]:
     """Targets in blocks that keep a large source from dominating, and repeat nothing.
 
-    A source up to the mean size is taken whole, and a larger one is cut to
-    ``mean * (size / mean) ** exponent``. The ``NAMED_SOURCES`` largest get a target each, and all
-    the others share one with the null source.
+    A source up to the mean size of all sources is taken whole, and a larger one is cut to
+    ``mean * (size / mean) ** exponent``. The ``NAMED_SOURCES`` largest are scheduled one by one.
+    All others, the null source included, take their turns together, with the sum of their targets.
     """
-    counts = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    largest = counts.where(F.isnotnull("source")).orderBy(F.desc("count"), "source")
-    sizes = dict(largest.limit(NAMED_SOURCES).collect())
-    if others := docs.count() - sum(sizes.values()):
-        sizes[None] = others
-    mean = sum(sizes.values()) / max(len(sizes), 1)
-    return {
-        name: math.ceil(min(size, mean * (size / mean) ** exponent) / block_rows)
-        for name, size in sizes.items()
-    }
+    source, size = F.col("source"), F.col("count")
+    counts = materialize(docs.groupBy(source.cast("string").alias("source")).count())
+    ((mean,),) = counts.select(F.coalesce(F.avg(size), F.lit(1.0))).collect()
+    wanted = F.least(size, F.ceil(mean * (size / mean) ** exponent))
+    largest = counts.where(source.isNotNull()).orderBy(size.desc(), source).limit(NAMED_SOURCES)
+    rows = dict(largest.select(source, wanted).collect())
+    ((total,),) = counts.select(F.zeroifnull(F.sum(wanted))).collect()
+    if others := total - sum(rows.values()):
+        rows[None] = others
+    return {name: -(-n_rows // block_rows) for name, n_rows in rows.items()}
 
 
 def slots_per_period(weights: Weights, max_period: int = SHORT_PERIOD) -> dict[str | None, int]:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermatch.llm import deadlines, mixing, queries
+from ledgermatch.llm.frames import staged
 from ledgermatch.llm.mixing import damped_targets, mix_sources, pfair_schedule, slots_per_period
 from ledgermatch.sources.tables import small_frame
 from tests.llm.support import plan_of, runs_python, with_extras
@@ -14,7 +15,7 @@ from tests.support import as_if_large, listed
 
 def sourced(spark, sizes):
     rows = enumerate(Counter(sizes).elements())
-    return small_frame(spark, rows, "doc_id bigint, source string")
+    return staged(small_frame(spark, rows, "doc_id bigint, source string"))
 
 
 def earliest_deadline_first(weights, n_slots):
@@ -102,10 +103,20 @@ def test_a_large_source_is_damped_and_small_ones_stay_whole(spark, monkeypatch):
     targets = damped_targets(docs, block_rows=1)
     mixed = mix_sources(docs, targets, block_rows=1).where("in_mix")
 
-    assert targets == {"hot": 170, "b": 60, "c": 47, None: 4}
+    # The five sources have a mean size of 80, and sqrt(80 * 289) is just over 152.
+    assert targets == {"hot": 153, "b": 60, "c": 47, None: 4}
     assert dict(listed(mixed.groupBy("source").count())) == {**targets, "rare": 1, None: 3}
 
 
+def test_many_small_sources_are_not_damped_as_one_large_one(spark):
+    docs = sourced(spark, {"hot": 1002, **{f"site {at}": 1 for at in range(1000)}})
+    mixed = mix_sources(docs, damped_targets(docs, block_rows=1), block_rows=1).where("in_mix")
+    kept = Counter(source for (source,) in listed(mixed, "source"))
+
+    assert kept.pop("hot") == 45
+    assert len(kept) == 1000
+
+
 def test_odd_rows(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, "unnamed"), (3, None), (4, "muted")]
     docs = small_frame(spark, rows, "doc_id bigint, source string")
