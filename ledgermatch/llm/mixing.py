@@ -35,8 +35,8 @@ NAMED_SOURCES = 255
 # A period of this many slots is allowed however small the corpus is.
 SHORT_PERIOD = 10_000
 
-# A period of up to this many slots is broadcast, which spares the documents a shuffle.
-BROADCAST_SLOTS = 250_000
+# A period of up to this many slots, about 10 MB, is broadcast, which spares the documents a shuffle.
+BROADCAST_SLOTS = 65_536
 
 # Documents are wide rows, so they are numbered in small slices.
 _SLICE_ROWS = 100
