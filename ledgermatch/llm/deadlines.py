@@ -11,11 +11,15 @@ side, because the turns that still wait at a cut can be told without filling the
   the ones that do are the least urgent.
 
 The result is the same as that of one pass over the whole period, for segments of any length.
+
+Sources of equal quota have the same windows, so they are served in rotation, as one stream. The
+work per slot therefore depends on the number of different quotas, and not on that of the sources.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,18 +29,31 @@ from ledgermatch.session import shuffle_partitions
 SEGMENT_SLOTS = 4096
 
 
-def earliest_deadline_first(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
+class Stream(NamedTuple):
+    """``size`` sources that each have the same positive ``quota`` of slots in a period."""
+
+    quota: int
+    size: int = 1
+
+
+def earliest_deadline_first(spark: SparkSession, streams: Sequence[Stream]) -> DataFrame:
     """One row per ``phase`` of the period: which ``stream`` has it, and as which ``turn`` from 0.
 
-    Streams are positions in the positive ``quotas``. Equal deadlines go to the earlier stream.
+    Turn i of a stream's source number s is the stream's turn ``i * size + s``. Streams are named by
+    their positions, and equal deadlines go to the earlier one.
     """
-    period = sum(quotas)
+    period = period_of(streams)
     starts = spark.range(0, period, SEGMENT_SLOTS).toDF("start")
     # Segments are small but slow, so their tasks must not be merged by size.
     n_tasks = min(period // SEGMENT_SLOTS + 1, shuffle_partitions(starts))
-    waiting = _waiting_at_cuts(_described(starts, quotas), period)
+    waiting = _waiting_at_cuts(_described(starts, streams), period)
     segments = starts.join(waiting.hint("merge"), "start", "left").repartition(n_tasks, "start")
-    return _filled(_described(segments, quotas), period)
+    return _filled(_described(segments, streams), period)
+
+
+def period_of(streams: Sequence[Stream]) -> int:
+    """The number of slots in which every source has its quota of turns."""
+    return sum(quota * size for quota, size in streams)
 
 
 def release(turn: Column, quota: Column, period: int, earned: Column | int = 0) -> Column:
@@ -64,50 +81,47 @@ def longs(values: Sequence[int]) -> Column:
     return F.lit(list(values)).cast("array<bigint>")
 
 
-def _described(segments: DataFrame, quotas: Sequence[int]) -> DataFrame:
-    """Add each segment's ``length``, and where all ``sources`` stand at its ``start``.
+def _described(segments: DataFrame, streams: Sequence[Stream]) -> DataFrame:
+    """Add each segment's ``length``, and where all ``streams`` stand at its ``start``.
 
-    By then ``due`` turns of a source were due, and it has ``earned / period`` of the next one.
+    By then ``due`` turns of each source were due, and it has ``earned / period`` of the next one.
     Counting from there keeps the numbers within a segment small.
     """
-    period, start = sum(quotas), F.col("start")
+    period, start = period_of(streams), F.col("start")
+    quotas, sizes = longs([each.quota for each in streams]), longs([each.size for each in streams])
 
-    def standing(quota: Column) -> Column:
+    def standing(quota: Column, size: Column) -> Column:
         share = wide(start) * quota
-        due, earned = quotient(share, period), (share % period).cast("bigint")
-        return F.struct(quota.alias("quota"), due.alias("due"), earned.alias("earned"))
+        earned = (share % period).cast("bigint")
+        return _record(quota=quota, size=size, due=quotient(share, period), earned=earned)
 
     return segments.withColumns(
         {
             "length": F.least(period - start, F.lit(SEGMENT_SLOTS)).cast("int"),
-            "sources": F.transform(longs(quotas), standing),
+            "streams": F.zip_with(quotas, sizes, standing),
         }
     )
 
 
 def _waiting_at_cuts(segments: DataFrame, period: int) -> DataFrame:
-    """The streams that are still ``waiting`` for a released turn at the ``start`` of a segment."""
+    """By stream, how many sources are ``waiting`` for a released turn at a segment's ``start``."""
     length, quota, earned, turn = map(F.col, ("length", "quota", "earned", "turn"))
 
     def backlog(elapsed: Column) -> Column:
-        def add_unearned(total: Column, source: Column) -> Column:
-            return total + F.pmod(-source.earned - elapsed * source.quota, F.lit(period))
-
-        return quotient(F.aggregate("sources", F.lit(0).cast("bigint"), add_unearned), period)
+        def add_released(total: Column, stream: Column) -> Column:
+            begun = quotient(stream.earned + elapsed * stream.quota + (period - 1), period)
+            return total + stream.size * (stream.due + begun)
 
-    def admit(waiting: Column, arrival: Column) -> Column:
-        least_urgent_first = F.sort_array(F.array_append(waiting, arrival.urgency), asc=False)
-        return F.slice(least_urgent_first, 1, arrival.room.cast("int"))
+        return F.aggregate("streams", -F.col("start") - elapsed, add_released)
 
     earned_by_end = earned + length * quota
     since_release = F.greatest(F.col("release") - F.col("start"), F.lit(0)).cast("int") + 1
     in_window = Window.partitionBy("stream", "turn").orderBy("start")
-    arrival = F.struct("release", "room", F.struct("deadline", "stream").alias("urgency"))
-    nobody = F.array().cast("array<struct<deadline: bigint, stream: int>>")
+    arrival = F.struct("deadline", "stream", "release", "room", F.col("size").alias("waiting"))
     return (
         segments.withColumn("backlogs", F.transform(F.sequence(F.lit(1), length), backlog))
-        .select("start", length, "backlogs", F.posexplode("sources").alias("stream", "source"))
-        .select("start", length, "backlogs", "stream", "source.*")
+        .select("start", length, "backlogs", F.posexplode("streams").alias("stream", "standing"))
+        .select("start", length, "backlogs", "stream", "standing.*")
         .where(earned_by_end % period > 0)
         .withColumn("turn", F.col("due") + quotient(earned_by_end, period))
         .withColumn("release", release(wide(turn), quota, period))
@@ -115,36 +129,54 @@ def _waiting_at_cuts(segments: DataFrame, period: int) -> DataFrame:
         .withColumn("room", F.array_min(F.slice("backlogs", since_release, length)))
         .withColumn("room", F.min("room").over(in_window))
         .groupBy((F.col("start") + length).alias("start"))
-        .agg(F.sort_array(F.collect_list(arrival)).alias("arrivals"))
-        .select("start", F.aggregate("arrivals", nobody, admit).stream.alias("waiting"))
+        .agg(F.sort_array(F.collect_list(arrival), asc=False).alias("arrivals"))
+        .withColumn("arrivals", F.aggregate("arrivals", "arrivals", _admit))
+        .select("start", F.map_from_arrays("arrivals.stream", "arrivals.waiting").alias("waiting"))
     )
 
 
+def _admit(arrivals: Column, least_urgent: Column) -> Column:
+    """Let as many sources of one stream wait as there is room for at its release and ever after."""
+
+    def is_later(arrival: Column) -> Column:
+        return arrival.release >= least_urgent.release
+
+    def settle(count: Column) -> Column:
+        def settled(arrival: Column) -> Column:
+            room = F.when(is_later(arrival), arrival.room - count).otherwise(arrival.room)
+            own = F.when(arrival.stream == least_urgent.stream, count).otherwise(arrival.waiting)
+            return arrival.withField("room", room).withField("waiting", own)
+
+        return F.transform(arrivals, settled)
+
+    room = F.array_min(F.filter(arrivals, is_later).room)
+    return _given(F.least(least_urgent.waiting, room), settle)
+
+
 def _filled(segments: DataFrame, period: int) -> DataFrame:
     """Hand out the slots of each segment one by one, from the state that it starts in."""
-    sources = F.col("sources")
+    streams = F.col("streams")
 
-    def served_early(source: Column, stream: Column) -> Column:
-        return ((source.earned > 0) & ~F.array_contains("waiting", stream)).cast("bigint")
+    def served_early(stream: Column, at: Column) -> Column:
+        return F.when(stream.earned > 0, stream.size - F.col("waiting")[at]).otherwise(0)
 
     def fill(state: Column, slot: Column) -> Column:
-        def bid(turn: Column, stream: Column) -> Column:
-            window = turn, sources[stream].quota, period, sources[stream].earned
-            offer = F.struct(deadline(*window).alias("deadline"), stream.alias("stream"))
-            return F.when(release(*window) <= slot, offer)
+        def bid(had: Column, at: Column) -> Column:
+            window = quotient(had, streams[at].size), streams[at].quota, period, streams[at].earned
+            return F.when(release(*window) <= slot, _record(deadline=deadline(*window), stream=at))
 
         def grant(winner: Column) -> Column:
             had = F.transform(state.had, lambda n, at: n + (at == winner.stream).cast("bigint"))
             order = F.concat(state.order, winner.stream.cast("string"), F.lit(" "))
-            return F.struct(had.alias("had"), order.alias("order"))
+            return _record(had=had, order=order)
 
-        return F.transform(F.array(F.array_min(F.transform(state.had, bid))), grant)[0]
+        return _given(F.array_min(F.transform(state.had, bid)), grant)
 
     # The winners so far are kept as text, which is far cheaper to extend than an array.
-    first = F.struct(F.transform(sources, served_early).alias("had"), F.lit("").alias("order"))
+    first = _record(had=F.transform(streams, served_early), order=F.lit(""))
     last = F.aggregate(F.sequence(F.lit(0), F.col("length") - 1), first, fill)
     winners = F.split(F.rtrim(last.order), " ").cast("array<int>")
-    before = F.zip_with(sources.due, first.had, lambda due, early: due + early)
+    before = F.zip_with(streams, first.had, lambda stream, early: stream.due * stream.size + early)
     nth = F.row_number().over(Window.partitionBy("start", "stream").orderBy("slot")) - 1
     return (
         segments.withColumn("before", before)
@@ -153,3 +185,12 @@ def _filled(segments: DataFrame, period: int) -> DataFrame:
         .withColumns({"phase": F.col("start") + F.col("slot"), "turn": F.col("before") + nth})
         .select("phase", "stream", "turn")
     )
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]

@@ -7,6 +7,7 @@ source has had w * t blocks, give or take less than one (Baruah, Cohen, Plaxton
 
 Weights are whole numbers of slots in a period, after which the schedule repeats. The period may be
 as long as the corpus. It is filled in parallel (``deadlines``), and then joined to the blocks.
+The sources are a table too, so each of any number of them has windows of its own.
 """
 
 from __future__ import annotations
@@ -19,24 +20,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.deadlines import (
+    Stream,
     deadline,
     earliest_deadline_first,
     longs,
+    period_of,
     quotient,
     release,
     wide,
 )
+from ledgermatch.operators.joins import lookup
 from ledgermatch.operators.ordered import OrderedGroups
 from ledgermatch.sources.scratch import materialize
+from ledgermatch.sources.tables import small_frame
 
 BLOCK_ROWS = 2
-NAMED_SOURCES = 255
 
 # A period of this many slots is allowed however small the corpus is.
 SHORT_PERIOD = 10_000
 
-# A period of up to this many slots, about 10 MB, is broadcast, which spares the documents a shuffle.
-BROADCAST_SLOTS = 65_536
+# Up to this many slots or sources, about 10 MB, are broadcast, to spare the documents a shuffle.
+BROADCAST_ROWS = 65_536
 
 # Documents are wide rows, so they are numbered in small slices.
 _SLICE_ROWS = 100
@@ -56,73 +60,42 @@ def pfair_schedule(
     row, so the rounding gets finer as the corpus grows. A source's last block may be short, and
     once a source has run out, its slots stay empty and the others keep their proportions.
 
-    Rows without a positive weight get nulls. Null and repeated ids are rows like any other. A
-    source of any size is numbered in parallel.
+    Rows without a positive weight get nulls. Null and repeated ids are rows like any other. Equal
+    deadlines go to the heavier source, then by name. A source of any size is numbered in parallel.
     """
-    if block_rows < 1:
-        raise ValueError("block_rows must be at least 1")
     quotas = slots_per_period(weights, max_period or max(docs.count(), SHORT_PERIOD))
-    names, period = list(quotas), sum(quotas.values())
+    targets = small_frame(docs.sparkSession, quotas.items(), "source string, target bigint")
+    source = F.col("source").cast("string")
+    entry = F.when(source.isin([name for name in weights if name is not None]), source)
+    return _scheduled(docs, entry, *_seated(targets), block_rows)
 
-    streams = docs.select(
-        F.struct("*").alias("row"),
-        _stream_of(F.col("source").cast("string"), weights, names).alias("stream"),
-        F.xxhash64("doc_id").alias("draw"),
-    )
-    sliced = OrderedGroups.of(streams, ["stream"], ["draw"], _SLICE_ROWS)
-    numbered = sliced.accumulate(sums={"nth": F.lit(1)})
-    block, quota = F.col("block"), F.col("quota")
-    blocks = numbered.rows().select(
-        "row",
-        "stream",
-        quotient(F.col("nth") - 1, block_rows).alias("block"),
-        F.get(longs(list(quotas.values())), "stream").alias("quota"),
-    )
-    # The optimizer can't see that this has one row per slot, so it is told how to join it.
-    strategy = "broadcast" if period <= BROADCAST_SLOTS else "merge"
-    one_period = earliest_deadline_first(docs.sparkSession, list(quotas.values())).hint(strategy)
-    placed = blocks.withColumn("turn", block % quota).join(one_period, ["stream", "turn"], "left")
-    added = {
-        "weight": quota / period,
-        "block": F.when(quota.isNotNull(), block),
-        "release": release(wide(block), quota, period),
-        "deadline": deadline(wide(block), quota, period),
-        "slot": quotient(block, quota) * period + F.col("phase"),
-    }
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return placed.select(*kept, *(value.alias(name) for name, value in added.items()))
 
+def mix_sources(docs: DataFrame, targets: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The ``pfair_schedule`` for a whole ``target`` of blocks per ``source``, and ``in_mix``.
 
-def mix_sources(docs: DataFrame, targets: Weights, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The ``pfair_schedule`` for a target number of blocks per source, with ``in_mix`` added.
-
-    The mix is as long as the targets together. Whole targets are never rounded, so it holds exactly
-    the target of each source that has that many blocks, and a surplus falls outside it.
+    The mix is as long as the targets together. It holds exactly the target of each source that has
+    that many blocks, and a surplus falls outside it, as do sources without a positive target. Null
+    is a source like any other, and several targets of one source add up.
     """
-    n_slots = math.ceil(sum(targets.values()))
-    schedule = pfair_schedule(docs, targets, block_rows, max(n_slots, SHORT_PERIOD))
-    return schedule.withColumn("in_mix", F.coalesce(F.col("slot") < n_slots, F.lit(False)))
+    seats, streams = _seated(targets)
+    schedule = _scheduled(docs, F.col("source").cast("string"), seats, streams, block_rows)
+    in_mix = F.coalesce(F.col("slot") < period_of(streams), F.lit(False))
+    return schedule.withColumn("in_mix", in_mix)
 
 
 def damped_targets(
     docs: DataFrame, exponent: float = 0.5, block_rows: int = BLOCK_ROWS
-) -> dict[str | None, int]:
-    """Targets in blocks that keep a large source from dominating, and repeat nothing.
+) -> DataFrame:
+    """A ``target`` in blocks for each ``source``, so that none dominates and nothing is repeated.
 
     A source up to the mean size of all sources is taken whole, and a larger one is cut to
-    ``mean * (size / mean) ** exponent``. The ``NAMED_SOURCES`` largest are scheduled one by one.
-    All others, the null source included, take their turns together, with the sum of their targets.
+    ``mean * (size / mean) ** exponent``.
     """
-    source, size = F.col("source"), F.col("count")
-    counts = materialize(docs.groupBy(source.cast("string").alias("source")).count())
+    size = F.col("count")
+    counts = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
     ((mean,),) = counts.select(F.coalesce(F.avg(size), F.lit(1.0))).collect()
     wanted = F.least(size, F.ceil(mean * (size / mean) ** exponent))
-    largest = counts.where(source.isNotNull()).orderBy(size.desc(), source).limit(NAMED_SOURCES)
-    rows = dict(largest.select(source, wanted).collect())
-    ((total,),) = counts.select(F.zeroifnull(F.sum(wanted))).collect()
-    if others := total - sum(rows.values()):
-        rows[None] = others
-    return {name: -(-n_rows // block_rows) for name, n_rows in rows.items()}
+    return counts.select("source", quotient(wanted + block_rows - 1, block_rows).alias("target"))
 
 
 def slots_per_period(weights: Weights, max_period: int = SHORT_PERIOD) -> dict[str | None, int]:
@@ -145,11 +118,67 @@ def slots_per_period(weights: Weights, max_period: int = SHORT_PERIOD) -> dict[s
     return dict(zip(names, quotas))
 
 
-def _stream_of(source: Column, weights: Weights, scheduled: list[str | None]) -> Column:
-    """The position in ``scheduled`` of the entry that covers ``source``, or -1."""
-    position = {name: at for at, name in enumerate(scheduled)}
-    named = [name for name in weights if name is not None]
-    positions = F.map_from_arrays(
-        F.lit(named).cast("array<string>"), longs([position.get(name, -1) for name in named])
+def _seated(targets: DataFrame) -> tuple[DataFrame, list[Stream]]:
+    """The ``stream`` of each source's ``key`` with its ``seat`` there from 0, and those streams.
+
+    Only the different quotas are gathered. They add up to the period at most, so there are fewer
+    than the square root of twice its length.
+    """
+    quotas = materialize(
+        targets.groupBy(F.col("source").cast("string").alias("source"))
+        .agg(F.sum("target").cast("bigint").alias("quota"))
+        .where("quota > 0")
     )
-    return F.coalesce(positions[source], F.lit(position.get(None, -1))).cast("int")
+    counts = quotas.groupBy("quota").count().collect()
+    streams = sorted((Stream(*row) for row in counts), reverse=True)
+    numbered = OrderedGroups.of(quotas, ["quota"], ["source"]).accumulate(sums={"nth": F.lit(1)})
+    position = F.array_position(longs([stream.quota for stream in streams]), F.col("quota"))
+    seats = numbered.rows().select(
+        _key(F.col("source")),
+        (position - 1).cast("int").alias("stream"),
+        (F.col("nth") - 1).alias("seat"),
+    )
+    return materialize(seats), streams
+
+
+def _scheduled(
+    docs: DataFrame, source: Column, seats: DataFrame, streams: list[Stream], block_rows: int
+) -> DataFrame:
+    """Cut the rows of each ``source`` into blocks, and give each block its source's next turn."""
+    if block_rows < 1:
+        raise ValueError("block_rows must be at least 1")
+    draw = F.xxhash64("doc_id").alias("draw")
+    keyed = docs.select(F.struct("*").alias("row"), _key(source), draw)
+    sliced = OrderedGroups.of(keyed, ["key"], ["draw"], _SLICE_ROWS)
+    numbered = sliced.accumulate(sums={"nth": F.lit(1)}).rows()
+    seats = _of_size(seats, sum(stream.size for stream in streams))
+    blocks = lookup(numbered, seats, "key").withColumns(
+        {
+            "block": quotient(F.col("nth") - 1, block_rows),
+            "quota": F.get(longs([stream.quota for stream in streams]), "stream"),
+            "size": F.get(longs([stream.size for stream in streams]), "stream"),
+        }
+    )
+    period, block, quota = period_of(streams), F.col("block"), F.col("quota")
+    one_period = _of_size(earliest_deadline_first(docs.sparkSession, streams), period)
+    turn = block % quota * F.col("size") + F.col("seat")
+    placed = blocks.withColumn("turn", turn).join(one_period, ["stream", "turn"], "left")
+    added = {
+        "weight": quota / period,
+        "block": F.when(quota.isNotNull(), block),
+        "release": release(wide(block), quota, period),
+        "deadline": deadline(wide(block), quota, period),
+        "slot": quotient(block, quota) * period + F.col("phase"),
+    }
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    return placed.select(*kept, *(value.alias(name) for name, value in added.items()))
+
+
+def _key(source: Column) -> Column:
+    """Stands for a source's name, but is never null and never long."""
+    return F.coalesce(F.sha2(source, 256), F.lit("")).alias("key")
+
+
+def _of_size(table: DataFrame, n_rows: int) -> DataFrame:
+    """Tell the optimizer how to join a narrow table whose number of rows it can't see."""
+    return table.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")

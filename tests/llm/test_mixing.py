@@ -18,6 +18,10 @@ def sourced(spark, sizes):
     return staged(small_frame(spark, rows, "doc_id bigint, source string"))
 
 
+def targets_of(spark, targets):
+    return small_frame(spark, targets, "source string, target bigint")
+
+
 def earliest_deadline_first(weights, n_slots):
     total, had, order = sum(weights.values()), Counter(), []
     for slot in range(n_slots):
@@ -59,19 +63,24 @@ def test_segments_give_the_order_of_a_single_pass(spark, monkeypatch, segment_sl
     monkeypatch.setattr(deadlines, "SEGMENT_SLOTS", segment_slots)
     draws = random.Random(segment_slots)
     quotas = [1, 700, 5, 5, *(draws.randint(1, draws.choice([3, 20, 200])) for _ in range(20))]
-    rows = deadlines.earliest_deadline_first(spark, quotas).collect()
-    expected = earliest_deadline_first(dict(enumerate(quotas)), sum(quotas))
+    sizes = [draws.choice([1, 1, 2, 1 + 30 // quota]) for quota in quotas]
+    streams = list(map(deadlines.Stream, quotas, sizes))
+    rows = deadlines.earliest_deadline_first(spark, streams).collect()
+    sources = {(at, seat): quota for at, quota in enumerate(quotas) for seat in range(sizes[at])}
+    expected = earliest_deadline_first(sources, sum(sources.values()))
 
-    assert sorted(map(tuple, rows)) == [(phase, *turn) for phase, turn in enumerate(expected)]
+    assert sorted(map(tuple, rows)) == [
+        (phase, at, turn * sizes[at] + seat) for phase, ((at, seat), turn) in enumerate(expected)
+    ]
 
 
 @pytest.mark.parametrize("is_broadcast", [True, False])
 def test_a_long_mix_meets_its_targets_exactly(spark, monkeypatch, is_broadcast):
     if not is_broadcast:
-        monkeypatch.setattr(mixing, "BROADCAST_SLOTS", 0)
+        monkeypatch.setattr(mixing, "BROADCAST_ROWS", 0)
     targets = {"hot": 20_011, "middling": 9_973, "rare": 4, "single": 1}
     docs = sourced(spark, {**targets, "hot": 21_000})
-    mixed = mix_sources(docs, targets, block_rows=1).select("slot", "source", "in_mix")
+    mixed = mix_sources(docs, targets_of(spark, targets.items()), block_rows=1)
     assert ("SortMergeJoin [stream" not in plan_of(mixed)) == is_broadcast
     slots, order = zip(*sorted((row.slot, row.source) for row in mixed.collect() if row.in_mix))
 
@@ -97,15 +106,36 @@ def test_weights_become_whole_slots():
         slots_per_period({"a": -1})
 
 
-def test_a_large_source_is_damped_and_small_ones_stay_whole(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "NAMED_SOURCES", 3)
+def test_a_large_source_is_damped_and_small_ones_stay_whole(spark):
     docs = sourced(spark, {"hot": 289, "b": 60, "c": 47, "rare": 1, None: 3})
     targets = damped_targets(docs, block_rows=1)
     mixed = mix_sources(docs, targets, block_rows=1).where("in_mix")
 
     # The five sources have a mean size of 80, and sqrt(80 * 289) is just over 152.
-    assert targets == {"hot": 153, "b": 60, "c": 47, None: 4}
-    assert dict(listed(mixed.groupBy("source").count())) == {**targets, "rare": 1, None: 3}
+    assert dict(listed(targets)) == {"hot": 153, "b": 60, "c": 47, "rare": 1, None: 3}
+    assert dict(listed(mixed.groupBy("source").count())) == dict(listed(targets))
+
+
+def test_each_of_many_sources_has_its_own_target_and_deadlines(spark, monkeypatch):
+    monkeypatch.setattr(deadlines, "SEGMENT_SLOTS", 500)
+    targets = {f"site {at:03d}": 2 + 300 // at for at in range(1, 601)}
+    docs = sourced(spark, {name: target + 1 for name, target in targets.items()})
+    with as_if_large():
+        mixed = mix_sources(docs, targets_of(spark, targets.items()), block_rows=1)
+    rows = sorted((row for row in mixed.collect() if row.in_mix), key=lambda row: row.slot)
+
+    assert Counter(row.source for row in rows) == targets
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert [(row.source, row.block) for row in rows] == earliest_deadline_first(targets, len(rows))
+
+
+def test_odd_targets(spark):
+    docs = sourced(spark, {"twice": 4, None: 2, "": 2, "null": 1, "negative": 1, "unnamed": 1})
+    targets = [("twice", 1), ("twice", 2), (None, 1), ("", 2), ("null", None), ("negative", -1)]
+    mixed = mix_sources(docs, targets_of(spark, [*targets, ("absent", 5)]), block_rows=1).collect()
+
+    assert len(mixed) == 11
+    assert Counter(row.source for row in mixed if row.in_mix) == {"twice": 3, None: 1, "": 2}
 
 
 def test_many_small_sources_are_not_damped_as_one_large_one(spark):
