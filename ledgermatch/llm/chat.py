@@ -13,13 +13,17 @@ forge a turn, other text is left as it is, and the turns can be read back exactl
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.frames import text_or_empty
+from ledgermatch.llm.frames import staged, text_or_empty
+from ledgermatch.operators.ordered import OrderedGroups
 
 WINDOW_TURNS = 4096
+PART_BYTES = 16 * 1024 * 1024
 TRAINED_ROLE = "assistant"
 
 # The control strings of the template.
@@ -36,30 +40,43 @@ _OPENERS = [*(opener for opener, _ in MARKS.values()), OTHER_BODY]
 _CLOSERS = [*(closer for _, closer in MARKS.values()), OTHER_END]
 CONTROL_STRINGS = [BEGIN, NEXT, OTHER_ROLE, *_OPENERS, *_CLOSERS]
 
+_TURN = ("turn", "role", "text")
 
-def format_conversations(turns: DataFrame, window_turns: int = WINDOW_TURNS) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, with one shuffle.
+# So much of a text decides which task numbers its turn. The order is that of whole texts.
+_OPENING_CHARS = 64
 
-    Returns ``conv_id``, ``window``, ``n_messages``, ``text`` and ``loss_spans``. The spans give the
+
+def format_conversations(
+    turns: DataFrame, window_turns: int = WINDOW_TURNS, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Returns ``conv_id``, ``window``, ``part``, ``n_messages``, ``text`` and ``loss_spans``: the
     ``start`` (from 0) and ``length`` in code points of each assistant turn, without any marks.
 
-    Each stretch of ``window_turns`` turn numbers is a row of its own, so that an endless
-    conversation is spread over tasks; ordinary ones are one row, with window 0.
+    An ordinary conversation is one row, with window and part 0, and its texts are shuffled once.
+    Each stretch of ``window_turns`` turn numbers is a window of its own, so that an endless one is
+    spread over tasks. A window with more turns than that, through ties, or with over ``part_bytes``
+    of text is cut between turns into parts, whose numbers ascend but may have gaps.
 
     Null roles and texts count as empty. A null ``turn`` comes first in window 0, ties are ordered
     by role and text, and repeated rows are turns like any other. Rows with a null ``conv_id`` form
     one conversation. Other columns are ignored.
     """
-    turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+    if window_turns < 1 or part_bytes < 1:
+        raise ValueError("window_turns and part_bytes must be positive")
     window = F.expr(f"coalesce(turn, 0) div {window_turns}").alias("window")
+    said = [text_or_empty(name).alias(name) for name in ("role", "text")]
     return (
-        turns.groupBy("conv_id", window)
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        _in_parts(turns.select("conv_id", window, "turn", *said), window_turns, part_bytes)
+        .groupBy("conv_id", "window", "part")
+        .agg(F.sort_array(F.collect_list(F.struct(*_TURN))).alias("turns"))
         .withColumn("messages", _merged(F.col("turns")))
         .withColumn("pieces", F.flatten(F.transform("messages", _pieces)))
         .select(
             "conv_id",
             "window",
+            "part",
             F.size("messages").alias("n_messages"),
             F.concat(F.lit(BEGIN), F.array_join("pieces.text", "")).alias("text"),
             _loss_spans(F.col("pieces")).alias("loss_spans"),
@@ -86,8 +103,17 @@ def read_turns(formatted: Column) -> Column:
 
 def read_masked(formatted: Column, loss_spans: Column) -> Column:
     """The texts under the loss mask, unescaped."""
-    return F.transform(
-        loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.length))
+
+    def under(wide: Column, span: Column) -> Column:
+        # The decoder drops a leading byte-order mark, which must not be the text's own.
+        mark = F.lit("\ufeff".encode("utf-32-be"))
+        code_points = F.substr(wide, 4 * span.start + 1, 4 * span.length)
+        return unescape(F.decode(F.concat(mark, code_points), "UTF-32"))
+
+    # At a fixed width, a span is found without walking through all the text before it.
+    return _let(
+        F.encode(formatted, "UTF-32"),
+        lambda wide: F.transform(loss_spans, lambda span: under(wide, span)),
     )
 
 
@@ -113,20 +139,53 @@ def _control_start() -> str:
     return "|".join(rf"{re.escape(c)}(?=\\*+(?:{_any_of(rest)}))" for c, rest in rests.items())
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however many array elements refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_parts(turns: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
+    """Add ``part``. Only the turns of crowded windows are numbered for it, in parallel slices."""
+    size = F.octet_length("role").cast("bigint") + F.octet_length("text")
+    crowded = staged(
+        turns.groupBy("conv_id", "window")
+        .agg(((F.count("*") > max_turns) | (F.sum(size) > max_bytes)).alias("is_crowded"))
+        .where("is_crowded")
+        .select(F.struct("conv_id", "window").alias("key"))
+    )
+    first_part = F.lit(0).cast("bigint").alias("part")
+    if crowded.isEmpty():
+        return turns.select("*", first_part)
+
+    keyed = turns.withColumn("key", F.struct("conv_id", "window"))
+    opening = F.left("text", F.lit(_OPENING_CHARS))
+    to_cut = staged(keyed.join(crowded, "key", "left_semi").withColumn("opening", opening))
+    in_order = replace(OrderedGroups.of(to_cut, ["key"], ["turn", "role", "opening"]), order=_TURN)
+    numbered = in_order.accumulate(sums={"nth": F.lit(1), "reach": size}).rows()
+    part = F.expr(f"(nth - 1) div {max_turns} + (reach - size) div {max_bytes}").alias("part")
+    whole = keyed.join(crowded, "key", "left_anti").select(*turns.columns, first_part)
+    return whole.union(numbered.withColumn("size", size).select(*turns.columns, part))
+
+
 def _merged(turns: Column) -> Column:
-    """Sorted turns as messages: a ``role`` and the ``texts`` of its adjacent turns."""
+    """Sorted turns as messages: a ``role`` and the ``texts`` of its adjacent turns.
+
+    An aggregation copies its state at every step, so that holds positions and never texts.
+    """
 
-    def add(messages: Column, turn: Column) -> Column:
-        last = F.try_element_at(messages, F.lit(-1))
-        extended = last.withField("texts", F.array_append(last.texts, turn.text))
-        started = F.struct(turn.role.alias("role"), F.array(turn.text).alias("texts"))
-        return F.when(
-            last.role == turn.role,
-            F.array_append(F.slice(messages, 1, F.size(messages) - 1), extended),
-        ).otherwise(F.array_append(messages, started))
+    def add(ends: Column, at: Column) -> Column:
+        goes_on = turns[at - 1].role == F.get(turns, at).role
+        return F.when(goes_on, ends).otherwise(F.array_append(ends, at))
 
-    nothing = F.array().cast("array<struct<role: string, texts: array<string>>>")
-    return F.aggregate(turns, nothing, add)
+    def message(start: Column, end: Column) -> Column:
+        texts = F.slice(turns, start + 1, end - start).text
+        return F.struct(turns[start].role.alias("role"), texts.alias("texts"))
+
+    def messages(ends: Column) -> Column:
+        return F.transform(ends, lambda end, nth: message(F.zeroifnull(F.get(ends, nth - 1)), end))
+
+    positions = F.sequence(F.lit(1), F.size(turns))
+    return _let(F.aggregate(positions, F.array().cast("array<int>"), add), messages)
 
 
 def _pieces(message: Column) -> Column:
@@ -152,10 +211,13 @@ def _pieces(message: Column) -> Column:
 
 def _loss_spans(pieces: Column) -> Column:
     def advance(so_far: Column, piece: Column) -> Column:
-        span = F.struct(so_far.end.alias("start"), F.length(piece.text).alias("length"))
-        spans = F.when(piece.trained, F.array_append(so_far.spans, span)).otherwise(so_far.spans)
-        return F.struct((so_far.end + F.length(piece.text)).alias("end"), spans.alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    start = F.struct(F.lit(len(BEGIN)).alias("end"), no_spans.alias("spans"))
-    return F.aggregate(pieces, start, advance, lambda done: done.spans)
+        one_more = F.array_append(so_far.starts, so_far.end)
+        starts = F.when(piece.trained, one_more).otherwise(so_far.starts)
+        return F.struct((so_far.end + F.length(piece.text)).alias("end"), starts.alias("starts"))
+
+    begun = F.struct(F.lit(len(BEGIN)).alias("end"), F.array().cast("array<int>").alias("starts"))
+    return F.zip_with(
+        F.aggregate(pieces, begun, advance, lambda done: done.starts),
+        F.filter(pieces, lambda piece: piece.trained),
+        lambda start, piece: F.struct(start.alias("start"), F.length(piece.text).alias("length")),
+    )

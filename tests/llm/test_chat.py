@@ -14,7 +14,7 @@ from tests.support import listed
 
 def turns_of(spark, rows):
     turns = small_frame(spark, rows, SCHEMAS["conversations"])
-    return with_extras(turns, ["window", "turns", "messages", "pieces"])
+    return with_extras(turns, ["window", "part", "key", "size", "turns", "messages", "pieces"])
 
 
 def read_back(formatted):
@@ -32,6 +32,7 @@ def test_adjacent_turns_of_a_role_become_one_message(spark):
         (
             1,
             0,
+            0,
             4,
             r"<s>[SYSTEM]Brief[/SYSTEM][INST]Hi[NEXT]<\/s>[/INST]"
             "[ANSWER]é[NEXT]Bye</s>[ROLE]tool[BODY]4[/ROLE]",
@@ -43,6 +44,7 @@ def test_adjacent_turns_of_a_role_become_one_message(spark):
 def test_any_text_is_read_back_exactly(spark):
     draws = random.Random(1)
     bits = [*CONTROL_STRINGS, *(each[1:] for each in CONTROL_STRINGS), *"<[\\\\\\\n $😀", "$0"]
+    bits += ["\ufeff", "\ufffe", "\x00"]
     roles = ["user", "assistant", "assistant", "system", "tool", "", "[BODY]", "[INST]x<"]
     said = {
         conv_id: [
@@ -86,3 +88,26 @@ def test_an_endless_conversation_is_cut_into_windows(spark):
     assert sum(windows, []) == [row[2:] for row in rows]
     assert not runs_python(formatted)
     assert plan_of(formatted).count("Exchange") == 1
+
+
+def test_very_many_tied_turns_are_cut_into_parts_in_their_order(spark):
+    tied = [(None, None, "user", f"{at % 50} {'same ' * 20}{at}") for at in range(25_000)]
+    copies = [(None, 7, "assistant", "again")] * 1500
+    rows = [*copies, *tied, (2, 0, "user", "hi")]
+    formatted = format_conversations(turns_of(spark, rows), window_turns=1000)
+    *parts, ordinary = read_back(formatted.orderBy("conv_id", "window", "part"))
+
+    assert [len(row.turns) for row in parts] == [1000] * 26 + [500]
+    assert sum((row.turns for row in parts), []) == [row[2:] for row in sorted(tied) + copies]
+    assert sum((row.masked for row in parts), []) == ["again"] * 1500
+    assert (ordinary.conv_id, ordinary.part, ordinary.turns) == (2, 0, [("user", "hi")])
+    assert not runs_python(formatted)
+
+
+def test_long_turns_are_cut_into_parts_but_never_within_a_turn(spark):
+    texts = ["a" * 600, "b" * 600, "c" * 5000, "d", "e"]
+    rows = [(1, turn, "assistant", text) for turn, text in enumerate(texts)]
+    formatted = format_conversations(turns_of(spark, rows), part_bytes=1000)
+    parts = [row.masked for row in read_back(formatted.orderBy("part"))]
+
+    assert parts == [texts[:2], texts[2:3], texts[3:]]
