@@ -36,6 +36,12 @@ FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 
+# Words by which a class describes a layout or a topic instead, as in has-sidebar or tag-social.
+LAYOUT_WORDS = frozenset("has no with".split())
+TOPIC_PREFIXES = ("category-", "tag-")
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 # How plainly the markup calls an element the content of its page.
 UNDECLARED, MAIN, ARTICLE = range(3)
 
@@ -57,8 +63,9 @@ class _Element(NamedTuple):
     path: int = 0
     declared: int = UNDECLARED
     invisible: bool = False
-    furniture: str = ""
+    furniture: frozenset[str] = frozenset()
     link: bool = False
+    code: bool = False
 
 
 def text_lines(html: str) -> list[Line]:
@@ -126,17 +133,17 @@ class _Reader(HTMLParser):
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    """What holds for the content of an element. ``furniture`` is the tag or word that says so."""
+    """What holds for the content of an element. ``furniture`` has each tag or word saying so."""
     role, classes, style = (attributes.get(name) or "" for name in ("role", "class", "style"))
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
     declared = ARTICLE if is_article else MAIN if "main" in (tag, role) else UNDECLARED
 
     own = tag if tag in FURNITURE_TAGS else role if role in FURNITURE_ROLES else ""
-    if attributes and not own and tag not in ("html", "body") and declared != MAIN:
-        own = _furniture_word(f"{classes} {attributes.get('id') or ''}")
-    # The main content is never furniture, whatever wraps it. Nor is an article's own headline.
-    is_headline = tag == "h1" and parent.declared and parent.furniture == "header"
-    inherited = "" if declared == MAIN or is_headline else parent.furniture
+    # Classes within code colour its syntax, and the id of an article's heading repeats its words.
+    if attributes and not (own or parent.code or tag in ("html", "body") or declared == MAIN):
+        is_anchor = tag in HEADINGS and parent.declared == ARTICLE
+        own = _furniture_word(classes if is_anchor else f"{classes} {attributes.get('id') or ''}")
+    inherited = _inherited_furniture(parent, tag, declared)
 
     hidden = "hidden" in attributes or "display:none" in style.replace(" ", "").lower()
     step = f"{tag}.{classes}".encode(errors="replace")
@@ -145,16 +152,31 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         zlib.crc32(step, parent.path) if tag in BLOCKS else parent.path,
         max(parent.declared, declared),
         parent.invisible or hidden or tag in INVISIBLE,
-        inherited or own,
+        inherited | {own} if own else inherited,
         parent.link or tag == "a",
+        parent.code or tag in ("code", "pre"),
     )
 
 
+def _inherited_furniture(parent: _Element, tag: str, declared: int) -> frozenset[str]:
+    """Nothing that wraps the main content counts, nor a form around an article.
+
+    An article's own header doesn't count against its headline.
+    """
+    if declared == MAIN:
+        return frozenset()
+    if declared == ARTICLE:
+        return parent.furniture - {"form"}
+    if tag == "h1" and parent.declared:
+        return parent.furniture - {"header"}
+    return parent.furniture
+
+
 def _furniture_word(names: str) -> str:
     """The word that marks one of some class names as furniture; ``has-sidebar`` has none."""
     for name in names.split():
         words = [word.lower() for word in _WORD.findall(name)]
         found = FURNITURE_WORDS.intersection(words)
-        if found and not {"has", "with", "no"}.intersection(words):
+        if found and LAYOUT_WORDS.isdisjoint(words) and not name.startswith(TOPIC_PREFIXES):
             return min(found)
     return ""

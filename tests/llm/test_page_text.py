@@ -49,6 +49,11 @@ def test_alignment_is_a_longest_common_subsequence(left, right):
         ("<div class=has-sidebar>x</div><p hidden>h<p style='display: none'>h", ["x"]),
         ("<header>h</header><article><header><h1>x</h1>by me</header>y</article>", ["x", "y"]),
         ("<form>f<main>x</main></form></b></div>a < b<![odd]>", ["x", "a < b"]),
+        ("<form>f<article>x</article><div class=comments><article>c</article></div>", ["x"]),
+        ("<article class='post tag-social category-ads'>x<p class=social>s</article>", ["x"]),
+        ("<article><h2 id=related-work>x</h2></article><h2 id=comments>c</h2>", ["x"]),
+        ("<pre>x <span class=hljs-comment># y</span></pre><p class=comment>c", ["x # y"]),
+        ("<article>x<aside><header><h1>s</h1></header></aside></article>", ["x"]),
         ("<div>" * 20_000 + "x", ["x"]),
     ],
     ids=lambda value: str(value)[:20],
