@@ -57,6 +57,14 @@ GRANTS = {
     "SPDX-License-Identifier: {}": [""],
 }
 
+# Patterns on lower-case words without punctuation: a grant that is denied, and what leads from one
+# name in a list of licences to the next.
+DENIAL = (
+    rf"\b(?:not|cannot|never|no longer|\w+n t) (?:be |been )?(?:{'|'.join(_VERBS)}) "
+    r"under (?:the terms of )?(?:the |a )?"
+)
+TO_NEXT_NAME = r"(?: (?:version|v?\d+|only|or later)\b)*(?: (?:and|or)\b)*(?: (?:the|a)\b)?"
+
 # Sentences of the licence texts themselves, which identify a family without naming it.
 CLAUSES = {
     "Apache": [

@@ -8,7 +8,8 @@ from the corpus's own prose. Its probabilities are calibrated on examples that i
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 from ledgermatch.llm.arrays import binary_array, changes, flat_bytes
 from ledgermatch.llm.frames import text_or_empty, thinned, with_computed
 from ledgermatch.llm.license_texts import (
+    CLAUSES,
+    DENIAL,
     NAMES,
     NEAR_MISSES,
+    TO_NEXT_NAME,
     compose_notice,
     in_context,
     templates,
@@ -94,11 +98,24 @@ class Templates:
 
     def __init__(self) -> None:
         self._pairs = {family: _word_pairs(pa.array(templates(family))) for family in NAMES}
+        self._mentions = {family: _mention_pattern(family) for family in NAMES}
 
     def match(self, pairs: set, family: str) -> float:
         """The largest share of the word pairs of one template of ``family`` among ``pairs``."""
         return max(len(template & pairs) / len(template) for template in self._pairs[family])
 
+    def without(self, words: str, families: Iterable[str]) -> str:
+        """Spelled-out ``words`` without the names and clauses of some ``families``."""
+        for family in families:
+            words = self._mentions[family].sub("", words)
+        return words
+
+    def match_grant(self, words: str, family: str, predicted: Iterable[str]) -> float:
+        """The ``match`` of what ``words`` don't deny, as if the other families weren't listed."""
+        others = (other for other in predicted if other != family)
+        granted = self.without(re.sub(DENIAL, "not ", words), others)
+        return self.match(set(pairwise(granted.split())), family)
+
 
 def fit_license_model(
     docs: DataFrame, max_paragraphs: int = PROSE_PARAGRAPHS, seed: int = 0
@@ -149,8 +166,9 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, separator: str = "\n") -
 
     Paragraphs end at ``separator``; give an empty line for hard-wrapped text. Adds or replaces:
 
-    - ``findings``: each paragraph whose likeliest class isn't ``unknown``, with its number from 0,
-      that ``family``, its ``probability``, the ``template_match`` and whether it is ``confirmed``.
+    - ``findings``: each ``family`` that is predicted for a ``paragraph`` (from 0), with its
+      ``probability``, the ``template_match`` and whether it is ``confirmed``. A paragraph can have
+      several. A grant that it denies, as in "not licensed under", confirms nothing.
     - ``licenses``: the confirmed families, sorted and each once.
 
     Null and empty texts have neither. Each row is treated by itself, whatever its other columns.
@@ -160,19 +178,18 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, separator: str = "\n") -
     def scan(texts: pa.Array) -> tuple[list, list]:
         split = pc.split_pattern(texts, separator)
         paragraphs, firsts = split.flatten(), split.offsets.to_numpy()
-        probabilities = model.probabilities(paragraphs)
-        likeliest = probabilities.argmax(axis=1)
-        hits = np.flatnonzero(likeliest != CLASSES.index(UNKNOWN))
+        predictions = _predict(paragraphs, model, known)
+        hits = np.fromiter(predictions, np.int64)
         documents = np.searchsorted(firsts, hits, "right") - 1
 
         findings, confirmed = [[] for _ in texts], [set() for _ in texts]
-        for at, document, pairs in zip(hits, documents, _word_pairs(paragraphs.take(hits))):
-            family, probability = CLASSES[likeliest[at]], probabilities[at].max()
-            match = known.match(pairs, family)
-            number, is_confirmed = at - firsts[document], match >= CONFIRM_FROM
-            findings[document].append((number, family, probability, match, is_confirmed))
-            if is_confirmed:
-                confirmed[document].add(family)
+        for at, document, words in zip(hits, documents, _spelled(paragraphs.take(hits))):
+            for family, probability in predictions[at].items():
+                match = known.match_grant(words, family, predictions[at])
+                number, is_confirmed = at - firsts[document], match >= CONFIRM_FROM
+                findings[document].append((number, family, probability, match, is_confirmed))
+                if is_confirmed:
+                    confirmed[document].add(family)
         return list(map(sorted, confirmed)), findings
 
     fields = (
@@ -182,6 +199,37 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, separator: str = "\n") -
     return with_computed(docs, fields, scan, text_or_empty())
 
 
+def _predict(paragraphs: pa.Array, model: LicenseModel, known: Templates) -> dict[int, dict]:
+    """By position, the families and probabilities of the paragraphs that aren't ``unknown``.
+
+    A paragraph is classified again without the wording of the family just found, for as long as
+    that brings up another family that it mentions.
+    """
+    predictions: dict[int, dict] = {}
+    places: Sequence[int] = range(len(paragraphs))
+    while places:
+        probabilities, rests = model.probabilities(paragraphs), {}
+        hits = np.flatnonzero(probabilities.argmax(axis=1) != CLASSES.index(UNKNOWN))
+        for hit, words in zip(hits, _spelled(paragraphs.take(hits))):
+            family = CLASSES[probabilities[hit].argmax()]
+            found, rest = predictions.setdefault(places[hit], {}), known.without(words, [family])
+            if not found or (family not in found and rest != words):
+                found[family], rests[places[hit]] = probabilities[hit].max(), rest
+        places, paragraphs = list(rests), pa.array(list(rests.values()), pa.string())
+    return predictions
+
+
+def _mention_pattern(family: str) -> re.Pattern:
+    mentions = _spelled(pa.array([*NAMES[family], *CLAUSES.get(family, [])]))
+    longest_first = "|".join(sorted(mentions, key=len, reverse=True))
+    return re.compile(rf"\b(?:{longest_first})\b{TO_NEXT_NAME}")
+
+
+def _spelled(paragraphs: pa.Array) -> list[str]:
+    """Each paragraph as its lower-case words, with single spaces and no punctuation."""
+    return [" ".join(filter(None, words)) for words in _words(paragraphs).to_pylist()]
+
+
 def _words(paragraphs: pa.Array) -> pa.ListArray:
     data, offsets = flat_bytes(paragraphs)
     folded = data.tobytes().translate(_FOLDED).replace(b"licenc", b"licens")
@@ -190,7 +238,7 @@ def _words(paragraphs: pa.Array) -> pa.ListArray:
 
 
 def _word_pairs(paragraphs: pa.Array) -> list[set]:
-    return [set(pairwise(filter(None, words))) for words in _words(paragraphs).to_pylist()]
+    return [set(pairwise(words.split())) for words in _spelled(paragraphs)]
 
 
 def _known_words(paragraphs: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:

@@ -22,6 +22,12 @@ NOTICES = {
     "Photo licensed under CC BY 4.0": ["CC-BY"],
     "© 2031 Example Press. ALL RIGHTS RESERVED.": ["proprietary"],
     "Released under the BSD License.\nText licensed under CC BY-NC 4.0.": ["BSD", "CC-BY-NC"],
+    "Dual licensed under the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
+    "SPDX-License-Identifier: GPL-2.0-or-later OR MIT OR MPL-2.0": ["GPL", "MIT", "MPL"],
+    "Released under the MIT License. The images are licensed under CC BY 4.0.": ["CC-BY", "MIT"],
+    "This work is not licensed under the MIT License.": [],
+    "It isn't available under the terms of the GNU General Public License.": [],
+    "No longer released under the MIT License, but under the Apache License.": ["Apache"],
     "A fishing license is available under the bridge.": [],
     "The general public has rights, and all tables are reserved.": [],
     "Researchers at MIT released a study.": [],
