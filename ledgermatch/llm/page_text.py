@@ -68,9 +68,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for results in batched(_differenced(_parsed(batches)), _PAGES_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(results, struct))
 
+    # Slices are dealt out in turn. Being few, they would fall unevenly by a hash.
     return (
         _in_slices(pages.select(F.col("page_id").cast("bigint"), "url", "html", address))
-        .repartition(shuffle_partitions(pages), "slice")
+        .repartitionById(shuffle_partitions(pages), "slice")
         .sortWithinPartitions("slice", "address", "html")
         .select("page_id", "url", "slice", "is_guest", "address.host", "address.path", "html")
         .mapInArrow(extract, schema)
