@@ -15,6 +15,10 @@ place and its sum, until it has won.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,13 +51,14 @@ def match_subsets(ledger: Ledger, notices: DataFrame | None = None) -> DataFrame
     A payment is searched within its customer's invoices. ``identified_by`` says how that customer
     is known: by the ``payer``'s account in the bank's ``notices``, or by an ``amount`` that only
     their sets have and that is too rare to be chance. Of its ``candidate_count`` sets, the one
-    issued the fewest ``lag_days`` before it is taken. No invoice is used twice. ``outcome`` is:
+    issued the fewest ``lag_days`` before it is taken. No invoice is used twice: a payment that
+    loses its set to another goes on to its nearest one that is still free. ``outcome`` is:
 
     * ``cleared``;
     * ``no_set``: none adds up to the payment;
     * ``unknown_payer``: sets do, but nothing shows that the payment is that customer's;
     * ``paid_before_billed``: each of its sets has an invoice that is newer than the payment;
-    * ``contested``: other payments claim its sets or some of their invoices.
+    * ``contested``: each set billed by its date has an invoice that another payment cleared.
     """
     items, payers = concurrently(
         ledger.invoices.sparkSession,
@@ -67,7 +72,7 @@ def match_subsets(ledger: Ledger, notices: DataFrame | None = None) -> DataFrame
     known = payments.where("customer_id IS NOT NULL")
     candidates = with_key_in(runs, known, _OWN_MONEY).union(_chained_runs(placed, known))
     candidates = materialize(candidates.distinct())
-    winners = materialize(_without_overlaps(_assign(candidates, known)))
+    winners = _winners(candidates, known)
     counted = _with_candidate_count(payments, candidates)
     cleared = lookup(_members(winners, placed), counted, "payment_id", "inner")
     left_open = counted.join(winners, "payment_id", "left_anti")
@@ -161,6 +166,26 @@ def _with_customer(payments: DataFrame, payers: DataFrame | None, runs: DataFram
     )
 
 
+def _winners(candidates: DataFrame, payments: DataFrame) -> DataFrame:
+    """Assign sets until no open payment has a free one left. Every pass clears some payment.
+
+    Only the losers of a pass try again, since a payment that got no set had none left to get.
+    """
+    passes = []
+    while True:
+        proposals = _assign(candidates, payments)
+        passes.append(won := materialize(_without_overlaps(proposals)))
+        if won.count() == proposals.count():
+            break
+        payments = proposals.join(won, "payment_id", "left_anti").selectExpr(
+            "payment_id", "date_add(invoice_date, lag_days) AS payment_date", *_OWN_MONEY
+        )
+        candidates = materialize(_untouched(with_key_in(candidates, payments, _OWN_MONEY), won))
+        if candidates.isEmpty():
+            break
+    return reduce(DataFrame.union, passes)
+
+
 def _assign(candidates: DataFrame, payments: DataFrame) -> DataFrame:
     """Give each payment at most one set and each set at most one payment, nearest date first."""
     # To the assignment, a set is an invoice and an account is a currency.
@@ -174,13 +199,54 @@ def _assign(candidates: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _without_overlaps(proposals: DataFrame) -> DataFrame:
-    """The proposals that overlap none that ends earlier; of those that end alike, the shortest."""
-    sized = proposals.withColumn("set_size", F.expr("last - first + 1"))
+    """Accept each proposal that overlaps no accepted one: by earliest end, then the shortest."""
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, claimed = None, 0
+        for batch in batches:
+            accepted = []
+            columns = (batch[name].to_pylist() for name in (*ACCOUNT, "first", "last"))
+            for *account, first, last in zip(*columns):
+                accepted.append(account != current or first > claimed)
+                if accepted[-1]:
+                    current, claimed = account, last
+            yield batch.filter(pa.array(accepted, pa.bool_()))
+
+    sized = _in_clusters(proposals).withColumn("set_size", F.expr("last - first + 1"))
+    return (
+        sized.repartition(*ACCOUNT, "cluster")
+        .sortWithinPartitions(*ACCOUNT, "last", "set_size")
+        .mapInArrow(accept, sized.schema)
+    )
+
+
+def _in_clusters(proposals: DataFrame) -> DataFrame:
+    """Add the first place of each ``cluster`` of overlapping sets, to spread a large account."""
+    edges = proposals.selectExpr("*", "stack(2, first, false, last, true) AS (place, is_end)")
+    begins = F.expr("if(depth = 1 AND NOT is_end, place, NULL)")
+    return (
+        OrderedGroups.of(edges, by=ACCOUNT, order=["place", "is_end", "payment_id"])
+        .accumulate(sums={"depth": F.expr("if(is_end, -1, 1)")})
+        .accumulate(latest={"cluster": begins})
+        .rows()
+        .where("NOT is_end")
+        .select(*proposals.columns, "cluster")
+    )
+
+
+def _untouched(candidates: DataFrame, won: DataFrame) -> DataFrame:
+    """The sets without an invoice of those that ``won``.
+
+    Winners don't overlap, so only the last one to begin by a set's end can reach into it.
+    """
+    claims = won.selectExpr(*_RUN, "first AS place", "false AS is_candidate")
+    both = claims.union(candidates.selectExpr(*_RUN, "last AS place", "true AS is_candidate"))
     return (
-        OrderedGroups.of(sized, by=ACCOUNT, order=["last", "set_size"])
-        .accumulate(previous={"claimed": F.col("last")})
+        OrderedGroups.of(both, by=ACCOUNT, order=["place", "is_candidate", "first"])
+        .accumulate(latest={"claimed": F.expr("if(is_candidate, NULL, last)")})
         .rows()
-        .where("first > zeroifnull(claimed)")
+        .where("is_candidate AND first > zeroifnull(claimed)")
+        .select(*_RUN)
     )
 
 

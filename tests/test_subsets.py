@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgermatch import Ledger
 from ledgermatch.matching.by_amount import open_items
 from ledgermatch.matching.subsets import match_subsets
+from ledgermatch.operators import ordered
 from ledgermatch.plans import matching
 from ledgermatch.sources.scratch import scratch_scope, shared_folder
 from ledgermatch.sources.tables import SCHEMAS, read_ledger, read_table, small_frame
@@ -76,6 +77,36 @@ def test_each_kind_of_run_is_cleared_and_every_other_payment_has_its_reason(spar
     assert {row.payment_id for row in rows if row.identified_by == "payer"} == {"from-D"}
 
 
+def test_losers_go_on_to_their_free_sets_and_block_nobody(spark, monkeypatch):
+    billed = {"A": [50, 20, 30], "B": [1, 2, 4, 8], "C": [50, 10, 40, 20, 30, 10]}
+    paid = {"A": [50, 30], "B": [3, 7, 12], "C": [50, 40, 30]}
+    invoices, payments = [], []
+    for name, amounts in billed.items():
+        invoices += [invoice(f"{name}-paid", customer=name, issued=0)]
+        invoices += [
+            invoice(f"{name}{at}", amount, customer=name, issued=at)
+            for at, amount in enumerate(amounts, 1)
+        ]
+        payments += [payment(f"{name} is known", f"{name}-paid")]
+        payments += [payment(f"{name} pays {each}", "", each, paid=20) for each in paid[name]]
+    notices = [(at, row[0], f"account of {row[0][0]}") for at, row in enumerate(payments)]
+    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 4)
+    rows = match_subsets(
+        ledger_of(spark, invoices, payments), small_frame(spark, notices, SCHEMAS["payment_payers"])
+    ).collect()
+
+    assert sets_by_payment(rows) == {
+        "A pays 30": {"A3"},
+        "A pays 50": {"A1"},
+        "B pays 3": {"B1", "B2"},
+        "B pays 12": {"B3", "B4"},
+        "C pays 30": {"C5"},
+        "C pays 40": {"C3"},
+        "C pays 50": {"C1"},
+    }
+    assert {r.payment_id: r.outcome for r in rows if not r.set_size} == {"B pays 7": "contested"}
+
+
 def test_many_equal_payments_clear_against_one_price(spark):
     invoices = [invoice(f"I{number}") for number in range(3000)]
     payments = [payment(f"P{number}", "", "200.00") for number in range(300)]
