@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -164,7 +164,9 @@ def train_classifier(paragraphs: Sequence[str], seed: int = 0) -> LicenseModel:
 def scan_licenses(docs: DataFrame, model: LicenseModel, separator: str = "\n") -> DataFrame:
     """Classify every paragraph of each whole ``text``, without a shuffle.
 
-    Paragraphs end at ``separator``; give an empty line for hard-wrapped text. Adds or replaces:
+    Paragraphs end at ``separator``. If those are lines, the ones that a sentence runs across are
+    also classified as one passage, and confirmed together, so that hard wrapping hides neither a
+    clause nor a denial. What only the passage shows counts for its first line. Adds or replaces:
 
     - ``findings``: each ``family`` that is predicted for a ``paragraph`` (from 0), with its
       ``probability``, the ``template_match`` and whether it is ``confirmed``. A paragraph can have
@@ -178,18 +180,17 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, separator: str = "\n") -
     def scan(texts: pa.Array) -> tuple[list, list]:
         split = pc.split_pattern(texts, separator)
         paragraphs, firsts = split.flatten(), split.offsets.to_numpy()
-        predictions = _predict(paragraphs, model, known)
-        hits = np.fromiter(predictions, np.int64)
-        documents = np.searchsorted(firsts, hits, "right") - 1
+        bounds = np.arange(len(paragraphs) + 1)
+        if separator == "\n":
+            bounds = _passage_bounds(paragraphs, firsts)
 
         findings, confirmed = [[] for _ in texts], [set() for _ in texts]
-        for at, document, words in zip(hits, documents, _spelled(paragraphs.take(hits))):
-            for family, probability in predictions[at].items():
-                match = known.match_grant(words, family, predictions[at])
-                number, is_confirmed = at - firsts[document], match >= CONFIRM_FROM
-                findings[document].append((number, family, probability, match, is_confirmed))
-                if is_confirmed:
-                    confirmed[document].add(family)
+        for at, family, probability, match in _matches(paragraphs, bounds, model, known):
+            document = np.searchsorted(firsts, at, "right") - 1
+            number, is_confirmed = at - firsts[document], match >= CONFIRM_FROM
+            findings[document].append((number, family, probability, match, is_confirmed))
+            if is_confirmed:
+                confirmed[document].add(family)
         return list(map(sorted, confirmed)), findings
 
     fields = (
@@ -199,6 +200,40 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, separator: str = "\n") -
     return with_computed(docs, fields, scan, text_or_empty())
 
 
+def _passage_bounds(lines: pa.Array, firsts: np.ndarray) -> np.ndarray:
+    """The offsets of passages. They end with their text, a blank line or a line's full stop."""
+    is_blank = pc.invert(pc.match_substring_regex(lines, r"[\pL\pN]"))
+    ends = pc.or_(is_blank, pc.match_substring_regex(lines, r"[.!?]\s*$"))
+    is_bound = np.append(True, ends.to_numpy(zero_copy_only=False))
+    is_bound[:-1] |= is_blank.to_numpy(zero_copy_only=False)
+    is_bound[firsts] = True
+    return np.flatnonzero(is_bound)
+
+
+def _matches(
+    paragraphs: pa.Array, bounds: np.ndarray, model: LicenseModel, known: Templates
+) -> Iterator[tuple]:
+    """The position, family and probability of each prediction, and its match in its passage."""
+    grouped = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), paragraphs)
+    passages = pc.binary_join(grouped, pa.scalar(" ", paragraphs.type))
+    predicted: dict[int, list[tuple]] = {}
+    for at, families in _predict(paragraphs, model, known).items():
+        found = predicted.setdefault(np.searchsorted(bounds, at, "right") - 1, [])
+        found += [(at, *each) for each in families.items()]
+    wrapped = np.flatnonzero(np.diff(bounds) > 1)
+    for nth, families in _predict(passages.take(wrapped), model, known).items():
+        found = predicted.setdefault(wrapped[nth], [])
+        seen = {family for _, family, _ in found}
+        found[:0] = [(bounds[wrapped[nth]], *new) for new in families.items() if new[0] not in seen]
+
+    hits = np.array(sorted(predicted), np.int64)
+    for hit, words in zip(hits, _spelled(passages.take(hits))):
+        families = dict.fromkeys(family for _, family, _ in predicted[hit])
+        matches = {family: known.match_grant(words, family, families) for family in families}
+        for at, family, probability in predicted[hit]:
+            yield at, family, probability, matches[family]
+
+
 def _predict(paragraphs: pa.Array, model: LicenseModel, known: Templates) -> dict[int, dict]:
     """By position, the families and probabilities of the paragraphs that aren't ``unknown``.
 

@@ -1,7 +1,8 @@
 """The main text of web pages, by differencing each page with the one nearest to it by URL.
 
 Pages of one host with similar paths share a template. So pages are sorted by host and path, each
-is aligned line by line with its nearer neighbour, and the lines that they share are deleted.
+is aligned line by line with its nearer neighbour, and the lines that they share are deleted. A page
+among versions of its own article looks past them, however many they are.
 
 Differencing cannot see adverts, menus or comments that change from page to page, and it would
 damage two articles that happen to share a sentence. So the markup has the last word on those.
@@ -10,7 +11,9 @@ damage two articles that happen to share a sentence. So the markup has the last
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from hashlib import blake2b
 from itertools import batched, chain
 from os.path import commonprefix
 from typing import NamedTuple
@@ -22,9 +25,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from ledgermatch.llm.alignment import common_subsequence
-from ledgermatch.llm.frames import text_or_empty
+from ledgermatch.llm.frames import staged, text_or_empty
 from ledgermatch.llm.html_lines import Line, text_lines
-from ledgermatch.operators.ordered import Cuts
+from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.ordered import Cuts, OrderedGroups
 from ledgermatch.session import shuffle_partitions
 
 MIN_SLICE_PAGES = 16
@@ -33,6 +37,10 @@ SLICES_PER_PARTITION = 4
 _PAGES_PER_BATCH = 256
 _URL = r"^\s*(?:[A-Za-z][\w+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
 _RESULT = "page_id bigint, url string, text string, paired_with bigint, n_shared int"
+_SEARCH = (
+    "place bigint, host string, path string, is_waiting boolean, is_offered boolean, "
+    "hashes array<bigint>, lengths array<int>, html string"
+)
 
 
 class _Page(NamedTuple):
@@ -42,18 +50,19 @@ class _Page(NamedTuple):
     is_guest: bool
     host: str
     path: str
+    html: str
     lines: list[Line]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Extract from rows of ``page_id``, ``url`` and ``html``, with one shuffle of the pages.
+    """Extract from rows of ``page_id``, ``url`` and ``html``.
 
     Returns ``page_id``, ``url``, ``text`` (one line per block), ``paired_with`` (the id of the page
     that it was compared with) and ``n_shared`` (how many lines that deleted).
 
     A null ``html`` gives the empty text. A page has no partner if its URL is null or has no host,
-    if it is alone on its host, or if its neighbours are versions of the same article; then only
-    its markup decides. Null ids and repeated rows get a result each. Other columns are ignored.
+    or if no page of its host has another article; then only its markup decides. Null ids and
+    repeated rows get a result each. Other columns are ignored.
     """
     url = text_or_empty("url")
     address = F.struct(
@@ -61,21 +70,35 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.regexp_extract(url, _URL, 2).alias("path"),
         F.xxhash64("page_id", url).alias("tie_break"),
     ).alias("address")
-    schema = StructType.fromDDL(_RESULT)
-    struct = to_arrow_type(schema)
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in batched(_differenced(_parsed(batches)), _PAGES_PER_BATCH):
-            yield pa.RecordBatch.from_struct_array(pa.array(results, struct))
 
     # Slices are dealt out in turn. Being few, they would fall unevenly by a hash.
-    return (
+    in_order = (
         _in_slices(pages.select(F.col("page_id").cast("bigint"), "url", "html", address))
         .repartitionById(shuffle_partitions(pages), "slice")
         .sortWithinPartitions("slice", "address", "html")
         .select("page_id", "url", "slice", "is_guest", "address.host", "address.path", "html")
-        .mapInArrow(extract, schema)
     )
+    tried = staged(_mapped(in_order, _differenced, f"{_RESULT}, {_SEARCH}"))
+    settled = tried.where("NOT is_waiting").select(*StructType.fromDDL(_RESULT).names)
+    waiting = tried.where("is_waiting").select("place", "page_id", "url", "html")
+    if waiting.isEmpty():
+        return settled
+    paired = lookup(waiting, _distant_partners(tried), "place").drop("place")
+    return settled.union(_mapped(paired, _differenced_late, _RESULT))
+
+
+def _mapped(rows: DataFrame, convert: Callable[[Iterator], Iterator], fields: str) -> DataFrame:
+    """Stream each partition through ``convert``, which takes and gives rows as tuples."""
+    schema = StructType.fromDDL(fields)
+    struct = to_arrow_type(schema)
+
+    def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = chain.from_iterable(zip(*batch.columns) for batch in batches)
+        given = (tuple(cell.as_py() for cell in row) for row in cells)
+        for results in batched(convert(given), _PAGES_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(results, struct))
+
+    return rows.mapInArrow(convert_batches, schema)
 
 
 def _in_slices(pages: DataFrame) -> DataFrame:
@@ -104,43 +127,119 @@ def _in_slices(pages: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
-    for batch in batches:
-        *facts, markup = batch.columns
-        for *known, html in zip(*(column.to_pylist() for column in facts), markup):
-            yield _Page(*known, text_lines(html.as_py() or ""))
+def _differenced(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The result of each page that is no guest, and what the search for distant partners needs.
 
-
-def _differenced(pages: Iterator[_Page]) -> Iterator[tuple]:
-    """The result of each page that is no guest. Only three pages are held at a time."""
+    A page ``is_waiting`` if neither neighbour is its partner. A run of versions of one article
+    ``is_offered`` as a partner only by its two ends. Only three pages are held at a time.
+    """
+    pages = (_Page(*known, html, text_lines(html or "")) for *known, html in rows)
     before, page = None, next(pages, None)
-    for after in chain(pages, [None]):
+    for number, after in enumerate(chain(pages, [None])):
         if page and not page.is_guest:
-            partner, shared = _partner(page, [before, after])
-            kept = _without_template(page.lines, shared)
-            text = "\n".join(line.text for line in _article(kept))
-            yield page.page_id, page.url, text, partner, len(page.lines) - len(kept)
+            neighbours = _on_host(page, [before, after])
+            partner, shared = _partner(page, neighbours)
+            is_waiting = bool(page.lines and neighbours and not partner)
+            versions = (n for n in neighbours if n.lines and not _partner(n, [page])[0])
+            is_inner = is_waiting and len(list(versions)) == 2
+            text, n_shared = (None, 0) if is_waiting else _main_text(page.lines, shared)
+            yield (
+                *(page.page_id, page.url, text, partner and partner.page_id, n_shared),
+                *(page.slice << 32 | number, page.host, page.path),
+                is_waiting,
+                bool(page.lines) and not is_inner,
+                [_hash(line.text) for line in page.lines],
+                *((_own_lengths(page.lines), page.html) if is_waiting else (None, None)),
+            )
         before, page = page, after
 
 
-def _partner(page: _Page, neighbours: list[_Page | None]) -> tuple[int | None, set[int]]:
-    """The id of the nearest neighbour with another article, and the lines that align with it."""
-    texts = [line.text for line in page.lines]
-    on_host = [
+def _on_host(page: _Page, neighbours: list[_Page | None]) -> list[_Page]:
+    return [
         other
         for other in neighbours
         if other and page.host and (other.slice, other.host) == (page.slice, page.host)
     ]
-    for other in sorted(on_host, key=lambda other: -len(commonprefix([page.path, other.path]))):
+
+
+def _partner(page: _Page, neighbours: list[_Page]) -> tuple[_Page | None, set[int]]:
+    """The nearest neighbour with another article, and the lines that align with it."""
+    texts = [line.text for line in page.lines]
+    for other in sorted(neighbours, key=lambda other: _remoteness(page.path, other.path)):
         shared = set(common_subsequence(texts, [line.text for line in other.lines]))
-        if other.lines and not _is_same_article(page.lines, shared):
-            return other.page_id, shared
+        if other.lines and not _is_same_article(_own_lengths(page.lines), shared):
+            return other, shared
     return None, set()
 
 
-def _is_same_article(lines: list[Line], shared: set[int]) -> bool:
+def _distant_partners(tried: DataFrame) -> DataFrame:
+    """By ``place``, the ``partner`` and the ``shared`` lines of each waiting page that has one.
+
+    Pages try the offers of their host on both sides, in widening rings, until one has another
+    article or none is left. The first ring reaches just past the ends of a page's own run.
+    """
+    pages = tried.where("is_waiting OR is_offered").drop("url", "text", "html")
+    in_order = OrderedGroups.of(pages, by=["host"], order=["place"])
+    numbered = staged(in_order.accumulate(sums={"nth": F.expr("int(is_offered)")}).rows())
+    offers = numbered.where("is_offered").selectExpr(
+        "host", "nth AS offer", "page_id AS partner", "path AS its_path", "hashes AS its_hashes"
+    )
+    counts = offers.groupBy("host").agg(F.max("offer").alias("n_offers"))
+    waiting = lookup(numbered.where("is_waiting"), counts, "host", "inner")
+    found, near, far = [], 1, 2
+    while True:
+        ring = f"concat(sequence({-far}, {-near}), sequence({near}, {far}))"
+        sought = waiting.withColumn("step", F.explode(F.expr(ring))).withColumn(
+            "offer", F.expr("nth + step + int(step < 0 AND NOT is_offered)")
+        )
+        pairs = lookup(
+            sought.where("offer BETWEEN 1 AND n_offers"), offers, ["host", "offer"], "inner"
+        ).select("place", "step", "partner", "path", "its_path", "hashes", "its_hashes", "lengths")
+        fields = "place bigint, rank array<int>, partner bigint, shared array<int>"
+        nearest = F.min(F.struct("rank", "partner", "shared")).alias("nearest")
+        chosen = _mapped(pairs, _other_articles, fields).groupBy("place").agg(nearest)
+        found.append(staged(chosen.select("place", "nearest.partner", "nearest.shared")))
+        waiting = waiting.where(f"greatest(nth, n_offers - nth) > {far}")
+        waiting = waiting.join(found[-1], "place", "left_anti")
+        if waiting.isEmpty():
+            return reduce(DataFrame.union, found)
+        near, far = far + 1, 4 * far
+
+
+def _other_articles(pairs: Iterator[tuple]) -> Iterator[tuple]:
+    """The pairs whose offer has another article, ranked as neighbours are."""
+    for place, step, partner, path, its_path, hashes, its_hashes, lengths in pairs:
+        shared = common_subsequence(hashes, its_hashes)
+        if not _is_same_article(lengths, set(shared)):
+            yield place, [_remoteness(path, its_path), abs(step), step], partner, shared
+
+
+def _differenced_late(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for page_id, url, html, partner, shared in rows:
+        text, n_shared = _main_text(text_lines(html), set(shared or ()))
+        yield page_id, url, text, partner, n_shared
+
+
+def _main_text(lines: list[Line], shared: set[int]) -> tuple[str, int]:
+    """The text of a page, and how many of its ``shared`` lines were deleted."""
+    kept = _without_template(lines, shared)
+    return "\n".join(line.text for line in _article(kept)), len(lines) - len(kept)
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
+def _remoteness(path: str, other: str) -> int:
+    return -len(commonprefix([path, other]))
+
+
+def _own_lengths(lines: list[Line]) -> list[int]:
+    return [0 if line.is_furniture else len(line.text) for line in lines]
+
+
+def _is_same_article(lengths: list[int], shared: set[int]) -> bool:
     """Whether the shared lines hold most of a page's own text, including its longest line."""
-    lengths = [0 if line.is_furniture else len(line.text) for line in lines]
     is_most = 2 * sum(lengths[at] for at in shared) > sum(lengths)
     return is_most and lengths.index(max(lengths)) in shared
 

@@ -1,6 +1,7 @@
 """The notices and copyright holders here are made up for the tests."""
 
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,36 @@ def test_wordings_that_were_not_trained_on(spark, model):
     assert dict(listed(scanned, "text", "licenses")) == NOTICES
 
 
+def test_hard_wrapping_changes_no_licenses(spark, model):
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        'software and associated documentation files (the "Software"), to deal in the Software '
+        "without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions:"
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met:"
+    )
+    expected = {}
+    for notice, families in {mit: ["MIT"], bsd: ["BSD"], **NOTICES}.items():
+        for width in (12, 20, 30, 45, 72, 78):
+            lines = textwrap.wrap(notice, width)
+            expected["\n".join([prose(width, 30), *lines, "", prose(1, 30)])] = families
+            expected["".join(f" * {line}\r\n" for line in lines)] = families
+    scanned = scan_licenses(docs_of(spark, enumerate(expected)), model)
+
+    assert dict(listed(scanned, "text", "licenses")) == expected
+
+
+def test_passages_end_with_their_paragraph_and_their_text(spark, model):
+    texts = ["We discussed all rights\n\nreserved seats are few", "All rights", "reserved"]
+    scanned = scan_licenses(docs_of(spark, enumerate(texts)).coalesce(1), model)
+
+    assert listed(scanned, "licenses") == [([],)] * 3
+
+
 def test_accuracy_and_calibration_on_fresh_examples(model):
     draws, background = random.Random(99), [prose(f"fresh {at}", 30) for at in range(300)]
     names = [*NAMES] * 30

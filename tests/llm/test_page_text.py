@@ -90,11 +90,31 @@ def test_articles_survive_copies_and_shared_sentences(spark):
     ]
     found = {row.page_id: row for row in extract_main_text(pages_of(spark, rows)).collect()}
 
-    assert story in found[1].text
+    assert (found[1].text, found[1].paired_with, found[1].n_shared) == (story, 3, 4)
     assert (found[2].text, found[2].paired_with, found[2].n_shared) == (story, 3, 4)
     assert found[4].text == f"Title\n{story}\nYes."
 
 
+def test_copies_find_another_article_however_far_it_is(spark, monkeypatch):
+    story, other = prose(1, 40), prose(2, 40)
+    rows = [(at, f"http://a.example/1?visit={at}", unmarked("a", story)) for at in range(60)]
+    rows += [(60, "http://a.example/2", unmarked("a", other))]
+    rows += [(100, "http://b.example/100", unmarked("b", other))]
+    rows += [
+        (at, f"http://b.example/{at}", unmarked("b", story) if at % 5 else None)
+        for at in range(101, 115)
+    ]
+    rows += [(at, f"http://c.example/{at}", f"<p>{story}") for at in range(200, 205)]
+    expected = {at: (story, 60) for at in range(60)}
+    expected |= {at: (story, 100) for at in range(101, 115) if at % 5}
+    expected |= {at: (story, None) for at in range(200, 205)}
+    monkeypatch.setattr(page_text, "MIN_SLICE_PAGES", 1)
+    found = extract_main_text(pages_of(spark, rows)).collect()
+
+    assert len(found) == len(rows)
+    assert {r.page_id: (r.text, r.paired_with) for r in found if r.page_id in expected} == expected
+
+
 def test_odd_rows(spark):
     long = [f"Line {number}" for number in range(30_000)]
     rows = [
