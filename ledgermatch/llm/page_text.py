@@ -37,9 +37,9 @@ SLICES_PER_PARTITION = 4
 _PAGES_PER_BATCH = 256
 _URL = r"^\s*(?:[A-Za-z][\w+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^?#]*)"
 _RESULT = "page_id bigint, url string, text string, paired_with bigint, n_shared int"
-_SEARCH = (
-    "place bigint, host string, path string, is_waiting boolean, is_offered boolean, "
-    "hashes array<bigint>, lengths array<int>, html string"
+_OUTLINE = (
+    "place bigint, page_id bigint, host string, path string, is_waiting boolean, "
+    "is_offered boolean, hashes array<bigint>, lengths array<int>, url string, html string"
 )
 
 
@@ -78,12 +78,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         .sortWithinPartitions("slice", "address", "html")
         .select("page_id", "url", "slice", "is_guest", "address.host", "address.path", "html")
     )
-    tried = staged(_mapped(in_order, _differenced, f"{_RESULT}, {_SEARCH}"))
-    settled = tried.where("NOT is_waiting").select(*StructType.fromDDL(_RESULT).names)
-    waiting = tried.where("is_waiting").select("place", "page_id", "url", "html")
+    # Pages are parsed twice, because storing their texts beside the shuffle takes too much disk.
+    outlines = staged(_mapped(in_order, _outlined, _OUTLINE))
+    settled = _mapped(in_order, _differenced, _RESULT)
+    waiting = outlines.where("is_waiting").select("place", "page_id", "url", "html")
     if waiting.isEmpty():
         return settled
-    paired = lookup(waiting, _distant_partners(tried), "place").drop("place")
+    paired = lookup(waiting, _distant_partners(outlines), "place").drop("place")
     return settled.union(_mapped(paired, _differenced_late, _RESULT))
 
 
@@ -128,29 +129,45 @@ def _in_slices(pages: DataFrame) -> DataFrame:
 
 
 def _differenced(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """The result of each page that is no guest, and what the search for distant partners needs.
+    """The result of each page that needs no distant partner."""
+    for page, neighbours in _with_neighbours(rows):
+        partner, shared = _partner(page, neighbours)
+        if not _is_waiting(page, neighbours, partner):
+            text, n_shared = _main_text(page.lines, shared)
+            yield page.page_id, page.url, text, partner and partner.page_id, n_shared
 
-    A page ``is_waiting`` if neither neighbour is its partner. A run of versions of one article
-    ``is_offered`` as a partner only by its two ends. Only three pages are held at a time.
+
+def _outlined(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """What the search for distant partners needs of each page that can take part in it.
+
+    A run of versions of one article ``is_offered`` as a partner only by its two ends.
     """
-    pages = (_Page(*known, html, text_lines(html or "")) for *known, html in rows)
-    before, page = None, next(pages, None)
-    for number, after in enumerate(chain(pages, [None])):
-        if page and not page.is_guest:
-            neighbours = _on_host(page, [before, after])
-            partner, shared = _partner(page, neighbours)
-            is_waiting = bool(page.lines and neighbours and not partner)
+    for number, (page, neighbours) in enumerate(_with_neighbours(rows)):
+        if page.lines and neighbours:
+            is_waiting = _is_waiting(page, neighbours, _partner(page, neighbours)[0])
             versions = (n for n in neighbours if n.lines and not _partner(n, [page])[0])
             is_inner = is_waiting and len(list(versions)) == 2
-            text, n_shared = (None, 0) if is_waiting else _main_text(page.lines, shared)
             yield (
-                *(page.page_id, page.url, text, partner and partner.page_id, n_shared),
-                *(page.slice << 32 | number, page.host, page.path),
+                *(page.slice << 32 | number, page.page_id, page.host, page.path),
                 is_waiting,
-                bool(page.lines) and not is_inner,
+                not is_inner,
                 [_hash(line.text) for line in page.lines],
-                *((_own_lengths(page.lines), page.html) if is_waiting else (None, None)),
+                *((_own_lengths(page.lines), page.url, page.html) if is_waiting else [None] * 3),
             )
+
+
+def _is_waiting(page: _Page, neighbours: list[_Page], partner: _Page | None) -> bool:
+    """Whether a page has to look past its neighbours for a partner."""
+    return bool(page.lines and neighbours and not partner)
+
+
+def _with_neighbours(rows: Iterator[tuple]) -> Iterator[tuple[_Page, list[_Page]]]:
+    """Each page that is no guest, and its neighbours. Only three pages are held at a time."""
+    pages = (_Page(*known, html, text_lines(html or "")) for *known, html in rows)
+    before, page = None, next(pages, None)
+    for after in chain(pages, [None]):
+        if page and not page.is_guest:
+            yield page, _on_host(page, [before, after])
         before, page = page, after
 
 
@@ -172,15 +189,16 @@ def _partner(page: _Page, neighbours: list[_Page]) -> tuple[_Page | None, set[in
     return None, set()
 
 
-def _distant_partners(tried: DataFrame) -> DataFrame:
+def _distant_partners(outlines: DataFrame) -> DataFrame:
     """By ``place``, the ``partner`` and the ``shared`` lines of each waiting page that has one.
 
     Pages try the offers of their host on both sides, in widening rings, until one has another
     article or none is left. The first ring reaches just past the ends of a page's own run.
     """
-    pages = tried.where("is_waiting OR is_offered").drop("url", "text", "html")
-    in_order = OrderedGroups.of(pages, by=["host"], order=["place"])
-    numbered = staged(in_order.accumulate(sums={"nth": F.expr("int(is_offered)")}).rows())
+    places = outlines.select("host", "place", "is_offered")
+    in_order = OrderedGroups.of(places, by=["host"], order=["place"])
+    counted = in_order.accumulate(sums={"nth": F.expr("int(is_offered)")}).rows()
+    numbered = outlines.drop("url", "html").join(staged(counted.select("place", "nth")), "place")
     offers = numbered.where("is_offered").selectExpr(
         "host", "nth AS offer", "page_id AS partner", "path AS its_path", "hashes AS its_hashes"
     )
