@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.money import amount_difference
 from ledgermatch.functions.status import STATUS
 from ledgermatch.operators import reports
-from ledgermatch.operators.changes import apply_changes, untouched, upserted, winning_changes
-from ledgermatch.operators.joins import lookup, narrowed, unreferenced
-from ledgermatch.operators.reconcile import as_results, classify_payments, invoice_side
+from ledgermatch.operators.changes import is_usable, upserted, winning_changes
+from ledgermatch.operators.joins import KeyFilter, lookup, salted_join, unreferenced
+from ledgermatch.operators.reconcile import as_results, invoice_side, payment_side
 from ledgermatch.schemas import INVOICES, PAYMENTS, Dataset, Ledger
 from ledgermatch.sources.scratch import materialize, materialize_all
 
@@ -65,47 +65,72 @@ def revise(ledger: Ledger, changes: Ledger, earlier: Ledger | None = None) -> Re
     Args:
         earlier: a log of changes that have taken effect but were not written into ``ledger``.
     """
+    logs = earlier and earlier.map(lambda dataset, log: log.where(is_usable(dataset)))
 
-    def among(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-        return lookup(narrowed(rows, keys, on), keys.select(on), on, "left_semi")
-
-    def current(dataset: Dataset, keys: DataFrame, on: str) -> DataFrame:
-        records = among(ledger.side(dataset), keys, on)
-        if earlier is None:
+    def current(dataset: Dataset, keys: KeyFilter) -> DataFrame:
+        """At least the records with one of the ``keys`` as their own."""
+        records = keys.candidates(ledger.side(dataset))
+        if logs is None:
             return records
-        log = earlier.side(dataset)
-        history = among(log, keys, on)
-        if on == dataset.key:
-            return apply_changes(dataset, records, winning_changes(dataset, history))
-        # A change may have moved a record to one of the keys, or away from it.
-        records = materialize(records)
-        concerned = records.select(dataset.key).union(history.select(dataset.key))
-        winners = winning_changes(dataset, among(log, concerned, dataset.key))
-        return among(apply_changes(dataset, records, winners), keys, on)
+        history = keys.candidates(logs.side(dataset))
+        kept = unreferenced(records, history, dataset.key)
+        return kept.unionByName(upserted(dataset, winning_changes(dataset, history)))
 
     def steady_payments(invoice_ids: DataFrame) -> DataFrame:
-        return untouched(PAYMENTS, current(PAYMENTS, invoice_ids, "invoice_id"), changes.payments)
-
+        """At least the unchanged payments that name one of the invoices."""
+        named = KeyFilter(invoice_ids, "invoice_id")
+        stored = superseded.lookup(named.candidates(ledger.payments), "left_anti")
+        if logs is None:
+            return stored
+        # A change may have moved a payment to one of the invoices, and a later one away again.
+        history = KeyFilter(named.candidates(logs.payments), "payment_id").candidates(logs.payments)
+        logged = upserted(PAYMENTS, winning_changes(PAYMENTS, history))
+        return stored.unionByName(lookup(logged, changed_payments, "payment_id", "left_anti"))
+
+    changed_invoices, changed_payments = changes.map(lambda dataset, rows: rows.select(dataset.key))
+    ever_changed = changed_payments
+    if logs is not None:
+        ever_changed = changed_payments.union(logs.payments.select("payment_id"))
+    superseded = KeyFilter(ever_changed, "payment_id")
+
+    near_changed = current(PAYMENTS, KeyFilter(changed_payments, "payment_id"))
     replaced, bystanders = materialize_all(
-        current(PAYMENTS, changes.payments, "payment_id"), steady_payments(changes.invoices)
+        lookup(near_changed, changed_payments, "payment_id", "left_semi"),
+        lookup(steady_payments(changed_invoices), changed_invoices, "invoice_id", "left_semi"),
     )
     replacements = upserted(PAYMENTS, changes.payments)
-    ids = [rows.select("invoice_id") for rows in (changes.invoices, replaced, replacements)]
-    touched = materialize(ids[0].union(ids[1]).union(ids[2]).distinct())
-    invoices, still_paid = materialize_all(
-        current(INVOICES, touched, "invoice_id"),
-        steady_payments(touched).select("invoice_id").distinct(),
+    repaid = replaced.select("invoice_id").union(replacements.select("invoice_id"))
+    near_touched = current(INVOICES, KeyFilter(changed_invoices.union(repaid), "invoice_id"))
+    touched = _touched(changed_invoices, repaid, steady_payments(repaid))
+    invoices = materialize(near_touched.join(touched, "invoice_id"))
+    revised = invoices.where("NOT is_changed").unionByName(
+        upserted(INVOICES, changes.invoices), allowMissingColumns=True
+    )
+    return Revision(
+        before=_affected_rows(invoices, bystanders.union(replaced)),
+        after=_affected_rows(revised, bystanders.union(replacements)),
     )
 
-    def affected_rows(billed: DataFrame, paid: DataFrame) -> DataFrame:
-        unpaid = unreferenced(billed, paid.select("invoice_id").union(still_paid), "invoice_id")
-        sides = classify_payments(Ledger(billed, bystanders.union(paid)))
-        return as_results(sides.unionByName(invoice_side(unpaid), allowMissingColumns=True))
 
-    return Revision(
-        before=affected_rows(invoices, replaced),
-        after=affected_rows(apply_changes(INVOICES, invoices, changes.invoices), replacements),
+def _touched(changed: DataFrame, repaid: DataFrame, steady_payments: DataFrame) -> DataFrame:
+    """Each id of a changed or repaid invoice. One that ``stays_paid`` has unaffected payments."""
+    mentions = (
+        changed.selectExpr("invoice_id", "true AS changed", "false AS steady")
+        .union(repaid.selectExpr("invoice_id", "false", "false"))
+        .union(steady_payments.selectExpr("invoice_id", "false", "true"))
+    )
+    marks = mentions.groupBy("invoice_id").agg(
+        F.expr("bool_or(changed) AS is_changed"),
+        F.expr("bool_or(steady) AND NOT bool_or(changed) AS stays_paid"),
+        F.expr("bool_or(NOT steady) AS is_touched"),
     )
+    return marks.where("is_touched").drop("is_touched")
+
+
+def _affected_rows(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    sides = payment_side(payments), invoice_side(invoices)
+    joined = salted_join(*sides, "invoice_id", "full", fact_id="payment_id")
+    return as_results(joined.where("payment_id IS NOT NULL OR stays_paid IS NOT TRUE"))
 
 
 def _identity() -> Column:

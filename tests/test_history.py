@@ -10,8 +10,10 @@ from ledgermatch.operators.changes import unusable_changes, winning_changes
 from ledgermatch.operators.incremental import revise
 from ledgermatch.operators.reports import record_listing
 from ledgermatch.plans.history_sql import MERGE_LEDGER_CHANGES
+from ledgermatch.sources.scratch import shared_folder
 from ledgermatch.sources.tables import read_changes
 from tests.support import (
+    as_if_large,
     bag,
     day,
     delete,
@@ -76,3 +78,17 @@ def test_register_ignores_a_repeated_run_and_reopens_what_comes_back(spark, stor
             ("A", None, day(21), "missing_payment", 1, None),
         ]
     )
+
+
+@as_if_large()
+def test_a_batch_does_not_copy_the_other_payments_of_a_collective_invoice(spark):
+    payments = [payment("moved", "B"), *(payment(str(at), "A", "1.00") for at in range(500))]
+    ledger = ledger_of(spark, [invoice("A"), invoice("B")], payments)
+    earlier = feeds_of(spark, payments=[upsert(1, payment("moved", "A"), at=0)])
+    news = [upsert(2, payment("to-A", "A"), at=1), upsert(3, payment("to-B", "B"), at=1)]
+    rows_before = rows_on_disk(shared_folder(spark))
+    revision = revise(ledger, feeds_of(spark, payments=news), earlier)
+
+    assert rows_on_disk(shared_folder(spark)) - rows_before < 10
+    assert listed(revision.before, "invoice_id", "payment_id") == [("B", None)]
+    assert sorted(listed(revision.after, "payment_id")) == [("to-A",), ("to-B",)]

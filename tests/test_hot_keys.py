@@ -153,3 +153,16 @@ def test_components_of_a_long_chain_a_hub_and_many_pairs(spark, monkeypatch, con
         (2000, 2499, 500),
         *((node, node + 1, 2) for node in range(3000, 3100, 2)),
     ]
+
+
+@as_if_large()
+@pytest.mark.parametrize(("words", "most"), [(1000, 700), (2, 10_000)], ids=["roomy", "full"])
+def test_a_key_filter_loses_no_row_and_keeps_joins_exact(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    table = spark.range(10_000).selectExpr("nullif(string(id), '0') AS key", "id")
+    rows = table.where("id % 20 = 0").selectExpr("key", "-id AS value")
+    keys = joins.KeyFilter(rows, "key")
+
+    assert 500 <= keys.candidates(table).count() <= most
+    for how in ("left", "inner", "left_anti"):
+        assert bag(keys.lookup(table, how)) == bag(table.join(rows, "key", how))
