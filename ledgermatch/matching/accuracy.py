@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.joins import lookup
+from ledgermatch.operators.joins import KeyFilter, lookup
 
 
 def clerks_verdicts(reviews: DataFrame, orphans: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def clerks_verdicts(reviews: DataFrame, orphans: DataFrame, invoices: DataFrame)
     last = F.max_by("is_match", F.struct("reviewed_at", "review_id")).alias("is_match")
     pairs = reviews.where("is_match IS NOT NULL").groupBy("payment_id", "invoice_id").agg(last)
     of_orphans = lookup(pairs, orphans, "payment_id", "left_semi")
-    return lookup(of_orphans, invoices, "invoice_id", "left_semi")
+    reviewed = KeyFilter(reviews, "invoice_id").candidates(invoices)
+    return lookup(of_orphans, reviewed, "invoice_id", "left_semi")
 
 
 def matcher_accuracy(proposals: Mapping[str, DataFrame], verdicts: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def settlement_groups(ledger: Ledger) -> DataFrame:
     """
     ledger = unpadded(ledger)
     links = materialize(
-        named_invoices(orphan_payments(ledger), ledger.invoices).select(
+        named_invoices(materialize(orphan_payments(ledger)), ledger.invoices).select(
             "invoice_id",
             F.min("invoice_id").over(Window.partitionBy("payment_id")).alias("lowest"),
             F.col("payment_amount").alias("amount"),
