@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from ledgermatch import reconcile
 from ledgermatch.plans import audit, matching, receivables, reports
-from tests.support import as_if_large
+from tests.support import as_if_large, invoice, ledger_of, payment
 
 
 @pytest.fixture
@@ -60,3 +61,10 @@ def test_a_closing_date_is_pushed_into_both_scans(plan_of):
 )
 def test_no_nested_loop_single_task_or_row_by_row_python(plan_of, query):
     assert not re.search("NestedLoop|Cartesian|SinglePartition|BatchEvalPython", plan_of(query))
+
+
+def test_the_hash_that_routes_a_join_is_not_shuffled_with_the_rows(spark, capsys):
+    reconcile(ledger_of(spark, [invoice("A")], [payment("1", "A")])).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)
+
+    assert shuffled == ["6", "6"]
