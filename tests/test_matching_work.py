@@ -2,7 +2,7 @@
 
 from unittest.mock import patch
 
-from ledgermatch.matching import by_reference
+from ledgermatch.matching import by_reference, subsets
 from ledgermatch.operators import joins, reconcile
 from ledgermatch.plans.matching import matching_accuracy
 from tests.support import hour, invoice, ledger_of, listed, payment, write_tables
@@ -33,3 +33,17 @@ def test_only_invoices_that_a_reference_may_name_are_joined(spark, monkeypatch):
 
     assert listed(named, "invoice_id") == [("INV-7",)]
     assert join.call_args.args[1].count() < 50
+
+
+def test_paid_invoices_stay_out_of_the_join_that_marks_the_open_ones(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_BYTES", 20_000)
+    invoices = [invoice(f"I{at:04d}") for at in range(1000)]
+    payments = [payment(f"P{at}", f"I{at:04d}") for at in range(2, 1000)]
+    ledger = ledger_of(spark, invoices, [*payments, payment("both", "", "200.00")])
+    with patch.object(joins, "lookup", wraps=joins.lookup) as join:
+        monkeypatch.setattr(subsets, "lookup", join)
+        cleared = listed(subsets.match_subsets(ledger), "matched_invoice_id")
+    (marked,) = (call.args[0] for call in join.call_args_list if "open" in call.args[1].columns)
+
+    assert sorted(cleared) == [("I0000",), ("I0001",)]
+    assert marked.count() < 50
